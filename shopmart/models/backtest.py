@@ -40,7 +40,7 @@ class Backtest:
         (folder / "model.json").create_text(json.dumps(self.model, indent=2))
         tables = self.tables | {"predictions": self.predictions}
         concurrently(folder.spark, lambda name: tables[name].write.parquet(str(folder / name)), tables)
-        return folder.spark.read.schema(self.predictions.schema).parquet(str(folder / "predictions"))
+        return (folder / "predictions").read_parquet(self.predictions.schema)
 
 
 def in_days_after(column: str, cut: date | None, days: int = HORIZON_DAYS) -> Column:

@@ -1,7 +1,7 @@
 """Whether a customer will buy again in the next 30 days, and for how much.
 
-Both models learn how habits as of 30 days before the cut led to the purchases up to the cut, and
-are then applied to the habits as of the cut.
+Both models learn how habits as of 60 and of 30 days before the cut led to the purchases that
+followed, and are then applied to the habits as of the cut.
 """
 
 from dataclasses import asdict
@@ -10,30 +10,36 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import day, days_before, days_between
+from shopmart.functions.dates import Span, day, days_before, days_between
 from shopmart.functions.money import total_or_zero
 from shopmart.models.backtest import HORIZON_DAYS, Backtest, area_under_roc
 from shopmart.models.linear import LinearModel
+from shopmart.operators.joins import lookup
 from shopmart.operators.marts import sales_totals
 from shopmart.sources.scratch import materialize
 
+LEARNING_PERIODS = 2
+# Habits look no further back than this, so one order dated 1970 cannot distort a pace.
+HABIT_DAYS = 90
+# Added to every history, so that a first order placed yesterday does not read as a daily habit.
+SETTLING_DAYS = 7
+# A day with more orders than this many usual days is a rush, such as a promotion.
+RUSH_FACTOR = 2
 # A customer's own average order weighs as much as the shop's once they have this many orders.
 ORDER_VALUE_PRIOR = 10
 
 
 def repeat_purchases(sales: DataFrame, cut: date | None) -> Backtest:
     """Each buyer's chance of ordering in the 30 days after `cut`, against ranking by recency."""
-    earlier, at_cut = _habits_for_learning_and_predicting(sales, cut)
-    bought = F.col("next_orders") > 0
-    features = _lapse_features() | {"log_pace": F.log(_pace())}
+    earlier, at_cut = _habits(_customer_days(sales), cut)
+    bought = F.col("next_demand") > 0
+    features = _lapse_features() | {"log_pace": F.log("pace")}
     model = LinearModel.fit(earlier, bought, features, "binomial")
-    predictions = materialize(
-        at_cut.select(
-            "customer_id",
-            "recency_days",
-            bought.alias("bought"),
-            model.predict(features).alias("probability"),
-        )
+    predictions = at_cut.select(
+        "customer_id",
+        "recency_days",
+        bought.alias("bought"),
+        model.predict(features).alias("probability"),
     )
     return Backtest(
         predictions,
@@ -50,18 +56,19 @@ def value_forecast(sales: DataFrame, cut: date | None) -> Backtest:
     It is an expected number of orders times an expected order value. The number is the customer's
     own pace with a learned correction, which holds for a reseller as it does for a one-time buyer.
     """
-    earlier, at_cut = _habits_for_learning_and_predicting(sales, cut)
-    features, own_pace = _lapse_features(), F.log(_pace())
-    model = LinearModel.fit(earlier, F.col("next_orders"), features, "poisson", own_pace)
+    earlier, at_cut = _habits(_damp_rushes(materialize(_customer_days(sales)), cut), cut)
+    features, own_pace = _lapse_features(), F.log("pace")
+    model = LinearModel.fit(earlier, F.col("next_demand"), features, "poisson", own_pace)
 
     revenue, orders = at_cut.agg(F.sum("revenue"), F.sum("orders")).first()
     typical_order = float(revenue / orders) if orders else 0.0
-    order_value = (F.col("revenue").cast("double") + ORDER_VALUE_PRIOR * typical_order) / (
-        F.col("orders") + ORDER_VALUE_PRIOR
-    )
-    predicted = model.predict(features, own_pace) * F.greatest(order_value, F.lit(0.0))
+    credited = F.col("revenue").cast("double") + ORDER_VALUE_PRIOR * typical_order
+    order_value = F.greatest(credited / (F.col("orders") + ORDER_VALUE_PRIOR), F.lit(0.0))
     predictions = at_cut.select(
-        "customer_id", "previous_value", "actual_value", predicted.alias("predicted_value")
+        "customer_id",
+        "previous_value",
+        "actual_value",
+        (model.predict(features, own_pace) * order_value).alias("predicted_value"),
     )
     score, baseline = predictions.agg(
         F.avg(F.abs(F.col("actual_value") - F.col("predicted_value"))),
@@ -71,47 +78,60 @@ def value_forecast(sales: DataFrame, cut: date | None) -> Backtest:
     return Backtest(predictions, "mean absolute error", score, baseline, learned)
 
 
-def _habits_for_learning_and_predicting(
-    sales: DataFrame, cut: date | None
-) -> tuple[DataFrame, DataFrame]:
-    """Each buyer's past and next 30 days, as of a horizon before the cut and as of the cut."""
-    days = sales_totals(sales.dropna(subset=["customer_id", "order_date"]), "customer_id", "order_date")
-    moments = F.array(day(days_before(cut, HORIZON_DAYS)), day(cut))
+def _customer_days(sales: DataFrame) -> DataFrame:
+    """Totals per customer and day, with `demand`: the orders that count towards a habit."""
+    keys = ["customer_id", "order_date"]
+    totals = sales_totals(sales.dropna(subset=keys), *keys)
+    return totals.select(*keys, "orders", "revenue", F.col("orders").alias("demand"))
+
+
+def _damp_rushes(days: DataFrame, cut: date | None) -> DataFrame:
+    """Scale down the demand on rush days, which says more about the day than about the buyers."""
+    volumes = materialize(days.groupBy("order_date").agg(F.sum("orders").alias("volume")))
+    recent = Span(days_before(cut, HABIT_DAYS - 1), cut)
+    usual = volumes.where(recent.contains("order_date")).agg(F.median("volume")).first()[0]
+    weight = F.least(F.lit(1.0), RUSH_FACTOR * F.lit(usual) / F.col("volume"))
+    return lookup(days, {"order_date": volumes}).withColumn("demand", F.col("demand") * weight)
+
+
+def _habits(days: DataFrame, cut: date | None) -> tuple[DataFrame, DataFrame]:
+    """Each buyer's past and next 30 days: as of the earlier dates, and as of the cut."""
+    moments = [day(days_before(cut, n * HORIZON_DAYS)) for n in range(LEARNING_PERIODS + 1)]
     age = days_between("order_date", "as_of")
     is_past, is_next = age >= 0, age.between(-HORIZON_DAYS, -1)
 
     def only(condition: Column, value: str) -> Column:
         return F.when(condition, F.col(value))
 
+    recent_demand = F.sum(only(is_past & (age < HABIT_DAYS), "demand"))
     habits = materialize(
-        days.withColumn("as_of", F.explode(moments))
+        days.withColumn("as_of", F.explode(F.array(*moments)))
         .groupBy("customer_id", "as_of")
         .agg(
             F.min(F.when(is_past, age)).alias("recency_days"),
-            F.max(age).alias("tenure_days"),
+            (F.least(F.max(age), F.lit(HABIT_DAYS)) + SETTLING_DAYS).alias("watched_days"),
+            F.greatest(recent_demand, F.lit(1)).alias("demand"),
             F.sum(only(is_past, "orders")).alias("orders"),
             total_or_zero(only(is_past, "revenue")).alias("revenue"),
             total_or_zero(only(is_past & (age < HORIZON_DAYS), "revenue")).alias("previous_value"),
-            F.coalesce(F.sum(only(is_next, "orders")), F.lit(0)).alias("next_orders"),
+            F.coalesce(F.sum(only(is_next, "demand")), F.lit(0)).alias("next_demand"),
             total_or_zero(only(is_next, "revenue")).alias("actual_value"),
         )
         .where(F.col("recency_days").isNotNull())
+        .withColumn("pace", F.col("demand") * HORIZON_DAYS / F.col("watched_days"))
     )
     return habits.where(F.col("as_of") < day(cut)), habits.where(F.col("as_of") == day(cut))
 
 
-def _pace() -> Column:
-    """Orders per 30 days since the first order. A few days are added to calm a short history."""
-    return F.col("orders") * HORIZON_DAYS / (F.col("tenure_days") + 7)
-
-
 def _lapse_features() -> dict[str, Column]:
-    """Signs that a customer's pace is luck or has ended. All vanish for a large, steady buyer."""
-    missed_orders = _pace() * F.col("recency_days") / HORIZON_DAYS
+    """Signs that a customer's pace was luck or has ended. All are bounded, even for a reseller."""
+    silent_days = F.least("recency_days", F.lit(HABIT_DAYS))
+    missed_orders = F.least(F.col("pace") * silent_days / HORIZON_DAYS, F.lit(20))
     return {
-        "missed_orders": F.least(missed_orders, F.lit(20)),
+        "missed_orders": missed_orders,
         "log_missed_orders": F.log1p(missed_orders),
-        "thin_history": 1 / F.col("orders"),
-        "is_first_order": F.col("orders") == 1,
-        "silent_share": F.col("recency_days") / (F.col("tenure_days") + 7),
+        "silent_share": silent_days / F.col("watched_days"),
+        "few_orders": 1 / F.col("demand"),
+        "small_account": 50 / (F.col("demand") + 50),
+        "short_history": SETTLING_DAYS / F.col("watched_days"),
     }

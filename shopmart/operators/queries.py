@@ -5,7 +5,6 @@ Tables are stored in a temporary warehouse and returned as read back from it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.functions.dates import utc_now
 from shopmart.operators import marts, reports
 from shopmart.profiles import CLEAN, MINIMAL, Profile
 from shopmart.schemas import (
@@ -32,17 +31,10 @@ def _stored_staging(
     return warehouse.read(entity.staging)
 
 
-def stored_marts(shop: Snapshot, *tables: Table) -> list[DataFrame]:
-    """Publish the given marts of a snapshot, and read them back without their stamp."""
-    warehouse, now = Warehouse.temporary(shop.spark), utc_now()
-    warehouse.publish({table: marts.stamped(shop.mart(table), now) for table in tables})
-    return [warehouse.read(table).drop("_updated_at") for table in tables]
-
-
 def _stored_mart(
     spark: SparkSession, data_dir: str, table: Table, profile: Profile = CLEAN
 ) -> DataFrame:
-    return stored_marts(Snapshot(spark, data_dir, profile), table)[0]
+    return Snapshot(spark, data_dir, profile).stored_marts(table)[0]
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +120,7 @@ def mart_customer_ltv_minimal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
-    return reports.summary(*stored_marts(Snapshot(spark, data_dir), *MARTS))
+    return reports.summary(*Snapshot(spark, data_dir).stored_marts(*MARTS))
 
 
 def report_recent_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +140,10 @@ def report_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-of-run digest: latest days, best products and best customers."""
-    return reports.digest(*stored_marts(Snapshot(spark, data_dir), *MARTS))
+    return reports.digest(*Snapshot(spark, data_dir).stored_marts(*MARTS))
 
 
 def run_digest_minimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shorter digest that ends a run under the minimal profile."""
     shop = Snapshot(spark, data_dir, MINIMAL)
-    return reports.digest(*stored_marts(shop, *MARTS), style=MINIMAL.digest)
+    return reports.digest(*shop.stored_marts(*MARTS), style=MINIMAL.digest)

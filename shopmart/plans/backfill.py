@@ -7,7 +7,6 @@ from collections.abc import Callable
 from datetime import date
 
 from shopmart.plans.ingest import load_files
-from shopmart.plans.runs import latest_load
 from shopmart.plans.transform import build_marts, build_staging, check_marts, report_row_counts
 from shopmart.sources.files import Location
 from shopmart.sources.landing import LandingFile, landing_files
@@ -40,7 +39,7 @@ def backfill(
 
     build_staging(warehouse)
     after_step("staging")
-    run_date = latest_load(warehouse)
+    run_date = warehouse.latest_load()
     build_marts(warehouse, run_date)
     after_step("marts")
     report_row_counts(warehouse)

@@ -33,10 +33,10 @@ from shopmart.sources.scratch import Scratch, materialize
 from shopmart.sources.warehouse import Warehouse
 
 
-def apply_increment(warehouse: Warehouse, cut: date, run_date: date | None) -> None:
+def apply_increment(warehouse: Warehouse, cut: date, run_date: date | None = None) -> None:
     """Add the loads after `cut` to all staging tables, and publish the three marts together."""
     concurrently(warehouse.spark, lambda entity: extend_staging(warehouse, entity, cut), ENTITIES)
-    now = utc_now()
+    now, run_date = utc_now(), run_date or warehouse.latest_load()
     warehouse.publish(
         {
             REVENUE_DAILY: refreshed_revenue_daily(warehouse, cut, now),

@@ -122,8 +122,7 @@ def receive(
 
 
 def check_raw_layer(warehouse: Warehouse, strict: bool = False) -> list[Row]:
-    raw_layer = {entity: warehouse.read(entity.raw) for entity in ENTITIES}
-    return checks.report(checks.raw_suite(raw_layer), strict)
+    return checks.report(checks.raw_suite(warehouse.read_raw_layer()), strict)
 
 
 def _log_verdict(verdict: Verdict) -> None:

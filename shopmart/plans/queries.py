@@ -10,7 +10,7 @@ from shopmart.operators.reports import mart_items
 from shopmart.operators.staging import stage
 from shopmart.plans import incremental
 from shopmart.plans.dashboard import export_dashboard
-from shopmart.plans.runs import latest_load, run_minimal
+from shopmart.plans.runs import run_minimal
 from shopmart.plans.transform import build_marts, build_staging, control_totals, transform
 from shopmart.schemas import (
     CUSTOMER_LTV,
@@ -34,7 +34,7 @@ INCREMENT_DAYS = 7
 def transform_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging and the marts from the raw layer, check them, and list the marts' rows."""
     warehouse = Warehouse.temporary(spark, raw_location=data_dir)
-    transform(warehouse, latest_load(warehouse))
+    transform(warehouse)
     return mart_items(*warehouse.read_marts())
 
 
@@ -50,7 +50,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, raw_location=data_dir)
     warehouse.create_tables()
     build_staging(warehouse)
-    build_marts(warehouse, latest_load(warehouse))
+    build_marts(warehouse, warehouse.latest_load())
     return control_totals(warehouse)
 
 
@@ -58,7 +58,7 @@ def dashboard_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, export the dashboard's reports as JSON, and read every field back."""
     warehouse, output = Warehouse.temporary(spark, raw_location=data_dir), Scratch(spark, "export")
     build_staging(warehouse, entities=(ORDERS, CUSTOMERS, PRODUCTS))
-    build_marts(warehouse, latest_load(warehouse))
+    build_marts(warehouse, warehouse.latest_load())
     return read_fields(export_dashboard(warehouse, output), output)
 
 
@@ -99,7 +99,7 @@ def _week_behind(
 ) -> tuple[Warehouse, date | None]:
     """A warehouse whose staging and mart end a week before its raw layer does, and that date."""
     warehouse = Warehouse.temporary(spark, raw_location=data_dir)
-    cut = days_before(latest_load(warehouse), INCREMENT_DAYS)
+    cut = days_before(warehouse.latest_load(), INCREMENT_DAYS)
 
     def stage_until_cut(entity: Entity) -> None:
         raw = warehouse.read(entity.raw).where(F.col("_execution_date") <= day(cut))

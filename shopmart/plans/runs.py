@@ -5,12 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shopmart.functions.dates import Span
 from shopmart.operators import reports
 from shopmart.plans.ingest import check_raw_layer, ingest_day, load_files, load_rows
 from shopmart.plans.transform import build_marts, build_staging, report_row_counts, transform
 from shopmart.profiles import CLEAN, MINIMAL, Profile
-from shopmart.schemas import ORDERS, Entity
+from shopmart.schemas import Entity
 from shopmart.session import concurrently
 from shopmart.sources.csv_batches import write_batches
 from shopmart.sources.files import Location
@@ -28,7 +27,7 @@ def run_daily(
 ) -> None:
     """The scheduled run: ingest one date and, only if that ends without an error, transform."""
     ingest_day(execution_date, landing, warehouse, strict, fallback)
-    transform(warehouse, execution_date, CLEAN, strict)
+    transform(warehouse, execution_date, strict=strict)
 
 
 def run_clean(landing: Location, warehouse: Warehouse, strict: bool = False) -> None:
@@ -36,7 +35,7 @@ def run_clean(landing: Location, warehouse: Warehouse, strict: bool = False) ->
     warehouse.create_tables()
     load_files(landing_files(landing), warehouse)
     check_raw_layer(warehouse, strict)
-    transform(warehouse, latest_load(warehouse), CLEAN, strict)
+    transform(warehouse, strict=strict)
     print_digest(warehouse, CLEAN)
 
 
@@ -55,15 +54,10 @@ def run_minimal(
 
     concurrently(warehouse.spark, take_in, incoming)
     build_staging(warehouse, MINIMAL)
-    build_marts(warehouse, latest_load(warehouse), MINIMAL)
+    build_marts(warehouse, warehouse.latest_load(), MINIMAL)
     report_row_counts(warehouse)
     print_digest(warehouse, MINIMAL)
 
 
-def latest_load(warehouse: Warehouse) -> date | None:
-    """The run date of a job that is not given one: the latest execution date with orders."""
-    return Span.of_loads(warehouse.read(ORDERS.raw)).last
-
-
 def print_digest(warehouse: Warehouse, profile: Profile = CLEAN) -> None:
     reports.digest(*warehouse.read_marts(), profile.digest).show(truncate=False)

@@ -30,10 +30,14 @@ log = logging.getLogger(__name__)
 
 
 def transform(
-    warehouse: Warehouse, run_date: date | None, profile: Profile = CLEAN, strict: bool = False
+    warehouse: Warehouse,
+    run_date: date | None = None,
+    profile: Profile = CLEAN,
+    strict: bool = False,
 ) -> list[Row]:
     """Replace all staging tables and marts, report their sizes, and return the mart checks."""
     warehouse.create_tables()
+    run_date = run_date or warehouse.latest_load()
     build_staging(warehouse, profile)
     build_marts(warehouse, run_date, profile)
     report_row_counts(warehouse)

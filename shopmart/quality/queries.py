@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.operators.queries import stored_marts
 from shopmart.operators.reports import stack
 from shopmart.quality import audits, checks
 from shopmart.schemas import CUSTOMERS, ENTITIES, MARTS, ORDERS, PAYMENTS, PRODUCTS
@@ -17,7 +16,7 @@ def dq_raw_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_mart_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marts' checks: nothing negative, unique dates, products present, data fresh."""
     shop = Snapshot(spark, data_dir)
-    return checks.mart_suite(*stored_marts(shop, *MARTS), shop.run_date())
+    return checks.mart_suite(*shop.stored_marts(*MARTS), shop.run_date())
 
 
 def dq_freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:

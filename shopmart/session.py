@@ -1,6 +1,6 @@
 """Starting a Spark session, and small helpers for working with one."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -21,24 +21,24 @@ SETTINGS = {
 }
 
 
-def session_builder(app_name: str = "shopmart") -> SparkSession.Builder:
-    """A builder that leaves the master, the memory and the partition counts to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+def start_session(name: str = "shopmart", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one whose master and memory are left to `spark-submit`."""
+    spark = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    context = spark.sparkContext
+    if is_single_process(spark):
+        # Spark's defaults suit a cluster. One machine does better with a task per core, and by
+        # listing folders itself.
+        local_defaults = {
+            "spark.sql.shuffle.partitions": context.defaultParallelism,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+        }
+        for setting, value in local_defaults.items():
+            spark.conf.set(setting, spark.conf.get(setting, str(value)))
+    return spark
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A session sized for a single machine."""
-    return (
-        session_builder()
-        .master(f"local[{cores}]")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
-        # Listing a local folder is quicker than starting a job to list it.
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.functions.dates import Span
+from shopmart.functions.dates import Span, utc_now
 from shopmart.operators import marts
 from shopmart.operators.staging import stage
 from shopmart.profiles import CLEAN, Profile
@@ -18,6 +18,8 @@ from shopmart.schemas import (
     Entity,
     Table,
 )
+from shopmart.sources.files import Location
+from shopmart.sources.warehouse import Warehouse
 
 
 class Snapshot:
@@ -32,10 +34,11 @@ class Snapshot:
         self.data_dir = data_dir
         self.profile = profile
 
+    def folder(self, entity: Entity) -> Location:
+        return Location(self.spark, self.data_dir) / f"{entity.raw.name}.parquet"
+
     def raw(self, entity: Entity) -> DataFrame:
-        table = entity.raw
-        rows = self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
-        return rows.select(table.schema.names)
+        return self.folder(entity).read_parquet(entity.raw.schema)
 
     def raw_layer(self) -> dict[Entity, DataFrame]:
         return {entity: self.raw(entity) for entity in ENTITIES}
@@ -54,6 +57,12 @@ class Snapshot:
         limit = self.profile.top_products
         return marts.top_products(self.sales(), self.staged(PRODUCTS), self.run_date(), limit)
 
+    def stored_marts(self, *tables: Table) -> list[DataFrame]:
+        """Publish marts in a temporary warehouse, and read them back without their stamp."""
+        warehouse, now = Warehouse.temporary(self.spark), utc_now()
+        warehouse.publish({table: marts.stamped(self.mart(table), now) for table in tables})
+        return [warehouse.read(table).drop("_updated_at") for table in tables]
+
     def span(self, entity: Entity = ORDERS) -> Span:
         """The days from an entity's first load to its latest."""
         return Span.of_loads(self.raw(entity))

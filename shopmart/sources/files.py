@@ -3,7 +3,8 @@
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -57,6 +58,10 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Cannot rename {self} to {target}")
 
+    def read_parquet(self, schema: StructType) -> DataFrame:
+        """The table here, in the schema's column order even if it is partitioned or empty."""
+        return self.spark.read.schema(schema).parquet(self.uri).select(schema.names)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

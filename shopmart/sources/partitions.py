@@ -38,7 +38,7 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         if not self.folder.exists():
             return small_frame(self._spark, [], self.schema)
-        return self._scan(self.folder)
+        return self.folder.read_parquet(self.schema)
 
     def append(self, rows: DataFrame) -> None:
         self._write(self._clustered(rows), "append")
@@ -90,16 +90,14 @@ class PartitionedTable:
         sorted_rows.write.parquet(str(self._pending), mode="overwrite")
         (self._pending / "_READY").create_text()
         self._finish_rewrite()
-        self.clear(partitions - distinct_values(self._scan(self._pending), self.column))
+        filled = distinct_values(self._pending.read_parquet(self.schema), self.column)
+        self.clear(partitions - filled)
 
     def _finish_rewrite(self) -> None:
         if (self._pending / "_READY").exists():
-            self._write(self._scan(self._pending), "overwrite")
+            self._write(self._pending.read_parquet(self.schema), "overwrite")
             (self._pending / "_READY").rename(self._pending / "_DONE")
 
-    def _scan(self, folder: Location) -> DataFrame:
-        return self._spark.read.schema(self.schema).parquet(str(folder)).select(self.schema.names)
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows for few files; a large partition is split over tasks."""
         return rows.select(self.schema.names).hint("rebalance", self.column)

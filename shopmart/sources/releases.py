@@ -43,7 +43,7 @@ class PublishedTables:
         copy = (release or self.release()).live.get(name)
         if copy is None:
             return small_frame(self.folder.spark, [], schema)
-        return self.folder.spark.read.schema(schema).parquet(str(self.folder / name / copy))
+        return (self.folder / name / copy).read_parquet(schema)
 
     def publish(self, tables: Mapping[str, DataFrame], batch_id: int = -1) -> None:
         """Replace the named tables in one step, leaving the others as they are."""

@@ -41,9 +41,9 @@ class Scratch(Location):
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, and return them as a table that later steps can scan and prune."""
-        path = str(self / uuid4().hex)
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        table = self / uuid4().hex
+        rows.write.parquet(str(table))
+        return table.read_parquet(rows.schema)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -71,6 +71,19 @@ class Sample:
             PAYMENTS: payments(placed, execution_date, self.seed),
         }
 
+    def batches(self, spark: SparkSession, execution_date: date) -> dict[Entity, DataFrame]:
+        """The same tables with a load order, ready to be loaded without passing through files."""
+        return {
+            entity: rows.withColumns(
+                {
+                    "_execution_date": day(execution_date),
+                    "_source_file": F.lit(f"{entity.name}_{execution_date}.csv"),
+                    "_row_seq": F.col(entity.key).cast("long") % IDS_PER_DAY,
+                }
+            )
+            for entity, rows in self.tables(spark, execution_date).items()
+        }
+
 
 def customers(keys: DataFrame, today: date | None, seed: int = DEFAULT_SEED) -> DataFrame:
     """An account for each `customer_id`, opened within the last thousand days."""

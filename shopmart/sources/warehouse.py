@@ -1,10 +1,12 @@
 """The warehouse: raw, staging and mart tables as Parquet under one location."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.schemas import INTEGER, MARTS, TABLES, TEXT, Entity, Table, columns
+from shopmart.functions.dates import Span
+from shopmart.schemas import ENTITIES, INTEGER, MARTS, ORDERS, TABLES, TEXT, Entity, Table, columns
 from shopmart.session import concurrently, small_frame
 from shopmart.sources.files import Location
 from shopmart.sources.partitions import PartitionedTable
@@ -56,8 +58,10 @@ class Warehouse:
             raise self._missing(table)
         if table in MARTS:
             return self._marts.read(table.name, table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(str(self._folder(table)))
-        return rows.select(table.schema.names)
+        return self._folder(table).read_parquet(table.schema)
+
+    def read_raw_layer(self) -> dict[Entity, DataFrame]:
+        return {entity: self.read(entity.raw) for entity in ENTITIES}
 
     def read_marts(self) -> list[DataFrame]:
         """The daily, product and lifetime value marts, all from the same release."""
@@ -67,6 +71,10 @@ class Warehouse:
                 raise self._missing(mart)
         return [self._marts.read(mart.name, mart.schema, release) for mart in MARTS]
 
+    def latest_load(self) -> date | None:
+        """The latest execution date with orders: the run date of a job that is given none."""
+        return Span.of_loads(self.read(ORDERS.raw)).last
+
     def create_views(self) -> None:
         """Make every stored table available to `spark.sql` under its own name."""
         for table in filter(self.has, TABLES):

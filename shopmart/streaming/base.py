@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from shopmart.schemas import Entity
 from shopmart.sources.files import Location
@@ -31,7 +32,9 @@ def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 
 def raw_stream(entity: Entity, folder: Location, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files of raw rows that appear in a folder, such as an append-only raw table."""
-    return file_reader(folder.spark, files_per_batch).schema(entity.raw.schema).parquet(str(folder))
+    # Spark puts a partition column last, and matches the columns of later batches by position.
+    schema = StructType(sorted(entity.raw.schema, key=lambda field: field.name == "_execution_date"))
+    return file_reader(folder.spark, files_per_batch).schema(schema).parquet(str(folder))
 
 
 def trigger(interval: str | None) -> dict:

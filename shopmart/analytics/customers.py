@@ -65,7 +65,7 @@ def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     size = F.first("active_customers").over(cohort)
     return (
         sales_totals(months, "customer_id", "month")
-        .join(customers, "customer_id", "left_semi")
+        .join(customers.select("customer_id"), "customer_id")
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .withColumn("months_since", F.months_between("month", "cohort_month").cast("long"))
         .groupBy("cohort_month", "months_since")

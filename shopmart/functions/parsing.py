@@ -15,13 +15,16 @@ def leading_integer(text: Column) -> Column:
 
     Text without one gives 0, an integer beyond 64 bits is clamped, and null stays null.
     """
+    # Nearly all ids are plain digits, and a cast reads those several times faster than a pattern.
+    looks_plain = (text >= "0") & (text < ":") & ~text.contains(".")
     number = F.regexp_substr(text, F.lit(r"^\s*[+-]?[0-9]+"))
     unreadable = (
         F.when(number.contains("-"), SMALLEST_ID)
         .when(number.isNotNull(), LARGEST_ID)
         .when(text.isNotNull(), 0)
     )
-    return F.coalesce(number.try_cast(INTEGER), unreadable)
+    plain = F.when(looks_plain, text.try_cast(INTEGER))
+    return F.coalesce(plain, number.try_cast(INTEGER), unreadable)
 
 
 def iso_date(text: Column) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.session import shuffle_partitions
 from shopmart.sources.scratch import materialize
 
 
@@ -43,7 +44,8 @@ def with_preceding(
     } | {name: F.greatest(F.max(value).over(before), carry[name]) for name, value in maxima.items()}
     # Only a slice's first group can have begun earlier, so `carried` has at most a row per slice.
     return (
-        sliced.withColumn("_piece", F.struct("_slice", *group_by))
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .withColumn("_piece", F.struct("_slice", *group_by))
         .join(F.broadcast(carried), "_piece", "left")
         .select(*rows.columns, *[result.alias(name) for name, result in results.items()])
     )

@@ -14,13 +14,12 @@ from shopmart.sources.files import Location
 RawStreams = Mapping[Entity, DataFrame]
 
 # Used unless the session names a state store itself. State grows with the keys, so it lives on
-# disk and not on the heap, and each batch uploads only what it changed.
+# disk and not on the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 

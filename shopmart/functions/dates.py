@@ -14,8 +14,11 @@ def utc_now() -> datetime:
 
 
 def day(value: date | None) -> Column:
-    """A date as a column. None, the latest date of an empty table, gives a null date."""
-    return F.lit(value and value.isoformat()).cast(DATE)
+    """A date as a column. None, the latest date of an empty table, gives a null date.
+
+    Unlike `lit`, this is also right for stand-in dates from before the Gregorian calendar.
+    """
+    return F.expr(f"DATE '{value}'") if value else F.lit(None).cast(DATE)
 
 
 def days_before(value: date | None, days: int) -> date | None:

@@ -79,11 +79,15 @@ def _mean_point() -> Column:
 
 
 def _grid_centres(points: DataFrame, segments: int) -> list[list[float]]:
-    cells = points.groupBy(*[F.floor(F.col(x) * CELLS_PER_DEVIATION) for x in MEASURES]).agg(
-        array_to_vector(_mean_point()).alias("features"), F.count("*").alias("buyers")
-    )
-    k_means = KMeans(k=max(segments, 2), weightCol="buyers", maxIter=60, tol=0.005, seed=1)
-    return [centre.tolist() for centre in k_means.fit(cells).clusterCenters()][:segments]
+    grid = points.groupBy(*[F.floor(F.col(x) * CELLS_PER_DEVIATION) for x in MEASURES])
+    cells = grid.agg(_mean_point().alias("point"), F.count("*").alias("buyers"))
+    cells = materialize(cells.select("point", "buyers"))
+    first_cells = cells.take(segments + 1)
+    if segments == 1 or len(first_cells) <= segments:
+        return [cell.point for cell in first_cells[:segments]]
+    k_means = KMeans(k=segments, weightCol="buyers", maxIter=60, tol=0.01, seed=1)
+    fitted = k_means.fit(cells.withColumn("features", array_to_vector("point")))
+    return [centre.tolist() for centre in fitted.clusterCenters()]
 
 
 def _refine(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:

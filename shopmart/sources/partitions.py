@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopmart.functions.dates import day
 from shopmart.session import small_frame
 from shopmart.sources.files import Location
 
@@ -16,7 +17,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def is_among(column: str, values: Collection) -> Column:
     """A filter that Spark can push into a scan, and in which None stands for null."""
-    listed = F.col(column).isin([value for value in values if value is not None])
+    present = [value for value in values if value is not None]
+    listed = F.col(column).isin([day(x) if isinstance(x, date) else x for x in present])
     return listed | F.col(column).isNull() if None in values else listed
 
 

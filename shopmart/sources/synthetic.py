@@ -21,6 +21,9 @@ from shopmart.sources.csv_batches import DIALECT
 from shopmart.sources.files import Location
 from shopmart.sources.scratch import Scratch
 
+# Keys to draw from: those of a table that has each of them once, or the numbers from 1 to n.
+KeyPool = DataFrame | int
+
 DEFAULT_SEED = 42
 
 # Invented words for names, places and goods. The mail domains are reserved for examples.
@@ -62,12 +65,11 @@ class Sample:
         def keys(entity: Entity, count: int, offset: int = 0) -> DataFrame:
             return spark.range(offset + 1, offset + count + 1).toDF(entity.key)
 
-        buyers, goods = keys(CUSTOMERS, self.customers), keys(PRODUCTS, self.products)
         placed = keys(ORDERS, self.orders, int(f"{execution_date:%Y%m%d}") * IDS_PER_DAY)
         return {
-            ORDERS: orders(placed, buyers, goods, execution_date, self.seed),
-            CUSTOMERS: customers(buyers, execution_date, self.seed),
-            PRODUCTS: products(goods, self.seed),
+            ORDERS: orders(placed, self.customers, self.products, execution_date, self.seed),
+            CUSTOMERS: customers(keys(CUSTOMERS, self.customers), execution_date, self.seed),
+            PRODUCTS: products(keys(PRODUCTS, self.products), self.seed),
             PAYMENTS: payments(placed, execution_date, self.seed),
         }
 
@@ -129,8 +131,8 @@ def products(keys: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def orders(
     keys: DataFrame,
-    customer_keys: DataFrame,
-    product_keys: DataFrame,
+    customer_keys: KeyPool,
+    product_keys: KeyPool,
     order_date: date | None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -192,8 +194,9 @@ def _street_address(draw: Draws) -> Column:
     return F.format_string("%d %s %s", house, street, draw.choice("street kind", STREET_KINDS))
 
 
-def _with_foreign_key(rows: DataFrame, pool: DataFrame, key: str, draw: Draws) -> DataFrame:
-    """Give each row one of the pool's distinct keys, or null if the pool is empty."""
-    numbered = with_preceding(pool.select(key), [], [F.col(key)], {"place": F.lit(1)})
+def _with_foreign_key(rows: DataFrame, pool: KeyPool, key: str, draw: Draws) -> DataFrame:
+    if isinstance(pool, int):
+        return rows.withColumn(key, draw.integer(key, 1, pool))
+    numbered = materialize(with_preceding(pool.select(key), [], [F.col(key)], {"place": F.lit(1)}))
     place = draw.integer(key, 0, max(numbered.count() - 1, 0))
     return lookup(rows.withColumn("place", place), {"place": numbered}).drop("place")

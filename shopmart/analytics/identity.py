@@ -10,7 +10,7 @@ from shopmart.sources.scratch import materialize
 
 
 def assign_clusters(customers: DataFrame) -> DataFrame:
-    """Every staged account with `cluster_id`, the lowest account that any chain of links reaches."""
+    """Every staged account with `cluster_id`, the lowest that any chain of links reaches."""
     email, digits = F.col("email"), F.regexp_replace("phone", "[^0-9]", "")
     # An email has an '@' and a phone has only digits, so the two can never be mistaken.
     contacts = F.array(F.when(email.contains("@"), email), F.nullif(digits, F.lit("")))
@@ -38,7 +38,7 @@ def with_cluster_sizes(members: DataFrame) -> DataFrame:
 
 
 def cluster_ltv(members: DataFrame, customer_ltv: DataFrame) -> DataFrame:
-    """The lifetime value mart summed up per cluster, for the clusters that have bought something."""
+    """The lifetime value mart summed up per cluster, for those that have bought something."""
     return (
         members.join(customer_ltv, "customer_id", "left")
         .groupBy("cluster_id")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import Span, days_between
+from shopmart.functions.frames import stack
 from shopmart.functions.money import ratio, total_or_zero
 from shopmart.operators.joins import lookup
-from shopmart.operators.reports import stack
 from shopmart.schemas import MONEY_TOTAL
 
 
@@ -17,7 +17,10 @@ def restatements(sales: DataFrame) -> DataFrame:
     return (
         sales.where(F.col("order_date").isNotNull())
         .groupBy("order_date", F.col("_execution_date").alias("execution_date"))
-        .agg(F.count("*").alias("orders_added"), total_or_zero("total_amount").alias("revenue_added"))
+        .agg(
+            F.count("*").alias("orders_added"),
+            total_or_zero("total_amount").alias("revenue_added"),
+        )
         .select(
             "order_date",
             "execution_date",

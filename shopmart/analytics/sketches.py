@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import Span
+from shopmart.functions.frames import stack
 from shopmart.functions.parsing import leading_integer
 from shopmart.operators.joins import frequent_values, lookup
-from shopmart.operators.reports import stack
 from shopmart.schemas import MONEY
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -62,7 +62,10 @@ def order_value_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     return (
         lookup(amounts, {"product_id": products.select("product_id", "category")})
         .groupBy("order_month", "category")
-        .agg(F.count("*").alias("orders"), F.kll_sketch_agg_bigint("cents", KLL_SIZE).alias("sketch"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.kll_sketch_agg_bigint("cents", KLL_SIZE).alias("sketch"),
+        )
         .select("order_month", "category", "orders", *map(quantile, QUANTILES))
     )
 
@@ -86,7 +89,8 @@ def dominant_keys(
     return (
         raw.agg(F.count("*").alias("rows"), F.array(*map(leaders, id_columns)).alias("columns"))
         .select("rows", F.inline("columns"))
-        .select("rows", "column_name", F.inline("values"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= (never_below + error) * F.col("rows")))
-        .select("column_name", F.col("item").alias("key_id"), F.col("count").alias("estimated_rows"))
+        .select("rows", "column_name", F.inline("values").alias("key_id", "estimated_rows"))
+        .where(F.col("estimated_rows") >= (never_below + error) * F.col("rows"))
+        .dropna(subset="key_id")
+        .drop("rows")
     )

@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT customer_id, order_date, total_amount,
-           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month
     FROM revenue_orders
     SEMI JOIN stg_customers USING (customer_id)
     WHERE order_date IS NOT NULL

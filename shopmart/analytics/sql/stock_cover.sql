@@ -1,6 +1,7 @@
 WITH stock AS (
     SELECT product_id,
-           arg_max(v.stock_quantity, arrival) FILTER (v.stock_quantity IS NOT NULL) AS stock_quantity,
+           arg_max(v.stock_quantity, arrival) FILTER (v.stock_quantity IS NOT NULL)
+               AS stock_quantity,
            max(_execution_date) FILTER (v.stock_quantity IS NOT NULL) AS stock_date
     FROM product_versions v
     GROUP BY product_id

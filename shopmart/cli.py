@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.analytics import queries as analytics_queries
 from shopmart.functions.dates import utc_now
+from shopmart.functions.frames import is_among
 from shopmart.models import queries as model_queries
 from shopmart.operators import queries as table_queries
 from shopmart.plans import backfill, dashboard, incremental, ingest, runs, transform
@@ -24,7 +25,6 @@ from shopmart.snapshot import Snapshot
 from shopmart.sources import landing, synthetic
 from shopmart.sources import queries as source_queries
 from shopmart.sources.files import Location
-from shopmart.sources.partitions import is_among
 from shopmart.sources.relational import RelationalWarehouse
 from shopmart.sources.scratch import materialize
 from shopmart.sources.warehouse import MissingTableError, Warehouse

@@ -19,10 +19,10 @@ def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     edges = pa.Table.from_batches(batches)
     ends = np.stack([edges["node"].to_numpy(), edges["parent"].to_numpy()])
     ids, places = np.unique(ends, return_inverse=True)
-    left, right = places.reshape(ends.shape)
+    places = places.reshape(ends.shape)
     root = np.arange(len(ids))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+    while (root[places[0]] != root[places[1]]).any():
+        np.minimum.at(root, root[places].max(axis=0), root[places].min(axis=0))
         while (root[root] != root).any():
             root = root[root]
     is_child = ids[root] != ids
@@ -70,6 +70,6 @@ def _partner_counts(purchases: pa.Table, only: dict | None = None) -> Iterator[t
 
 
 def _pair_table(found: list[tuple]) -> pa.Table:
-    blocks = [np.stack([np.full(len(others), one), others, buyers]) for one, others, buyers in found]
+    blocks = [np.stack(np.broadcast_arrays(*row)) for row in found]
     columns = np.concatenate([np.empty((3, 0), np.int64), *blocks], axis=1)
     return pa.table(list(columns), names=["product_a", "product_b", "buyers_both"])

@@ -1 +1 @@
-"""Models learned from the shop's history. Each forecast is back-tested on days that it never saw."""
+"""Models learned from the shop's history. Each forecast is back-tested on days it never saw."""

@@ -34,12 +34,16 @@ class Backtest:
 
     def save(self, folder: Location) -> DataFrame:
         """Report the scores, store everything in a new folder and return the stored predictions."""
-        log.info("Back-test %s: %s, against a baseline of %s", self.metric, self.score, self.baseline)
+        log.info("Back-test %s: %s (baseline: %s)", self.metric, self.score, self.baseline)
         scores = {"metric": self.metric, "score": self.score, "baseline": self.baseline}
         (folder / "backtest.json").create_text(json.dumps(scores, indent=2))
         (folder / "model.json").create_text(json.dumps(self.model, indent=2))
         tables = self.tables | {"predictions": self.predictions}
-        concurrently(folder.spark, lambda name: tables[name].write.parquet(str(folder / name)), tables)
+
+        def write(name: str) -> None:
+            tables[name].write.parquet(str(folder / name))
+
+        concurrently(folder.spark, write, tables)
         return (folder / "predictions").read_parquet(self.predictions.schema)
 
 

@@ -37,11 +37,10 @@ def payment_failures(payments: DataFrame, orders: DataFrame, cut: date | None) -
     known = attempts.where("is_known")
     failures, count = known.agg(F.count_if("failed"), F.count("*")).first()
     overall_rate = (failures + 1) / (count + 2)
+    observed = F.count_if("failed") / F.count("*")
+    smoothed = (F.count_if("failed") + METHOD_PRIOR * overall_rate) / (F.count("*") + METHOD_PRIOR)
     methods = materialize(
-        known.groupBy("method").agg(
-            ((F.count_if("failed") + METHOD_PRIOR * overall_rate) / (F.count("*") + METHOD_PRIOR)).alias("method_rate"),
-            (F.count_if("failed") / F.count("*")).alias("observed_rate"),
-        )
+        known.groupBy("method").agg(smoothed.alias("method_rate"), observed.alias("observed_rate"))
     )
     customers = materialize(
         lookup(known, {"method": methods})

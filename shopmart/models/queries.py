@@ -1,4 +1,4 @@
-"""The models, trained and back-tested on a folder of raw tables and stored in a temporary folder."""
+"""The models, trained and back-tested on a folder of raw tables, and stored in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,10 +1,10 @@
 """Products that each customer has not bought yet, and is most likely to buy next.
 
-In the model, every customer has a favourite subcategory that takes a fixed share of their purchases,
-the `loyalty`, and otherwise buys by popularity. A product's chance is thus its popularity times a
-boost for its shelf. The best products for anyone are among the most popular ones that they lack,
-either overall or on a shelf that they have bought from, so scoring only those gives the exact top of
-the model without pairing customers with the catalogue.
+In the model, every customer has a favourite subcategory that takes a fixed share of their
+purchases, the `loyalty`, and otherwise buys by popularity. A product's chance is thus its
+popularity times a boost for its shelf. The best products for anyone are among the most popular
+ones that they lack, either overall or on a shelf that they have bought from, so scoring only those
+gives the exact top of the model without pairing customers with the catalogue.
 """
 
 from datetime import date
@@ -66,7 +66,7 @@ def recommendations(
 
 
 def _shelve(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Put each product on its shelves, and number all places: shelf by shelf, popular ones first."""
+    """Put each product on its shelves, and number all places: shelf by shelf, by popularity."""
     shelves = F.array_compact(F.array(F.lit(EVERYTHING), F.lower("subcategory")))
     stocked = (
         history.groupBy("product_id")
@@ -140,7 +140,7 @@ def _boost(loyalty: float) -> Column:
 
 
 def _candidates(tastes: DataFrame, owned: DataFrame, places: DataFrame, count: int) -> DataFrame:
-    """At least the first `count` products that a customer lacks on each of their shelves, scored."""
+    """At least the first `count` products that a customer lacks on each of their shelves."""
     first = F.col("first_place")
     last = F.least("last_place", first + F.col("bought") + count - 1)
     start = F.col("stretch") * STRETCH

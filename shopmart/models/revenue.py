@@ -37,9 +37,11 @@ def revenue_forecast(sales: DataFrame, products: DataFrame, cut: date | None) ->
     )
     weekdays = shop_days.groupBy("weekday").agg(F.median("revenue").alias("shop_revenue"))
     is_recent = F.datediff(day(cut), "order_date") < BASELINE_DAYS
+    recent_revenue = F.sum(F.when(is_recent, F.col("revenue")))
+    shop_revenue = past.agg(F.sum("revenue")).first()[0]
     categories = past.groupBy("category").agg(
-        ratio(F.sum("revenue"), F.lit(past.agg(F.sum("revenue")).first()[0])).alias("share"),
-        ratio(F.sum(F.when(is_recent, F.col("revenue"))), F.lit(BASELINE_DAYS)).alias("recent_mean"),
+        ratio(F.sum("revenue"), F.lit(shop_revenue)).alias("share"),
+        ratio(recent_revenue, F.lit(BASELINE_DAYS)).alias("recent_mean"),
     )
 
     ahead = series.where(F.col("order_date") > day(cut))

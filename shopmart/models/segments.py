@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.sources.files import Location
+from shopmart.sources.scratch import materialize
 
 MEASURES = ("recency_days", "frequency", "monetary")
 CELLS_PER_DEVIATION = 10
@@ -28,8 +29,8 @@ class Segmentation:
     def fit(cls, buyers: DataFrame, segments: int = 5) -> "Segmentation":
         """Learn from stored `rfm_values`. There are fewer segments only for fewer distinct buyers.
 
-        The many passes of k-means run over the weighted cells of a fine grid, which stay few however
-        many buyers there are. A pass or two over the buyers themselves then settles the centres.
+        The many passes of k-means run over the weighted cells of a fine grid, which stay few
+        however many buyers there are. A pass or two over the buyers then settles the centres.
         """
         model = cls._scaling(buyers)
         points = buyers.select(*model.coordinates()).toDF(*MEASURES)
@@ -105,6 +106,7 @@ def _refine(points: DataFrame, centres: list[list[float]], segments: int) -> lis
             continue
         is_unsettled = _nearest(point, centres) != _nearest(point, means)
         if points.agg(F.avg(is_unsettled.cast("int"))).first()[0] <= MAX_UNSETTLED_SHARE:
-            return [centre for _, centre in sorted(zip(means, centres), key=lambda pair: pair[0][-1])]
+            spending = [mean[MEASURES.index("monetary")] for mean in means]
+            return [centre for _, centre in sorted(zip(spending, centres))]
         centres = means
     raise RuntimeError(f"The segments did not settle in {MAX_REFINEMENTS} passes")

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.functions.frames import is_among
 from shopmart.session import shuffle_partitions
-from shopmart.sources.partitions import is_among
 
 MAX_SALTS = 1024
 

@@ -4,7 +4,7 @@ Orders are summed up before they meet the customer or product table. The join th
 key on both sides, however many orders a reseller or a best seller has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +13,30 @@ from pyspark.sql import functions as F
 from shopmart.functions.dates import day, days_between, moment
 from shopmart.functions.money import per_order, total
 from shopmart.operators.joins import lookup
-from shopmart.profiles import CLEAN
+from shopmart.profiles import CLEAN, Profile
+from shopmart.schemas import (
+    CUSTOMER_LTV,
+    CUSTOMERS,
+    ORDERS,
+    PRODUCTS,
+    REVENUE_DAILY,
+    TOP_PRODUCTS,
+    Entity,
+    Table,
+)
 
 PERIOD_DAYS = 7
 
+# All that the marts need to know about an order.
+ORDER_COLUMNS = (
+    "customer_id",
+    "product_id",
+    "order_date",
+    "order_status",
+    "quantity",
+    "total_amount",
+)
+
 
 def is_revenue(statuses: Sequence[str] = CLEAN.revenue_statuses) -> Column:
     """Whether a staged order's status counts as revenue. Never null."""
@@ -32,15 +52,7 @@ def revenue_orders(
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Staged orders with their product and their customer. Orders that lack either drop out."""
-    order_columns = [
-        "order_id",
-        "customer_id",
-        "product_id",
-        "order_date",
-        "order_status",
-        "quantity",
-        "total_amount",
-    ]
+    order_columns = ["order_id", *ORDER_COLUMNS]
     product_columns = ["product_name", "category", "margin"]
     customer_columns = ["full_name", "email", "country"]
     dimensions = {
@@ -81,6 +93,23 @@ def customer_ltv(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return lifetime_rows(sales_totals(sales, "customer_id"), customers)
 
 
+def build(
+    mart: Table,
+    staged: Callable[[Entity], DataFrame],
+    run_date: date | None,
+    profile: Profile = CLEAN,
+) -> DataFrame:
+    """Any of the three marts, from wherever `staged` finds the staging tables."""
+    sales = revenue_orders(staged(ORDERS), profile.revenue_statuses)
+    if mart is REVENUE_DAILY:
+        return revenue_daily(sales)
+    if mart is CUSTOMER_LTV:
+        return customer_ltv(sales, staged(CUSTOMERS))
+    if mart is TOP_PRODUCTS:
+        return top_products(sales, staged(PRODUCTS), run_date, profile.top_products)
+    raise ValueError(f"{mart.name} is not a mart")
+
+
 def stamped(mart: DataFrame, updated_at: datetime) -> DataFrame:
     return mart.withColumn("_updated_at", moment(updated_at))
 

@@ -1,21 +1,16 @@
 """What the dashboard and the end-of-run digest show. Reports read nothing but marts."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.functions.frames import stack
 from shopmart.functions.money import money_text, ratio, total, total_or_zero
 from shopmart.profiles import CLEAN, DigestStyle
 from shopmart.schemas import MONEY_TOTAL, Table
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with null in the columns that a frame lacks."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def recent_revenue(revenue_daily: DataFrame, limit: int = 30) -> DataFrame:
     """The latest rows of the daily mart, latest first."""
     return (

@@ -5,7 +5,8 @@ SELECT read_id(r.order_id) AS order_id,
        coalesce(r.quantity, 1) AS quantity,
        coalesce(r.unit_price, 0) AS unit_price,
        coalesce(r.total_amount,
-                try_cast(r.quantity * r.unit_price::DECIMAL(38, 2) AS DECIMAL(18, 2))) AS total_amount,
+                try_cast(r.quantity * r.unit_price::DECIMAL(38, 2) AS DECIMAL(18, 2)))
+           AS total_amount,
        read_date(r.order_date) AS order_date,
        upper(trim(coalesce(r.order_status, 'UNKNOWN'), ' ')) AS order_status,
        trim(r.shipping_address, ' ') AS shipping_address,

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day, utc_now
+from shopmart.functions.frames import distinct_values, is_among, replace_where
 from shopmart.operators import marts
 from shopmart.operators.joins import lookup, replace_keys
 from shopmart.operators.staging import stage
-from shopmart.plans.transform import mart_rows, stored_sales
 from shopmart.schemas import (
     CUSTOMER_LTV,
     CUSTOMERS,
@@ -28,7 +28,7 @@ from shopmart.schemas import (
 )
 from shopmart.session import concurrently
 from shopmart.sources.files import Location
-from shopmart.sources.partitions import PartitionedTable, distinct_values, is_among
+from shopmart.sources.partitions import PartitionedTable
 from shopmart.sources.scratch import Scratch, materialize
 from shopmart.sources.warehouse import Warehouse
 
@@ -37,12 +37,13 @@ def apply_increment(warehouse: Warehouse, cut: date, run_date: date | None = Non
     """Add the loads after `cut` to all staging tables, and publish the three marts together."""
     concurrently(warehouse.spark, lambda entity: extend_staging(warehouse, entity, cut), ENTITIES)
     now, run_date = utc_now(), run_date or warehouse.latest_load()
+    # Any product may climb into the ranking, so it is drawn up again from staging.
+    ranking = marts.build(TOP_PRODUCTS, warehouse.staged, run_date)
     warehouse.publish(
         {
             REVENUE_DAILY: refreshed_revenue_daily(warehouse, cut, now),
             CUSTOMER_LTV: refreshed_customer_ltv(warehouse, cut, now),
-            # Any product may climb into the ranking, so it is drawn up again from staging.
-            TOP_PRODUCTS: marts.stamped(mart_rows(warehouse, TOP_PRODUCTS, run_date), now),
+            TOP_PRODUCTS: marts.stamped(ranking, now),
         }
     )
 
@@ -50,17 +51,17 @@ def apply_increment(warehouse: Warehouse, cut: date, run_date: date | None = Non
 def extend_staging(warehouse: Warehouse, entity: Entity, cut: date | None) -> None:
     """Append the keys that are first delivered after `cut`. A resent key changes nothing."""
     arrivals = stage(warehouse.read(entity.raw).where(_loaded_after(cut)), entity)
-    staged_keys = warehouse.read(entity.staging).select(entity.key)
+    staged_keys = warehouse.staged(entity).select(entity.key)
     warehouse.append_staging(entity, arrivals.join(staged_keys, entity.key, "left_anti"))
 
 
 def refreshed_revenue_daily(warehouse: Warehouse, cut: date | None, now: datetime) -> DataFrame:
     """The stored daily mart, with the dates that gained a sale recomputed and stamped `now`."""
-    sales = stored_sales(warehouse)
+    sales = marts.revenue_orders(warehouse.staged(ORDERS))
     dates = distinct_values(sales.where(_loaded_after(cut)), "order_date")
     is_touched = is_among("order_date", dates)
     fresh = marts.stamped(marts.revenue_daily(sales.where(is_touched)), now)
-    return warehouse.read(REVENUE_DAILY).where(~is_touched.eqNullSafe(True)).unionByName(fresh)
+    return replace_where(warehouse.read(REVENUE_DAILY), fresh, is_touched)
 
 
 def refreshed_customer_ltv(warehouse: Warehouse, cut: date | None, now: datetime) -> DataFrame:
@@ -68,7 +69,7 @@ def refreshed_customer_ltv(warehouse: Warehouse, cut: date | None, now: datetime
 
     Those are the customers with a new sale, and new accounts, whose orders may have come earlier.
     """
-    sales, customers = stored_sales(warehouse), warehouse.read(CUSTOMERS.staging)
+    sales, customers = marts.revenue_orders(warehouse.staged(ORDERS)), warehouse.staged(CUSTOMERS)
     buyers, accounts = (
         rows.where(_loaded_after(cut)).select("customer_id") for rows in (sales, customers)
     )

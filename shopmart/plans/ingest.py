@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from shopmart.functions.dates import moment, utc_now
+from shopmart.functions.frames import small_frame
 from shopmart.operators.joins import lookup
 from shopmart.quality import checks
 from shopmart.schemas import DATE, ENTITIES, INTEGER, LOAD_ORDER, TEXT, Entity, columns
-from shopmart.session import concurrently, small_frame
+from shopmart.session import concurrently
 from shopmart.sources.files import Location
 from shopmart.sources.landing import Delivery, LandingFile, Verdict, landing_files
 from shopmart.sources.scratch import Scratch

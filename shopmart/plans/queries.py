@@ -6,25 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day, days_before, moment, utc_now
+from shopmart.functions.frames import distinct_values
 from shopmart.operators.reports import mart_items
 from shopmart.operators.staging import stage
 from shopmart.plans import incremental
 from shopmart.plans.dashboard import export_dashboard
 from shopmart.plans.runs import run_minimal
 from shopmart.plans.transform import build_marts, build_staging, control_totals, transform
-from shopmart.schemas import (
-    CUSTOMER_LTV,
-    CUSTOMERS,
-    ORDERS,
-    PRODUCTS,
-    REVENUE_DAILY,
-    Entity,
-    Table,
-)
+from shopmart.schemas import CUSTOMER_LTV, CUSTOMERS, ORDERS, PRODUCTS, REVENUE_DAILY, Entity, Table
 from shopmart.session import concurrently
 from shopmart.snapshot import Snapshot
 from shopmart.sources.json_reports import read_fields
-from shopmart.sources.partitions import distinct_values
 from shopmart.sources.scratch import Scratch
 from shopmart.sources.warehouse import Warehouse
 

@@ -11,18 +11,7 @@ from shopmart.operators import marts, reports
 from shopmart.operators.staging import stage
 from shopmart.profiles import CLEAN, Profile
 from shopmart.quality import checks
-from shopmart.schemas import (
-    CUSTOMER_LTV,
-    CUSTOMERS,
-    ENTITIES,
-    MARTS,
-    ORDERS,
-    PRODUCTS,
-    REVENUE_DAILY,
-    TABLES,
-    Entity,
-    Table,
-)
+from shopmart.schemas import ENTITIES, MARTS, TABLES, Entity, Table
 from shopmart.session import concurrently
 from shopmart.sources.warehouse import Warehouse
 
@@ -61,26 +50,8 @@ def build_marts(
 ) -> None:
     """Replace the marts from stored staging, together or not at all, with one `_updated_at`."""
     now = utc_now()
-    warehouse.publish(
-        {mart: marts.stamped(mart_rows(warehouse, mart, run_date, profile), now) for mart in tables}
-    )
-
-
-def mart_rows(
-    warehouse: Warehouse, mart: Table, run_date: date | None, profile: Profile = CLEAN
-) -> DataFrame:
-    """What a mart should hold, given the stored staging tables."""
-    sales = stored_sales(warehouse, profile)
-    if mart is REVENUE_DAILY:
-        return marts.revenue_daily(sales)
-    if mart is CUSTOMER_LTV:
-        return marts.customer_ltv(sales, warehouse.read(CUSTOMERS.staging))
-    products = warehouse.read(PRODUCTS.staging)
-    return marts.top_products(sales, products, run_date, profile.top_products)
-
-
-def stored_sales(warehouse: Warehouse, profile: Profile = CLEAN) -> DataFrame:
-    return marts.revenue_orders(warehouse.read(ORDERS.staging), profile.revenue_statuses)
+    built = {mart: marts.build(mart, warehouse.staged, run_date, profile) for mart in tables}
+    warehouse.publish({mart: marts.stamped(rows, now) for mart, rows in built.items()})
 
 
 def control_totals(warehouse: Warehouse, tables: Sequence[Table] = TABLES) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import Span, day
+from shopmart.functions.frames import stack
 from shopmart.functions.parsing import iso_date
-from shopmart.operators.reports import stack
 from shopmart.schemas import CUSTOMER_LTV, ORDERS, REVENUE_DAILY, TOP_PRODUCTS, Entity
 
 log = logging.getLogger(__name__)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.operators.reports import stack
+from shopmart.functions.frames import stack
 from shopmart.quality import audits, checks
 from shopmart.schemas import CUSTOMERS, ENTITIES, MARTS, ORDERS, PAYMENTS, PRODUCTS
 from shopmart.snapshot import Snapshot

@@ -1,14 +1,11 @@
 """Starting a Spark session, and small helpers for working with one."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -16,24 +13,20 @@ Result = TypeVar("Result")
 # No result depends on these settings; the library also works in a session made elsewhere.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A run has more distinct stages than the default of 100, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def start_session(name: str = "shopmart", settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    name: str = "shopmart", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session, or a new one whose master and memory are left to `spark-submit`."""
-    spark = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
-    context = spark.sparkContext
-    if is_single_process(spark):
-        # Spark's defaults suit a cluster. One machine does better with a task per core, and by
-        # listing folders itself.
-        local_defaults = {
-            "spark.sql.shuffle.partitions": context.defaultParallelism,
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
-        }
-        for setting, value in local_defaults.items():
-            spark.conf.set(setting, spark.conf.get(setting, str(value)))
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    set_missing(spark, single_process_settings(spark))
     return spark
 
 
@@ -41,6 +34,24 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def single_process_settings(spark: SparkSession) -> dict[str, str]:
+    """Unlike a cluster, one process does best with a task per core, and listing folders itself."""
+    if not is_single_process(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+
+
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that nobody has set yet, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -56,9 +67,3 @@ def concurrently(
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A DataFrame of a few rows that are already in memory, such as a folder listing."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,5 +1,6 @@
 """Querying a folder of raw tables directly, without building a warehouse first."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +9,9 @@ from shopmart.functions.dates import Span, utc_now
 from shopmart.operators import marts
 from shopmart.operators.staging import stage
 from shopmart.profiles import CLEAN, Profile
-from shopmart.schemas import (
-    CUSTOMER_LTV,
-    CUSTOMERS,
-    ENTITIES,
-    ORDERS,
-    PRODUCTS,
-    REVENUE_DAILY,
-    Entity,
-    Table,
-)
+from shopmart.schemas import ENTITIES, ORDERS, TOP_PRODUCTS, Entity, Table
 from shopmart.sources.files import Location
+from shopmart.sources.scratch import materialize
 from shopmart.sources.warehouse import Warehouse
 
 
@@ -50,18 +43,14 @@ class Snapshot:
         return marts.revenue_orders(self.staged(ORDERS), self.profile.revenue_statuses)
 
     def mart(self, table: Table) -> DataFrame:
-        if table is REVENUE_DAILY:
-            return marts.revenue_daily(self.sales())
-        if table is CUSTOMER_LTV:
-            return marts.customer_ltv(self.sales(), self.staged(CUSTOMERS))
-        limit = self.profile.top_products
-        return marts.top_products(self.sales(), self.staged(PRODUCTS), self.run_date(), limit)
+        return self._marts([table])[table]
 
     def stored_marts(self, *tables: Table) -> list[DataFrame]:
         """Publish marts in a temporary warehouse, and read them back without their stamp."""
         warehouse, now = Warehouse.temporary(self.spark), utc_now()
-        warehouse.publish({table: marts.stamped(self.mart(table), now) for table in tables})
-        return [warehouse.read(table).drop("_updated_at") for table in tables]
+        built = self._marts(tables)
+        warehouse.publish({mart: marts.stamped(rows, now) for mart, rows in built.items()})
+        return [warehouse.read(mart).drop("_updated_at") for mart in tables]
 
     def span(self, entity: Entity = ORDERS) -> Span:
         """The days from an entity's first load to its latest."""
@@ -70,3 +59,15 @@ class Snapshot:
     def run_date(self) -> date | None:
         """The snapshot's "today": the execution date of the latest orders."""
         return self.span().last
+
+    def _marts(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+        orders = self.staged(ORDERS).select(*marts.ORDER_COLUMNS)
+        if len(tables) > 1:
+            # Deduplication is the costly step, so several marts share one.
+            orders = materialize(orders)
+        run_date = self.run_date() if TOP_PRODUCTS in tables else None
+
+        def staged(entity: Entity) -> DataFrame:
+            return orders if entity is ORDERS else self.staged(entity)
+
+        return {mart: marts.build(mart, staged, run_date, self.profile) for mart in tables}

@@ -80,7 +80,8 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             }
         )
     )
-    is_outside_field = F.col("parity") == F.col("parity_before")
+    # Written as an equality, this would become a join key and cost a second shuffle of the lines.
+    is_outside_field = (F.col("parity_before") + F.col("parity")) % 2 == 0
     return (
         lines.join(_split_offsets(lines), ["file_name", "split"])
         .where(F.col("has_content") | ~is_outside_field)

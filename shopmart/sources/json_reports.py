@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.operators.reports import stack
+from shopmart.functions.frames import stack
 from shopmart.session import concurrently
 from shopmart.sources.files import Location
 

@@ -9,11 +9,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.functions.frames import small_frame, stack
 from shopmart.functions.parsing import iso_date, typed_field
 from shopmart.operators.joins import lookup
-from shopmart.operators.reports import stack
 from shopmart.schemas import DATE, ENTITIES, TEXT, Entity, columns
-from shopmart.session import concurrently, small_frame
+from shopmart.session import concurrently
 from shopmart.sources.csv_records import has_stray_quote, read_records, split_fields, unescape
 from shopmart.sources.files import Location
 from shopmart.sources.scratch import Scratch
@@ -123,11 +123,11 @@ class Delivery:
         """One row per file, saying what is wrong with its header and its values."""
         names = F.coalesce("names", F.array())
         expected = F.lit(self.entity.delivered.names)
-        missing = F.array_except(expected, names)
-        extra = F.filter(
-            names,
-            lambda name, i: ~F.array_contains(expected, name) | (F.array_position(names, name) <= i),
-        )
+
+        def is_extra(name: Column, index: Column) -> Column:
+            return ~F.array_contains(expected, name) | (F.array_position(names, name) <= index)
+
+        missing, extra = F.array_except(expected, names), F.filter(names, is_extra)
         refusal = (
             F.when(F.col("names").isNull(), "no header")
             .when(F.col("has_stray_quote"), "a quote does not enclose a whole field")

@@ -1,32 +1,18 @@
 """Parquet tables that are changed one partition at a time."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopmart.functions.dates import day
-from shopmart.session import small_frame
+from shopmart.functions.frames import distinct_values, is_among, small_frame
 from shopmart.sources.files import Location
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def is_among(column: str, values: Collection) -> Column:
-    """A filter that Spark can push into a scan, and in which None stands for null."""
-    present = [value for value in values if value is not None]
-    listed = F.col(column).isin([day(x) if isinstance(x, date) else x for x in present])
-    return listed | F.col(column).isNull() if None in values else listed
-
-
-def distinct_values(rows: DataFrame, column: str) -> set:
-    """The values of a column that has few of them, such as a date or a partition column."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
-
-
 class PartitionedTable:
     """A Parquet folder with one subfolder for each value of a column."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day
-from shopmart.operators.reports import stack
+from shopmart.functions.frames import stack
 from shopmart.quality.audits import load_totals
 from shopmart.schemas import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
 from shopmart.session import concurrently

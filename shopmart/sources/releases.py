@@ -7,7 +7,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shopmart.session import concurrently, small_frame
+from shopmart.functions.frames import small_frame
+from shopmart.session import concurrently
 from shopmart.sources.files import Location
 
 

@@ -19,7 +19,7 @@ from shopmart.schemas import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from shopmart.session import concurrently
 from shopmart.sources.csv_batches import DIALECT
 from shopmart.sources.files import Location
-from shopmart.sources.scratch import Scratch
+from shopmart.sources.scratch import Scratch, materialize
 
 # Keys to draw from: those of a table that has each of them once, or the numbers from 1 to n.
 KeyPool = DataFrame | int
@@ -184,9 +184,8 @@ def write_landing_files(
 
 
 def _delivered(keys: DataFrame, entity: Entity, **values: Column) -> DataFrame:
-    return keys.select(
-        *[values.get(c.name, F.col(c.name)).cast(c.dataType).alias(c.name) for c in entity.delivered]
-    )
+    typed = [F.col(column.name).cast(column.dataType) for column in entity.delivered]
+    return keys.withColumns(values).select(typed)
 
 
 def _street_address(draw: Draws) -> Column:

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.functions.dates import Span
+from shopmart.functions.frames import small_frame
 from shopmart.schemas import ENTITIES, INTEGER, MARTS, ORDERS, TABLES, TEXT, Entity, Table, columns
-from shopmart.session import concurrently, small_frame
+from shopmart.session import concurrently
 from shopmart.sources.files import Location
 from shopmart.sources.partitions import PartitionedTable
 from shopmart.sources.releases import PublishedTables
@@ -60,6 +61,9 @@ class Warehouse:
             return self._marts.read(table.name, table.schema)
         return self._folder(table).read_parquet(table.schema)
 
+    def staged(self, entity: Entity) -> DataFrame:
+        return self.read(entity.staging)
+
     def read_raw_layer(self) -> dict[Entity, DataFrame]:
         return {entity: self.read(entity.raw) for entity in ENTITIES}
 

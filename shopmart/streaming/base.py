@@ -1,14 +1,14 @@
 """What all streaming jobs share: their sources, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shopmart.schemas import Entity
+from shopmart.session import set_missing, single_process_settings
 from shopmart.sources.files import Location
 
 RawStreams = Mapping[Entity, DataFrame]
@@ -32,7 +32,7 @@ def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def raw_stream(entity: Entity, folder: Location, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files of raw rows that appear in a folder, such as an append-only raw table."""
     # Spark puts a partition column last, and matches the columns of later batches by position.
-    schema = StructType(sorted(entity.raw.schema, key=lambda field: field.name == "_execution_date"))
+    schema = StructType(sorted(entity.raw.schema, key=lambda c: c.name == "_execution_date"))
     return file_reader(folder.spark, files_per_batch).schema(schema).parquet(str(folder))
 
 
@@ -73,18 +73,11 @@ class LiveTable(ABC):
             .foreachBatch(self.apply)
             .trigger(**trigger(interval))
         )
-        with _unless_set(self.folder.spark, STATE_SETTINGS):
+        # A query copies the settings when it starts, so the session can have its own back.
+        spark = self.folder.spark
+        borrowed = set_missing(spark, STATE_SETTINGS | single_process_settings(spark))
+        try:
             return writer.start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in missing settings for a moment. A query copies them when it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+        finally:
+            for name in borrowed:
+                spark.conf.unset(name)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopmart.functions.frames import is_among
 from shopmart.plans.ingest import as_raw_rows, receive
 from shopmart.schemas import LOAD_ORDER, Entity
 from shopmart.session import concurrently
 from shopmart.sources.files import Location
 from shopmart.sources.landing import LandingFile
-from shopmart.sources.partitions import is_among
 from shopmart.sources.warehouse import Warehouse
 from shopmart.streaming.base import file_reader, trigger
 

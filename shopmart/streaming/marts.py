@@ -1,107 +1,37 @@
 """The marts, kept current from streams by adding each batch's changes to stored totals."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shopmart.functions.dates import utc_now
-from shopmart.functions.money import total
+from shopmart.functions.frames import distinct_values, is_among, replace_where
 from shopmart.operators import marts
 from shopmart.operators.joins import replace_keys
-from shopmart.operators.reports import stack
 from shopmart.operators.staging import Keep
-from shopmart.schemas import (
-    CUSTOMER_LTV,
-    CUSTOMERS,
-    DATE,
-    INTEGER,
-    MONEY_TOTAL,
-    ORDERS,
-    REVENUE_DAILY,
-    TOP_PRODUCTS,
-    Table,
-    extended,
-)
+from shopmart.profiles import CLEAN
+from shopmart.schemas import CUSTOMER_LTV, CUSTOMERS, REVENUE_DAILY, TOP_PRODUCTS, Table
 from shopmart.sources.files import Location
 from shopmart.sources.releases import PublishedTables
 from shopmart.streaming.base import LiveTable, RawStreams
-from shopmart.streaming.versions import Changes, feed, log_changes, new_winners
+from shopmart.streaming.totals import RunningTotals
+from shopmart.streaming.versions import feed, log_changes, new_winners
 
 
 class LiveMart(LiveTable):
-    """A mart over running sales totals per `key`."""
+    """A mart that is published anew after every batch, so readers never see half of one."""
 
-    mart: Table
-    key: str
-
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, mart: Table):
         super().__init__(folder)
-        self._totals = PublishedTables(folder / "totals")
-        self._published = PublishedTables(folder / "mart")
+        self._mart = mart
+        self._tables = PublishedTables(folder / "mart")
 
     def read(self) -> DataFrame:
-        return self._stored_mart().drop("_updated_at")
-
-    def _order_feed(self, raw: RawStreams) -> DataFrame:
-        details = {self.key, "order_date", "order_status", "quantity", "total_amount"}
-        return feed(raw, ORDERS, *sorted(details))
-
-    def _updated_totals(self, orders: Changes, batch_id: int) -> DataFrame:
-        """Add a batch to the totals, unless the batch is a repeat that they already include."""
-        if self._totals.release().batch_id < batch_id:
-            self._totals.publish({"totals": self._totals_after(orders)}, batch_id)
-        return self._stored_totals()
-
-    def _totals_after(self, orders: Changes) -> DataFrame:
-        return self._sum_up(
-            self._stored_totals(), self._entries(orders.added, 1), self._entries(orders.retired, -1)
-        )
-
-    def _entries(self, orders: DataFrame, sign: int) -> DataFrame:
-        """What each sale adds to its key's totals, or with a `sign` of -1 takes back."""
-        return marts.revenue_orders(orders).select(
-            self.key,
-            F.lit(sign).alias("orders"),
-            (sign * F.col("total_amount").isNotNull().cast("int")).alias("priced_orders"),
-            (sign * F.col("quantity")).alias("quantity"),
-            (sign * F.col("total_amount")).alias("revenue"),
-            F.col("order_date").alias("first_order_date"),
-            F.col("order_date").alias("last_order_date"),
-        )
-
-    def _sum_up(self, *parts: DataFrame) -> DataFrame:
-        return (
-            stack(parts)
-            .groupBy(self.key)
-            .agg(
-                F.sum("orders").alias("orders"),
-                F.sum("priced_orders").alias("priced_orders"),
-                F.sum("quantity").alias("quantity"),
-                F.when(F.sum("priced_orders") > 0, total("revenue")).alias("revenue"),
-                F.min("first_order_date").alias("first_order_date"),
-                F.max("last_order_date").alias("last_order_date"),
-            )
-            .where("orders > 0")
-        )
-
-    def _stored_totals(self) -> DataFrame:
-        schema = extended(
-            StructType([ORDERS.staged[self.key]]),
-            orders=INTEGER,
-            priced_orders=INTEGER,
-            quantity=INTEGER,
-            revenue=MONEY_TOTAL,
-            first_order_date=DATE,
-            last_order_date=DATE,
-        )
-        return self._totals.read("totals", schema)
-
-    def _stored_mart(self) -> DataFrame:
-        return self._published.read(self.mart.name, self.mart.schema)
-
-    def _merge_into_mart(self, fresh: DataFrame, changed_keys: DataFrame) -> None:
-        merged = replace_keys(self._stored_mart(), marts.stamped(fresh, utc_now()), changed_keys)
-        self._published.publish({self.mart.name: merged})
+        return self._stored().drop("_updated_at")
+
+    def _stored(self) -> DataFrame:
+        return self._tables.read(self._mart.name, self._mart.schema)
+
+    def _publish(self, rows: DataFrame) -> None:
+        self._tables.publish({self._mart.name: rows})
 
 
 class LiveRevenueDaily(LiveMart):
@@ -111,45 +41,42 @@ class LiveRevenueDaily(LiveMart):
     takes back what its older version added, so completions and cancellations take effect.
     """
 
-    mart = REVENUE_DAILY
-    key = "order_date"
-
     def __init__(self, folder: Location, keep: Keep = "first"):
-        super().__init__(folder)
+        super().__init__(folder, REVENUE_DAILY)
         self.keep = keep
+        self._totals = RunningTotals(folder / "totals", "order_date")
 
     def updates(self, raw: RawStreams) -> DataFrame:
-        return new_winners({"orders": self._order_feed(raw)}, self.keep)
+        return new_winners({"orders": self._totals.order_feed(raw)}, self.keep)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         orders = log_changes(self.folder / "log", batch, batch_id)
-        totals = self._updated_totals(orders, batch_id)
-        dates = marts.revenue_orders(orders.touched).select(F.col(self.key).alias("day")).distinct()
-        changed = totals.join(dates, F.col(self.key).eqNullSafe(F.col("day")), "left_semi")
-        self._merge_into_mart(marts.daily_rows(changed), dates.toDF(self.key))
+        self._totals.update(orders, batch_id)
+        dates = distinct_values(marts.revenue_orders(orders.touched), "order_date")
+        is_touched = is_among("order_date", dates)
+        fresh = marts.stamped(marts.daily_rows(self._totals.read().where(is_touched)), utc_now())
+        self._publish(replace_where(self._stored(), fresh, is_touched))
 
 
 class LiveTopProducts(LiveMart):
-    """The ranking of a fixed table of staged `products`.
+    """The ranking of a fixed table of staged `products`, without period labels.
 
     Totals are kept for every product, so one that enters the ranking brings its earlier orders.
     """
 
-    mart = TOP_PRODUCTS
-    key = "product_id"
-
-    def __init__(self, folder: Location, products: DataFrame, limit: int = 50):
-        super().__init__(folder)
+    def __init__(self, folder: Location, products: DataFrame, limit: int = CLEAN.top_products):
+        super().__init__(folder, TOP_PRODUCTS)
         self.products = products
         self.limit = limit
+        self._totals = RunningTotals(folder / "totals", "product_id")
 
     def updates(self, raw: RawStreams) -> DataFrame:
-        return new_winners({"orders": self._order_feed(raw)})
+        return new_winners({"orders": self._totals.order_feed(raw)})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self._updated_totals(log_changes(self.folder / "log", batch, batch_id), batch_id)
-        ranking = marts.product_ranking(totals, self.products, self.limit)
-        self._published.publish({self.mart.name: marts.stamped(ranking, utc_now())})
+        self._totals.update(log_changes(self.folder / "log", batch, batch_id), batch_id)
+        ranking = marts.product_ranking(self._totals.read(), self.products, self.limit)
+        self._publish(marts.stamped(ranking, utc_now()))
 
     def read(self) -> DataFrame:
         return super().read().drop("period_start", "period_end")
@@ -161,25 +88,18 @@ class LiveCustomerLtv(LiveMart):
     Totals are kept for unknown customers too, and appear as soon as the account arrives.
     """
 
-    mart = CUSTOMER_LTV
-    key = "customer_id"
+    def __init__(self, folder: Location):
+        super().__init__(folder, CUSTOMER_LTV)
+        self._totals = RunningTotals(folder / "totals", "customer_id", exact_dates=True)
 
     def updates(self, raw: RawStreams) -> DataFrame:
         accounts = feed(raw, CUSTOMERS, "full_name", "email")
-        return new_winners({"orders": self._order_feed(raw), "customers": accounts})
+        return new_winners({"orders": self._totals.order_feed(raw), "customers": accounts})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = log_changes(self.folder / "log", batch, batch_id)
-        totals = self._updated_totals(changes.of("orders"), batch_id)
-        changed = changes.touched.select(self.key).distinct()
-        accounts = changes.of("customers").current.join(changed, self.key, "left_semi")
-        self._merge_into_mart(marts.lifetime_rows(totals, accounts), changed)
-
-    def _totals_after(self, orders: Changes) -> DataFrame:
-        totals = super()._totals_after(orders)
-        if not orders.any_retired:
-            return totals
-        # A first or last date cannot be taken back, so customers who lost a sale start afresh.
-        shrunk = marts.revenue_orders(orders.retired).select(self.key).distinct()
-        recounted = self._sum_up(self._entries(orders.current, 1)).join(shrunk, self.key, "left_semi")
-        return replace_keys(totals, recounted, shrunk)
+        self._totals.update(changes.of("orders"), batch_id)
+        changed = changes.touched.select("customer_id").distinct()
+        accounts = changes.of("customers").current.join(changed, "customer_id", "left_semi")
+        fresh = marts.stamped(marts.lifetime_rows(self._totals.read(), accounts), utc_now())
+        self._publish(replace_keys(self._stored(), fresh, changed))

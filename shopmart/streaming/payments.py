@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shopmart.analytics.payments import has_status
 from shopmart.functions.dates import day
+from shopmart.functions.frames import distinct_values, stack
 from shopmart.functions.money import total_or_zero
 from shopmart.operators.marts import revenue_orders
 from shopmart.schemas import DATE, INTEGER, LOAD_ORDER, MONEY_TOTAL, ORDERS, PAYMENTS, columns
 from shopmart.sources.files import Location
-from shopmart.sources.partitions import PartitionedTable, distinct_values
+from shopmart.sources.partitions import PartitionedTable
 from shopmart.sources.releases import PublishedTables
 from shopmart.streaming.base import LiveTable, RawStreams
 from shopmart.streaming.versions import Changes, feed, log_changes, new_winners
@@ -48,7 +49,7 @@ class LivePaymentMatches(LiveTable):
             {
                 "orders": feed(raw, ORDERS, "order_date", "order_status"),
                 "payments": feed(raw, PAYMENTS, *details),
-                # Resent and keyless orders move the clock too, so load days are a feed of their own.
+                # Resent and keyless orders move the clock too, so load days get their own feed.
                 "loads": raw[ORDERS].select(load_day, *LOAD_ORDER),
             }
         )
@@ -56,12 +57,13 @@ class LivePaymentMatches(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = log_changes(self.folder / "log", batch, batch_id)
         self._match_again(changes.of("orders"), changes.of("payments"))
-        loads = self._clock.read("clock", CLOCK).union(changes.of("loads").added.select(CLOCK.names))
+        loads = stack([self._clock.read("clock", CLOCK), changes.of("loads").added])
         self._clock.publish({"clock": loads.agg(F.max("_execution_date")).toDF(*CLOCK.names)})
 
     def read(self) -> DataFrame:
         is_overdue = F.datediff(day(self._today()), "order_date") > self.days
-        state = F.when(F.col("payments") > 0, "matched").when(is_overdue, "overdue").otherwise("open")
+        is_paid = F.col("payments") > 0
+        state = F.when(is_paid, "matched").when(is_overdue, "overdue").otherwise("open")
         return self._matches.read().drop("order_week").withColumn("state", state)
 
     def _today(self) -> date | None:
@@ -84,8 +86,8 @@ class LivePaymentMatches(LiveTable):
             .select("order_id", "order_date", order_week)
             .where(F.array_contains(listed, F.col("order_week")))
         )
-        received = _completed(payments.current).where(F.arrays_overlap(self._payable_weeks(), listed))
-        self._matches.replace(self._match(sales, received))
+        is_relevant = F.arrays_overlap(self._payable_weeks(), listed)
+        self._matches.replace(self._match(sales, _completed(payments.current).where(is_relevant)))
         self._matches.clear(weeks - distinct_values(sales, "order_week"))
 
     def _payable_weeks(self) -> Column:

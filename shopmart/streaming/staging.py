@@ -17,6 +17,7 @@ class LiveStagedOrders(LiveTable):
 
     The table is partitioned by the batch that wrote each row. Rows that arrive in load order are
     only ever appended; an older partition is rewritten only when an earlier copy turns up late.
+    While that happens, a reader may see both copies of such an order.
     """
 
     def __init__(self, folder: Location):
@@ -25,10 +26,11 @@ class LiveStagedOrders(LiveTable):
         self._table = PartitionedTable(folder / ORDERS.staging.name, schema, "_batch")
 
     def updates(self, raw: RawStreams) -> DataFrame:
-        return new_winners({"orders": clean(raw[ORDERS], ORDERS)})
+        winners = new_winners({"orders": clean(raw[ORDERS], ORDERS)})
+        return winners.select(*ORDERS.staging.schema.names, "_replaces")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.write_partition(batch_id, batch.select(*ORDERS.staging.schema.names, "_replaces"))
+        self._table.write_partition(batch_id, batch)
         replacing = self._table.read().where((F.col("_batch") == batch_id) & F.col("_replaces"))
         if not replacing.isEmpty():
             self._table.remove_keys(replacing.select(ORDERS.key), F.col("_batch") < batch_id)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.operators.reports import stack
+from shopmart.functions.frames import stack
 from shopmart.operators.staging import Keep, clean
 from shopmart.schemas import INTEGER, LOAD_ORDER, Entity, extended
 from shopmart.sources.files import Location

@@ -5,8 +5,8 @@ from datetime import date
 
 import pytest
 
-from shopmart.plans import backfill as backfill_job
 from shopmart.plans import incremental, ingest, runs
+from shopmart.plans import backfill as backfill_job
 from shopmart.plans.dashboard import export_dashboard
 from shopmart.plans.transform import control_totals, transform
 from shopmart.quality.checks import QualityError
@@ -168,7 +168,8 @@ def test_the_export_needs_marts_keeps_nulls_and_replaces_itself(warehouse, folde
     load(warehouse, ORDERS, order(1, None, order_date=None), order(2, "2.50"))
     transform(warehouse)
     for _ in range(2):
-        assert export_dashboard(warehouse, output) == ["summary", "revenue", "products", "customers"]
+        names = export_dashboard(warehouse, output)
+    assert names == ["summary", "revenue", "products", "customers"]
     (file,) = data_files(output / "revenue")
     assert [json.loads(line) for line in file.read_text().splitlines()] == [
         {"date": "2024-03-01", "orders": 1, "quantity": 1, "revenue": 2.5, "aov": 2.5},

@@ -87,7 +87,7 @@ def test_a_field_may_be_very_long(landing):
 
 def test_each_file_has_its_own_column_order_and_bad_numbers_become_null(landing):
     deliver(landing, "products_2024-03-01_1.csv", "product_id,price,stock_quantity", " 1,4.995,3.0")
-    deliver(landing, "products_2024-03-01_2.csv", "stock_quantity,price,product_id", 'two,"4,00",""')
+    deliver(landing, "products_2024-03-01_2.csv", "stock_quantity,price,product_id", '2x,"4,0",""')
     rows = read_delivery(landing, PRODUCTS).typed_rows()
     assert rows_of(rows, "product_id", "price", "stock_quantity") == [
         (None, None, None),

@@ -40,7 +40,7 @@ RAW_ORDERS = [
 def shop(spark, tmp_path_factory) -> Snapshot:
     rows = {
         ORDERS: [dict(zip(ORDERS.delivered.names, row)) for row in RAW_ORDERS],
-        CUSTOMERS: [{"customer_id": key, "first_name": key, "last_name": "é" * 40} for key in "123"],
+        CUSTOMERS: [{"customer_id": n, "first_name": n, "last_name": "é" * 40} for n in "123"],
         PRODUCTS: [{"product_id": key, "category": "Pets"} for key in ("10", "11", "12", "13")],
     }
     return Snapshot(spark, write_raw_tables(tmp_path_factory.mktemp("by-hand"), rows))
@@ -113,7 +113,8 @@ def test_raw_checks_all_run_despite_failures(shop):
 
 def test_each_mart_check_can_pass_and_fail(marts):
     daily, products, customers = marts
-    sound = checks.mart_suite(daily.where("total_revenue > 0"), products, customers, date(2024, 3, 2))
+    good_days = daily.where("total_revenue > 0")
+    sound = checks.mart_suite(good_days, products, customers, date(2024, 3, 2))
     assert rows_of(sound, "passed", "suite_passed") == [(True, True)] * 5
 
     in_debt = customers.withColumn("lifetime_value", -F.col("lifetime_value"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopmart.cli import QUERIES
 from shopmart.definitions import Definitions
+from shopmart.functions.frames import small_frame
 from shopmart.models import queries
 from shopmart.models.payments import payment_failures
 from shopmart.models.purchases import repeat_purchases, value_forecast
@@ -17,7 +18,6 @@ from shopmart.models.recommendations import recommendations
 from shopmart.models.revenue import revenue_forecast
 from shopmart.models.segments import MEASURES, Segmentation
 from shopmart.schemas import INTEGER, ORDERS, PAYMENTS, PRODUCTS, columns
-from shopmart.session import small_frame
 from shopmart.snapshot import Snapshot
 from shopmart.sources.scratch import materialize
 from tests.support import rows_of, run_sql
@@ -41,7 +41,8 @@ def cut(shop):
 
 
 def defined(name: str, shop: Snapshot) -> pd.DataFrame:
-    return run_sql(Definitions().statement(name), shop.data_dir).to_pandas(integer_object_nulls=True)
+    rows = run_sql(Definitions().statement(name), shop.data_dir)
+    return rows.to_pandas(integer_object_nulls=True)
 
 
 def dated_sales(shop: Snapshot, cut) -> pd.DataFrame:
@@ -147,13 +148,13 @@ def test_recommendations_beat_popularity(shop, sales, cut):
 
 
 def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark, cut):
-    catalogue = spark.range(700).selectExpr("id AS product_id", "nullif(id % 3, 0) || '' subcategory")
+    products = spark.range(700).selectExpr("id AS product_id", "hex(nullif(id % 3, 0)) subcategory")
     lacking = (3, 300, 698)
     baskets = [(1, product) for product in range(700) if product not in lacking]
     baskets += [(2, product) for product in range(700)]
     sales = small_frame(spark, baskets, columns(customer_id=INTEGER, product_id=INTEGER))
     sales = sales.withColumns({"order_id": F.hash("*"), "order_date": F.lit(cut)})
-    offered = recommendations(sales, catalogue, cut).predictions
+    offered = recommendations(sales, products, cut).predictions
     assert rows_of(offered, "customer_id", "product_id") == [(1, product) for product in lacking]
 
 

@@ -4,10 +4,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shopmart.functions.frames import small_frame
 from shopmart.functions.money import money_text
 from shopmart.functions.parsing import iso_date, leading_integer, money_amount, whole_number
 from shopmart.schemas import MONEY_TOTAL, TEXT, columns
-from shopmart.session import small_frame
 from tests.support import settings
 
 IDS = {
@@ -75,4 +75,5 @@ def test_money_text_keeps_every_digit(spark):
         "12345678901234567890.12": "$12,345,678,901,234,567,890.12",
         None: "$0.00",
     }
-    assert applied(spark, lambda text: money_text(text.cast(MONEY_TOTAL), "$", True), cases) == cases
+    written = applied(spark, lambda text: money_text(text.cast(MONEY_TOTAL), "$", True), cases)
+    assert written == cases

@@ -36,7 +36,8 @@ def test_order_value_quantiles(spark, shop):
     sales = shop.sales().join(shop.staged(PRODUCTS), "product_id", "left")
     priced = sales.dropna(subset="total_amount").orderBy("total_amount")
     amounts = defaultdict(list)
-    for *group, amount in priced.select(F.trunc("order_date", "month"), "category", "total_amount").collect():
+    month = F.trunc("order_date", "month")
+    for *group, amount in priced.select(month, "category", "total_amount").collect():
         amounts[tuple(group)].append(amount)
     estimates = queries.approx_order_value_quantiles(spark, shop.data_dir).collect()
 

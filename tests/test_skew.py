@@ -10,11 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopmart.analytics.affinity import product_pairs
+from shopmart.functions.frames import small_frame
 from shopmart.operators.components import connected_components
 from shopmart.operators.joins import fits_broadcast, lookup
 from shopmart.operators.running import with_preceding
 from shopmart.schemas import INTEGER, columns
-from shopmart.session import small_frame
 from tests.support import rows_of, settings
 
 
@@ -87,7 +87,9 @@ def test_components_of_long_chains_hubs_and_cycles(spark, edges_per_task):
     assert rows_of(connected_components(graph, edges_per_task)) == sorted(expected.items())
 
 
-@pytest.mark.parametrize(("min_share", "per_shard"), [(0, 10_000), (0, 100), (Fraction(1, 25), 300)])
+@pytest.mark.parametrize(
+    ("min_share", "per_shard"), [(0, 10_000), (0, 100), (Fraction(1, 25), 300)]
+)
 def test_product_pairs_equal_counting_every_pair(spark, min_share, per_shard):
     rng = random.Random(2)
     purchases = [(rng.randint(1, 200), int(rng.paretovariate(0.6))) for _ in range(1500)]
@@ -96,7 +98,7 @@ def test_product_pairs_equal_counting_every_pair(spark, min_share, per_shard):
     for customer, product in purchases:
         if None not in (customer, product):
             baskets[customer].add(product)
-    counts = Counter(pair for basket in baskets.values() for pair in combinations(sorted(basket), 2))
+    counts = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     needed = max(3, min_share * len(baskets))
 
     sales = small_frame(spark, purchases, columns(customer_id=INTEGER, product_id=INTEGER))

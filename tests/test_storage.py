@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shopmart.functions.frames import small_frame
 from shopmart.schemas import DATE, INTEGER, ORDERS, TABLES, TEXT, columns
-from shopmart.session import small_frame
 from shopmart.sources.partitions import PartitionedTable
 from shopmart.sources.releases import PublishedTables
 from shopmart.sources.scratch import Scratch, shared_folder

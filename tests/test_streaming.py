@@ -51,9 +51,10 @@ class Arrivals(Snapshot):
             apply(batch, batch_id)
             raise Stopped
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(table, "apply", apply_and_stop)
-            self.drain(table)
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                self.drain(table)
 
 
 @pytest.fixture
@@ -81,7 +82,7 @@ def loaded_on(day: int, row: dict) -> dict:
     ],
     ids=["staged orders", "daily revenue", "lifetime value", "top products"],
 )
-def test_shuffled_arrivals_and_a_repeated_batch(shop, folder, monkeypatch, make_table, batch_result):
+def test_shuffled_arrivals_and_a_crash(shop, folder, monkeypatch, make_table, batch_result):
     rows = awkward_rows()
     shop.add(PRODUCTS, *rows[PRODUCTS])
     table = make_table(folder / "live", shop)
@@ -119,7 +120,8 @@ def test_payments_match_within_the_limit_whichever_side_comes_first(shop, folder
     days = ["2024-02-29", "2024-03-01", "2024-03-08", "2024-03-09", "0001-01-01", None]
     shop.add(PAYMENTS, *(payment(key, 1, day) for key, day in enumerate(days)))
     shop.add(PAYMENTS, payment(20, 2, "2024-03-08"))
-    shop.add(ORDERS, *(loaded_on(8, row) for row in (order(2), order(3), order(4, order_date="1970-01-01"))))
+    orders = [order(2), order(3), order(4, order_date="1970-01-01")]
+    shop.add(ORDERS, *(loaded_on(8, row) for row in orders))
     assert shop.drain(table) == [
         (2, "2024-03-01", 1, "4.00", "2024-03-08", "matched"),
         (3, "2024-03-01", 0, "0.00", None, "open"),
@@ -145,7 +147,10 @@ def test_a_load_date_keeps_being_checked_as_its_rows_arrive(shop, folder, monkey
     bad_dates = [order(2, order_date=day) for day in ("1999-12-31", "2024-03-02", "tbd")]
     shop.add(ORDERS, order(None), *bad_dates, loaded_on(2, order(3)))
     shop.crash(table, monkeypatch)
-    assert shop.drain(table) == [("2024-03-01", 6, 1, 3, 1, False), ("2024-03-02", 1, 0, 0, 1, True)]
+    assert shop.drain(table) == [
+        ("2024-03-01", 6, 1, 3, 1, False),
+        ("2024-03-02", 1, 0, 0, 1, True),
+    ]
 
 
 def test_watched_files_are_appended_once_and_feed_a_live_mart(spark, landing, warehouse, folder):

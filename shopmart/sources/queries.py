@@ -28,21 +28,11 @@ def relational_raw_load(spark: SparkSession, data_dir: str, url: str | None = No
     The database is the one at `url` or in the setting `spark.shopmart.jdbc.url`. Without either,
     it is an embedded one.
     """
-    url = url or spark.conf.get("spark.shopmart.jdbc.url", None)
-    if url is None:
-        with embedded_database(spark) as embedded:
-            return materialize(relational_raw_load(spark, data_dir, embedded))
-
-    shop, database = Snapshot(spark, data_dir), RelationalWarehouse(spark, url)
-    database.create_tables()
-
-    def copy(entity: Entity) -> DataFrame:
-        raw = shop.raw(entity)
-        database.load(entity, raw)
-        database.load(entity, raw.where(F.col("_execution_date") == day(shop.span(entity).last)))
-        return load_totals(database.read(entity), entity)
-
-    return stack(concurrently(spark, copy, ENTITIES))
+    shop = Snapshot(spark, data_dir)
+    if url := url or spark.conf.get("spark.shopmart.jdbc.url", None):
+        return _copy_and_reload(shop, RelationalWarehouse(spark, url))
+    with embedded_database(spark) as database:
+        return materialize(_copy_and_reload(shop, database))
 
 
 def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +57,14 @@ def generate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A made-up payment for every staged order."""
     shop = Snapshot(spark, data_dir)
     return synthetic.payments(shop.staged(ORDERS), shop.run_date())
+
+
+def _copy_and_reload(shop: Snapshot, database: RelationalWarehouse) -> DataFrame:
+    def copy(entity: Entity) -> DataFrame:
+        raw = shop.raw(entity)
+        database.load(entity, raw)
+        database.load(entity, raw.where(F.col("_execution_date") == day(shop.span(entity).last)))
+        return load_totals(database.read(entity), entity)
+
+    database.create_tables()
+    return stack(concurrently(shop.spark, copy, ENTITIES))

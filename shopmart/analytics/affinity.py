@@ -10,7 +10,7 @@ counts them in all shards. The result is exact, and no customer is capped or lef
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopmart.functions.kernels import count_pairs, frequent_pairs
@@ -50,17 +50,19 @@ def product_pairs(
 
 
 def _pairs_with_buyers(purchases: DataFrame, threshold: int, shards: int) -> DataFrame:
-    shard = F.pmod(F.xxhash64("customer_id"), F.lit(shards)).cast("int")
-    by_shard = purchases.withColumn("shard", shard).groupBy("shard")
+    def by_shard(rows: DataFrame, shard: Column) -> GroupedData:
+        return rows.withColumn("shard", shard).repartitionById(shards, "shard").groupBy("shard")
+
+    baskets = by_shard(purchases, F.pmod(F.hash("customer_id"), F.lit(shards)))
     share = ceil(threshold / shards)
     candidates = (
-        by_shard.applyInArrow(lambda rows: frequent_pairs(rows, share), _PAIRS)
+        baskets.applyInArrow(lambda rows: frequent_pairs(rows, share), _PAIRS)
         .select("product_a", "product_b")
         .distinct()
     )
-    questions = candidates.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     return (
-        by_shard.cogroup(questions.groupBy("shard"))
+        baskets.cogroup(by_shard(candidates, every_shard))
         .applyInArrow(count_pairs, _PAIRS)
         .groupBy("product_a", "product_b")
         .agg(F.sum("buyers_both").alias("buyers_both"))

@@ -1,8 +1,11 @@
-"""Payments: whether orders were paid, and how each payment method performs."""
+"""Payments: whether orders were paid, what is still owed, and how each payment method performs."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.functions.dates import day
 from shopmart.functions.money import or_zero, ratio, total_or_zero
 from shopmart.operators.marts import is_revenue
 from shopmart.schemas import MONEY, MONEY_TOTAL
@@ -14,11 +17,6 @@ def has_status(status: str) -> Column:
 
 def reconcile(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """What is due and what was paid, for every sale and every order id with a completed payment."""
-    received = (
-        payments.where(has_status("COMPLETED") & F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count("*").alias("payments"), F.sum("payment_amount").alias("paid"))
-    )
     billed = orders.select("order_id", "total_amount", is_revenue().alias("is_sale"))
     is_sale, balance = F.col("is_sale"), F.col("balance")
     state = (
@@ -31,7 +29,7 @@ def reconcile(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("overpaid")
     )
     return (
-        billed.join(received, "order_id", "full")
+        billed.join(_received(payments), "order_id", "full")
         .where(is_sale | F.col("payments").isNotNull())
         .withColumns(
             {
@@ -45,6 +43,31 @@ def reconcile(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def receivables(sales: DataFrame, payments: DataFrame, run_date: date | None) -> DataFrame:
+    """What each customer still owes, by the age of the orders in days.
+
+    Paying too much for one order does not settle another. Orders dated ahead count as new.
+    """
+    age, owed = F.datediff(day(run_date), "order_date"), F.col("total_amount") - or_zero("paid")
+    bands = {
+        "days_to_30": age <= 30,
+        "days_31_to_60": age.between(31, 60),
+        "days_61_to_90": age.between(61, 90),
+        "days_over_90": age > 90,
+        "undated": age.isNull(),
+    }
+    return (
+        sales.join(_received(payments), "order_id", "left")
+        .where(owed > 0)
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("open_orders"),
+            total_or_zero(owed).alias("owed"),
+            *[total_or_zero(F.when(is_in, owed)).alias(band) for band, is_in in bands.items()],
+        )
+    )
+
+
 def method_daily(payments: DataFrame) -> DataFrame:
     """Attempts, collected money and failure rate for each payment date and method."""
     completed, failed = F.count_if(has_status("COMPLETED")), F.count_if(has_status("FAILED"))
@@ -56,3 +79,11 @@ def method_daily(payments: DataFrame) -> DataFrame:
         total_or_zero(F.when(has_status("COMPLETED"), F.col("payment_amount"))).alias("collected"),
         ratio(failed, completed + failed).alias("failure_rate"),
     )
+
+
+def _received(payments: DataFrame) -> DataFrame:
+    return (
+        payments.where(has_status("COMPLETED") & F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.count("*").alias("payments"), F.sum("payment_amount").alias("paid"))
+    )

@@ -67,6 +67,12 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.reconcile(shop.staged(ORDERS), shop.staged(PAYMENTS))
 
 
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer still owes, split by the age of the unpaid orders."""
+    shop = Snapshot(spark, data_dir)
+    return payments.receivables(shop.sales(), shop.staged(PAYMENTS), shop.run_date())
+
+
 def payment_method_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, collected money and failure rate per day and payment method."""
     return payments.method_daily(Snapshot(spark, data_dir).staged(PAYMENTS))

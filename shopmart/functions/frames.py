@@ -24,6 +24,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def numbered(leaders: DataFrame, name: str, *merits: Column | str) -> DataFrame:
+    """The few rows of a top-k, numbered from 1 by falling `merits` with nulls last."""
+    entries = F.collect_list(F.struct(*merits, F.struct("*").alias("row")))
+    places = leaders.agg(F.sort_array(entries, asc=False).alias("all")).select(F.posexplode("all"))
+    return places.select("col.row.*", (F.col("pos") + 1).cast("long").alias(name))
+
+
+def lower_first(column: str) -> Column:
+    """A merit for `numbered` that favours low integers. Unlike negation, it cannot overflow."""
+    return F.bitwise_not(column)
+
+
 def is_among(column: str, values: Collection) -> Column:
     """A filter that Spark can push into a scan, and in which None stands for null."""
     present = [value for value in values if value is not None]

@@ -34,10 +34,10 @@ class Segmentation:
         """
         model = cls._scaling(buyers)
         points = buyers.select(*model.coordinates()).toDF(*MEASURES)
-        segments = points.distinct().limit(segments).count()
-        if not segments:
-            return model
-        return replace(model, centres=_refine(points, _grid_centres(points, segments), segments))
+        centres = _grid_centres(points, segments)
+        if len(centres) < segments:
+            segments = points.distinct().limit(segments).count()
+        return replace(model, centres=_refine(points, centres, segments)) if centres else model
 
     @classmethod
     def load(cls, file: Location) -> "Segmentation":

@@ -7,10 +7,11 @@ key on both sides, however many orders a reseller or a best seller has.
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day, days_between, moment
+from shopmart.functions.frames import lower_first, numbered
 from shopmart.functions.money import per_order, total
 from shopmart.operators.joins import lookup
 from shopmart.profiles import CLEAN, Profile
@@ -127,17 +128,16 @@ def daily_rows(totals: DataFrame) -> DataFrame:
 
 def product_ranking(totals: DataFrame, products: DataFrame, limit: int) -> DataFrame:
     """The first `limit` staged products by revenue, from `sales_totals` by product."""
-    best_first = [F.desc_nulls_last("revenue"), F.asc("product_id")]
-    leaders = totals.join(products, "product_id").orderBy(*best_first).limit(limit)
-    return leaders.select(
+    named = totals.join(products, "product_id").select(
         "product_id",
         "product_name",
         "category",
         F.col("quantity").alias("total_quantity"),
         F.col("revenue").alias("total_revenue"),
         F.col("orders").alias("order_count"),
-        F.row_number().over(Window.orderBy(*best_first)).cast("long").alias("rank"),
     )
+    leaders = named.orderBy(F.desc_nulls_last("total_revenue"), "product_id").limit(limit)
+    return numbered(leaders, "rank", "total_revenue", lower_first("product_id"))
 
 
 def lifetime_rows(totals: DataFrame, customers: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.functions.frames import stack
+from shopmart.functions.frames import lower_first, numbered, stack
 from shopmart.functions.money import money_text, ratio, total, total_or_zero
 from shopmart.profiles import CLEAN, DigestStyle
 from shopmart.schemas import MONEY_TOTAL, Table
@@ -93,34 +93,31 @@ def digest(
     style: DigestStyle = CLEAN.digest,
 ) -> DataFrame:
     """A few formatted lines each on the latest days, the best products and the best customers."""
+    days = numbered(recent_revenue(revenue_daily, style.days), "position", "date")
+    products = best_products(top_products, style.leaders).withColumnRenamed("rank", "position")
+    customers = best_customers(customer_ltv, style.leaders)
+    customers = numbered(customers, "position", "ltv", lower_first("id"))
 
-    def section(name: str, *order: Column) -> list[Column]:
-        position = F.row_number().over(Window.orderBy(*order)).cast("long")
-        return [F.lit(name).alias("section"), position.alias("position")]
+    def section(name: str, rows: DataFrame, *details: Column | str) -> DataFrame:
+        return rows.select(F.lit(name).alias("section"), "position", *details)
+
+    def money(column: str, name: str = "amount_text") -> Column:
+        return money_text(column, style.currency).alias(name)
 
     short_name = F.substring("name", 1, style.name_width).alias("label")
-    days = recent_revenue(revenue_daily, style.days).select(
-        *section("revenue", F.desc_nulls_last("date")),
+    day_details = [
         F.col("date").cast("string").alias("label"),
         F.lit(None).cast("string").alias("category"),
         "orders",
         F.when(F.lit(style.shows_quantity), F.col("quantity")).alias("quantity"),
-        money_text("revenue", style.currency).alias("amount_text"),
-        money_text("aov", style.currency).alias("average_text"),
-    )
-    products = best_products(top_products, style.leaders).select(
-        *section("products", F.asc("rank")),
-        short_name,
-        "category",
-        money_text("revenue", style.currency).alias("amount_text"),
-    )
-    customers = best_customers(customer_ltv, style.leaders).select(
-        *section("customers", F.desc_nulls_last("ltv"), F.asc("id")),
-        short_name,
-        "orders",
-        money_text("ltv", style.currency).alias("amount_text"),
+    ]
+    return stack(
+        [
+            section("revenue", days, *day_details, money("revenue"), money("aov", "average_text")),
+            section("products", products, short_name, "category", money("revenue")),
+            section("customers", customers, short_name, "orders", money("ltv")),
+        ]
     )
-    return stack([days, products, customers])
 
 
 def mart_items(

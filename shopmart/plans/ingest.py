@@ -123,7 +123,8 @@ def receive(
 
 
 def check_raw_layer(warehouse: Warehouse, strict: bool = False) -> list[Row]:
-    return checks.report(checks.raw_suite(warehouse.read_raw_layer()), strict)
+    results = checks.raw_suite(warehouse.read_raw_layer(), latest=warehouse.latest_load())
+    return checks.report(results, strict)
 
 
 def _log_verdict(verdict: Verdict) -> None:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import Span, day
+from shopmart.functions.dates import day
 from shopmart.functions.frames import stack
 from shopmart.functions.parsing import iso_date
 from shopmart.schemas import CUSTOMER_LTV, ORDERS, REVENUE_DAILY, TOP_PRODUCTS, Entity
@@ -81,16 +81,14 @@ def run_checks(suite: Iterable[tuple[str, DataFrame, Sequence[Check]]]) -> DataF
     )
 
 
-def raw_suite(raw_layer: Mapping[Entity, DataFrame], valid_dates: Span | None = None) -> DataFrame:
-    """No raw table is empty, and every order has a key and a date within `valid_dates`.
-
-    By default, valid dates run from the year 2000 to the latest load of orders.
-    """
-    valid = valid_dates or Span(EARLIEST_ORDER_DATE, Span.of_loads(raw_layer[ORDERS]).last)
+def raw_suite(
+    raw_layer: Mapping[Entity, DataFrame], latest: date | None, earliest: date = EARLIEST_ORDER_DATE
+) -> DataFrame:
+    """No raw table is empty, and every order has a key and a date from `earliest` to `latest`."""
     checks = {entity: [has_rows("count_check")] for entity in raw_layer}
     checks[ORDERS] += [
         no_rows_where("null_pk_check", F.col("order_id").isNull()),
-        no_rows_where("date_valid_check", is_bad_order_date(day(valid.first), day(valid.last))),
+        no_rows_where("date_valid_check", is_bad_order_date(day(earliest), day(latest))),
     ]
     return run_checks((entity.raw.name, raw, checks[entity]) for entity, raw in raw_layer.items())
 

@@ -10,7 +10,8 @@ from shopmart.snapshot import Snapshot
 
 def dq_raw_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer's checks: tables not empty, order keys present, order dates in range."""
-    return checks.raw_suite(Snapshot(spark, data_dir).raw_layer())
+    shop = Snapshot(spark, data_dir)
+    return checks.raw_suite(shop.raw_layer(), latest=shop.run_date())
 
 
 def dq_mart_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,11 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(audits.duplicate_keys(shop.raw(entity), entity) for entity in ENTITIES)
 
 
+def dq_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How resent orders change their status, and the revenue that staging misses by it."""
+    return audits.status_changes(Snapshot(spark, data_dir).raw(ORDERS))
+
+
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and ranges of all 32 business columns."""
     shop = Snapshot(spark, data_dir)

@@ -15,6 +15,7 @@ from shopmart.sources.releases import PublishedTables
 from shopmart.sources.scratch import Scratch
 
 QUARANTINE = columns(file_name=TEXT, row_seq=INTEGER, text=TEXT, reason=TEXT)
+_COMPLETE = "_COMPLETE"
 
 
 class MissingTableError(LookupError):
@@ -25,8 +26,8 @@ class Warehouse:
     """The eleven tables at `location`.
 
     Raw tables are partitioned by execution date and reloaded one date at a time. Staging tables
-    are derived from them, so one that a failure damages is simply rebuilt. Marts are what people
-    read, and change only by whole releases.
+    are too large to keep twice, so they are rebuilt in place and cannot be read until that has
+    finished. Marts are what people read, and change only by whole releases.
 
     `raw_location` attaches a raw layer that is kept elsewhere. It is read but never written.
     """
@@ -59,6 +60,8 @@ class Warehouse:
             raise self._missing(table)
         if table in MARTS:
             return self._marts.read(table.name, table.schema)
+        if table.layer == "staging" and not (self._folder(table) / _COMPLETE).exists():
+            raise MissingTableError(f"The last rebuild of {table.name} has not finished")
         return self._folder(table).read_parquet(table.schema)
 
     def staged(self, entity: Entity) -> DataFrame:
@@ -77,6 +80,9 @@ class Warehouse:
 
     def latest_load(self) -> date | None:
         """The latest execution date with orders: the run date of a job that is given none."""
+        newest = self._folder(ORDERS.raw).last_match("_execution_date=*")
+        if newest and not newest.read_parquet(ORDERS.delivered).isEmpty():
+            return date.fromisoformat(str(newest).rpartition("=")[2])
         return Span.of_loads(self.read(ORDERS.raw)).last
 
     def create_views(self) -> None:
@@ -95,7 +101,7 @@ class Warehouse:
         return PartitionedTable(self.location / "quarantine" / entity.name, QUARANTINE, "file_name")
 
     def replace_staging(self, entity: Entity, rows: DataFrame) -> None:
-        self._write(entity.staging, rows, "overwrite")
+        self._rebuild(entity.staging, rows)
 
     def append_staging(self, entity: Entity, rows: DataFrame) -> None:
         self._write(entity.staging, rows, "append")
@@ -113,11 +119,15 @@ class Warehouse:
 
     def _create(self, table: Table) -> None:
         if table.layer == "staging":
-            self._write(table, small_frame(self.spark, [], table.schema), "ignore")
+            self._rebuild(table, small_frame(self.spark, [], table.schema))
         elif self._attached_raw:
             raise MissingTableError(f"The raw layer at {self._attached_raw} has no {table.name}")
         else:
             self._folder(table).make_folder()
 
+    def _rebuild(self, table: Table, rows: DataFrame) -> None:
+        self._write(table, rows, "overwrite")
+        (self._folder(table) / _COMPLETE).create_text()
+
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         rows.select(table.schema.names).write.parquet(str(self._folder(table)), mode=mode)

@@ -37,7 +37,7 @@ def watch_landing(
 
     return (
         file_reader(landing.spark, files_per_batch)
-        .load(str(landing), format="binaryFile", schema=_FILE_COLUMNS, pathGlobFilter="*.csv")
+        .load(str(landing / "*.csv"), format="binaryFile", schema=_FILE_COLUMNS)
         .select(F.substring_index("path", "/", -1).alias("name"))
         .writeStream.option("checkpointLocation", str(warehouse.location / "landing_checkpoint"))
         .foreachBatch(append_batch)

@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import Span
 from shopmart.operators import reports
 from shopmart.profiles import MINIMAL
 from shopmart.quality import checks
@@ -100,7 +99,7 @@ def test_digest_styles(marts):
 
 
 def test_raw_checks_all_run_despite_failures(shop):
-    results = checks.raw_suite(shop.raw_layer(), Span(date(2024, 2, 28), date(2024, 3, 1)))
+    results = checks.raw_suite(shop.raw_layer(), date(2024, 3, 1), earliest=date(2024, 2, 28))
     assert rows_of(results) == [
         ("raw_customers", "count_check", 3, True, False),
         ("raw_orders", "count_check", 11, True, False),

@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shopmart.functions.frames import small_frame
+from shopmart.operators.staging import stage
 from shopmart.schemas import DATE, INTEGER, ORDERS, TABLES, TEXT, columns
 from shopmart.sources.partitions import PartitionedTable
 from shopmart.sources.releases import PublishedTables
 from shopmart.sources.scratch import Scratch, shared_folder
-from shopmart.sources.warehouse import Warehouse
+from shopmart.sources.warehouse import MissingTableError, Warehouse
 from tests.support import Stopped, data_files, order, raw_frame, rows_of, stop
 
 NOTES = columns(key=INTEGER, day=DATE, note=TEXT)
@@ -43,6 +44,17 @@ def test_an_attached_raw_layer_cannot_be_written(spark, folder, empty_shop):
         Warehouse(spark, folder, raw_location=empty_shop).raw_table(ORDERS)
 
 
+def test_a_staging_table_whose_rebuild_failed_is_not_mistaken_for_an_empty_one(spark, warehouse):
+    staged = stage(raw_frame(spark, ORDERS, [order(1)]), ORDERS)
+    warehouse.replace_staging(ORDERS, staged)
+    failing = staged.withColumn("quantity", F.raise_error("order_status").cast("long"))
+    with pytest.raises(PySparkException):
+        warehouse.replace_staging(ORDERS, failing)
+    warehouse.create_tables()
+    with pytest.raises(MissingTableError, match="has not finished"):
+        warehouse.staged(ORDERS)
+
+
 def test_tables_are_published_together_or_not_at_all(spark, folder):
     tables, schema = PublishedTables(folder), spark.range(1).schema
 

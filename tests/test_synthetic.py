@@ -67,3 +67,11 @@ def test_a_made_up_copy_keeps_the_real_keys_and_has_no_orphans(spark, awkward_sh
         keys = sorted((str(key),) for (key,) in rows_of(shop.staged(target), target.key))
         assert rows_of(copies[target], target.key) == keys
         assert set(rows_of(copies[source], target.key)) <= set(keys)
+
+
+def test_a_made_up_copy_is_delivered_as_valid_files(spark, awkward_shop):
+    shop = Snapshot(spark, awkward_shop)
+    sizes = {entity.name: shop.staged(entity).count() for entity in (ORDERS, CUSTOMERS, PRODUCTS)}
+    sizes["payments"] = sizes["orders"]
+    expected = sorted((name, size, True) for name, size in sizes.items())
+    assert rows_of(queries.generate_dataset(spark, awkward_shop)) == expected

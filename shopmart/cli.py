@@ -1,7 +1,6 @@
 """The command line: one subcommand per job, for a scheduler or a person to call."""
 
 import argparse
-import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -9,60 +8,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.analytics import queries as analytics_queries
+from shopmart.catalog import LIVE_TABLES, MODELS, QUERIES
 from shopmart.functions.dates import utc_now
 from shopmart.functions.frames import is_among
-from shopmart.models import queries as model_queries
-from shopmart.operators import queries as table_queries
 from shopmart.plans import backfill, dashboard, incremental, ingest, runs, transform
-from shopmart.plans import queries as job_queries
 from shopmart.profiles import CLEAN, PROFILES
-from shopmart.quality import queries as quality_queries
 from shopmart.quality.checks import QualityError
-from shopmart.schemas import ENTITIES, ORDERS, PRODUCTS, Entity
+from shopmart.schemas import ENTITIES, ORDERS, Entity
 from shopmart.session import concurrently, start_session
 from shopmart.snapshot import Snapshot
 from shopmart.sources import landing, synthetic
-from shopmart.sources import queries as source_queries
 from shopmart.sources.files import Location
 from shopmart.sources.relational import RelationalWarehouse
-from shopmart.sources.scratch import materialize
 from shopmart.sources.warehouse import MissingTableError, Warehouse
-from shopmart.streaming.base import LiveTable, raw_stream
-from shopmart.streaming.checks import LiveLoadChecks
+from shopmart.streaming.base import raw_stream
 from shopmart.streaming.ingest import watch_landing
-from shopmart.streaming.marts import LiveCustomerLtv, LiveRevenueDaily, LiveTopProducts
-from shopmart.streaming.payments import LivePaymentMatches
-from shopmart.streaming.staging import LiveStagedOrders
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 200
 
-QUERIES = {
-    name: function
-    for module in (
-        table_queries,
-        quality_queries,
-        source_queries,
-        job_queries,
-        analytics_queries,
-        model_queries,
-    )
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
-LIVE_TABLES: dict[str, Callable[[Location, Snapshot], LiveTable]] = {
-    "staged_orders": lambda folder, _: LiveStagedOrders(folder),
-    "revenue_daily": lambda folder, _: LiveRevenueDaily(folder),
-    "revenue_corrections": lambda folder, _: LiveRevenueDaily(folder, keep="last"),
-    "top_products": lambda folder, raw: LiveTopProducts(folder, materialize(raw.staged(PRODUCTS))),
-    "customer_ltv": lambda folder, _: LiveCustomerLtv(folder),
-    "payment_matches": lambda folder, _: LivePaymentMatches(folder),
-    "load_checks": lambda folder, _: LiveLoadChecks(folder),
-}
-
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _SAMPLE = synthetic.Sample()
 _SAMPLE_OPTIONS = ("--customers", "--products", "--orders", "--seed")
@@ -89,6 +54,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": _SAMPLE.seed},
     "--rows-from": {"help": "folder of raw tables to take the rows from (default: make them up)"},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "model": {"choices": MODELS},
     "table": {"choices": LIVE_TABLES},
     "statement": {"help": "Spark SQL over the warehouse's tables"},
 }
@@ -271,6 +237,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         _show(result)
 
 
+@_command("train", "model", "--data", "--output")
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train and back-test a model, and keep it in a new folder."""
+    _show(MODELS[args.model](spark, args.data.data_dir, str(args.output)))
+
+
 @_command("sql", "statement", "--warehouse")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Explore the warehouse with SQL."""

@@ -1,4 +1,7 @@
-"""The models, trained and back-tested on a folder of raw tables, and stored in scratch space."""
+"""The models, trained and back-tested on a folder of raw tables.
+
+Each stores what it learned in `model_dir`, a new folder, or else in scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,51 +12,66 @@ from shopmart.models.backtest import HORIZON_DAYS
 from shopmart.models.segments import Segmentation
 from shopmart.schemas import CUSTOMER_LTV, ORDERS, PAYMENTS, PRODUCTS
 from shopmart.snapshot import Snapshot
+from shopmart.sources.files import Location
 from shopmart.sources.scratch import Scratch, materialize
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Five segments of buyers, numbered from the lowest spenders to the highest."""
     shop = Snapshot(spark, data_dir)
     buyers = materialize(rfm_values(shop.mart(CUSTOMER_LTV), shop.run_date()))
     model = Segmentation.fit(buyers)
-    model.save(Scratch(spark, "model") / "model.json")
+    model.save(_folder(spark, model_dir) / "model.json")
     return model.assign(buyers)
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each buyer's chance of ordering again, back-tested on the latest 30 days."""
     shop = Snapshot(spark, data_dir)
     cut = days_before(shop.run_date(), HORIZON_DAYS)
-    return purchases.repeat_purchases(shop.sales(), cut).save(Scratch(spark, "model"))
+    return purchases.repeat_purchases(shop.sales(), cut).save(_folder(spark, model_dir))
 
 
-def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each buyer's expected revenue over 30 days, back-tested on the latest 30."""
     shop = Snapshot(spark, data_dir)
     cut = days_before(shop.run_date(), HORIZON_DAYS)
-    return purchases.value_forecast(shop.sales(), cut).save(Scratch(spark, "model"))
+    return purchases.value_forecast(shop.sales(), cut).save(_folder(spark, model_dir))
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Daily revenue per category two weeks ahead, back-tested on the latest two weeks."""
     shop = Snapshot(spark, data_dir)
     cut = days_before(shop.run_date(), revenue.FORECAST_DAYS)
     backtest = revenue.revenue_forecast(shop.sales(), shop.staged(PRODUCTS), cut)
-    return backtest.save(Scratch(spark, "model"))
+    return backtest.save(_folder(spark, model_dir))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Ten new products for each buyer, back-tested on the latest 30 days."""
     shop = Snapshot(spark, data_dir)
     cut = days_before(shop.run_date(), HORIZON_DAYS)
     backtest = recommendations.recommendations(shop.sales(), shop.staged(PRODUCTS), cut)
-    return backtest.save(Scratch(spark, "model"))
+    return backtest.save(_folder(spark, model_dir))
 
 
-def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_failure_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each payment attempt's chance of failing, back-tested on the latest 30 days."""
     shop = Snapshot(spark, data_dir)
     cut = days_before(shop.span(PAYMENTS).last, HORIZON_DAYS)
     backtest = payments.payment_failures(shop.staged(PAYMENTS), shop.staged(ORDERS), cut)
-    return backtest.save(Scratch(spark, "model"))
+    return backtest.save(_folder(spark, model_dir))
+
+
+def _folder(spark: SparkSession, model_dir: str | None) -> Location:
+    return Location(spark, model_dir) if model_dir else Scratch(spark, "model")

@@ -31,9 +31,9 @@ CLOCK = columns(_execution_date=DATE)
 class LivePaymentMatches(LiveTable):
     """Every dated sale with its completed payments from the order date to `days` days later.
 
-    Matches are stored by the week of the order, and a batch recomputes only the weeks that its
-    rows can affect. Whether an unpaid sale is still 'open' or already 'overdue' is decided on
-    reading, against the latest load of orders, so the passing of time rewrites nothing.
+    Matches are stored by the week of the order, and a batch reads and recomputes only the weeks
+    that its rows can affect. Whether an unpaid sale is still 'open' or already 'overdue' is decided
+    on reading, against the latest load of orders, so the passing of time rewrites nothing.
     """
 
     def __init__(self, folder: Location, days: int = 7):
@@ -55,7 +55,8 @@ class LivePaymentMatches(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = log_changes(self.folder / "log", batch, batch_id)
+        by_date = batch.sortWithinPartitions("_feed", "order_date", "payment_date")
+        changes = log_changes(self.folder / "log", by_date, batch_id)
         self._match_again(changes.of("orders"), changes.of("payments"))
         loads = stack([self._clock.read("clock", CLOCK), changes.of("loads").added])
         self._clock.publish({"clock": loads.agg(F.max("_execution_date")).toDF(*CLOCK.names)})
@@ -72,23 +73,18 @@ class LivePaymentMatches(LiveTable):
 
     def _match_again(self, orders: Changes, payments: Changes) -> None:
         order_week = F.trunc("order_date", "week").alias("order_week")
-        weeks = distinct_values(
-            revenue_orders(orders.touched)
-            .select(order_week)
-            .union(_completed(payments.touched).select(F.explode(self._payable_weeks()))),
-            "order_week",
-        ) - {None}
+        affected = revenue_orders(orders.touched).select(order_week)
+        payable = _completed(payments.touched).select(F.explode(self._payable_weeks()))
+        weeks = distinct_values(affected.union(payable).dropna(), "order_week")
         if not weeks:
             return
-        listed = F.array(*map(day, weeks))
-        sales = (
-            revenue_orders(orders.current)
-            .select("order_id", "order_date", order_week)
-            .where(F.array_contains(listed, F.col("order_week")))
-        )
-        is_relevant = F.arrays_overlap(self._payable_weeks(), listed)
+        sales = revenue_orders(orders.current).where(_in_weeks("order_date", sorted(weeks)))
+        sales = sales.select("order_id", "order_date", order_week)
+        is_relevant = _in_weeks("payment_date", sorted(weeks), self.days)
         self._matches.replace(self._match(sales, _completed(payments.current).where(is_relevant)))
-        self._matches.clear(weeks - distinct_values(sales, "order_week"))
+        if orders.any_retired:
+            left = distinct_values(orders.retired.select(order_week), "order_week") & weeks
+            self._matches.clear(left - distinct_values(sales, "order_week"))
 
     def _payable_weeks(self) -> Column:
         """The weeks of the orders that a payment could be in time for."""
@@ -114,3 +110,12 @@ class LivePaymentMatches(LiveTable):
 
 def _completed(payments: DataFrame) -> DataFrame:
     return payments.where(has_status("COMPLETED")).dropna(subset=["order_id", "payment_date"])
+
+
+def _in_weeks(column: str, mondays: list[date], days_after: int = 0) -> Column:
+    """A filter for sorted weeks, as one range per run of them so that a scan can skip the rest."""
+    if (mondays[-1] - mondays[0]).days == 7 * (len(mondays) - 1):
+        return F.col(column).between(day(mondays[0]), F.date_add(day(mondays[-1]), 6 + days_after))
+    middle = len(mondays) // 2
+    earlier, later = mondays[:middle], mondays[middle:]
+    return _in_weeks(column, earlier, days_after) | _in_weeks(column, later, days_after)

@@ -48,6 +48,12 @@ def test_the_minimal_run_needs_no_input(shopmart, warehouse, landing):
     assert (landing / "orders" / "execution_date=2024-03-01").file_names()
 
 
+def test_a_trained_model_is_kept_with_its_scores(shopmart, small_shop, folder, caplog):
+    shopmart(f"train revenue_forecast --data {small_shop} --output {{out}}/model")
+    assert (folder / "model").file_names() == ["backtest.json", "model.json"]
+    assert "Back-test absolute error" in caplog.text
+
+
 def test_failures_give_an_exit_code_and_a_reason(shopmart, caplog):
     shopmart("export {W} --output {out}/dashboard", exit_code=1)
     assert "has no table mart_revenue_daily" in caplog.text

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shopmart.cli import QUERIES
+from shopmart.catalog import MODELS, QUERIES
 from shopmart.definitions import Definitions
 from shopmart.functions.frames import small_frame
 from shopmart.models import queries
@@ -22,8 +22,6 @@ from shopmart.snapshot import Snapshot
 from shopmart.sources.scratch import materialize
 from tests.support import rows_of, run_sql
 
-MODELS = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
-
 
 @pytest.fixture(scope="module")
 def shop(spark, medium_shop) -> Snapshot:

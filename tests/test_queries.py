@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shopmart.cli import QUERIES
+from shopmart.catalog import QUERIES
 from shopmart.definitions import Definitions
 from tests.support import assert_matches_sql
 

@@ -40,13 +40,15 @@ def product_pairs(
     # Small inputs are spread out too, but only so far that a lone basket makes no candidates.
     spread = min(sales.sparkSession.sparkContext.defaultParallelism, threshold // 2)
     shards = max(ceil(size / purchases_per_shard), spread, 1)
-    relevant = lookup(purchases, {"product_id": frequent.select("product_id")}, "inner")
+    relevant = lookup(purchases, "customer_id", {"product_id": frequent.drop("buyers")}, "inner")
     pairs = scratch.store(_pairs_with_buyers(relevant, threshold, shards))
 
-    sides = {f"product_{side}": frequent.toDF(f"product_{side}", f"buyers_{side}") for side in "ab"}
+    # A product has fewer pairs than there are frequent products, so these joins have no hot key.
+    for side in "ab":
+        pairs = pairs.join(frequent.toDF(f"product_{side}", f"buyers_{side}"), f"product_{side}")
     expected = F.col("buyers_a").cast("double") * F.col("buyers_b")
-    lift = F.col("buyers_both").cast("double") * customers / expected
-    return lookup(pairs, sides).select(*pairs.columns, "buyers_a", "buyers_b", lift.alias("lift"))
+    lift = (F.col("buyers_both").cast("double") * customers / expected).alias("lift")
+    return pairs.select("product_a", "product_b", "buyers_both", "buyers_a", "buyers_b", lift)
 
 
 def _pairs_with_buyers(purchases: DataFrame, threshold: int, shards: int) -> DataFrame:

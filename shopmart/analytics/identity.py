@@ -22,8 +22,8 @@ def assign_clusters(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("lowest"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    links = lookup(holders, {"contact": shared}, "inner").select("customer_id", "lowest")
-    roots = connected_components(links).toDF("customer_id", "root")
+    links = lookup(holders, "customer_id", {"contact": shared}, "inner")
+    roots = connected_components(links.select("customer_id", "lowest")).toDF("customer_id", "root")
     return accounts.join(roots, "customer_id", "left").select(
         "customer_id", F.coalesce("root", "customer_id").alias("cluster_id")
     )
@@ -32,7 +32,7 @@ def assign_clusters(customers: DataFrame) -> DataFrame:
 def with_cluster_sizes(members: DataFrame) -> DataFrame:
     """The result of `assign_clusters`, with the number of accounts in each account's cluster."""
     followers = members.where("customer_id != cluster_id").groupBy("cluster_id").count()
-    return lookup(members, {"cluster_id": followers}).select(
+    return lookup(members, "customer_id", {"cluster_id": followers}).select(
         *members.columns, (F.coalesce("count", F.lit(0)) + 1).alias("cluster_size")
     )
 

@@ -90,7 +90,7 @@ def prices_as_of(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     facts = orders.select("order_id", "product_id", "order_date", "unit_price")
     known = F.filter("prices", lambda entry: entry["_execution_date"] <= F.col("order_date"))
     return (
-        lookup(facts, {"product_id": price_lists})
+        lookup(facts, "order_id", {"product_id": price_lists})
         .withColumn("in_force", F.get(known, 0))
         .select(
             *facts.columns,

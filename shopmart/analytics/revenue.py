@@ -64,11 +64,7 @@ def category_days(sales: DataFrame, products: DataFrame, span: Span) -> DataFram
     catalogue = products.select("product_id", "category").where(F.col("category").isNotNull())
     grid = catalogue.select("category").distinct().withColumn("order_date", span.each_day())
     dated = sales.where(span.contains("order_date"))
-    sold = lookup(
-        dated.select("order_id", "product_id", "order_date", "total_amount"),
-        {"product_id": catalogue},
-        "inner",
-    )
+    sold = lookup(dated, "order_id", {"product_id": catalogue}, "inner")
     return (
         stack([grid, sold])
         .groupBy("category", "order_date")
@@ -97,18 +93,11 @@ def cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFra
     `totalled` adds 4, 2 and 1 for a totalled month, country and category. A customer has just one
     country, so once each customer has one row per cell, buyers are counted without a distinct.
     """
-    amounts = sales.select(
-        "order_id",
-        "customer_id",
-        "product_id",
-        "quantity",
-        "total_amount",
-        F.trunc("order_date", "month").alias("order_month"),
-    )
     buyer, month, category = "customer_id", "order_month", "category"
     cells = [[buyer, month, category], [buyer, month], [buyer, category], [buyer]]
     per_customer = (
-        lookup(amounts, {"product_id": products.select("product_id", category)})
+        lookup(sales, "order_id", {"product_id": products.select("product_id", category)})
+        .withColumn(month, F.trunc("order_date", "month"))
         .groupingSets(cells, buyer, month, category)
         .agg(
             (4 * F.grouping(month) + F.grouping(category)).alias("level"),

@@ -12,8 +12,9 @@ from shopmart.functions.parsing import leading_integer
 from shopmart.operators.joins import frequent_values, lookup
 from shopmart.schemas import MONEY
 
-# 2^14 HyperLogLog registers give a standard error of 0.8%.
-HLL_PRECISION = 14
+# A theta sketch of 2^14 hashes is exact up to that many buyers, and beyond has a standard error
+# of 0.8%. Its estimate depends only on the set of buyers, not on the order in which they come.
+THETA_PRECISION = 14
 # A KLL sketch of this size misses a rank by more than 0.07% less than once in a hundred times.
 KLL_SIZE = 4096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -27,7 +28,7 @@ def active_buyers(sales: DataFrame, span: Span, windows: Sequence[int] = (1, 7,
     daily = (
         sales.dropna(subset=["customer_id", "order_date"])
         .groupBy(F.col("order_date").alias("sold_on"))
-        .agg(F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("sketch"))
+        .agg(F.theta_sketch_agg("customer_id", THETA_PRECISION).alias("sketch"))
     )
     reaching = (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))))
@@ -36,8 +37,8 @@ def active_buyers(sales: DataFrame, span: Span, windows: Sequence[int] = (1, 7,
     )
 
     def buyers(days: int) -> Column:
-        union = F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch")), True)
-        return F.hll_sketch_estimate(union).alias(f"buyers_{days}d")
+        union = F.theta_union_agg(F.when(F.col("age") < days, F.col("sketch")), THETA_PRECISION)
+        return F.theta_sketch_estimate(union).alias(f"buyers_{days}d")
 
     calendar = span.calendar(sales.sparkSession, "order_date")
     return stack([calendar, reaching]).groupBy("order_date").agg(*map(buyers, windows))
@@ -60,7 +61,7 @@ def order_value_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
         return (cents.cast("decimal(18,0)") / 100).cast(MONEY).alias(name)
 
     return (
-        lookup(amounts, {"product_id": products.select("product_id", "category")})
+        lookup(amounts, "order_id", {"product_id": products.select("product_id", "category")})
         .groupBy("order_month", "category")
         .agg(
             F.count("*").alias("orders"),

@@ -32,7 +32,8 @@ def payment_failures(payments: DataFrame, orders: DataFrame, cut: date | None) -
         has_status("FAILED").alias("failed"),
         is_known.alias("is_known"),
     )
-    attempts = materialize(lookup(attempts, {"order_id": orders.select("order_id", "customer_id")}))
+    buyers = orders.select("order_id", "customer_id")
+    attempts = materialize(lookup(attempts, "payment_id", {"order_id": buyers}))
 
     known = attempts.where("is_known")
     failures, count = known.agg(F.count_if("failed"), F.count("*")).first()
@@ -43,12 +44,12 @@ def payment_failures(payments: DataFrame, orders: DataFrame, cut: date | None) -
         known.groupBy("method").agg(smoothed.alias("method_rate"), observed.alias("observed_rate"))
     )
     customers = materialize(
-        lookup(known, {"method": methods})
+        lookup(known, "payment_id", {"method": methods})
         .groupBy("customer_id")
         .agg(F.count_if("failed").alias("failures"), F.sum("method_rate").alias("expected"))
     )
 
-    rows = lookup(attempts, {"method": methods, "customer_id": customers})
+    rows = lookup(attempts, "payment_id", {"method": methods, "customer_id": customers})
     rows = rows.fillna({"method_rate": overall_rate, "observed_rate": 0.0})
     model = LinearModel.fit(rows.where("is_known"), F.col("failed"), _features(), "binomial")
     scored = materialize(

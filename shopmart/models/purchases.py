@@ -91,7 +91,8 @@ def _damp_rushes(days: DataFrame, cut: date | None) -> DataFrame:
     recent = Span(days_before(cut, HABIT_DAYS - 1), cut)
     usual = volumes.where(recent.contains("order_date")).agg(F.median("volume")).first()[0]
     weight = F.least(F.lit(1.0), RUSH_FACTOR * F.lit(usual) / F.col("volume"))
-    return lookup(days, {"order_date": volumes}).withColumn("demand", F.col("demand") * weight)
+    days = lookup(days, "customer_id", {"order_date": volumes})
+    return days.withColumn("demand", F.col("demand") * weight)
 
 
 def _habits(days: DataFrame, cut: date | None) -> tuple[DataFrame, DataFrame]:

@@ -35,7 +35,7 @@ def recommendations(
     """
     orders = sales.select("order_id", "customer_id", "product_id", "order_date").dropna()
     purchases = materialize(
-        lookup(orders, {"product_id": products.select("product_id")}, "inner")
+        lookup(orders, "order_id", {"product_id": products.select("product_id")}, "inner")
         .groupBy("customer_id", "product_id")
         .agg(
             F.bool_or(F.col("order_date") <= day(cut)).alias("is_history"),
@@ -85,7 +85,7 @@ def _stretch(place: Column) -> Column:
 def _owned_places(history: DataFrame, places: DataFrame) -> DataFrame:
     spots = places.groupBy("product_id").agg(F.collect_list(F.struct("shelf", "place")).alias("at"))
     return (
-        lookup(history, {"product_id": spots}, "inner")
+        lookup(history, "customer_id", {"product_id": spots}, "inner")
         .select("customer_id", F.inline("at"))
         .groupBy("customer_id", "shelf", _stretch(F.col("place")).alias("stretch"))
         .agg(F.collect_list("place").alias("owned"))
@@ -100,7 +100,7 @@ def _tastes(owned: DataFrame, places: DataFrame, purchases: int) -> DataFrame:
         (F.sum("buyers") / max(purchases, 1)).alias("share"),
     )
     bought = owned.groupBy("customer_id", "shelf").agg(F.sum(F.size("owned")).alias("bought"))
-    return lookup(bought, {"shelf": shelves}, "inner")
+    return lookup(bought, "customer_id", {"shelf": shelves}, "inner")
 
 
 def _loyalty(tastes: DataFrame) -> float:
@@ -152,7 +152,7 @@ def _candidates(tastes: DataFrame, owned: DataFrame, places: DataFrame, count: i
         .select("customer_id", "boost", F.explode(lacking).alias("place"))
     )
     return (
-        lookup(free_places, {"place": places}, "inner")
+        lookup(free_places, "customer_id", {"place": places}, "inner")
         .groupBy("customer_id", "product_id", "buyers")
         .agg((F.max("boost") * F.col("buyers")).alias("score"))
     )

@@ -45,7 +45,8 @@ def revenue_forecast(sales: DataFrame, products: DataFrame, cut: date | None) ->
     )
 
     ahead = series.where(F.col("order_date") > day(cut))
-    scored = lookup(ahead, {"weekday": weekdays, "category": categories}).select(
+    ahead = lookup(ahead, "category", {"weekday": weekdays})
+    scored = ahead.join(categories, "category").select(
         "category",
         "order_date",
         F.col("revenue").alias("actual_revenue"),

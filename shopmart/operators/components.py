@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _to_grandparents(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return lookup(edges, {"parent": lowest}).select(
+    return lookup(edges, "node", {"parent": lowest}).select(
         "node", F.coalesce("grandparent", "parent").alias("parent")
     )
 

@@ -9,25 +9,34 @@ from shopmart.functions.frames import is_among
 from shopmart.session import shuffle_partitions
 
 MAX_SALTS = 1024
+SAMPLE_SHARE = 0.02
 
 
-def lookup(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, fact_id: str, dimensions: Mapping[str, DataFrame], how: str = "left"
+) -> DataFrame:
     """Add to `facts` the columns of dimensions that each have one row per value of their key.
 
     `dimensions` maps a key column to its table, and `how` is "left" or "inner". A dimension within
     the session's broadcast threshold is broadcast. Any other is joined by a shuffle in which the
-    rows of hot keys, null included, are dealt out over many tasks.
+    rows of hot keys, null included, are dealt out over many tasks by `fact_id`, a column that tells
+    the rows of one key apart.
     """
     salts = min(4 * shuffle_partitions(facts.sparkSession), MAX_SALTS)
     shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    hot = hot_keys(facts, shuffled, min_share=1 / salts)
+    hot = hot_keys(facts, fact_id, shuffled, min_share=1 / salts)
+    salt = F.pmod(_scatter(fact_id), F.lit(salts))
     for key, dimension in dimensions.items():
         if key not in shuffled:
             facts = facts.join(F.broadcast(dimension), key, how)
-        elif hot[key]:
-            facts = _salted_join(facts, dimension, key, how, is_among(key, hot[key]), salts)
-        else:
-            facts = facts.join(dimension, key, how)
+            continue
+        is_hot = is_among(key, hot[key])
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        facts = (
+            facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+            .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
+            .drop("_salt")
+        )
     return facts
 
 
@@ -46,12 +55,17 @@ def frequent_values(column: Column | str, count: int, error: float) -> Column:
     return F.call_function("approx_top_k", column, F.lit(count), F.lit(tracked))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_share: float) -> dict[str, set]:
-    """For each key column, the values that hold about `min_share` of the rows or more."""
+def hot_keys(rows: DataFrame, row_id: str, keys: Sequence[str], min_share: float) -> dict[str, set]:
+    """For each key column, the values that hold about `min_share` of the rows or more.
+
+    This only steers how work is spread, so a sample will do. Drawing it by a hash of the rows' id
+    lets Spark draw it right at the scan, ahead of any deduplication on that id.
+    """
     if not keys:
         return {}
+    sample = rows.where(_scatter(row_id).between(0, int(SAMPLE_SHARE * 2**32)))
     sketches = [frequent_values(key, round(1 / min_share), min_share / 2) for key in keys]
-    size, *leaders = rows.agg(F.count("*"), *sketches).first()
+    size, *leaders = sample.agg(F.count("*"), *sketches).first()
     return {
         key: {value for value, count in values if count >= min_share * size}
         for key, values in zip(keys, leaders)
@@ -69,11 +83,9 @@ def replace_keys(stored: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFr
     return kept.unionByName(fresh)
 
 
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str, is_hot: Column, salts: int
-) -> DataFrame:
-    # The salt is a hash of the row, so a retried task deals its rows out in the same way.
-    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copies = dimension.withColumn("_salt", every_salt)
-    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+def _scatter(row_id: str) -> Column:
+    """A hash of an id. Unlike a random number, it stays the same when a task is retried.
+
+    The constant keeps it apart from the hash by which Spark has partitioned the same ids.
+    """
+    return F.hash(F.lit("spread"), row_id)

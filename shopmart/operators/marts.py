@@ -53,15 +53,14 @@ def revenue_orders(
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Staged orders with their product and their customer. Orders that lack either drop out."""
-    order_columns = ["order_id", *ORDER_COLUMNS]
     product_columns = ["product_name", "category", "margin"]
     customer_columns = ["full_name", "email", "country"]
     dimensions = {
         "product_id": products.select("product_id", *product_columns),
         "customer_id": customers.select("customer_id", *customer_columns),
     }
-    wide = lookup(orders.select(order_columns), dimensions, "inner")
-    return wide.select(*order_columns, *product_columns, *customer_columns)
+    wide = lookup(orders, "order_id", dimensions, "inner")
+    return wide.select("order_id", *ORDER_COLUMNS, *product_columns, *customer_columns)
 
 
 def sales_totals(sales: DataFrame, *keys: str) -> DataFrame:

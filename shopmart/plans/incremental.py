@@ -74,8 +74,8 @@ def refreshed_customer_ltv(warehouse: Warehouse, cut: date | None, now: datetime
         rows.where(_loaded_after(cut)).select("customer_id") for rows in (sales, customers)
     )
     affected = materialize(buyers.union(accounts).distinct())
-    amounts = sales.select("order_id", "customer_id", "order_date", "quantity", "total_amount")
-    fresh = marts.customer_ltv(lookup(amounts, {"customer_id": affected}, "inner"), customers)
+    their_sales = lookup(sales, "order_id", {"customer_id": affected}, "inner")
+    fresh = marts.customer_ltv(their_sales, customers)
     return replace_keys(warehouse.read(CUSTOMER_LTV), marts.stamped(fresh, now), affected)
 
 

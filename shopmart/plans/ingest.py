@@ -11,7 +11,6 @@ from pyspark.sql.types import BooleanType
 
 from shopmart.functions.dates import moment, utc_now
 from shopmart.functions.frames import small_frame
-from shopmart.operators.joins import lookup
 from shopmart.quality import checks
 from shopmart.schemas import DATE, ENTITIES, INTEGER, LOAD_ORDER, TEXT, Entity, columns
 from shopmart.session import concurrently
@@ -115,10 +114,8 @@ def receive(
         delivery = Delivery(entity, files, scratch)
         for verdict in delivery.verdicts:
             _log_verdict(verdict)
-        if refusals := [(v.file.name, v.refusal) for v in delivery.verdicts if v.refusal]:
-            reasons = small_frame(warehouse.spark, refusals, columns(file_name=TEXT, reason=TEXT))
-            refused = lookup(delivery.records, {"file_name": reasons}, "inner")
-            warehouse.quarantine(entity).replace(refused)
+        if delivery.refusals:
+            warehouse.quarantine(entity).replace(delivery.refused_records())
         yield delivery
 
 

@@ -11,6 +11,8 @@ DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, this makes the reader drop NUL characters next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

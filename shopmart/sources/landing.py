@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.functions.frames import small_frame, stack
+from shopmart.functions.frames import is_among, small_frame, stack
 from shopmart.functions.parsing import iso_date, typed_field
 from shopmart.operators.joins import lookup
 from shopmart.schemas import DATE, ENTITIES, TEXT, Entity, columns
@@ -110,15 +110,22 @@ class Delivery:
 
     def accepted_rows(self) -> DataFrame:
         """The typed records of the files that are not refused, with their place in load order."""
-        refused = [verdict.file.name for verdict in self.verdicts if verdict.refusal]
         date_in_name = F.substring("file_name", len(self.entity.name) + 2, 10)
         return (
             self.typed_rows()
-            .where(~F.col("file_name").isin(refused))
+            .where(~is_among("file_name", self.refusals))
             .withColumn("_execution_date", iso_date(date_in_name))
             .withColumnsRenamed({"file_name": "_source_file", "row_seq": "_row_seq"})
         )
 
+    def refused_records(self) -> DataFrame:
+        """The records of the refused files as delivered, headers included, with the `reason`."""
+        reason = F.lit(None).cast(TEXT)
+        for refusal in sorted(set(self.refusals.values())):
+            names = [name for name in self.refusals if self.refusals[name] == refusal]
+            reason = F.when(is_among("file_name", names), refusal).otherwise(reason)
+        return self.records.where(is_among("file_name", self.refusals)).withColumn("reason", reason)
+
     def validation(self) -> DataFrame:
         """One row per file, saying what is wrong with its header and its values."""
         names = F.coalesce("names", F.array())
@@ -150,6 +157,11 @@ class Delivery:
         rows = self.validation().drop("entity").collect()
         return [Verdict(self.files[name], *findings) for name, *findings in sorted(rows)]
 
+    @cached_property
+    def refusals(self) -> dict[str, str]:
+        """Why each refused file is refused, by its name."""
+        return {verdict.file.name: verdict.refusal for verdict in self.verdicts if verdict.refusal}
+
     def _headers(self) -> DataFrame:
         names = F.transform(split_fields(F.col("text")), unescape)
         return self.records.where("row_seq = 0").select("file_name", names.alias("names"))
@@ -163,7 +175,7 @@ class Delivery:
         if len(self.files) <= MAX_BROADCAST_FILES:
             records = records.join(F.broadcast(layouts), "file_name")
         else:
-            records = lookup(records, {"file_name": layouts}, "inner")
+            records = lookup(records, "row_seq", {"file_name": layouts}, "inner")
 
         def field(place: Column) -> Column:
             return F.when(place >= 0, F.coalesce(unescape(F.get("fields", place)), F.lit("")))

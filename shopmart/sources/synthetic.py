@@ -198,4 +198,4 @@ def _with_foreign_key(rows: DataFrame, pool: KeyPool, key: str, draw: Draws) ->
         return rows.withColumn(key, draw.integer(key, 1, pool))
     numbered = materialize(with_preceding(pool.select(key), [], [F.col(key)], {"place": F.lit(1)}))
     place = draw.integer(key, 0, max(numbered.count() - 1, 0))
-    return lookup(rows.withColumn("place", place), {"place": numbered}).drop("place")
+    return lookup(rows.withColumn("place", place), "order_id", {"place": numbered}).drop("place")

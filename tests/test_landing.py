@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from shopmart.schemas import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
+from shopmart.sources.csv_batches import read_batches, write_batches
 from shopmart.sources.landing import inventory, landing_files, read_delivery, validate_folder
 from tests.support import deliver, order, raw_frame, rows_of, settings
 
@@ -114,3 +115,17 @@ def test_validation_goes_through_all_files(landing):
         (1, "", "", 0, False, "a quote does not enclose a whole field"),
         (0, PAYMENT_HEADER, "", 0, False, "no header"),
     ]
+
+
+def test_saved_batches_read_back_unchanged_and_replace_only_their_own_date(spark, folder):
+    rng = random.Random(4)
+    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "\0", "﻿", " ", "🎈", "null"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(2000)]
+    rows = [order(text, shipping_address=text) for text in texts]
+    next_day = {"_execution_date": date(2024, 3, 2)}
+    write_batches(raw_frame(spark, ORDERS, [*rows, order("old", **next_day)]), ORDERS, folder)
+    write_batches(raw_frame(spark, ORDERS, [order("new", **next_day)]), ORDERS, folder)
+
+    saved = read_batches(ORDERS, folder)
+    expected = [*sorted(("2024-03-01", text, text) for text in texts), ("2024-03-02", "new", None)]
+    assert rows_of(saved, "execution_date", "order_id", "shipping_address") == expected

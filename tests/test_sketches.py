@@ -2,15 +2,18 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import date
 from math import ceil, floor
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopmart.analytics import queries, sketches
+from shopmart.functions.dates import Span
 from shopmart.functions.parsing import leading_integer
 from shopmart.schemas import ORDERS, PRODUCTS
 from shopmart.snapshot import Snapshot
+from tests.support import rows_of
 
 
 @pytest.fixture(params=["large_shop", "awkward_shop", "empty_shop"])
@@ -32,6 +35,17 @@ def test_active_buyers(spark, shop):
             assert abs(estimate - exact) <= (max(2, 0.05 * exact) if exact else 0)
 
 
+def test_many_buyers_are_estimated_alike_however_often_and_in_whatever_order_they_buy(spark):
+    span = Span(date(2024, 3, 1), date(2024, 3, 2))
+    sales = spark.range(400_000).select(
+        F.col("id").alias("customer_id"),
+        F.date_add(F.lit(span.first), (F.col("id") % 2).cast("int")).alias("order_date"),
+    )
+    estimates = rows_of(sketches.active_buyers(sales, span))
+    assert estimates[1][1:] == pytest.approx((200_000, 400_000, 400_000), rel=0.05)
+    assert rows_of(sketches.active_buyers(sales.union(sales).repartition(3), span)) == estimates
+
+
 def test_order_value_quantiles(spark, shop):
     sales = shop.sales().join(shop.staged(PRODUCTS), "product_id", "left")
     priced = sales.dropna(subset="total_amount").orderBy("total_amount")
@@ -52,6 +66,19 @@ def test_order_value_quantiles(spark, shop):
             assert last >= floor((share - 0.002) * len(values))
 
 
+def test_quantiles_of_a_group_much_larger_than_its_sketch(spark):
+    sales = spark.range(1_000_000).selectExpr(
+        "id AS order_id",
+        "1L AS product_id",
+        "DATE '2024-03-01' AS order_date",
+        "CAST(id AS DECIMAL(18, 2)) AS total_amount",
+    )
+    products = spark.range(0).selectExpr("id AS product_id", "'' AS category")
+    estimates = sketches.order_value_quantiles(sales, products).first()
+    for name, share in sketches.QUANTILES.items():
+        assert float(estimates[name]) == pytest.approx(share * 1_000_000, abs=2_000)
+
+
 def test_dominant_keys(spark, shop):
     raw, exact = shop.raw(ORDERS), Counter()
     for name in ("customer_id", "product_id"):

@@ -43,7 +43,7 @@ def largest_task_share(rows) -> float:
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_spreads_hot_keys(spark, how):
     facts, dimension = skewed_rows(spark), spark.range(400).selectExpr("id AS key", "-id AS name")
-    joined = lookup(facts, {"key": dimension}, how)
+    joined = lookup(facts, "id", {"key": dimension}, how)
     assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
     assert largest_task_share(joined) < 0.25
 

@@ -191,23 +191,16 @@ class Delivery:
             for c in self.entity.delivered
             if c.dataType != TEXT
         ]
-        per_record = self._data_records().select(
-            "file_name",
-            "row_seq",
-            sum((F.when(bad, 1).otherwise(0) for bad in is_bad), F.lit(0)).alias("bad_values"),
-            has_stray_quote(F.col("text")).alias("has_stray_quote"),
+        by_file = self._data_records().groupBy("file_name")
+        counts = by_file.agg(
+            F.count("*").alias("records"),
+            sum(map(F.count_if, is_bad), F.lit(0).cast("long")).alias("bad_values"),
+            F.bool_or(has_stray_quote(F.col("text"))).alias("has_stray_quote"),
         )
         listed = small_frame(self.records.sparkSession, zip(self.files), columns(file_name=TEXT))
-        return (
-            stack([listed, self._headers(), per_record])
-            .groupBy("file_name")
-            .agg(
-                F.max("names").alias("names"),
-                F.count("row_seq").alias("records"),
-                F.coalesce(F.sum("bad_values"), F.lit(0)).alias("bad_values"),
-                F.bool_or("has_stray_quote").alias("has_stray_quote"),
-            )
-        )
+        parts = stack([listed, self._headers(), counts])
+        findings = [F.max(name).alias(name) for name in parts.drop("file_name").columns]
+        return parts.groupBy("file_name").agg(*findings).fillna(0)
 
 
 def read_delivery(folder: Location, entity: Entity) -> Delivery:

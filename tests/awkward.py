@@ -7,7 +7,7 @@ from shopmart.schemas import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, Entity
 
 LOAD_DAYS = [date(2024, 1, 20) + timedelta(days) for days in (0, 1, 9, 16, 23, 40, 44, 51, 52)]
 
-ODD_IDS = [None, None, "", " ", "unknown", "#12", "-3", "+4", "9" * 25, "-" + "9" * 25, " 5"]
+ODD_IDS = [None, None, "", " ", "unknown", "#12", "-3", "+4", "9" * 25, "-" + "9" * 25, "\u00a05"]
 ID_SPELLINGS = ["{}"] * 8 + ["00{}", "{}.0", " {} ", "\t{}", "{}-b", "{}e3", "{}\n"]
 ODD_DATES = [None, "", "tbd", "03/02/2024", "2024-02-30", "2024-2-3", "0000-01-01", " 2024-02-03"]
 FAR_DATES = ["0001-01-01", "1582-10-10", "1970-01-01", "2099-12-31", "9999-12-31"]

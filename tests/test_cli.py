@@ -6,6 +6,8 @@ import pytest
 
 from shopmart.cli import main
 from shopmart.schemas import ORDERS, TOP_PRODUCTS
+from shopmart.sources.relational import embedded_database
+from tests.support import deliver, order, rows_of, write_raw_tables
 
 
 @pytest.fixture
@@ -41,6 +43,18 @@ def test_two_days_in_the_life_of_a_warehouse(spark, shopmart, warehouse, folder)
     assert "2024-03-02" in shopmart("stream load_checks --data {raw} --output {out}/checks")
 
 
+def test_other_ways_of_filling_the_raw_layer(spark, shopmart, warehouse, landing, tmp_path):
+    shopmart(f"import {{W}} --data {write_raw_tables(tmp_path, {ORDERS: [order(1)]})}")
+    for day, command in [(2, "watch"), (3, "daily --date {0}"), (4, "backfill --first {0}")]:
+        deliver(landing, f"orders_2024-03-0{day}.csv", "order_id", str(day))
+        shopmart(command.format(f"2024-03-0{day}") + " {L} {W}")
+    assert rows_of(warehouse.staged(ORDERS), "order_id") == [(1,), (2,), (3,), (4,)]
+
+    with embedded_database(spark) as database:
+        shopmart(f"copy-to-database {{W}} --url {database.url} --dates 2024-03-02 2024-03-04")
+        assert rows_of(database.read(ORDERS), "order_id") == [("2",), ("4",)]
+
+
 def test_the_minimal_run_needs_no_input(shopmart, warehouse, landing):
     assert "$" in shopmart("run-minimal {L} {W} --date 2024-03-01")
     assert warehouse.read(ORDERS.staging).count() == 500

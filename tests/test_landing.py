@@ -86,7 +86,10 @@ def test_a_field_may_be_very_long(landing):
     assert rows_of(delivery.accepted_rows(), "address") == [('a"\n' * 50_000,)]
 
 
-def test_each_file_has_its_own_column_order_and_bad_numbers_become_null(landing):
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("broadcast_limit", [1, 2])
+def test_each_file_has_its_own_column_order(landing, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("shopmart.sources.landing.MAX_BROADCAST_FILES", broadcast_limit)
     deliver(landing, "products_2024-03-01_1.csv", "product_id,price,stock_quantity", " 1,4.995,3.0")
     deliver(landing, "products_2024-03-01_2.csv", "stock_quantity,price,product_id", '2x,"4,0",""')
     rows = read_delivery(landing, PRODUCTS).typed_rows()
@@ -119,7 +122,7 @@ def test_validation_goes_through_all_files(landing):
 
 def test_saved_batches_read_back_unchanged_and_replace_only_their_own_date(spark, folder):
     rng = random.Random(4)
-    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "\0", "﻿", " ", "🎈", "null"]
+    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "\0", "\ufeff", "\u2028", "🎈", "null"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(2000)]
     rows = [order(text, shipping_address=text) for text in texts]
     next_day = {"_execution_date": date(2024, 3, 2)}

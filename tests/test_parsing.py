@@ -21,7 +21,7 @@ IDS = {
     "- 3": 0,
     "#12": 0,
     "": 0,
-    " 5": 0,
+    "\u00a05": 0,
     "\x015": 0,
     "٣": 0,
     "0" * 30 + "8": 8,

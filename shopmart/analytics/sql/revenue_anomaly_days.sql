@@ -5,7 +5,7 @@ WITH days AS (
 ),
 baselines AS (
     SELECT *, (
-        SELECT if(count(*) = 4, median(earlier.revenue::DOUBLE), NULL)
+        SELECT if(count(*) = 4, median(earlier.revenue::DECIMAL(38, 3))::DOUBLE, NULL)
         FROM days earlier
         WHERE today.order_date - earlier.order_date IN (7, 14, 21, 28)
     ) AS baseline

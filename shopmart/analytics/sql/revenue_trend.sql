@@ -10,7 +10,7 @@ sold AS (
 )
 SELECT category, order_date,
        coalesce(amount, 0)::DECIMAL(28, 2) AS revenue,
-       avg(revenue) OVER (PARTITION BY category ORDER BY order_date ROWS 6 PRECEDING) AS average_7d,
+       sum(revenue) OVER week / count(*) OVER week AS average_7d,
        sum(revenue) OVER (
            PARTITION BY category, date_trunc('month', order_date) ORDER BY order_date
        )::DECIMAL(28, 2) AS month_to_date,
@@ -18,3 +18,4 @@ SELECT category, order_date,
            AS change_7d
 FROM grid
 LEFT JOIN sold USING (category, order_date)
+WINDOW week AS (PARTITION BY category ORDER BY order_date ROWS 6 PRECEDING)

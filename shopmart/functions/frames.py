@@ -51,3 +51,8 @@ def distinct_values(rows: DataFrame, column: str) -> set:
 def replace_where(stored: DataFrame, fresh: DataFrame, is_replaced: Column) -> DataFrame:
     """`stored` with the rows that satisfy a condition swapped for `fresh`."""
     return stored.where(~is_replaced.eqNullSafe(True)).unionByName(fresh)
+
+
+def replace_keys(stored: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFrame:
+    """`stored` with the rows of the listed keys swapped for `fresh`, which may lack some."""
+    return stored.join(keys, keys.columns, "left_anti").unionByName(fresh)

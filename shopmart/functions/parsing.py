@@ -17,14 +17,13 @@ def leading_integer(text: Column) -> Column:
     """
     # Nearly all ids are plain digits, and a cast reads those several times faster than a pattern.
     looks_plain = (text >= "0") & (text < ":") & ~text.contains(".")
-    number = F.regexp_substr(text, F.lit(r"^\s*[+-]?[0-9]+"))
-    unreadable = (
-        F.when(number.contains("-"), SMALLEST_ID)
-        .when(number.isNotNull(), LARGEST_ID)
-        .when(text.isNotNull(), 0)
+    number = F.regexp_extract(text, r"[+-]?[0-9]+", 0).try_cast(INTEGER)
+    limit = F.when(text.rlike(r"^\s*-"), SMALLEST_ID).otherwise(LARGEST_ID)
+    return F.coalesce(
+        F.when(looks_plain, text.try_cast(INTEGER)),
+        F.when(text.rlike(r"^\s*[+-]?[0-9]"), F.coalesce(number, limit)),
+        F.when(text.isNotNull(), 0),
     )
-    plain = F.when(looks_plain, text.try_cast(INTEGER))
-    return F.coalesce(plain, number.try_cast(INTEGER), unreadable)
 
 
 def iso_date(text: Column) -> Column:

@@ -72,17 +72,6 @@ def hot_keys(rows: DataFrame, row_id: str, keys: Sequence[str], min_share: float
     }
 
 
-def replace_keys(stored: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFrame:
-    """`stored` with the rows of the listed keys swapped for `fresh`. Null is a key like any other.
-
-    `keys` has just the key column. A listed key that has no fresh row disappears.
-    """
-    (key,) = keys.columns
-    listed = keys.withColumnRenamed(key, "_listed")
-    kept = stored.join(listed, F.col(key).eqNullSafe(F.col("_listed")), "left_anti")
-    return kept.unionByName(fresh)
-
-
 def _scatter(row_id: str) -> Column:
     """A hash of an id. Unlike a random number, it stays the same when a task is retried.
 

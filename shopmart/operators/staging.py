@@ -33,6 +33,8 @@ def stage(
 def clean(raw: DataFrame, entity: Entity, profile: Profile = CLEAN) -> DataFrame:
     """Type and clean every raw row that has a key, keeping its lineage. Works on streams too."""
     changed = _RULES[entity](_Tidier(entity, profile.tidies))
+    # No key is null below. Showing Spark so spares every join a second parsing, just to check.
+    changed[entity.key] = F.coalesce(changed[entity.key], F.lit(0))
     return raw.where(F.col(entity.key).isNotNull()).select(
         *[changed[name].alias(name) if name in changed else name for name in entity.staged.names],
         "_loaded_at",

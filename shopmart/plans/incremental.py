@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day, utc_now
-from shopmart.functions.frames import distinct_values, is_among, replace_where
+from shopmart.functions.frames import distinct_values, is_among, replace_keys, replace_where
 from shopmart.operators import marts
-from shopmart.operators.joins import lookup, replace_keys
+from shopmart.operators.joins import lookup
 from shopmart.operators.staging import stage
 from shopmart.schemas import (
     CUSTOMER_LTV,

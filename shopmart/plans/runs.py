@@ -9,7 +9,7 @@ from shopmart.operators import reports
 from shopmart.plans.ingest import check_raw_layer, ingest_day, load_files, load_rows
 from shopmart.plans.transform import build_marts, build_staging, report_row_counts, transform
 from shopmart.profiles import CLEAN, MINIMAL, Profile
-from shopmart.schemas import Entity
+from shopmart.schemas import ENTITIES, Entity
 from shopmart.session import concurrently
 from shopmart.sources.csv_batches import write_batches
 from shopmart.sources.files import Location
@@ -54,8 +54,8 @@ def run_minimal(
 
     concurrently(warehouse.spark, take_in, incoming)
     build_staging(warehouse, MINIMAL)
+    report_row_counts(warehouse, [entity.staging for entity in ENTITIES])
     build_marts(warehouse, warehouse.latest_load(), MINIMAL)
-    report_row_counts(warehouse)
     print_digest(warehouse, MINIMAL)
 
 

@@ -58,9 +58,8 @@ def control_totals(warehouse: Warehouse, tables: Sequence[Table] = TABLES) -> Da
     return reports.control_totals({table: warehouse.read(table) for table in tables})
 
 
-def report_row_counts(warehouse: Warehouse) -> None:
-    rebuilt = [table for table in TABLES if table.layer != "raw"]
-    for row in control_totals(warehouse, rebuilt).select("table_name", "row_count").collect():
+def report_row_counts(warehouse: Warehouse, tables: Sequence[Table] = TABLES) -> None:
+    for row in control_totals(warehouse, tables).select("table_name", "row_count").collect():
         log.info("%s has %d rows", row.table_name, row.row_count)
 
 

@@ -28,6 +28,10 @@ class Location:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def full_uri(self) -> str:
+        """This location as Spark spells it: absolute, and with its scheme."""
+        return self._file_system.makeQualified(self._path).toString().rstrip("/")
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -35,10 +35,13 @@ def watch_landing(
         found = (LandingFile.recognise(landing, row.name) for row in names.collect())
         append_files([file for file in found if file], warehouse)
 
+    # Looking into subfolders keeps Spark from taking them for partitions. Their files get names
+    # with a slash, which no landing file has.
     return (
         file_reader(landing.spark, files_per_batch)
-        .load(str(landing / "*.csv"), format="binaryFile", schema=_FILE_COLUMNS)
-        .select(F.substring_index("path", "/", -1).alias("name"))
+        .options(pathGlobFilter="*_????-??-??*.csv", recursiveFileLookup="true")
+        .load(str(landing), format="binaryFile", schema=_FILE_COLUMNS)
+        .select(F.substr("path", F.lit(len(landing.full_uri()) + 2)).alias("name"))
         .writeStream.option("checkpointLocation", str(warehouse.location / "landing_checkpoint"))
         .foreachBatch(append_batch)
         .trigger(**trigger(interval))

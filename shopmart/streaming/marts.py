@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from shopmart.functions.dates import utc_now
-from shopmart.functions.frames import distinct_values, is_among, replace_where
+from shopmart.functions.frames import distinct_values, is_among, replace_keys, replace_where
 from shopmart.operators import marts
-from shopmart.operators.joins import replace_keys
 from shopmart.operators.staging import Keep
 from shopmart.profiles import CLEAN
 from shopmart.schemas import CUSTOMER_LTV, CUSTOMERS, REVENUE_DAILY, TOP_PRODUCTS, Table

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopmart.functions.frames import stack
+from shopmart.functions.frames import replace_keys, stack
 from shopmart.functions.money import total
-from shopmart.operators.joins import replace_keys
 from shopmart.operators.marts import revenue_orders
 from shopmart.schemas import DATE, INTEGER, MONEY_TOTAL, ORDERS, extended
 from shopmart.sources.files import Location

@@ -28,6 +28,7 @@ def test_files_are_new_resent_or_ignored(spark, landing):
         "Orders_2024-03-02.csv": "ignored",
         "refunds_2024-03-01.csv": "ignored",
         "_SUCCESS": "ignored",
+        "export 06:00.csv": "ignored",
     }
     for name in expected:
         deliver(landing, name, "header")

@@ -1,5 +1,6 @@
 """After every batch a live table equals the batch job, whatever arrives when and whatever fails."""
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -176,3 +177,18 @@ def test_watched_files_are_appended_once_and_feed_a_live_mart(spark, landing, wa
     daily = LiveRevenueDaily(folder / "live")
     daily.start(orders).awaitTermination()
     assert rows_of(daily.read(), "order_date", "total_orders") == [(None, 3)]
+
+
+def test_watching_ignores_strays_and_subfolders_but_not_old_files(folder, warehouse):
+    landing = folder / "new deliveries"
+    for subfolder in ("archive", "orders/execution_date=2024-03-01", "products/shelf=1"):
+        (landing / subfolder).make_folder()
+        deliver(landing / subfolder, "orders_2024-03-09.csv", "order_id", "9")
+    for name in ("export 06:00.csv", "[draft].csv", "orders_2024-03-02.csv"):
+        deliver(landing, name, "order_id", "2")
+    watch_landing(landing, warehouse).awaitTermination()
+
+    deliver(landing, "orders_2024-03-01.csv", "order_id", "1")
+    os.utime(str(landing / "orders_2024-03-01.csv"), (1, 1))
+    watch_landing(landing, warehouse).awaitTermination()
+    assert rows_of(warehouse.read(ORDERS.raw), "order_id") == [("1",), ("2",)]

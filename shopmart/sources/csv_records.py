@@ -2,8 +2,8 @@
 
 Quoted fields may hold line breaks, and Spark's CSV reader copes with those only by giving each file
 to a single task. So files are read as lines, which Spark can split. A line continues the record
-before it exactly when an odd number of quotes precedes it in the file: each split counts its own
-quotes, and learns from a one-row summary of every earlier split whether it begins inside a field.
+before it exactly when an odd number of quotes precedes it in the file: each block of lines counts
+its own quotes, and learns from one-row summaries of earlier blocks whether it begins in a field.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# A block has up to 2^12 lines.
+BLOCK_BITS = 12
+_BLOCK = ["file_name", "split", "block"]
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _FIELD_CONTENT = rf'"?((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
@@ -52,11 +56,8 @@ def has_stray_quote(record: Column) -> Column:
 
 def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each line of a record, with the record's number and whether the line is all of it."""
-    in_split = Window.partitionBy("file_name", "split").orderBy("line")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    text = F.col("text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    is_header = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
     lines = (
         spark.read.text(list(paths), lineSep="\n")
         .select(
@@ -65,55 +66,48 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             F.monotonically_increasing_id().alias("line"),
             F.col("value").alias("text"),
         )
-        .repartition("file_name", "split")
-        .withColumn("odd_quotes", quotes % 2)
-        .withColumns(
-            {
-                "parity": (F.sum("odd_quotes").over(so_far) - F.col("odd_quotes")) % 2,
-                "has_content": is_header | ~text.isin("", "\r"),
-            }
-        )
-        .withColumns(
-            {
-                "even_starts": F.count_if(F.expr("has_content AND parity = 0")).over(so_far),
-                "odd_starts": F.count_if(F.expr("has_content AND parity = 1")).over(so_far),
-            }
-        )
+        .withColumn("block", F.shiftright("line", BLOCK_BITS))
+        # Every use of the lines reads this one shuffle, so all of them see the same blocks.
+        .repartition(*_BLOCK)
+        .withColumns({"odd_quotes": quotes % 2, "is_blank": F.col("text").isin("", "\r")})
+        .withColumn("parity", (F.sum("odd_quotes").over(so_far) - F.col("odd_quotes")) % 2)
     )
     # Written as an equality, this would become a join key and cost a second shuffle of the lines.
-    is_outside_field = (F.col("parity_before") + F.col("parity")) % 2 == 0
+    is_inside_field = (F.col("parity_before") + F.col("parity")) % 2 == 1
+    is_header = F.col("line").eqNullSafe(F.col("header_line"))
     return (
-        lines.join(_split_offsets(lines), ["file_name", "split"])
-        .where(F.col("has_content") | ~is_outside_field)
-        .withColumns(
-            {
-                "row_seq": F.col("records_before") + _record_starts() - 1,
-                "is_whole": is_outside_field & (F.col("odd_quotes") == 0),
-            }
-        )
+        lines.join(_block_offsets(lines), _BLOCK)
+        .where(~F.col("is_blank") | is_inside_field | is_header)
+        .withColumn("row_seq", F.col("last_seq") + F.count_if(~is_inside_field).over(so_far))
+        .withColumn("is_whole", ~is_inside_field & (F.col("odd_quotes") == 0))
     )
 
 
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    """For each split, the parity of the quotes and the number of records before it in its file."""
-    in_file = Window.partitionBy("file_name").orderBy("split")
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """For each block: the parity of the quotes before it, and the last `row_seq` before it."""
+    in_file = Window.partitionBy("file_name").orderBy("split", "block")
 
     def before(value: Column) -> Column:
         return F.sum(value).over(in_file) - value
 
+    # Which lines start a record depends on how the block begins, so both cases are counted.
+    starts = F.expr("if(parity_before = 0, even_starts, odd_starts)")
+    blank_headers = (F.col("is_first") & F.col("starts_blank")).cast("int")
     return (
-        lines.groupBy("file_name", "split")
+        lines.groupBy(*_BLOCK)
         .agg(
             F.sum("odd_quotes").alias("odd_quotes"),
-            F.max("even_starts").alias("even_starts"),
-            F.max("odd_starts").alias("odd_starts"),
+            F.count_if(~F.col("is_blank") & (F.col("parity") == 0)).alias("even_starts"),
+            F.count_if(~F.col("is_blank") & (F.col("parity") == 1)).alias("odd_starts"),
+            F.min("line").alias("first_line"),
+            F.min_by("is_blank", "line").alias("starts_blank"),
         )
+        .withColumn("is_first", F.row_number().over(in_file) == 1)
         .withColumn("parity_before", before(F.col("odd_quotes")) % 2)
-        .withColumn("records_before", before(_record_starts()))
-        .select("file_name", "split", "parity_before", "records_before")
+        .select(
+            *_BLOCK,
+            "parity_before",
+            (before(starts + blank_headers) - 1).alias("last_seq"),
+            F.when(F.col("is_first"), F.col("first_line")).alias("header_line"),
+        )
     )
-
-
-def _record_starts() -> Column:
-    """The records begun in a split so far, once it is known how the split itself begins."""
-    return F.when(F.col("parity_before") == 0, F.col("even_starts")).otherwise(F.col("odd_starts"))

@@ -10,6 +10,7 @@ import pytest
 
 from shopmart.schemas import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from shopmart.sources.csv_batches import read_batches, write_batches
+from shopmart.sources.csv_records import read_records
 from shopmart.sources.landing import inventory, landing_files, read_delivery, validate_folder
 from tests.support import deliver, order, raw_frame, rows_of, settings
 
@@ -61,8 +62,9 @@ def test_text_is_read_exactly_as_delivered(landing):
     ]
 
 
-@pytest.mark.parametrize("split_bytes", ["97", "128m"])
-def test_records_survive_being_cut_anywhere_by_file_splits(spark, landing, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "block_bits"), [("97", 12), ("997", 2), ("128m", 0)])
+def test_records_survive_being_cut_anywhere(spark, landing, monkeypatch, split_bytes, block_bits):
+    monkeypatch.setattr("shopmart.sources.csv_records.BLOCK_BITS", block_bits)
     rng = random.Random(3)
     pieces = ['"', '"', ",", "\n", "\n", "\r\n", "\\", " ", "é", "🎈", "\0", "text"]
 
@@ -81,6 +83,16 @@ def test_records_survive_being_cut_anywhere_by_file_splits(spark, landing, split
     assert rows_of(delivery.text_rows(), "row_seq", *names) == expected
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_files_are_scanned_once(spark, landing, capsys, broadcast_threshold):
+    deliver(landing, "notes.csv", "header", '"two\nlines"')
+    records = read_records(spark, [str(landing / "notes.csv")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        assert len(records.collect()) == 2
+    records.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_a_field_may_be_very_long(landing):
     deliver(landing, "customers_2024-03-01.csv", "address", '"' + 'a""\n' * 50_000 + '"')
     delivery = read_delivery(landing, CUSTOMERS)
@@ -108,6 +120,7 @@ def test_validation_goes_through_all_files(landing):
         [f"channel,{PAYMENT_HEADER},order_id", "web,1"],
         [PAYMENT_HEADER, '1,1,5" card', '2,2,7" card'],
         [],
+        ["", "", PAYMENT_HEADER, "1"],
     ]
     for number, records in enumerate(files):
         deliver(landing, f"payments_2024-03-01_{number}.csv", *records)
@@ -118,6 +131,7 @@ def test_validation_goes_through_all_files(landing):
         (1, "", "channel,order_id", 0, False, "unknown or repeated columns"),
         (1, "", "", 0, False, "a quote does not enclose a whole field"),
         (0, PAYMENT_HEADER, "", 0, False, "no header"),
+        (2, PAYMENT_HEADER, "", 0, False, "unknown or repeated columns"),
     ]
 
 

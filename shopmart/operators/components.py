@@ -5,6 +5,8 @@ each task. These are the large-star and (a stronger form of) the small-star step
 "Connected Components in MapReduce and Beyond" (2014), so even long chains take few passes.
 """
 
+import logging
+from itertools import count
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,8 @@ from shopmart.functions.kernels import contract_edges
 from shopmart.operators.joins import lookup
 from shopmart.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 EDGES_PER_TASK = 1_000_000
 
 
@@ -21,16 +25,21 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """Give each linked `node` the lowest node of its component as `parent`.
 
     `links` has two non-null bigint columns. The lowest node of a component has no row itself.
+    Each pass frees the stored edges of the one before.
     """
-    scratch = Scratch(links.sparkSession, "components")
+    spark = links.sparkSession
     ends = [F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")]
+    scratch = Scratch(spark, "components")
     edges = scratch.store(links.select(*ends).where("node != parent"))
     # No pass adds edges, so the first count bounds every task.
     tasks = max(ceil(edges.count() / edges_per_task), 1)
-    while True:
+    for passes in count(1):
         shares = edges.repartition(tasks, "node")
-        edges = scratch.store(shares.mapInArrow(contract_edges, "node long, parent long"))
+        with scratch:
+            scratch = Scratch(spark, "components")
+            edges = scratch.store(shares.mapInArrow(contract_edges, "node long, parent long"))
         if _is_flat(edges):
+            log.debug("Found the components in %d passes of %d tasks", passes, tasks)
             return edges
         edges = _to_grandparents(edges)
 

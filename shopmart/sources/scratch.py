@@ -1,11 +1,14 @@
 """Working space on shared storage, for intermediate results that must outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmart.session import set_missing
 from shopmart.sources.files import Location
 
 
@@ -49,3 +52,14 @@ class Scratch(Location):
 def materialize(rows: DataFrame) -> DataFrame:
     """Store `rows` for the rest of the application, cutting their lineage."""
     return Scratch(rows.sparkSession, "rows").store(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, for jobs that store every step."""
+    added = set_missing(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

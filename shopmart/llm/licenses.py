@@ -25,10 +25,11 @@ from shopmart.llm.license_rules import (
 )
 
 UNKNOWN, OTHER = "unknown", "other"
-# Notices are wrapped inside comments, so a line break ends a sentence only if the next line is
-# blank or opens like a notice.
+# Notices are wrapped inside comments, so a line break ends a sentence only after an SPDX tag, or
+# if the next line is blank or opens like a notice.
 SENTENCE_END = (
     r"[.!?](?<!\b[vV]\.)[\"')]?\s"
+    r"|\n(?<=SPDX-License-Identifier:[^\n]{0,100}\n)"
     r"|\n[ \t\r/*#;>-]*+"
     r"(?=\n|(?:Copyright|SPDX|Licen[sc]ed|Released|Distributed|This|All)\b|Licen[sc]e:)"
 )

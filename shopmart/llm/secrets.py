@@ -31,7 +31,7 @@ ALLOWED = (
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     r"sha(1|256|384|512)-.*",
     # Words, identifiers and paths.
-    r"([A-Z]?[a-z]{2,}+|[_/+-]([a-z]|[0-9]++)?)++[0-9]*|[A-Z_/+-]++",
+    r"([A-Z]?[a-z]{2,}+|[_/+-][a-z]*+[0-9]*+)++[0-9]*|[A-Z_/+-]++",
     # Placeholders and listed alphabets.
     r"(?i).*(example|placeholder|abcdefgh|01234567).*",
 )

@@ -53,4 +53,4 @@ def in_days_after(column: str, cut: date | None, days: int = HORIZON_DAYS) -> Co
 
 def area_under_roc(rows: DataFrame, outcome: str, score: Column) -> float:
     scored = rows.select(F.col(outcome).cast("double"), score.cast("double")).toDF("label", "score")
-    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)
+    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)

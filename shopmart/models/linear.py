@@ -14,8 +14,6 @@ from shopmart.sources.scratch import Scratch
 
 Family = Literal["binomial", "poisson"]
 
-CELLS_PER_UNIT = 20
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -34,27 +32,17 @@ class LinearModel:
         family: Family,
         offset: Column | float = 0.0,
     ) -> "LinearModel":
-        """Fit the weights. With no rows, or all labelled alike, the model is a constant.
-
-        Rows whose features are nearly equal are merged into one weighted example, so the rows are
-        read once and the passes of the fit run over a grid that stays small.
-        """
-        values = [value.cast("double").alias(name) for name, value in features.items()]
-        inputs = ["offset", *features]
-        grid = (
-            rows.select(label.cast("double").alias("label"), F.lit(offset).alias("offset"), *values)
-            .groupBy(*[F.floor(F.col(name) * CELLS_PER_UNIT) for name in inputs])
-            .agg(F.count("*").alias("rows"), *[F.avg(x).alias(x) for x in ["label", *inputs]])
-            .select("rows", "label", "offset", F.array(*features).alias("values"))
-        )
+        """Fit the weights on all rows. With none, or all labelled alike, it is a constant."""
+        values = F.array(*[value.cast("double") for value in features.values()])
+        inputs = rows.select(label.cast("double"), F.lit(offset), values)
         with Scratch(rows.sparkSession, "training") as scratch:
-            examples = scratch.store(grid)
-            size, low, high = examples.agg(F.sum("rows"), F.min("label"), F.max("label")).first()
+            examples = scratch.store(inputs.toDF("label", "offset", "values"))
+            size, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
             if low == high:
-                return cls._constant(family, low or 0.0, size or 0)
+                return cls._constant(family, low or 0.0, size)
             # The penalty weighs as much as one row: enough to tame separable or collinear data.
             regression = GeneralizedLinearRegression(
-                family=family, weightCol="rows", offsetCol="offset", regParam=1 / size
+                family=family, offsetCol="offset", regParam=1 / size
             )
             fitted = regression.fit(examples.withColumn("features", array_to_vector("values")))
         return cls(family, fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))

@@ -1,7 +1,8 @@
 """Whether a customer will buy again in the next 30 days, and for how much.
 
-Both models learn how habits as of 60 and of 30 days before the cut led to the purchases that
-followed, and are then applied to the habits as of the cut.
+Both models learn how habits at the start of earlier 30-day periods led to the purchases that
+followed, and are then applied to the habits as of the cut. They learn from the last
+`learning_periods` before it, and a habit is what a customer did within `habit_days`.
 """
 
 from dataclasses import asdict
@@ -29,11 +30,16 @@ RUSH_FACTOR = 2
 ORDER_VALUE_PRIOR = 10
 
 
-def repeat_purchases(sales: DataFrame, cut: date | None) -> Backtest:
+def repeat_purchases(
+    sales: DataFrame,
+    cut: date | None,
+    learning_periods: int = LEARNING_PERIODS,
+    habit_days: int = HABIT_DAYS,
+) -> Backtest:
     """Each buyer's chance of ordering in the 30 days after `cut`, against ranking by recency."""
-    earlier, at_cut = _habits(_customer_days(sales), cut)
+    earlier, at_cut = _habits(_customer_days(sales), cut, learning_periods, habit_days)
     bought = F.col("next_demand") > 0
-    features = _lapse_features() | {"log_pace": F.log("pace")}
+    features = _lapse_features(habit_days) | {"log_pace": F.log("pace")}
     model = LinearModel.fit(earlier, bought, features, "binomial")
     predictions = at_cut.select(
         "customer_id",
@@ -50,14 +56,20 @@ def repeat_purchases(sales: DataFrame, cut: date | None) -> Backtest:
     )
 
 
-def value_forecast(sales: DataFrame, cut: date | None) -> Backtest:
+def value_forecast(
+    sales: DataFrame,
+    cut: date | None,
+    learning_periods: int = LEARNING_PERIODS,
+    habit_days: int = HABIT_DAYS,
+) -> Backtest:
     """Each buyer's revenue in the 30 days after `cut`, against repeating the 30 days before.
 
     It is an expected number of orders times an expected order value. The number is the customer's
     own pace with a learned correction, which holds for a reseller as it does for a one-time buyer.
     """
-    earlier, at_cut = _habits(_damp_rushes(materialize(_customer_days(sales)), cut), cut)
-    features, own_pace = _lapse_features(), F.log("pace")
+    days = _damp_rushes(materialize(_customer_days(sales)), cut, habit_days)
+    earlier, at_cut = _habits(days, cut, learning_periods, habit_days)
+    features, own_pace = _lapse_features(habit_days), F.log("pace")
     model = LinearModel.fit(earlier, F.col("next_demand"), features, "poisson", own_pace)
 
     revenue, orders = at_cut.agg(F.sum("revenue"), F.sum("orders")).first()
@@ -85,32 +97,34 @@ def _customer_days(sales: DataFrame) -> DataFrame:
     return totals.select(*keys, "orders", "revenue", F.col("orders").alias("demand"))
 
 
-def _damp_rushes(days: DataFrame, cut: date | None) -> DataFrame:
+def _damp_rushes(days: DataFrame, cut: date | None, habit_days: int) -> DataFrame:
     """Scale down the demand on rush days, which says more about the day than about the buyers."""
     volumes = materialize(days.groupBy("order_date").agg(F.sum("orders").alias("volume")))
-    recent = Span(days_before(cut, HABIT_DAYS - 1), cut)
+    recent = Span(days_before(cut, habit_days - 1), cut)
     usual = volumes.where(recent.contains("order_date")).agg(F.median("volume")).first()[0]
     weight = F.least(F.lit(1.0), RUSH_FACTOR * F.lit(usual) / F.col("volume"))
     days = lookup(days, "customer_id", {"order_date": volumes})
     return days.withColumn("demand", F.col("demand") * weight)
 
 
-def _habits(days: DataFrame, cut: date | None) -> tuple[DataFrame, DataFrame]:
+def _habits(
+    days: DataFrame, cut: date | None, learning_periods: int, habit_days: int
+) -> tuple[DataFrame, DataFrame]:
     """Each buyer's past and next 30 days: as of the earlier dates, and as of the cut."""
-    moments = [day(days_before(cut, n * HORIZON_DAYS)) for n in range(LEARNING_PERIODS + 1)]
+    moments = [day(days_before(cut, n * HORIZON_DAYS)) for n in range(learning_periods + 1)]
     age = days_between("order_date", "as_of")
     is_past, is_next = age >= 0, age.between(-HORIZON_DAYS, -1)
 
     def only(condition: Column, value: str) -> Column:
         return F.when(condition, F.col(value))
 
-    recent_demand = F.sum(only(is_past & (age < HABIT_DAYS), "demand"))
+    recent_demand = F.sum(only(is_past & (age < habit_days), "demand"))
     habits = materialize(
         days.withColumn("as_of", F.explode(F.array(*moments)))
         .groupBy("customer_id", "as_of")
         .agg(
             F.min(F.when(is_past, age)).alias("recency_days"),
-            (F.least(F.max(age), F.lit(HABIT_DAYS)) + SETTLING_DAYS).alias("watched_days"),
+            (F.least(F.max(age), F.lit(habit_days)) + SETTLING_DAYS).alias("watched_days"),
             F.greatest(recent_demand, F.lit(1)).alias("demand"),
             F.sum(only(is_past, "orders")).alias("orders"),
             total_or_zero(only(is_past, "revenue")).alias("revenue"),
@@ -124,9 +138,9 @@ def _habits(days: DataFrame, cut: date | None) -> tuple[DataFrame, DataFrame]:
     return habits.where(F.col("as_of") < day(cut)), habits.where(F.col("as_of") == day(cut))
 
 
-def _lapse_features() -> dict[str, Column]:
+def _lapse_features(habit_days: int) -> dict[str, Column]:
     """Signs that a customer's pace was luck or has ended. All are bounded, even for a reseller."""
-    silent_days = F.least("recency_days", F.lit(HABIT_DAYS))
+    silent_days = F.least("recency_days", F.lit(habit_days))
     missed_orders = F.least(F.col("pace") * silent_days / HORIZON_DAYS, F.lit(20))
     return {
         "missed_orders": missed_orders,

@@ -1,6 +1,7 @@
 """The models, trained and back-tested on a folder of raw tables.
 
-Each stores what it learned in `model_dir`, a new folder, or else in scratch space.
+Each stores what it learned in `model_dir`, a new folder, or else in scratch space. Where a model
+takes `windows`, they say how far it looks back; see its own module for their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,28 +29,30 @@ def customer_segments(
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, **windows: int
 ) -> DataFrame:
     """Each buyer's chance of ordering again, back-tested on the latest 30 days."""
     shop = Snapshot(spark, data_dir)
     cut = days_before(shop.run_date(), HORIZON_DAYS)
-    return purchases.repeat_purchases(shop.sales(), cut).save(_folder(spark, model_dir))
+    return purchases.repeat_purchases(shop.sales(), cut, **windows).save(_folder(spark, model_dir))
 
 
 def customer_value_forecast(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, **windows: int
 ) -> DataFrame:
     """Each buyer's expected revenue over 30 days, back-tested on the latest 30."""
     shop = Snapshot(spark, data_dir)
     cut = days_before(shop.run_date(), HORIZON_DAYS)
-    return purchases.value_forecast(shop.sales(), cut).save(_folder(spark, model_dir))
+    return purchases.value_forecast(shop.sales(), cut, **windows).save(_folder(spark, model_dir))
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, **windows: int
+) -> DataFrame:
     """Daily revenue per category two weeks ahead, back-tested on the latest two weeks."""
     shop = Snapshot(spark, data_dir)
     cut = days_before(shop.run_date(), revenue.FORECAST_DAYS)
-    backtest = revenue.revenue_forecast(shop.sales(), shop.staged(PRODUCTS), cut)
+    backtest = revenue.revenue_forecast(shop.sales(), shop.staged(PRODUCTS), cut, **windows)
     return backtest.save(_folder(spark, model_dir))
 
 

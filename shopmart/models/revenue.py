@@ -17,30 +17,35 @@ LEARNING_WEEKS = 8
 BASELINE_DAYS = 28
 
 
-def revenue_forecast(sales: DataFrame, products: DataFrame, cut: date | None) -> Backtest:
+def revenue_forecast(
+    sales: DataFrame, products: DataFrame, cut: date | None, learning_weeks: int = LEARNING_WEEKS
+) -> Backtest:
     """Each category's revenue on the 14 days after `cut`, against its mean over the 28 before.
 
-    The forecast is the shop's median revenue on that weekday over recent weeks, which promotions
-    and outages do not move, times the category's share of revenue in those weeks.
+    The forecast is the shop's median revenue on that weekday over the last `learning_weeks`, which
+    promotions and outages do not move, times the category's share of revenue in those weeks.
     """
-    span = Span(days_before(cut, 7 * LEARNING_WEEKS - 1), days_before(cut, -FORECAST_DAYS))
+    first_day = days_before(cut, max(7 * learning_weeks, BASELINE_DAYS) - 1)
+    span = Span(first_day, days_before(cut, -FORECAST_DAYS))
     series = materialize(
         category_days(sales, products, span).withColumn("weekday", F.weekday("order_date"))
     )
     past = series.where(F.col("order_date") <= day(cut))
+    is_learned = F.datediff(day(cut), "order_date") < 7 * learning_weeks
 
     # Days without a single order, such as those before the shop opened, say nothing about demand.
     shop_days = (
-        past.groupBy("order_date", "weekday")
+        past.where(is_learned)
+        .groupBy("order_date", "weekday")
         .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
         .where("orders > 0")
     )
     weekdays = shop_days.groupBy("weekday").agg(F.median("revenue").alias("shop_revenue"))
     is_recent = F.datediff(day(cut), "order_date") < BASELINE_DAYS
     recent_revenue = F.sum(F.when(is_recent, F.col("revenue")))
-    shop_revenue = past.agg(F.sum("revenue")).first()[0]
+    shop_revenue = past.where(is_learned).agg(F.sum("revenue")).first()[0]
     categories = past.groupBy("category").agg(
-        ratio(F.sum("revenue"), F.lit(shop_revenue)).alias("share"),
+        ratio(F.sum(F.when(is_learned, F.col("revenue"))), F.lit(shop_revenue)).alias("share"),
         ratio(recent_revenue, F.lit(BASELINE_DAYS)).alias("recent_mean"),
     )
 

@@ -74,7 +74,8 @@ def test_repeat_purchases(shop, sales, cut, folder):
     score = area_under_curve(result.bought, result.probability)
     assert score > area_under_curve(result.bought, -result.recency_days)
     assert result.probability.mean() == pytest.approx(result.bought.mean(), abs=0.1)
-    assert json.loads((folder / "backtest.json").read_text())["score"] == pytest.approx(score, 0.01)
+    stored_score = json.loads((folder / "backtest.json").read_text())["score"]
+    assert stored_score == pytest.approx(score, abs=1e-9)
     assert json.loads((folder / "model.json").read_text())["weights"]
 
     blind = by_key(repeat_purchases(without_future(sales, cut), cut).predictions, "customer_id")

@@ -1,19 +1,19 @@
 """Pairs of products that the same customers buy.
 
 Joining purchases to themselves would emit every pair in every basket, which for one reseller is the
-square of the catalogue. This is instead the two-pass partition algorithm of Savasere, Omiecinski
-and Navathe (1995). Customers are split into shards, and a pair that is frequent overall must reach
-its share of the threshold in at least one shard. Only such pairs leave a task, and a second pass
-counts them in all shards. The result is exact, and no customer is capped or left out.
+square of the catalogue. Instead the products are split into shards, as in Li et al., "PFP: Parallel
+FP-Growth for Query Recommendation" (2008). A pair is counted in the shard of its rarer product,
+which receives the relevant end of each basket once. Counts are complete there, so only pairs that
+reach the threshold ever leave a task. The result is exact, and no customer is capped or left out.
 """
 
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.functions.kernels import count_pairs, frequent_pairs
+from shopmart.functions.kernels import frequent_pairs
 from shopmart.operators.joins import lookup
 from shopmart.sources.scratch import Scratch
 
@@ -36,12 +36,11 @@ def product_pairs(
     # A pair cannot have more buyers than either of its products.
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     frequent = scratch.store(buyers.where(F.col("buyers") >= threshold))
-    size = frequent.agg(F.sum("buyers")).first()[0] or 0
-    # Small inputs are spread out too, but only so far that a lone basket makes no candidates.
-    spread = min(sales.sparkSession.sparkContext.defaultParallelism, threshold // 2)
-    shards = max(ceil(size / purchases_per_shard), spread, 1)
-    relevant = lookup(purchases, "customer_id", {"product_id": frequent.drop("buyers")}, "inner")
-    pairs = scratch.store(_pairs_with_buyers(relevant, threshold, shards))
+    relevant = lookup(purchases, "customer_id", {"product_id": frequent}, "inner")
+    rarest_first = F.sort_array(F.collect_list(F.struct("buyers", "product_id")))["product_id"]
+    baskets = relevant.groupBy("customer_id").agg(rarest_first.alias("products"))
+    baskets = scratch.store(baskets.select("products").where("size(products) > 1"))
+    pairs = scratch.store(_pairs_with_buyers(baskets, threshold, purchases_per_shard))
 
     # A product has fewer pairs than there are frequent products, so these joins have no hot key.
     for side in "ab":
@@ -51,22 +50,30 @@ def product_pairs(
     return pairs.select("product_a", "product_b", "buyers_both", "buyers_a", "buyers_b", lift)
 
 
-def _pairs_with_buyers(purchases: DataFrame, threshold: int, shards: int) -> DataFrame:
-    def by_shard(rows: DataFrame, shard: Column) -> GroupedData:
-        return rows.withColumn("shard", shard).repartitionById(shards, "shard").groupBy("shard")
-
-    baskets = by_shard(purchases, F.pmod(F.hash("customer_id"), F.lit(shards)))
-    share = ceil(threshold / shards)
-    candidates = (
-        baskets.applyInArrow(lambda rows: frequent_pairs(rows, share), _PAIRS)
-        .select("product_a", "product_b")
-        .distinct()
-    )
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+def _pairs_with_buyers(baskets: DataFrame, threshold: int, purchases_per_shard: int) -> DataFrame:
+    shards = _shard_count(baskets, purchases_per_shard)
+    home_of = F.transform("products", lambda product: F.pmod(F.hash(product), F.lit(shards)))
+    first = F.array_position("homes", F.col("shard")).cast("int")
+    homes, products = (F.slice(name, first, F.size(name)) for name in ("homes", "products"))
+    places = F.transform(homes, lambda home, place: F.when(home == F.col("shard"), place))
+    # Best sellers come last, so the ends that start with one are short and mostly equal.
     return (
-        baskets.cogroup(by_shard(candidates, every_shard))
-        .applyInArrow(count_pairs, _PAIRS)
-        .groupBy("product_a", "product_b")
-        .agg(F.sum("buyers_both").alias("buyers_both"))
-        .where(F.col("buyers_both") >= threshold)
+        baskets.withColumn("homes", home_of)
+        .withColumn("shard", F.explode(F.array_distinct("homes")))
+        .select("shard", products.alias("products"), F.array_compact(places).alias("places"))
+        .where("size(products) > 1")
+        .groupBy("shard", "products", "places")
+        .agg(F.count("*").alias("buyers"))
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(lambda rows: frequent_pairs(rows, threshold), _PAIRS)
     )
+
+
+def _shard_count(baskets: DataFrame, purchases_per_shard: int) -> int:
+    """A shard for every core, or as many more as keep the average one within its size."""
+    sizes = baskets.groupBy(F.size("products")).count().collect()
+    shards = baskets.sparkSession.sparkContext.defaultParallelism
+    while sum(n * size * min(size, shards) for size, n in sizes) > shards * purchases_per_shard:
+        shards *= 2
+    return shards

@@ -25,6 +25,11 @@ def days_before(value: date | None, days: int) -> date | None:
     return value and value - timedelta(days=days)
 
 
+def loaded_after(cut: date | None) -> Column:
+    """Whether a row's execution date is later than `cut`. Without a cut, every row's is."""
+    return F.col("_execution_date") > day(cut) if cut else F.lit(True)
+
+
 def moment(value: datetime) -> Column:
     """A wall-clock time as a column, untouched by the session's time zone."""
     return F.lit(value.isoformat()).cast(TIMESTAMP)

@@ -1,10 +1,11 @@
 """The few NumPy routines that run inside tasks, each on a share of bounded size that Spark cut."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive these functions by value, so executors do not need the package installed.
@@ -29,47 +30,95 @@ def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"node": ids[is_child], "parent": ids[root][is_child]})
 
 
-def frequent_pairs(purchases: pa.Table, min_buyers: int) -> pa.Table:
-    """The product pairs that at least `min_buyers` of these customers have both bought."""
-    found = []
-    for product, partners, buyers in _partner_counts(purchases):
-        is_frequent = buyers >= min_buyers
-        found.append((product, partners[is_frequent], buyers[is_frequent]))
-    return _pair_table(found)
+def leading_rows(
+    batches: Iterable[pa.RecordBatch], keys: list[str], order: list[tuple[str, str]]
+) -> Iterator[pa.RecordBatch]:
+    """Of the rows that are equal in their non-null `keys`, the one that is first by `order`."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    rows = pa.Table.from_batches(batches)
+    places = pc.sort_indices(rows, [*((key, "ascending") for key in keys), *order])
+    columns = rows.select(keys).take(places).columns
+    changes = [pc.not_equal(column[1:], column[:-1]).to_numpy() for column in columns]
+    yield from rows.take(places.filter(np.append(True, np.any(changes, axis=0)))).to_batches(10_000)
+
+
+def leading_rows_by_batch(
+    batches: Iterable[pa.RecordBatch], keys: list[str], order: list[tuple[str, str]]
+) -> Iterator[pa.RecordBatch]:
+    """`leading_rows` within each batch, which thins out a hot key in little memory."""
+    for batch in batches:
+        yield from leading_rows([batch], keys, order)
+
+
+def line_counters(
+    line: pa.Array, part: pa.Array, odd_quotes: pa.Array, is_blank: pa.Array
+) -> pa.Array:
+    """Running counts within each block, which is a run of lines from the same `part` of a file.
+
+    They are the block's first line, the parity of the quotes before each line, and how many lines
+    so far are not blank and come after an even and after an odd number of quotes.
+    """
+    parts, odd = part.to_numpy(), odd_quotes.to_numpy()
+    starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1]))
+    first = np.repeat(starts, np.diff(starts, append=len(parts)))
 
+    def so_far(values: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(values, dtype=np.int32)
+        return sums - (sums - values)[first]
 
-def count_pairs(purchases: pa.Table, candidates: pa.Table) -> pa.Table:
-    """How many of these customers have bought both products of each candidate pair, if any."""
-    candidates = candidates.sort_by("product_a")
-    firsts, starts = np.unique(candidates["product_a"].to_numpy(), return_index=True)
-    wanted = dict(zip(firsts, np.split(candidates["product_b"].to_numpy(), starts[1:])))
-    found = []
-    for product, partners, buyers in _partner_counts(purchases, only=wanted):
-        is_wanted = np.isin(partners, wanted[product], assume_unique=True)
-        found.append((product, partners[is_wanted], buyers[is_wanted]))
-    return _pair_table(found)
+    parity, is_filled = (so_far(odd) - odd) % 2, ~is_blank.to_numpy(zero_copy_only=False)
+    counters = {
+        "block": line.take(first),
+        "parity": parity,
+        "even_starts": so_far(is_filled & (parity == 0)),
+        "odd_starts": so_far(is_filled & (parity == 1)),
+    }
+    return pa.record_batch(counters).to_struct_array()
 
 
-def _partner_counts(purchases: pa.Table, only: dict | None = None) -> Iterator[tuple]:
-    """Each product, the higher products that its buyers also bought, and how many of them did.
+def frequent_pairs(baskets: pa.Table, min_buyers: int) -> pa.Table:
+    """The pairs that at least `min_buyers` have bought, of those that a shard is to count.
 
-    This walks the sparse product-by-product matrix row by row, so it never holds more entries than
-    there are purchases.
+    A basket has `products`, its number of `buyers` and the `places`, from 0, of the shard's own
+    products in it. Each of these is paired with the products that follow it.
     """
-    purchases = purchases.sort_by([("customer_id", "ascending"), ("product_id", "ascending")])
-    customers, products = purchases["customer_id"].to_numpy(), purchases["product_id"].to_numpy()
-    basket_ends = np.searchsorted(customers, customers, side="right")
-    by_product = np.argsort(products)
-    distinct, starts = np.unique(products[by_product], return_index=True)
-    for product, rows in zip(distinct, np.split(by_product, starts[1:])):
-        if only is None or product in only:
-            lengths = basket_ends[rows] - rows - 1
-            shifts = np.repeat(basket_ends[rows] - np.cumsum(lengths), lengths)
-            partners = products[shifts + np.arange(len(shifts))]
-            yield product, *np.unique(partners, return_counts=True)
-
-
-def _pair_table(found: list[tuple]) -> pa.Table:
-    blocks = [np.stack(np.broadcast_arrays(*row)) for row in found]
-    columns = np.concatenate([np.empty((3, 0), np.int64), *blocks], axis=1)
-    return pa.table(list(columns), names=["product_a", "product_b", "buyers_both"])
+    products, owners = pc.list_flatten(baskets["products"]).to_numpy(), _owners(baskets["places"])
+    borders = np.append(0, np.cumsum(pc.list_value_length(baskets["products"]).to_numpy()))
+    places = borders[owners] + pc.list_flatten(baskets["places"]).to_numpy()
+    lengths, buyers = borders[owners + 1] - places - 1, baskets["buyers"].to_numpy()[owners]
+    by_id = products[np.lexsort((products, _owners(baskets["products"])))]
+
+    longest_first = np.lexsort((-lengths, products[places]))
+    distinct, starts = np.unique(products[places[longest_first]], return_index=True)
+    found = [np.empty((3, 0), np.int64)]
+    for product, rows in zip(distinct, np.split(longest_first, starts[1:])):
+        outsized, rows = np.split(rows, [_count_outsized(lengths[rows], buyers[rows], min_buyers)])
+        sizes = lengths[rows]
+        shifts = np.repeat(places[rows] + 1 + sizes - np.cumsum(sizes), sizes)
+        partners, which = np.unique(products[shifts + np.arange(len(shifts))], return_inverse=True)
+        counts = np.bincount(which, np.repeat(buyers[rows], sizes)).astype(np.int64)
+        for row in outsized:
+            basket = by_id[borders[owners[row]] : borders[owners[row] + 1]]
+            nearest = basket.take(basket.searchsorted(partners), mode="clip")
+            counts += buyers[row] * (nearest == partners)
+        is_frequent = counts >= min_buyers
+        found.append(np.stack(np.broadcast_arrays(product, partners, counts))[:, is_frequent])
+    first, second, both = np.concatenate(found, axis=1)
+    pairs = {"product_a": np.minimum(first, second), "product_b": np.maximum(first, second)}
+    return pa.table(pairs | {"buyers_both": both})
+
+
+def _count_outsized(lengths: np.ndarray, buyers: np.ndarray, min_buyers: int) -> int:
+    """How many of the longest baskets to probe for the others' products instead of walking them.
+
+    Together they must have too few buyers to make a pair, and the last must outweigh all the rest.
+    """
+    rest = lengths.sum() - np.cumsum(lengths)
+    worthwhile = np.flatnonzero((np.cumsum(buyers) < min_buyers) & (lengths > rest))
+    return worthwhile[-1] + 1 if len(worthwhile) else 0
+
+
+def _owners(lists: pa.ChunkedArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())

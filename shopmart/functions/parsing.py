@@ -8,6 +8,7 @@ from shopmart.schemas import DATE, INTEGER, MONEY
 
 SMALLEST_ID = -(2**63)
 LARGEST_ID = 2**63 - 1
+_PLAIN_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
 def leading_integer(text: Column) -> Column:
@@ -39,7 +40,16 @@ def whole_number(text: Column) -> Column:
 
 def money_amount(text: Column) -> Column:
     """A plainly written amount rounded to cents, or null for the likes of '$4.00' and '4,00'."""
-    return F.when(text.rlike(r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"), text.try_cast(MONEY))
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY))
+
+
+def number_fault(text: Column, must_be_whole: Column) -> Column:
+    """Why a field that is not empty gives no `whole_number` or no `money_amount`."""
+    return (
+        F.when(~text.rlike(_PLAIN_NUMBER), "not_a_number")
+        .when(must_be_whole & text.rlike(r"\.0*+[1-9]"), "not_whole")
+        .otherwise("too_large")
+    )
 
 
 def typed_field(text: Column, data_type: DataType) -> Column:

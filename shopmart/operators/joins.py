@@ -1,6 +1,8 @@
 """Many-to-one joins that stay balanced when one customer or product holds many of the rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +13,29 @@ from shopmart.session import shuffle_partitions
 MAX_SALTS = 1024
 SAMPLE_SHARE = 0.02
 FILTER_CELLS = 1 << 20
+MAX_KEY_RANGES = 16
 
 
 def lookup(
-    facts: DataFrame, fact_id: str, dimensions: Mapping[str, DataFrame], how: str = "left"
+    facts: DataFrame,
+    fact_id: str,
+    dimensions: Mapping[str, DataFrame],
+    how: str = "left",
+    broadcast_rows: int = 0,
 ) -> DataFrame:
     """Add to `facts` the columns of dimensions that each have one row per value of their key.
 
     `dimensions` maps a key column to its table, and `how` is "left" or "inner". A dimension within
-    the session's broadcast threshold is broadcast. Any other is joined by a shuffle in which the
-    rows of hot keys, null included, are dealt out over many tasks by `fact_id`, a column that tells
-    the rows of one key apart.
+    the session's broadcast threshold, or of at most `broadcast_rows` rows, is broadcast. Any other
+    is joined by a shuffle in which the rows of hot keys, null included, are dealt out over many
+    tasks by `fact_id`, a column that tells the rows of one key apart.
     """
+
+    def is_small(rows: DataFrame) -> bool:
+        return fits_broadcast(rows) or (broadcast_rows > 0 and rows.count() <= broadcast_rows)
+
     salts = min(4 * shuffle_partitions(facts.sparkSession), MAX_SALTS)
-    shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    shuffled = [key for key, dimension in dimensions.items() if not is_small(dimension)]
     hot = hot_keys(facts, fact_id, shuffled, min_share=1 / salts)
     salt = F.pmod(_scatter(fact_id), F.lit(salts))
     for key, dimension in dimensions.items():
@@ -60,6 +71,26 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return thinned.join(keys, key, "left_semi").select(rows.columns)
 
 
+def stored_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """`matching` for a Parquet table whose files are sorted by an integer key.
+
+    The scan gets a few ranges that cover the keys, and skips the files and pages outside them. As
+    ids grow with time, a batch of recent ones then leaves most of the history unread.
+    """
+    if fits_broadcast(table):
+        return matching(table, keys)
+    key = F.col(keys.columns[0])
+    # Eight classes for each doubling make at most about a thousand.
+    magnitude = F.signum(key) * F.floor(8 * F.log2(F.abs(key.cast("double")) + 1))
+    extremes = keys.dropna().groupBy(magnitude).agg(F.min(key), F.max(key))
+    ranges = sorted((low, high) for _, low, high in extremes.collect())
+    while len(ranges) > MAX_KEY_RANGES:
+        closest = min(range(len(ranges) - 1), key=lambda n: ranges[n + 1][0] - ranges[n][1])
+        ranges[closest : closest + 2] = [(ranges[closest][0], ranges[closest + 1][1])]
+    is_covered = reduce(or_, [key.between(low, high) for low, high in ranges], F.lit(False))
+    return matching(table.where(is_covered), keys)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_CONCURRENT_JOBS = 16
+
 # No result depends on these settings; the library also works in a session made elsewhere.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,7 +65,6 @@ def concurrently(
 
     Small tables then share the cluster with large ones and do not leave it idle in turn.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

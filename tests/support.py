@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results with SQL."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -83,14 +84,46 @@ def data_files(folder: Location) -> set[Path]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the rows that Spark's stages have `read`, `shuffled` and `written` in the block."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        moved["read"] += stage.inputRecords()
+        moved["shuffled"] += stage.shuffleWriteRecords()
+        moved["written"] += stage.outputRecords()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers the physical plans of all queries that run in the block, writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() + 1 if store.executionsCount() else 0
+
+    first = next_execution()
+    yield plans
+    executions = map(store.execution, range(first, next_execution()))
+    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

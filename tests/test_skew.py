@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from shopmart.analytics.affinity import product_pairs
 from shopmart.functions.frames import small_frame
 from shopmart.operators.components import connected_components
-from shopmart.operators.joins import fits_broadcast, lookup
+from shopmart.operators.joins import fits_broadcast, lookup, stored_rows
 from shopmart.operators.running import with_preceding
 from shopmart.schemas import INTEGER, columns
-from tests.support import rows_of, settings
+from shopmart.sources.scratch import materialize
+from tests.support import rows_moved, rows_of, settings
 
 
 @pytest.fixture
@@ -48,6 +49,17 @@ def test_lookup_spreads_hot_keys(spark, how):
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_looking_up_a_few_keys_neither_reads_nor_shuffles_the_table(spark):
+    table = materialize(spark.range(-(10**5), 10**6, numPartitions=50))
+    wanted = [-(2**63), -7, *range(0, 300, 7), 999_000, 999_999, 2**63 - 1]
+    with rows_moved(spark) as moved:
+        found = rows_of(stored_rows(table, small_frame(spark, zip(wanted), columns(id=INTEGER))))
+    assert found == list(zip(wanted[1:-1]))
+    assert moved["read"] < 100_000
+    assert moved["shuffled"] < 300
+
+
 def test_only_a_small_table_may_be_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
@@ -106,3 +118,15 @@ def test_product_pairs_equal_counting_every_pair(spark, min_share, per_shard):
     expected = sorted((*pair, buyers) for pair, buyers in counts.items() if buyers >= needed)
     assert expected
     assert rows_of(pairs, "product_a", "product_b", "buyers_both") == expected
+
+
+def test_a_buyer_of_the_whole_catalogue_emits_none_of_their_own_pairs(spark):
+    purchases = [(0, product) for product in range(3000)]
+    purchases += [(buyer, buyer % 50 + step) for buyer in range(1, 101) for step in (0, 100)]
+    sales = small_frame(spark, purchases, columns(customer_id=INTEGER, product_id=INTEGER))
+    sales = sales.union(spark.range(6000).selectExpr("1000 + id", "id % 3000"))
+    with rows_moved(spark) as moved:
+        pairs = rows_of(product_pairs(sales, 3, 0, 3020), "product_a", "product_b", "buyers_both")
+    assert pairs == [(product, product + 100, 3) for product in range(50)]
+    # The basket has 4.5 million pairs.
+    assert moved["shuffled"] + moved["written"] < 60_000

@@ -5,13 +5,25 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.catalog import LIVE_TABLES, MODELS, QUERIES
 from shopmart.functions.dates import utc_now
 from shopmart.functions.frames import is_among
-from shopmart.plans import backfill, dashboard, incremental, ingest, runs, transform
+from shopmart.operators import reports
+from shopmart.plans import (
+    backfill,
+    dashboard,
+    erasure,
+    incremental,
+    ingest,
+    preview,
+    repair,
+    runs,
+    transform,
+)
 from shopmart.profiles import CLEAN, PROFILES
 from shopmart.quality.checks import QualityError
 from shopmart.schemas import ENTITIES, ORDERS, Entity
@@ -20,7 +32,8 @@ from shopmart.snapshot import Snapshot
 from shopmart.sources import landing, synthetic
 from shopmart.sources.files import Location
 from shopmart.sources.relational import RelationalWarehouse
-from shopmart.sources.warehouse import MissingTableError, Warehouse
+from shopmart.sources.scratch import materialize
+from shopmart.sources.warehouse import MissingTableError, OutOfStepError, Warehouse
 from shopmart.streaming.base import raw_stream
 from shopmart.streaming.ingest import watch_landing
 
@@ -38,12 +51,19 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder for the result"},
     "--save-to": {"help": "new folder for the result as Parquet (default: show its first rows)"},
     "--url": {"required": True, "help": "JDBC address of the database"},
+    "--properties": {"type": Path, "help": "file of JDBC properties, one NAME=VALUE per line"},
+    "--connections": {"type": int, "default": 8, "help": "most connections per table"},
+    "--ids": {"required": True, "help": "Parquet table with a customer_id column"},
+    "--days": {"type": int, "default": reports.RECENT_DAYS, "help": "rows of daily revenue"},
+    "--top-products": {"type": int, "default": reports.LEADERS},
+    "--top-customers": {"type": int, "default": reports.LEADERS},
+    "--windows": {"nargs": "+", "default": [], "help": "look-backs, such as habit_days=60"},
     "--date": _DAY | {"default": utc_now().date(), "help": "execution date (default: today)"},
     "--run-date": _DAY | {"help": "date of the run (default: that of the latest orders)"},
     "--dates": _DAY | {"nargs": "+", "help": "execution dates to take (default: all)"},
     "--first": _DAY | {"default": date.min, "help": "first execution date (default: any)"},
     "--last": _DAY | {"default": date.max, "help": "last execution date (default: any)"},
-    "--after": _DAY | {"required": True, "help": "the last execution date that is staged"},
+    "--after": _DAY | {"help": "refuse to run unless all loads up to this date are included"},
     "--profile": {"choices": PROFILES, "default": CLEAN.name},
     "--strict": {"action": "store_true", "help": "stop if a quality check fails"},
     "--generate": {"action": "store_true", "help": "make up files if the date has none"},
@@ -59,12 +79,13 @@ _OPTIONS = {
     "statement": {"help": "Spark SQL over the warehouse's tables"},
 }
 
-Handler = Callable[[SparkSession, Namespace], None]
+# A command that returns a table has it shown, or saved with --save-to.
+Handler = Callable[[SparkSession, Namespace], DataFrame | None]
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one subcommand. The exit code is 1 if tables are missing or strict checks fail."""
+    """Run one subcommand. The exit code is 1 if tables are unfit for it or strict checks fail."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shopmart").setLevel(logging.INFO)
@@ -73,8 +94,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for name in folders.keys() & vars(args):
         setattr(args, name, folders[name](spark, getattr(args, name)))
     try:
-        args.handler(spark, args)
-    except (MissingTableError, QualityError) as error:
+        if (result := args.handler(spark, args)) is not None:
+            _report(result, args)
+    except (MissingTableError, OutOfStepError, QualityError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -99,8 +121,17 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=60)
+def _report(rows: DataFrame, args: Namespace) -> None:
+    """Save the whole result if the command line asks for that, or else show how it begins."""
+    if args.save_to:
+        rows.write.parquet(args.save_to)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _assignments(lines: Sequence[str]) -> dict[str, str]:
+    pairs = (line.split("=", 1) for line in lines if line.strip() and not line.startswith("#"))
+    return {name.strip(): value.strip() for name, value in pairs}
 
 
 def _sample(args: Namespace) -> synthetic.Sample:
@@ -118,16 +149,34 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
     synthetic.write_landing_files(_sample(args).tables(spark, args.date), args.date, args.landing)
 
 
-@_command("files", "--landing", "--warehouse")
-def _files(_: SparkSession, args: Namespace) -> None:
+@_command("files", "--landing", "--warehouse", "--save-to")
+def _files(_: SparkSession, args: Namespace) -> DataFrame:
     """List the landing folder, marking files as new, resent or ignored."""
-    _show(landing.inventory(args.landing, args.warehouse.read_raw_layer()).orderBy("file_name"))
+    return landing.inventory(args.landing, args.warehouse.read_raw_layer()).orderBy("file_name")
 
 
-@_command("validate", "--landing")
-def _validate(_: SparkSession, args: Namespace) -> None:
+@_command("validate", "--landing", "--save-to")
+def _validate(_: SparkSession, args: Namespace) -> DataFrame:
     """Check every landing file against its schema, loading nothing."""
-    _show(landing.validate_folder(args.landing).orderBy("is_valid", "file_name"))
+    return landing.validate_folder(args.landing).orderBy("is_valid", "file_name")
+
+
+@_command("bad-values", "--landing", "--save-to")
+def _bad_values(_: SparkSession, args: Namespace) -> DataFrame:
+    """List every value in the landing files that fails validation."""
+    return landing.list_bad_values(args.landing).orderBy("file_name", "row_seq")
+
+
+@_command("refused", "--warehouse", "--save-to")
+def _refused(_: SparkSession, args: Namespace) -> DataFrame:
+    """List the records that loads have set aside, with the reason."""
+    return ingest.refused_records(args.warehouse).orderBy("file_name", "row_seq")
+
+
+@_command("preview", "--landing", "--warehouse", "--save-to")
+def _preview(_: SparkSession, args: Namespace) -> DataFrame:
+    """List the staged rows that loading the landing files would change, changing nothing."""
+    return preview.preview_load(args.landing, args.warehouse)
 
 
 @_command("import", "--data", "--warehouse")
@@ -137,11 +186,11 @@ def _import(_: SparkSession, args: Namespace) -> None:
     ingest.import_raw_layer(args.data.raw_layer(), args.warehouse)
 
 
-@_command("ingest", "--date", "--landing", "--warehouse", "--strict", "--generate")
-def _ingest(_: SparkSession, args: Namespace) -> None:
+@_command("ingest", "--date", "--landing", "--warehouse", "--strict", "--generate", "--save-to")
+def _ingest(_: SparkSession, args: Namespace) -> DataFrame:
     """Validate and load one date's files, and check the raw layer."""
     fallback = _SAMPLE if args.generate else None
-    _show(ingest.ingest_day(args.date, args.landing, args.warehouse, args.strict, fallback))
+    return ingest.ingest_day(args.date, args.landing, args.warehouse, args.strict, fallback)
 
 
 @_command("transform", "--warehouse", "--run-date", "--profile", "--strict")
@@ -185,6 +234,21 @@ def _increment(_: SparkSession, args: Namespace) -> None:
     incremental.apply_increment(args.warehouse, args.after, args.run_date)
 
 
+@_command("repair", "--landing", "--warehouse", "--save-to")
+def _repair(_: SparkSession, args: Namespace) -> DataFrame:
+    """Load past dates again, mend staging and the marts, and list the figures that moved."""
+    before = materialize(reports.mart_items(*args.warehouse.read_marts()))
+    repair.load_redeliveries(args.landing, args.warehouse)
+    after = reports.mart_items(*args.warehouse.read_marts())
+    return repair.figure_changes(before, after).where("change != 'unchanged'")
+
+
+@_command("erase", "--ids", "--warehouse")
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase some customers' personal data from every layer, for good."""
+    erasure.erase_customers(spark.read.parquet(args.ids), args.warehouse)
+
+
 @_command("upsert", "--warehouse", "--dates", "--output")
 def _upsert(_: SparkSession, args: Namespace) -> None:
     """Upsert raw orders into a table of each order's newest version."""
@@ -192,22 +256,24 @@ def _upsert(_: SparkSession, args: Namespace) -> None:
     incremental.upsert_latest_orders(_raw_rows(args, ORDERS), table)
 
 
-@_command("counts", "--warehouse")
-def _counts(_: SparkSession, args: Namespace) -> None:
+@_command("counts", "--warehouse", "--save-to")
+def _counts(_: SparkSession, args: Namespace) -> DataFrame:
     """Show the row count and the control total of every table."""
-    _show(transform.control_totals(args.warehouse))
+    return transform.control_totals(args.warehouse)
 
 
-@_command("export", "--warehouse", "--output")
+@_command("export", "--warehouse", "--output", "--days", "--top-products", "--top-customers")
 def _export(_: SparkSession, args: Namespace) -> None:
     """Write the dashboard's reports as JSON."""
-    dashboard.export_dashboard(args.warehouse, args.output)
+    limits = (args.days, args.top_products, args.top_customers)
+    dashboard.export_dashboard(args.warehouse, args.output, *limits)
 
 
-@_command("copy-to-database", "--warehouse", "--url", "--dates")
+@_command("copy-to-database", "--warehouse", "--url", "--properties", "--connections", "--dates")
 def _copy_to_database(spark: SparkSession, args: Namespace) -> None:
     """Load the raw layer into a relational database, replacing by execution date."""
-    database = RelationalWarehouse(spark, args.url)
+    properties = _assignments(args.properties.read_text().splitlines() if args.properties else [])
+    database = RelationalWarehouse(spark, args.url, properties, args.connections)
     database.create_tables()
     concurrently(spark, lambda entity: database.load(entity, _raw_rows(args, entity)), ENTITIES)
 
@@ -218,33 +284,30 @@ def _watch(_: SparkSession, args: Namespace) -> None:
     watch_landing(args.landing, args.warehouse, args.interval).awaitTermination()
 
 
-@_command("stream", "table", "--data", "--output", "--interval")
-def _stream(_: SparkSession, args: Namespace) -> None:
+@_command("stream", "table", "--data", "--output", "--interval", "--save-to")
+def _stream(_: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from raw tables that are only appended to."""
     table = LIVE_TABLES[args.table](args.output, args.data)
     streams = {entity: raw_stream(entity, args.data.folder(entity)) for entity in ENTITIES}
     table.start(streams, args.interval).awaitTermination()
-    _show(table.read())
+    return table.read()
 
 
 @_command("query", "query", "--data", "--save-to")
-def _query(spark: SparkSession, args: Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report, an audit, an analysis or a model on raw tables."""
-    result = QUERIES[args.query](spark, args.data.data_dir)
-    if args.save_to:
-        result.write.parquet(args.save_to)
-    else:
-        _show(result)
+    return QUERIES[args.query](spark, args.data.data_dir)
 
 
-@_command("train", "model", "--data", "--output")
-def _train(spark: SparkSession, args: Namespace) -> None:
+@_command("train", "model", "--data", "--output", "--windows", "--save-to")
+def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and back-test a model, and keep it in a new folder."""
-    _show(MODELS[args.model](spark, args.data.data_dir, str(args.output)))
+    windows = {name: int(value) for name, value in _assignments(args.windows).items()}
+    return MODELS[args.model](spark, args.data.data_dir, str(args.output), **windows)
 
 
-@_command("sql", "statement", "--warehouse")
-def _sql(spark: SparkSession, args: Namespace) -> None:
+@_command("sql", "statement", "--warehouse", "--save-to")
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Explore the warehouse with SQL."""
     args.warehouse.create_views()
-    _show(spark.sql(args.statement))
+    return spark.sql(args.statement)

@@ -83,9 +83,8 @@ def top_products(
     sales: DataFrame, products: DataFrame, run_date: date | None, limit: int = CLEAN.top_products
 ) -> DataFrame:
     """The catalogue's best products by all-time revenue, labelled with the week of the run."""
-    return product_ranking(sales_totals(sales, "product_id"), products, limit).withColumns(
-        {"period_start": F.date_sub(day(run_date), PERIOD_DAYS), "period_end": day(run_date)}
-    )
+    ranking = product_ranking(sales_totals(sales, "product_id"), products, limit)
+    return with_period(ranking, run_date)
 
 
 def customer_ltv(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -114,7 +113,26 @@ def stamped(mart: DataFrame, updated_at: datetime) -> DataFrame:
     return mart.withColumn("_updated_at", moment(updated_at))
 
 
-def daily_rows(totals: DataFrame) -> DataFrame:
+def totals_in(rows: DataFrame, mart: Table, *carried: str) -> DataFrame:
+    """The `sales_totals` that a mart's rows hold, so that more sales can be added to them."""
+    dates = [name for name in ("first_order_date", "last_order_date") if name in rows.columns]
+    return rows.select(
+        mart.schema.names[0],
+        F.col("order_count" if mart is TOP_PRODUCTS else "total_orders").alias("orders"),
+        F.col("total_quantity").alias("quantity"),
+        F.col(mart.amount).alias("revenue"),
+        *dates,
+        *carried,
+    )
+
+
+def with_period(ranking: DataFrame, run_date: date | None) -> DataFrame:
+    return ranking.withColumns(
+        {"period_start": F.date_sub(day(run_date), PERIOD_DAYS), "period_end": day(run_date)}
+    )
+
+
+def daily_rows(totals: DataFrame, *carried: str) -> DataFrame:
     """The daily mart's rows, from `sales_totals` by order date."""
     return totals.select(
         "order_date",
@@ -122,6 +140,7 @@ def daily_rows(totals: DataFrame) -> DataFrame:
         F.col("quantity").alias("total_quantity"),
         F.col("revenue").alias("total_revenue"),
         per_order("revenue", "orders").alias("average_order_value"),
+        *carried,
     )
 
 

@@ -10,8 +10,11 @@ from shopmart.functions.money import money_text, ratio, total, total_or_zero
 from shopmart.profiles import CLEAN, DigestStyle
 from shopmart.schemas import MONEY_TOTAL, Table
 
+RECENT_DAYS = 30
+LEADERS = 10
 
-def recent_revenue(revenue_daily: DataFrame, limit: int = 30) -> DataFrame:
+
+def recent_revenue(revenue_daily: DataFrame, limit: int = RECENT_DAYS) -> DataFrame:
     """The latest rows of the daily mart, latest first."""
     return (
         revenue_daily.orderBy(F.desc_nulls_last("order_date"))
@@ -26,7 +29,7 @@ def recent_revenue(revenue_daily: DataFrame, limit: int = 30) -> DataFrame:
     )
 
 
-def best_products(top_products: DataFrame, limit: int = 10) -> DataFrame:
+def best_products(top_products: DataFrame, limit: int = LEADERS) -> DataFrame:
     """The first ranks of the product mart, in order."""
     return (
         top_products.orderBy("rank")
@@ -42,7 +45,7 @@ def best_products(top_products: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def best_customers(customer_ltv: DataFrame, limit: int = 10) -> DataFrame:
+def best_customers(customer_ltv: DataFrame, limit: int = LEADERS) -> DataFrame:
     """The customers with the highest lifetime value, highest first."""
     return (
         customer_ltv.orderBy(F.desc_nulls_last("lifetime_value"), "customer_id")

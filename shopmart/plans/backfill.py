@@ -8,8 +8,9 @@ from datetime import date
 
 from shopmart.plans.ingest import load_files
 from shopmart.plans.transform import build_marts, build_staging, check_marts, report_row_counts
+from shopmart.schemas import ENTITIES
 from shopmart.sources.files import Location
-from shopmart.sources.landing import LandingFile, landing_files
+from shopmart.sources.landing import landing_files
 from shopmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,16 +26,34 @@ def backfill(
 ) -> None:
     """Load the landing files of all dates from `first` to `last`, then rebuild the warehouse.
 
-    Every loaded date leaves a receipt, so a restart loads only the dates that are missing or whose
-    files have changed. `after_step` is told when a "load", "staging" or "marts" step is stored.
+    Every loaded date has one receipt, for the files that were delivered and those that were stored.
+    A restart skips a date only while both are unchanged, so any other load of it voids the receipt.
+    `after_step` is told when a "load", "staging" or "marts" step is stored.
     """
     warehouse.create_tables()
-    waiting = _waiting_dates(first, last, landing, warehouse)
+    versions = landing.file_versions()
+    files = defaultdict(list)
+    for file in landing_files(landing, first, last):
+        files[file.execution_date].append(file)
+
+    def fingerprint(day: date) -> str:
+        delivered = [(file.name, versions.get(file.name)) for file in files[day]]
+        folders = (warehouse.raw_table(entity).partition(day) for entity in ENTITIES)
+        stored = [folder.file_names() for folder in folders]
+        return hashlib.sha256(repr((delivered, stored)).encode()).hexdigest()
+
+    def receipt(day: date) -> Location:
+        return warehouse.location / "receipts" / str(day)
+
+    def is_loaded(day: date) -> bool:
+        return receipt(day).exists() and receipt(day).read_text() == fingerprint(day)
+
+    waiting = [day for day in sorted(files) if not is_loaded(day)]
     for start in range(0, len(waiting), dates_per_step):
         step = waiting[start : start + dates_per_step]
-        load_files([file for _, files in step for file in files], warehouse)
-        for receipt, files in step:
-            receipt.create_text("".join(f"{file.name}\n" for file in files))
+        load_files([file for day in step for file in files[day]], warehouse)
+        for day in step:
+            receipt(day).replace_text(fingerprint(day))
         after_step("load")
 
     build_staging(warehouse)
@@ -44,22 +63,3 @@ def backfill(
     after_step("marts")
     report_row_counts(warehouse)
     check_marts(warehouse, run_date)
-
-
-def _waiting_dates(
-    first: date, last: date, landing: Location, warehouse: Warehouse
-) -> list[tuple[Location, list[LandingFile]]]:
-    """For each date that has no receipt for its present files: that receipt and those files."""
-    versions = landing.file_versions()
-    by_date = defaultdict(list)
-    for file in landing_files(landing, first, last):
-        by_date[file.execution_date].append(file)
-
-    waiting = []
-    for execution_date, files in sorted(by_date.items()):
-        delivered = repr([(file.name, versions.get(file.name)) for file in files])
-        fingerprint = hashlib.sha256(delivered.encode()).hexdigest()[:16]
-        receipt = warehouse.location / "receipts" / f"{execution_date}_{fingerprint}"
-        if not receipt.exists():
-            waiting.append((receipt, files))
-    return waiting

@@ -6,7 +6,13 @@ from shopmart.sources.json_reports import write_reports
 from shopmart.sources.warehouse import Warehouse
 
 
-def export_dashboard(warehouse: Warehouse, output: Location) -> list[str]:
+def export_dashboard(
+    warehouse: Warehouse,
+    output: Location,
+    days: int = reports.RECENT_DAYS,
+    products: int = reports.LEADERS,
+    customers: int = reports.LEADERS,
+) -> list[str]:
     """Write the four reports from the stored marts as JSON, and return their names.
 
     Raises `MissingTableError` before writing anything if a mart has not been built.
@@ -15,9 +21,9 @@ def export_dashboard(warehouse: Warehouse, output: Location) -> list[str]:
     summary = reports.summary(revenue_daily, top_products, customer_ltv)
     dashboard = {
         "summary": summary.drop("total_revenue_text"),
-        "revenue": reports.recent_revenue(revenue_daily),
-        "products": reports.best_products(top_products),
-        "customers": reports.best_customers(customer_ltv),
+        "revenue": reports.recent_revenue(revenue_daily, days),
+        "products": reports.best_products(top_products, products),
+        "customers": reports.best_customers(customer_ltv, customers),
     }
     write_reports(dashboard, output)
     return list(dashboard)

@@ -1,82 +1,140 @@
 """Bringing staging and the marts up to date from new loads, without rereading older ones.
 
-These jobs take the raw dates after a cut, and rely on the dates up to it being staged already and
-unchanged. After an older date has been loaded again, run the full transform.
-
-What a mart has to refresh is read from staging, not remembered from the step before, and refreshed
-rows are recomputed, not added to. So a job can stop at any point and simply be run again.
+Each release of the marts records its profile and the last execution dates that it includes. An
+increment stages the keys that are first delivered after those dates, and adds their totals to the
+stored ones. The dates move on in the same release, so a job can stop at any point and simply be run
+again, and a missed run is made up for by the next.
 """
 
-from datetime import date, datetime
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import day, utc_now
-from shopmart.functions.frames import distinct_values, is_among, replace_keys, replace_where
+from shopmart.functions.dates import day, loaded_after, utc_now
+from shopmart.functions.frames import replace_keys, stack
+from shopmart.functions.money import total
 from shopmart.operators import marts
-from shopmart.operators.joins import lookup
+from shopmart.operators.joins import stored_rows
 from shopmart.operators.staging import stage
+from shopmart.plans.repair import repair
 from shopmart.schemas import (
     CUSTOMER_LTV,
     CUSTOMERS,
-    ENTITIES,
     ORDERS,
+    PRODUCT_SALES,
+    PRODUCTS,
     REVENUE_DAILY,
     TOP_PRODUCTS,
+    UNCLAIMED_SALES,
     Entity,
+    Table,
 )
 from shopmart.session import concurrently
 from shopmart.sources.files import Location
 from shopmart.sources.partitions import PartitionedTable
-from shopmart.sources.scratch import Scratch, materialize
-from shopmart.sources.warehouse import Warehouse
-
-
-def apply_increment(warehouse: Warehouse, cut: date, run_date: date | None = None) -> None:
-    """Add the loads after `cut` to all staging tables, and publish the three marts together."""
-    concurrently(warehouse.spark, lambda entity: extend_staging(warehouse, entity, cut), ENTITIES)
-    now, run_date = utc_now(), run_date or warehouse.latest_load()
-    # Any product may climb into the ranking, so it is drawn up again from staging.
-    ranking = marts.build(TOP_PRODUCTS, warehouse.staged, run_date)
-    warehouse.publish(
-        {
-            REVENUE_DAILY: refreshed_revenue_daily(warehouse, cut, now),
-            CUSTOMER_LTV: refreshed_customer_ltv(warehouse, cut, now),
-            TOP_PRODUCTS: marts.stamped(ranking, now),
-        }
-    )
+from shopmart.sources.releases import Change, Patch
+from shopmart.sources.scratch import Scratch
+from shopmart.sources.warehouse import OutOfStepError, Warehouse
 
 
-def extend_staging(warehouse: Warehouse, entity: Entity, cut: date | None) -> None:
-    """Append the keys that are first delivered after `cut`. A resent key changes nothing."""
-    arrivals = stage(warehouse.read(entity.raw).where(_loaded_after(cut)), entity)
-    staged_keys = warehouse.staged(entity).select(entity.key)
-    warehouse.append_staging(entity, arrivals.join(staged_keys, entity.key, "left_anti"))
-
-
-def refreshed_revenue_daily(warehouse: Warehouse, cut: date | None, now: datetime) -> DataFrame:
-    """The stored daily mart, with the dates that gained a sale recomputed and stamped `now`."""
-    sales = marts.revenue_orders(warehouse.staged(ORDERS))
-    dates = distinct_values(sales.where(_loaded_after(cut)), "order_date")
-    is_touched = is_among("order_date", dates)
-    fresh = marts.stamped(marts.revenue_daily(sales.where(is_touched)), now)
-    return replace_where(warehouse.read(REVENUE_DAILY), fresh, is_touched)
+def apply_increment(
+    warehouse: Warehouse, cut: date | None = None, run_date: date | None = None
+) -> None:
+    """Add the new loads to the warehouse's staging tables, and publish its marts together.
 
+    `cut` is the last date that the caller believes to be included, and the job refuses to run if
+    earlier loads are missing. If past dates have been loaded again, it turns into a `repair`.
+    """
+    included = warehouse.included_dates()
+    if cut:
+        _refuse_gap(warehouse, included, cut)
+    if any(map(warehouse.reloaded_dates, included)):
+        repair(warehouse, run_date)
+        return
+    start_running_totals(warehouse)
+    concurrently(warehouse.spark, lambda e: extend_staging(warehouse, e, included[e]), included)
+    with Scratch(warehouse.spark, "increment") as scratch:
+        merge = _Merge(warehouse, included, scratch)
+        steps = {
+            REVENUE_DAILY: merge.revenue_daily,
+            TOP_PRODUCTS: lambda: merge.top_products(run_date or warehouse.latest_load()),
+            CUSTOMER_LTV: merge.customer_ltv,
+        }
+        merged = concurrently(warehouse.spark, lambda m: steps[m](), filter(warehouse.has, steps))
+        changes = {table: change for some in merged for table, change in some.items()}
+        warehouse.publish(changes, merge.profile)
 
-def refreshed_customer_ltv(warehouse: Warehouse, cut: date | None, now: datetime) -> DataFrame:
-    """The stored lifetime value mart, with the affected customers recomputed and stamped `now`.
 
-    Those are the customers with a new sale, and new accounts, whose orders may have come earlier.
-    """
-    sales, customers = marts.revenue_orders(warehouse.staged(ORDERS)), warehouse.staged(CUSTOMERS)
-    buyers, accounts = (
-        rows.where(_loaded_after(cut)).select("customer_id") for rows in (sales, customers)
-    )
-    affected = materialize(buyers.union(accounts).distinct())
-    their_sales = lookup(sales, "order_id", {"customer_id": affected}, "inner")
-    fresh = marts.customer_ltv(their_sales, customers)
-    return replace_keys(warehouse.read(CUSTOMER_LTV), marts.stamped(fresh, now), affected)
+def extend_staging(warehouse: Warehouse, entity: Entity, cut: date | None) -> None:
+    """Append the keys that are first delivered after `cut`. A resent key changes nothing."""
+    raw = warehouse.read(entity.raw).where(loaded_after(cut))
+    with Scratch(warehouse.spark, entity.name) as scratch:
+        arrivals = scratch.store(stage(raw, entity, warehouse.profile()))
+        staged_keys = warehouse.staged(entity).select(entity.key)
+        resent = stored_rows(staged_keys, arrivals.select(entity.key))
+        warehouse.append_staging(entity, arrivals.join(resent, entity.key, "left_anti"))
+
+
+def start_running_totals(warehouse: Warehouse) -> None:
+    """Once after each rebuild, sum up the included sales that the marts do not show."""
+    orders = warehouse.staged(ORDERS).where(~loaded_after(warehouse.included_dates()[ORDERS]))
+    sales = marts.revenue_orders(orders, warehouse.profile().revenue_statuses)
+    missing = {}
+    if warehouse.has(TOP_PRODUCTS) and not warehouse.has(PRODUCT_SALES):
+        missing[PRODUCT_SALES] = _totals_by(sales, "product_id")
+    if warehouse.has(CUSTOMER_LTV) and not warehouse.has(UNCLAIMED_SALES):
+        buyers = _totals_by(sales, "customer_id")
+        missing[UNCLAIMED_SALES] = buyers.join(warehouse.read(CUSTOMER_LTV), "customer_id", "anti")
+    if missing:
+        warehouse.publish(missing)
+
+
+class _Merge:
+    """What the newly staged rows change in each mart. No older order is read."""
+
+    def __init__(
+        self, warehouse: Warehouse, included: Mapping[Entity, date | None], scratch: Scratch
+    ):
+        self.warehouse, self.included, self.scratch = warehouse, included, scratch
+        self.profile, self.now = warehouse.profile(), utc_now()
+        orders = warehouse.staged(ORDERS, after=included[ORDERS])
+        self.sales = marts.revenue_orders(orders, self.profile.revenue_statuses)
+
+    def revenue_daily(self) -> dict[Table, Change]:
+        """Only the dates that gain a sale get a new stamp."""
+        stored = marts.totals_in(self.warehouse.read(REVENUE_DAILY), REVENUE_DAILY, "_updated_at")
+        gains = marts.stamped(marts.sales_totals(self.sales, "order_date"), self.now)
+        summed = _sum_of([stored, gains], "order_date", F.max("_updated_at").alias("_updated_at"))
+        return {REVENUE_DAILY: marts.daily_rows(summed, "_updated_at")}
+
+    def top_products(self, run_date: date | None) -> dict[Table, Change]:
+        key, warehouse = "product_id", self.warehouse
+        gains = self.scratch.store(_totals_by(self.sales, key))
+        sold = gains.select(key)
+        fresh = self.scratch.store(_sum_of([warehouse.read(PRODUCT_SALES, sold), gains], key))
+        totals = replace_keys(warehouse.read(PRODUCT_SALES), fresh, sold)
+        products = warehouse.staged(PRODUCTS)
+        ranking = marts.product_ranking(totals, products, self.profile.top_products)
+        ranking = marts.stamped(marts.with_period(ranking, run_date), self.now)
+        return {PRODUCT_SALES: Patch(None, fresh), TOP_PRODUCTS: ranking}
+
+    def customer_ltv(self) -> dict[Table, Change]:
+        """Affected are the customers with a new sale, and new accounts, who claim earlier ones."""
+        key, warehouse = "customer_id", self.warehouse
+        opened = warehouse.staged(CUSTOMERS, after=self.included[CUSTOMERS])
+        affected = self.scratch.store(stack([self.sales, opened]).select(key).dropna().distinct())
+        parts = [
+            marts.totals_in(warehouse.read(CUSTOMER_LTV, affected), CUSTOMER_LTV),
+            warehouse.read(UNCLAIMED_SALES, affected),
+            _totals_by(self.sales, key),
+        ]
+        totals = self.scratch.store(_sum_of(parts, key))
+        accounts = stored_rows(warehouse.staged(CUSTOMERS), affected)
+        lifetimes = marts.stamped(marts.lifetime_rows(totals, accounts), self.now)
+        unclaimed = totals.join(accounts, key, "left_anti")
+        return {CUSTOMER_LTV: Patch(None, lifetimes), UNCLAIMED_SALES: Patch(affected, unclaimed)}
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -103,5 +161,20 @@ def upsert_latest_orders(raw_batch: DataFrame, table: PartitionedTable) -> None:
         table.upsert(scratch.store(stage(raw_batch, ORDERS, keep="last")), ORDERS.key)
 
 
-def _loaded_after(cut: date | None) -> Column:
-    return F.col("_execution_date") > day(cut)
+def _refuse_gap(warehouse: Warehouse, included: Mapping[Entity, date | None], cut: date) -> None:
+    last = included[ORDERS]
+    is_skipped = loaded_after(last) & (F.col("_execution_date") <= day(cut))
+    if not warehouse.read(ORDERS.raw).where(is_skipped).isEmpty():
+        raise OutOfStepError(f"The marts include the orders up to {last}, not up to {cut}")
+
+
+def _totals_by(sales: DataFrame, key: str) -> DataFrame:
+    return marts.sales_totals(sales.dropna(subset=key), key)
+
+
+def _sum_of(totals: list[DataFrame], key: str, *others: Column) -> DataFrame:
+    """Several tables of `sales_totals` as one."""
+    sums = [F.sum(name).alias(name) for name in ("orders", "quantity")]
+    first, last = F.min("first_order_date"), F.max("last_order_date")
+    dates = [first.alias("first_order_date"), last.alias("last_order_date")]
+    return stack(totals).groupBy(key).agg(*sums, total("revenue").alias("revenue"), *dates, *others)

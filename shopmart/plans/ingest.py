@@ -1,6 +1,7 @@
 """Loading the raw layer, by replacing whole execution dates."""
 
 import logging
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from shopmart.functions.dates import moment, utc_now
-from shopmart.functions.frames import small_frame
+from shopmart.functions.frames import distinct_values, small_frame, stack
 from shopmart.quality import checks
 from shopmart.schemas import DATE, ENTITIES, INTEGER, LOAD_ORDER, TEXT, Entity, columns
 from shopmart.session import concurrently
 from shopmart.sources.files import Location
-from shopmart.sources.landing import Delivery, LandingFile, Verdict, landing_files
+from shopmart.sources.landing import Delivery, LandingFile, landing_files
 from shopmart.sources.scratch import Scratch
 from shopmart.sources.synthetic import Sample, write_landing_files
 from shopmart.sources.warehouse import Warehouse
@@ -50,47 +51,56 @@ def ingest_day(
         log.info("No files for %s: generating sample data", execution_date)
         tables = fallback.tables(warehouse.spark, execution_date)
         write_landing_files(tables, execution_date, landing)
-    verdicts = load_files(landing_files(landing, execution_date, execution_date), warehouse)
+    tallies = load_files(landing_files(landing, execution_date, execution_date), warehouse)
     outcomes = check_raw_layer(warehouse, strict)
     summary = [
-        (entity.name, execution_date, *_figures(entity, verdicts, outcomes)) for entity in ENTITIES
+        (entity.name, execution_date, *_figures(entity, tallies.get(entity, Counter()), outcomes))
+        for entity in ENTITIES
     ]
     return small_frame(warehouse.spark, summary, INGEST_SUMMARY)
 
 
-def load_files(files: Sequence[LandingFile], warehouse: Warehouse) -> list[Verdict]:
+def load_files(files: Sequence[LandingFile], warehouse: Warehouse) -> dict[Entity, Counter]:
     """Replace each entity and date that has an accepted file with what those files hold.
 
-    A date that is delivered with nothing but headers becomes empty.
+    A date that is delivered with nothing but headers becomes empty. Returns the sum of each
+    entity's `Delivery.tallies`.
     """
 
-    def load(entity: Entity) -> list[Verdict]:
+    def load(entity: Entity) -> Counter:
+        table = warehouse.raw_table(entity)
         with receive(entity, files, warehouse) as delivery:
-            load_rows(delivery.accepted_rows(), entity, warehouse)
-        accepted = [verdict for verdict in delivery.verdicts if not verdict.refusal]
-        delivered = {verdict.file.execution_date for verdict in accepted}
-        filled = {verdict.file.execution_date for verdict in accepted if verdict.records}
-        warehouse.raw_table(entity).clear(delivered - filled)
-        return delivery.verdicts
+            records = delivery.records_by_date
+            warehouse.note_loads(entity, records.keys)
+            table.replace(warehouse.admissible(as_raw_rows(delivery.accepted_rows(), entity)))
+        table.clear(day for day in records if not records[day])
+        return sum(delivery.tallies.values(), Counter())
 
-    loads = concurrently(warehouse.spark, load, dict.fromkeys(file.entity for file in files))
-    return [verdict for verdicts in loads for verdict in verdicts]
+    entities = dict.fromkeys(file.entity for file in files)
+    return dict(zip(entities, concurrently(warehouse.spark, load, entities)))
 
 
 def load_rows(rows: DataFrame, entity: Entity, warehouse: Warehouse) -> None:
     """Replace the execution dates that have rows in `rows`. No rows means no change."""
-    warehouse.raw_table(entity).replace(as_raw_rows(rows, entity))
+    import_raw_layer({entity: as_raw_rows(rows, entity)}, warehouse)
 
 
 def import_raw_layer(raw_layer: Mapping[Entity, DataFrame], warehouse: Warehouse) -> None:
     """Copy raw tables from another warehouse, with the lineage that they already have."""
 
     def copy(entity: Entity) -> None:
-        warehouse.raw_table(entity).replace(raw_layer[entity])
+        table, rows = warehouse.raw_table(entity), raw_layer[entity]
+        warehouse.note_loads(entity, lambda: distinct_values(rows, "_execution_date"))
+        table.replace(warehouse.admissible(rows))
 
     concurrently(warehouse.spark, copy, raw_layer)
 
 
+def refused_records(warehouse: Warehouse) -> DataFrame:
+    """Every record that a load has set aside, with the reason why its file was refused."""
+    return stack(warehouse.quarantine(entity).read() for entity in ENTITIES).drop("customer_id")
+
+
 def as_raw_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     """Stamp rows that carry their load order with one load time.
 
@@ -112,10 +122,13 @@ def receive(
     """Read an entity's files, report what is wrong with them and set the refused ones aside."""
     with Scratch(warehouse.spark, entity.name) as scratch:
         delivery = Delivery(entity, files, scratch)
-        for verdict in delivery.verdicts:
-            _log_verdict(verdict)
-        if delivery.refusals:
-            warehouse.quarantine(entity).replace(delivery.refused_records())
+        tally = sum(delivery.tallies.values(), Counter())
+        log.info("%d files of %s hold %d records", tally["files"], entity.name, tally["records"])
+        if tally["invalid"]:
+            for verdict in delivery.verdicts.where("NOT is_valid").toLocalIterator():
+                _log_verdict(verdict)
+        if tally["refused"]:
+            warehouse.quarantine(entity).replace(warehouse.admissible(delivery.refused_records()))
         yield delivery
 
 
@@ -124,13 +137,10 @@ def check_raw_layer(warehouse: Warehouse, strict: bool = False) -> list[Row]:
     return checks.report(results, strict)
 
 
-def _log_verdict(verdict: Verdict) -> None:
-    if verdict.is_valid:
-        log.info("%s is valid, with %d records", verdict.file.name, verdict.records)
-        return
+def _log_verdict(verdict: Row) -> None:
     log.warning(
         "%s is %s; missing columns: [%s], extra columns: [%s], bad values: %d",
-        verdict.file.name,
+        verdict.file_name,
         f"refused ({verdict.refusal})" if verdict.refusal else "loaded despite errors",
         verdict.missing_columns,
         verdict.extra_columns,
@@ -138,14 +148,10 @@ def _log_verdict(verdict: Verdict) -> None:
     )
 
 
-def _figures(entity: Entity, verdicts: Sequence[Verdict], outcomes: Sequence[Row]) -> tuple:
-    files = [verdict for verdict in verdicts if verdict.file.entity is entity]
+def _figures(entity: Entity, tally: Counter, outcomes: Sequence[Row]) -> tuple:
     results = {row.check_name: row for row in outcomes if row.table_name == entity.raw.name}
     return (
-        len(files),
-        sum(not verdict.is_valid for verdict in files),
-        sum(bool(verdict.refusal) for verdict in files),
-        sum(verdict.records for verdict in files if not verdict.refusal),
+        *(tally[name] for name in ("files", "invalid", "refused", "records")),
         results["count_check"].observed,
         all(row.passed for row in results.values()),
     )

@@ -1,7 +1,5 @@
 """Whole jobs run on a folder of raw tables, in a temporary warehouse, returning what they store."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +7,20 @@ from shopmart.functions.dates import day, days_before, moment, utc_now
 from shopmart.functions.frames import distinct_values
 from shopmart.operators.reports import mart_items
 from shopmart.operators.staging import stage
-from shopmart.plans import incremental
+from shopmart.plans import erasure, incremental
 from shopmart.plans.dashboard import export_dashboard
+from shopmart.plans.ingest import import_raw_layer
 from shopmart.plans.runs import run_minimal
 from shopmart.plans.transform import build_marts, build_staging, control_totals, transform
 from shopmart.schemas import CUSTOMER_LTV, CUSTOMERS, ORDERS, PRODUCTS, REVENUE_DAILY, Entity, Table
 from shopmart.session import concurrently
 from shopmart.snapshot import Snapshot
 from shopmart.sources.json_reports import read_fields
-from shopmart.sources.scratch import Scratch
+from shopmart.sources.scratch import Scratch, materialize
 from shopmart.sources.warehouse import Warehouse
 
 INCREMENT_DAYS = 7
+RETENTION_DAYS = 90
 
 
 def transform_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,24 +56,31 @@ def dashboard_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart after the last week's loads are upserted, with the dates that changed."""
-    warehouse, cut = _week_behind(spark, data_dir, REVENUE_DAILY, ORDERS)
-    incremental.extend_staging(warehouse, ORDERS, cut)
-    now = utc_now()
-    warehouse.publish({REVENUE_DAILY: incremental.refreshed_revenue_daily(warehouse, cut, now)})
-    refreshed = F.col("_updated_at") == moment(now)
+    warehouse = _week_behind(spark, data_dir, REVENUE_DAILY, ORDERS)
+    refreshed = F.col("_updated_at") >= moment(utc_now())
+    incremental.apply_increment(warehouse)
     return warehouse.read(REVENUE_DAILY).withColumn("refreshed", refreshed).drop("_updated_at")
 
 
 def customer_ltv_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifetime value mart after the last week's loads are merged, with what each row saw."""
-    entities = (ORDERS, CUSTOMERS)
-    warehouse, cut = _week_behind(spark, data_dir, CUSTOMER_LTV, *entities)
+    warehouse = _week_behind(spark, data_dir, CUSTOMER_LTV, ORDERS, CUSTOMERS)
     before = warehouse.read(CUSTOMER_LTV)
-    concurrently(spark, lambda entity: incremental.extend_staging(warehouse, entity, cut), entities)
-    warehouse.publish({CUSTOMER_LTV: incremental.refreshed_customer_ltv(warehouse, cut, utc_now())})
+    incremental.apply_increment(warehouse)
     return incremental.merge_actions(before, warehouse.read(CUSTOMER_LTV)).drop("_updated_at")
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who have been silent for 90 days, and count the personal values left."""
+    warehouse = Warehouse.temporary(spark)
+    import_raw_layer(Snapshot(spark, data_dir).raw_layer(), warehouse)
+    transform(warehouse)
+    cut = days_before(warehouse.latest_load(), RETENTION_DAYS)
+    dormant = materialize(erasure.dormant_customers(warehouse, cut))
+    erasure.erase_customers(dormant, warehouse)
+    return erasure.personal_data_inventory(warehouse, dormant)
+
+
 def partition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's newest version, built by upserting the raw orders month after month."""
     raw = Snapshot(spark, data_dir).raw(ORDERS)
@@ -86,10 +93,8 @@ def partition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _week_behind(
-    spark: SparkSession, data_dir: str, mart: Table, *entities: Entity
-) -> tuple[Warehouse, date | None]:
-    """A warehouse whose staging and mart end a week before its raw layer does, and that date."""
+def _week_behind(spark: SparkSession, data_dir: str, mart: Table, *entities: Entity) -> Warehouse:
+    """A warehouse whose staging and mart end a week before its raw layer does."""
     warehouse = Warehouse.temporary(spark, raw_location=data_dir)
     cut = days_before(warehouse.latest_load(), INCREMENT_DAYS)
 
@@ -99,4 +104,4 @@ def _week_behind(
 
     concurrently(spark, stage_until_cut, entities)
     build_marts(warehouse, cut, tables=[mart])
-    return warehouse, cut
+    return warehouse

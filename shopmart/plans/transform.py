@@ -11,7 +11,7 @@ from shopmart.operators import marts, reports
 from shopmart.operators.staging import stage
 from shopmart.profiles import CLEAN, Profile
 from shopmart.quality import checks
-from shopmart.schemas import ENTITIES, MARTS, TABLES, Entity, Table
+from shopmart.schemas import ENTITIES, MARTS, RUNNING_TOTALS, TABLES, Entity, Table
 from shopmart.session import concurrently
 from shopmart.sources.warehouse import Warehouse
 
@@ -51,7 +51,8 @@ def build_marts(
     """Replace the marts from stored staging, together or not at all, with one `_updated_at`."""
     now = utc_now()
     built = {mart: marts.build(mart, warehouse.staged, run_date, profile) for mart in tables}
-    warehouse.publish({mart: marts.stamped(rows, now) for mart, rows in built.items()})
+    stamped = {mart: marts.stamped(rows, now) for mart, rows in built.items()}
+    warehouse.publish(stamped | dict.fromkeys(RUNNING_TOTALS), profile)
 
 
 def control_totals(warehouse: Warehouse, tables: Sequence[Table] = TABLES) -> DataFrame:

@@ -229,6 +229,19 @@ CUSTOMER_LTV = Table(
     amount="lifetime_value",
 )
 
+
+def _sales_totals(name: str, key: str) -> Table:
+    sums = {"orders": INTEGER, "quantity": INTEGER, "revenue": MONEY_TOTAL}
+    schema = columns(**{key: INTEGER}, **sums, first_order_date=DATE, last_order_date=DATE)
+    return Table(name, "mart", schema, "revenue")
+
+
+# What increments keep beside the marts so as not to read old orders again: the sales of every
+# product, and those of the customers whose account has not come yet.
+PRODUCT_SALES = _sales_totals("product_sales", "product_id")
+UNCLAIMED_SALES = _sales_totals("unclaimed_sales", "customer_id")
+RUNNING_TOTALS = (PRODUCT_SALES, UNCLAIMED_SALES)
+
 ENTITIES = (ORDERS, CUSTOMERS, PRODUCTS, PAYMENTS)
 MARTS = (REVENUE_DAILY, TOP_PRODUCTS, CUSTOMER_LTV)
 TABLES = (

@@ -2,8 +2,9 @@
 
 Quoted fields may hold line breaks, and Spark's CSV reader copes with those only by giving each file
 to a single task. So files are read as lines, which Spark can split. A line continues the record
-before it exactly when an odd number of quotes precedes it in the file: each block of lines counts
-its own quotes, and learns from one-row summaries of earlier blocks whether it begins in a field.
+before it exactly when an odd number of quotes precedes it in the file: during the scan each block
+of lines counts its own quotes, and afterwards learns from one-row summaries of the earlier blocks
+whether it begins in a field. Only the lines of records that span several are shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,26 +12,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A block has up to 2^12 lines.
-BLOCK_BITS = 12
-_BLOCK = ["file_name", "split", "block"]
+from shopmart.functions.kernels import line_counters
+from shopmart.operators.joins import lookup
+from shopmart.sources.scratch import Scratch
+
+SKIP_BYTE_ORDER_MARK = "spark.shopmart.landing.skipByteOrderMark"
+# A block's offsets take some 40 bytes and stand for up to 10,000 lines.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _FIELD_CONTENT = rf'"?((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
+# Whole fields, of which the last may go on in the next line.
+_SOUND_LINE = rf'^(?:{_FIELD},)*+(?:{_FIELD}\r?|"{_QUOTED_TEXT})\z'
+
 
+def read_records(paths: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The records of UTF-8 CSV files, as `file_name`, `row_seq`, `text` and `has_stray_quote`.
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The records of UTF-8 CSV files, as `file_name`, `row_seq` and `text`.
+    The files, whose names must differ, are read once into `scratch`. The header has `row_seq` 0.
+    Empty records are skipped, and a carriage return that ends a record is dropped. A byte order
+    mark is part of the header, unless the setting `SKIP_BYTE_ORDER_MARK` is true.
 
-    The header has `row_seq` 0. Empty records are skipped, and a carriage return that ends a record
-    is dropped. File names must differ.
+    Nobody can tell where the records end in a file with a quote that does not enclose a whole
+    field. There every line is a record, and all are marked `has_stray_quote`.
     """
-    lines = _numbered_lines(spark, paths)
+    lines = _numbered(scratch.store(_scanned_lines(scratch.spark, paths)), scratch)
     pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
     joined = (
         lines.where(~F.col("is_whole"))
-        .groupBy("file_name", "row_seq")
+        .groupBy("file_name", "row_seq", "has_stray_quote")
         .agg(F.array_join(pieces["text"], "\n").alias("text"))
     )
     records = lines.where("is_whole").select(joined.columns).unionByName(joined)
@@ -49,65 +60,91 @@ def unescape(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def has_stray_quote(record: Column) -> Column:
-    """Whether a record has a quote that does not enclose a whole field."""
-    return record.contains('"') & ~record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
-
-
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line of a record, with the record's number and whether the line is all of it."""
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    lines = (
+def _scanned_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line with its `line_counters`, and whether it is sound outside and inside a field."""
+    text = F.col("text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    counters = F.arrow_udf(line_counters, "block long, parity int, even_starts int, odd_starts int")
+    part, is_unquoted = F.xxhash64("file_name", "split"), ~text.contains('"')
+    return (
         spark.read.text(list(paths), lineSep="\n")
         .select(
             "_metadata.file_name",
+            "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
             F.col("value").alias("text"),
         )
-        .withColumn("block", F.shiftright("line", BLOCK_BITS))
-        # Every use of the lines reads this one shuffle, so all of them see the same blocks.
-        .repartition(*_BLOCK)
-        .withColumns({"odd_quotes": quotes % 2, "is_blank": F.col("text").isin("", "\r")})
-        .withColumn("parity", (F.sum("odd_quotes").over(so_far) - F.col("odd_quotes")) % 2)
+        .withColumns({"odd_quotes": quotes % 2, "is_blank": text.isin("", "\r")})
+        .select(
+            "*",
+            counters("line", part, "odd_quotes", "is_blank").alias("counters"),
+            F.octet_length(text).alias("size"),
+            (is_unquoted | text.rlike(_SOUND_LINE)).alias("fits_outside"),
+            (is_unquoted | F.concat(F.lit('"'), text).rlike(_SOUND_LINE)).alias("fits_inside"),
+        )
+        .select("*", "counters.*")
+        .drop("counters")
     )
-    # Written as an equality, this would become a join key and cost a second shuffle of the lines.
-    is_inside_field = (F.col("parity_before") + F.col("parity")) % 2 == 1
+
+
+def _numbered(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each line of a record, with the record's number and whether the line is all of it."""
+    offsets = scratch.store(_block_offsets(lines))
+    lines = lookup(lines, "line", {"block": offsets}, "inner", MAX_BROADCAST_BLOCKS)
+    is_inside = ~F.col("has_stray_quote") & (F.col("parity_before") + F.col("parity") == 1)
     is_header = F.col("line").eqNullSafe(F.col("header_line"))
+    if scratch.spark.conf.get(SKIP_BYTE_ORDER_MARK, "false").lower() != "true":
+        mark = F.when(is_header & F.col("has_byte_order_mark"), "\ufeff")
+        lines = lines.withColumn("text", F.coalesce(F.concat(mark, "text"), "text"))
     return (
-        lines.join(_block_offsets(lines), _BLOCK)
-        .where(~F.col("is_blank") | is_inside_field | is_header)
-        .withColumn("row_seq", F.col("last_seq") + F.count_if(~is_inside_field).over(so_far))
-        .withColumn("is_whole", ~is_inside_field & (F.col("odd_quotes") == 0))
+        lines.where(~F.col("is_blank") | is_inside | is_header)
+        .withColumn("row_seq", F.col("last_seq") + _record_starts())
+        .withColumn("is_whole", F.col("has_stray_quote") | ~is_inside & (F.col("odd_quotes") == 0))
+    )
+
+
+def _record_starts() -> Column:
+    """Which lines start a record depends on how their block begins, so both cases are counted."""
+    return F.expr(
+        """CASE WHEN has_stray_quote THEN even_starts + odd_starts
+                WHEN parity_before = 0 THEN even_starts ELSE odd_starts END"""
     )
 
 
 def _block_offsets(lines: DataFrame) -> DataFrame:
-    """For each block: the parity of the quotes before it, and the last `row_seq` before it."""
-    in_file = Window.partitionBy("file_name").orderBy("split", "block")
+    """For each block: the parity of the quotes and the last `row_seq` before it, and file facts."""
+    in_order = Window.partitionBy("file_name").orderBy("split", "block")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def before(value: Column) -> Column:
-        return F.sum(value).over(in_file) - value
+        return F.sum(value).over(in_order) - value
 
-    # Which lines start a record depends on how the block begins, so both cases are counted.
-    starts = F.expr("if(parity_before = 0, even_starts, odd_starts)")
-    blank_headers = (F.col("is_first") & F.col("starts_blank")).cast("int")
+    is_sound = F.bool_and(F.expr("if(parity_before = 0, sound_if_even, sound_if_odd)"))
+    is_left_open = F.sum("odd_quotes").over(whole_file) % 2 == 1
+    blank_header = (F.col("is_first") & F.col("starts_blank")).cast("int")
+    # Spark drops a byte order mark unasked, but its three bytes are then missing from the lines.
+    missing_bytes = F.col("file_size") - F.sum("size").over(whole_file)
     return (
-        lines.groupBy(*_BLOCK)
+        lines.groupBy("file_name", "file_size", "split", "block")
         .agg(
             F.sum("odd_quotes").alias("odd_quotes"),
-            F.count_if(~F.col("is_blank") & (F.col("parity") == 0)).alias("even_starts"),
-            F.count_if(~F.col("is_blank") & (F.col("parity") == 1)).alias("odd_starts"),
-            F.min("line").alias("first_line"),
+            F.max("even_starts").alias("even_starts"),
+            F.max("odd_starts").alias("odd_starts"),
+            F.expr("bool_and(if(parity = 0, fits_outside, fits_inside)) AS sound_if_even"),
+            F.expr("bool_and(if(parity = 1, fits_outside, fits_inside)) AS sound_if_odd"),
             F.min_by("is_blank", "line").alias("starts_blank"),
+            F.sum(F.col("size") + 1).alias("size"),
         )
-        .withColumn("is_first", F.row_number().over(in_file) == 1)
+        .withColumn("is_first", F.row_number().over(in_order) == 1)
         .withColumn("parity_before", before(F.col("odd_quotes")) % 2)
+        .withColumn("has_stray_quote", ~is_sound.over(whole_file) | is_left_open)
         .select(
-            *_BLOCK,
+            "block",
             "parity_before",
-            (before(starts + blank_headers) - 1).alias("last_seq"),
-            F.when(F.col("is_first"), F.col("first_line")).alias("header_line"),
+            "has_stray_quote",
+            (before(_record_starts()) + F.sum(blank_header).over(in_order) - 1).alias("last_seq"),
+            F.when(F.col("is_first"), F.col("block")).alias("header_line"),
+            (missing_bytes > 1).alias("has_byte_order_mark"),
         )
     )

@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopmart.functions.frames import small_frame
+
 
 class Location:
     """A file or folder on the local disk, HDFS or an object store."""
@@ -66,6 +68,10 @@ class Location:
         """The table here, in the schema's column order even if it is partitioned or empty."""
         return self.spark.read.schema(schema).parquet(self.uri).select(schema.names)
 
+    def clear_table(self, schema: StructType) -> None:
+        """Replace the table here with one that has no rows."""
+        small_frame(self.spark, [], schema).write.parquet(self.uri, mode="overwrite")
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -77,12 +83,16 @@ class Location:
         """Create a new file, which readers see either whole or not at all."""
         folder, _, name = self.uri.rpartition("/")
         draft = Location(self.spark, f"{folder}/.{name}.{uuid4().hex}")
-        stream = self._file_system.create(draft._path, False)
+        draft.replace_text(text)
+        draft.rename(self)
+
+    def replace_text(self, text: str) -> None:
+        """Write a small file in place. Until that has finished, readers may find it empty."""
+        stream = self._file_system.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename(self)
 
     def _files(self) -> list:
         entries = self._file_system.listStatus(self._path) if self.exists() else []

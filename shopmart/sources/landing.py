@@ -1,7 +1,8 @@
 """The landing folder: recognising, reading and validating the CSV files that the shop delivers."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -9,17 +10,18 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.functions.frames import is_among, small_frame, stack
-from shopmart.functions.parsing import iso_date, typed_field
+from shopmart.functions.frames import small_frame, stack
+from shopmart.functions.parsing import iso_date, number_fault, typed_field
 from shopmart.operators.joins import lookup
-from shopmart.schemas import DATE, ENTITIES, TEXT, Entity, columns
+from shopmart.schemas import DATE, ENTITIES, INTEGER, TEXT, Entity, columns
 from shopmart.session import concurrently
-from shopmart.sources.csv_records import has_stray_quote, read_records, split_fields, unescape
+from shopmart.sources.csv_records import read_records, split_fields, unescape
 from shopmart.sources.files import Location
 from shopmart.sources.scratch import Scratch
 
 _FILE_NAME = re.compile(r"([a-z]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})(?:_[0-9]+)?\.csv")
 _ENTITY_NAMED = {entity.name: entity for entity in ENTITIES}
+_BAD_VALUE = columns(column_name=TEXT, delivered_text=TEXT)
 
 # A file's column positions take about 150 bytes, so this many still make a modest broadcast.
 MAX_BROADCAST_FILES = 200_000
@@ -47,19 +49,6 @@ class LandingFile:
         return cls(str(folder / name), name, _ENTITY_NAMED[parts[1]], execution_date)
 
 
-@dataclass(frozen=True)
-class Verdict:
-    """What validation found in one file. Only a `refusal` keeps the file from being loaded."""
-
-    file: LandingFile
-    records: int
-    missing_columns: str
-    extra_columns: str
-    bad_values: int
-    is_valid: bool
-    refusal: str | None
-
-
 def landing_files(
     folder: Location, first: date = date.min, last: date = date.max
 ) -> list[LandingFile]:
@@ -88,7 +77,7 @@ def inventory(folder: Location, raw_layer: Mapping[Entity, DataFrame]) -> DataFr
 
 
 class Delivery:
-    """Those of `files` that belong to one entity, read once and kept in `scratch`.
+    """Those of `files` that belong to one entity, read once and parsed once into `scratch`.
 
     Columns are matched by their exact header names, so every file may order them in its own way.
     """
@@ -96,8 +85,8 @@ class Delivery:
     def __init__(self, entity: Entity, files: Sequence[LandingFile], scratch: Scratch):
         self.entity = entity
         self.files = {file.name: file for file in files if file.entity is entity}
-        paths = [file.path for file in self.files.values()]
-        self.records = scratch.store(read_records(scratch.spark, paths))
+        self.records = read_records([file.path for file in self.files.values()], scratch)
+        self._scratch = scratch
 
     def text_rows(self) -> DataFrame:
         """Every field as delivered: '' if it is empty, and null if its column is absent."""
@@ -105,77 +94,130 @@ class Delivery:
 
     def typed_rows(self) -> DataFrame:
         """Every record in the raw table's types. Empty and unreadable fields are null."""
-        typed = {c.name: typed_field(F.col(c.name), c.dataType) for c in self.entity.delivered}
-        return self.text_rows().withColumns(typed)
+        return self.text_rows().withColumns(self._typed_fields())
 
     def accepted_rows(self) -> DataFrame:
         """The typed records of the files that are not refused, with their place in load order."""
-        date_in_name = F.substring("file_name", len(self.entity.name) + 2, 10)
-        return (
-            self.typed_rows()
-            .where(~is_among("file_name", self.refusals))
-            .withColumn("_execution_date", iso_date(date_in_name))
-            .withColumnsRenamed({"file_name": "_source_file", "row_seq": "_row_seq"})
+        return self._parsed.where("refusal IS NULL").select(
+            *self.entity.delivered.names,
+            F.col("file_name").alias("_source_file"),
+            F.col("row_seq").alias("_row_seq"),
+            self._date_in_name().alias("_execution_date"),
         )
 
-    def refused_records(self) -> DataFrame:
-        """The records of the refused files as delivered, headers included, with the `reason`."""
-        reason = F.lit(None).cast(TEXT)
-        for refusal in sorted(set(self.refusals.values())):
-            names = [name for name in self.refusals if self.refusals[name] == refusal]
-            reason = F.when(is_among("file_name", names), refusal).otherwise(reason)
-        return self.records.where(is_among("file_name", self.refusals)).withColumn("reason", reason)
-
-    def validation(self) -> DataFrame:
-        """One row per file, saying what is wrong with its header and its values."""
-        names = F.coalesce("names", F.array())
-        expected = F.lit(self.entity.delivered.names)
+    def bad_values(self) -> DataFrame:
+        """Each field that is not empty and yet no value of its column's type, with the `reason`."""
+        text = F.col("delivered_text")
+        integers = [column.name for column in self.entity.delivered if column.dataType == INTEGER]
+        reason = number_fault(text, F.col("column_name").isin(integers)).alias("reason")
+        return self._parsed.select("file_name", "row_seq", F.inline("bad_values")).select(
+            "file_name", "row_seq", "column_name", self._entity_name(), text, reason
+        )
 
-        def is_extra(name: Column, index: Column) -> Column:
-            return ~F.array_contains(expected, name) | (F.array_position(names, name) <= index)
+    def refused_records(self) -> DataFrame:
+        """The records of the refused files as delivered, headers included, with the `reason`.
+
+        `customer_id` is whom a record seems to be about, so that an erasure can find it.
+        """
+        headers = {"file_name": self._headers.where("refusal IS NOT NULL")}
+        refused = lookup(self.records, "row_seq", headers, "inner")
+        place = F.array_position("names", "customer_id").cast("int") - 1
+        customer = F.when(F.col("row_seq") > 0, F.get(split_fields(F.col("text")), place))
+        return refused.select(
+            "file_name",
+            "row_seq",
+            self._entity_name(),
+            self._date_in_name().alias("execution_date"),
+            F.col("refusal").alias("reason"),
+            "extra_columns",
+            F.col("text").alias("record_text"),
+            customer.alias("customer_id"),
+        )
 
-        missing, extra = F.array_except(expected, names), F.filter(names, is_extra)
-        refusal = (
-            F.when(F.col("names").isNull(), "no header")
-            .when(F.col("has_stray_quote"), "a quote does not enclose a whole field")
-            .when(F.size(extra) > 0, "unknown or repeated columns")
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """What is wrong with each file, even an empty one. Only a `refusal` stops its load."""
+        listed = small_frame(self._scratch.spark, zip(self.files), columns(file_name=TEXT))
+        counts = self._parsed.groupBy("file_name").agg(
+            F.count("*").alias("records"), F.sum(F.size("bad_values")).alias("bad_values")
         )
-        return self._findings().select(
+        parts = stack([listed, self._headers, counts])
+        findings = [F.max(name).alias(name) for name in parts.drop("file_name").columns]
+        missing = F.array_except(F.lit(self.entity.delivered.names), F.coalesce("names", F.array()))
+        refusal = F.when(F.col("names").isNull(), "no_header").otherwise(F.col("refusal"))
+        by_file = parts.groupBy("file_name").agg(*findings).fillna(0)
+        verdicts = by_file.select(
             "file_name",
-            F.lit(self.entity.name).alias("entity"),
+            self._entity_name(),
             "records",
             F.array_join(missing, ",").alias("missing_columns"),
-            F.array_join(extra, ",").alias("extra_columns"),
+            F.coalesce("extra_columns", F.lit("")).alias("extra_columns"),
             "bad_values",
             (refusal.isNull() & (F.size(missing) + F.col("bad_values") == 0)).alias("is_valid"),
             refusal.alias("refusal"),
         )
+        return self._scratch.store(verdicts)
 
     @cached_property
-    def verdicts(self) -> list[Verdict]:
-        """The rows of `validation`, which are as few as the entries of the folder listing."""
-        rows = self.validation().drop("entity").collect()
-        return [Verdict(self.files[name], *findings) for name, *findings in sorted(rows)]
+    def tallies(self) -> dict[date, Counter]:
+        """For each date, its `files`, the `invalid` and `refused` ones, and accepted `records`."""
+        by_date = self.verdicts.groupBy(self._date_in_name()).agg(
+            F.count("*").alias("files"),
+            F.count_if(~F.col("is_valid")).alias("invalid"),
+            F.count("refusal").alias("refused"),
+            F.expr("sum(if(refusal IS NULL, records, 0)) AS records"),
+        )
+        names = by_date.columns[1:]
+        return {day: Counter(dict(zip(names, counts))) for day, *counts in by_date.collect()}
 
-    @cached_property
-    def refusals(self) -> dict[str, str]:
-        """Why each refused file is refused, by its name."""
-        return {verdict.file.name: verdict.refusal for verdict in self.verdicts if verdict.refusal}
+    @property
+    def records_by_date(self) -> dict[date, int]:
+        """The dates that have an accepted file, and how many records those files hold."""
+        return {day: t["records"] for day, t in self.tallies.items() if t["refused"] < t["files"]}
 
+    @cached_property
     def _headers(self) -> DataFrame:
-        names = F.transform(split_fields(F.col("text")), unescape)
-        return self.records.where("row_seq = 0").select("file_name", names.alias("names"))
+        """Each file's header `names`, its `extra_columns` and any `refusal`."""
+        names, expected = F.col("names"), F.lit(self.entity.delivered.names)
+
+        def is_extra(name: Column, index: Column) -> Column:
+            return ~F.array_contains(expected, name) | (F.array_position(names, name) <= index)
+
+        extra = F.filter(names, is_extra)
+        refusal = (
+            F.when(F.size(F.array_except(names, expected)) > 0, "unknown_column")
+            .when(F.size(extra) > 0, "repeated_column")
+            .when(F.col("has_stray_quote"), "stray_quote")
+        )
+        headers = self.records.where("row_seq = 0")
+        headers = headers.withColumn("names", F.transform(split_fields(F.col("text")), unescape))
+        findings = [F.array_join(extra, ",").alias("extra_columns"), refusal.alias("refusal")]
+        return self._scratch.store(headers.select("file_name", names, *findings))
+
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        """The typed data records, each with its file's `refusal` and a list of its `bad_values`."""
+        numbers = [column.name for column in self.entity.delivered if column.dataType != TEXT]
+        delivered = {f"{name}_text": F.col(name) for name in numbers}
+        faults = [
+            F.when(
+                F.col(name).isNull() & (F.col(f"{name}_text") != ""),
+                F.struct(F.lit(name), f"{name}_text").cast(_BAD_VALUE),
+            )
+            for name in numbers
+        ]
+        bad_values = F.array_compact(F.array(F.lit(None).cast(_BAD_VALUE), *faults))
+        typed = self._data_records().withColumns(delivered | self._typed_fields())
+        kept = ["file_name", "row_seq", "refusal", *self.entity.delivered.names]
+        return self._scratch.store(typed.select(*kept, bad_values.alias("bad_values")))
 
     def _data_records(self) -> DataFrame:
         """The records after the header, each with a text column per business column."""
         wanted = self.entity.delivered.names
         places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in wanted])
-        layouts = self._headers().select("file_name", places.alias("places"))
+        layouts = self._headers.select("file_name", "refusal", places.alias("places"))
         records = self.records.where("row_seq > 0")
-        if len(self.files) <= MAX_BROADCAST_FILES:
-            records = records.join(F.broadcast(layouts), "file_name")
-        else:
-            records = lookup(records, "row_seq", {"file_name": layouts}, "inner")
+        records = lookup(records, "row_seq", {"file_name": layouts}, "inner", MAX_BROADCAST_FILES)
 
         def field(place: Column) -> Column:
             return F.when(place >= 0, F.coalesce(unescape(F.get("fields", place)), F.lit("")))
@@ -184,23 +226,14 @@ class Delivery:
             {name: field(F.col("places")[index]) for index, name in enumerate(wanted)}
         )
 
-    def _findings(self) -> DataFrame:
-        """Per listed file, even an empty one: its header names and counts over its records."""
-        is_bad = [
-            (F.col(c.name) != "") & typed_field(F.col(c.name), c.dataType).isNull()
-            for c in self.entity.delivered
-            if c.dataType != TEXT
-        ]
-        by_file = self._data_records().groupBy("file_name")
-        counts = by_file.agg(
-            F.count("*").alias("records"),
-            sum(map(F.count_if, is_bad), F.lit(0).cast("long")).alias("bad_values"),
-            F.bool_or(has_stray_quote(F.col("text"))).alias("has_stray_quote"),
-        )
-        listed = small_frame(self.records.sparkSession, zip(self.files), columns(file_name=TEXT))
-        parts = stack([listed, self._headers(), counts])
-        findings = [F.max(name).alias(name) for name in parts.drop("file_name").columns]
-        return parts.groupBy("file_name").agg(*findings).fillna(0)
+    def _typed_fields(self) -> dict[str, Column]:
+        return {c.name: typed_field(F.col(c.name), c.dataType) for c in self.entity.delivered}
+
+    def _date_in_name(self) -> Column:
+        return iso_date(F.substring("file_name", len(self.entity.name) + 2, 10))
+
+    def _entity_name(self) -> Column:
+        return F.lit(self.entity.name).alias("entity")
 
 
 def read_delivery(folder: Location, entity: Entity) -> Delivery:
@@ -209,10 +242,19 @@ def read_delivery(folder: Location, entity: Entity) -> Delivery:
 
 
 def validate_folder(folder: Location) -> DataFrame:
-    """`Delivery.validation` for every landing file, without loading any."""
+    """`Delivery.verdicts` for every landing file, without loading any."""
+    return _of_every_entity(folder, lambda delivery: delivery.verdicts)
+
+
+def list_bad_values(folder: Location) -> DataFrame:
+    """`Delivery.bad_values` of every landing file, refused or not, without loading any."""
+    return _of_every_entity(folder, Delivery.bad_values)
+
+
+def _of_every_entity(folder: Location, report: Callable[[Delivery], DataFrame]) -> DataFrame:
     files, scratch = landing_files(folder), Scratch(folder.spark, "validation")
 
-    def validate(entity: Entity) -> DataFrame:
-        return Delivery(entity, files, scratch).validation()
+    def of_entity(entity: Entity) -> DataFrame:
+        return report(Delivery(entity, files, scratch))
 
-    return stack(concurrently(folder.spark, validate, ENTITIES))
+    return stack(concurrently(folder.spark, of_entity, ENTITIES))

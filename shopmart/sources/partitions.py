@@ -3,10 +3,12 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shopmart.functions.frames import distinct_values, is_among, small_frame
+from shopmart.functions.frames import distinct_values, is_among, small_frame, stack
+from shopmart.operators.joins import stored_rows
+from shopmart.session import concurrently
 from shopmart.sources.files import Location
 
 # The folder name that Spark gives to the partition of null values.
@@ -35,56 +37,59 @@ class PartitionedTable:
         """Replace the partitions that `rows` fall into, and leave all others alone."""
         self._write(self._clustered(rows), "overwrite")
 
-    def write_partition(self, value: date | int | None, rows: DataFrame) -> None:
-        """Make `rows` the whole of one partition, without a shuffle."""
-        partition = self.folder / f"{self.column}={NULL_PARTITION if value is None else value}"
-        rows.drop(self.column).write.parquet(str(partition), mode="overwrite")
+    def partition(self, value: date | int | None) -> Location:
+        return self.folder / f"{self.column}={NULL_PARTITION if value is None else value}"
 
     def clear(self, values: Iterable[date | int | None]) -> None:
         """Replace the given partitions with empty ones."""
-        for value in values:
-            self.write_partition(value, small_frame(self._spark, [], self.schema))
+        schema = StructType([column for column in self.schema if column.name != self.column])
+        concurrently(self._spark, lambda value: self.partition(value).clear_table(schema), values)
 
     def upsert(self, rows: DataFrame, key: str) -> None:
-        """Store `rows`, one per key, in place of any stored rows with the same keys.
+        """Store `rows`, one per integer key, in place of any stored rows with the same keys."""
+        self.replace_keys(rows.select(key), rows)
 
-        Only the partitions that these keys enter or leave are rewritten. `rows` is read more than
-        once. An upsert that stops midway is repaired by running it again.
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Swap the stored rows of some keys for `rows`, which may lack some of them.
+
+        Only the partitions that these keys enter or leave are rewritten. Both arguments are read
+        more than once. A call that stops midway is repaired by making it again.
         """
-        self._finish_rewrite()
-        stored, keys = self.read(), rows.select(key)
-        leaving = stored.join(keys, key, "left_semi")
-        touched = distinct_values(leaving.unionByName(rows), self.column)
-        staying = stored.where(is_among(self.column, touched)).join(keys, key, "left_anti")
-        self._rewrite(touched, staying.unionByName(rows))
-
-    def remove_keys(self, keys: DataFrame, partitions: Column) -> None:
-        """Take the rows with the given keys out of the partitions that satisfy a condition."""
-        self._finish_rewrite()
-        stored = self.read().where(partitions)
-        touched = distinct_values(stored.join(keys, keys.columns, "left_semi"), self.column)
+        self.finish_rewrite()
+        stored, rows = self.read(), rows.select(self.schema.names)
+        leaving = stored_rows(stored.select(*keys.columns, self.column), keys)
+        touched = distinct_values(stack([leaving, rows]), self.column)
         staying = stored.where(is_among(self.column, touched)).join(keys, keys.columns, "left_anti")
-        self._rewrite(touched, staying)
+        self.rewrite(touched, staying.unionByName(rows))
 
-    def _rewrite(self, partitions: set, rows: DataFrame) -> None:
-        """Replace partitions with rows computed from them.
+    def rewrite(self, partitions: set, rows: DataFrame) -> None:
+        """Replace partitions with rows computed from them, sorted by the table's first column.
 
         The rows are saved on the side first. If the job stops while partitions are being swapped,
-        the next change finishes the swap from that copy, so no stored row is ever lost.
+        `finish_rewrite` completes the swap from that copy, so no stored row is ever lost.
         """
         if not partitions:
             return
-        sorted_rows = self._clustered(rows).sortWithinPartitions(self.column)
-        sorted_rows.write.parquet(str(self._pending), mode="overwrite")
-        (self._pending / "_READY").create_text()
-        self._finish_rewrite()
+        self._sorted(self._clustered(rows)).write.parquet(str(self._pending), mode="overwrite")
         filled = distinct_values(self._pending.read_parquet(self.schema), self.column)
+        (self._pending / "_READY").create_text()
+        self.finish_rewrite()
         self.clear(partitions - filled)
 
-    def _finish_rewrite(self) -> None:
-        if (self._pending / "_READY").exists():
-            self._write(self._pending.read_parquet(self.schema), "overwrite")
+    def is_being_rewritten(self) -> bool:
+        return (self._pending / "_READY").exists()
+
+    def finish_rewrite(self) -> None:
+        """Swap in the side copy if it is complete, and in any case leave none of its rows."""
+        if self.is_being_rewritten():
+            self._write(self._sorted(self._pending.read_parquet(self.schema)), "overwrite")
             (self._pending / "_READY").rename(self._pending / "_DONE")
+        if self._pending.exists() and not (self._pending / "_EMPTY").exists():
+            self._pending.clear_table(self.schema)
+            (self._pending / "_EMPTY").create_text()
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.column, self.schema.names[0])
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows for few files; a large partition is split over tasks."""
@@ -93,3 +98,25 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.column)
         writer.parquet(str(self.folder), mode=mode)
+
+
+class Journal:
+    """A Parquet folder of notes that jobs add to, and that is emptied once they are dealt with."""
+
+    def __init__(self, folder: Location, schema: StructType):
+        self.folder = folder
+        self.schema = schema
+
+    def read(self) -> DataFrame:
+        if not self.folder.exists():
+            return small_frame(self.folder.spark, [], self.schema)
+        return self.folder.read_parquet(self.schema)
+
+    def add(self, rows: DataFrame) -> None:
+        """Note the distinct values of those of the journal's columns that `rows` has."""
+        noted = rows.select([name for name in self.schema.names if name in rows.columns])
+        noted.distinct().write.parquet(str(self.folder), mode="append")
+
+    def clear(self) -> None:
+        if self.folder.exists():
+            self.folder.clear_table(self.schema)

@@ -1,17 +1,15 @@
-"""Exports and made-up copies of a folder of raw tables."""
+"""Exports of a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import day, utc_now
+from shopmart.functions.dates import day
 from shopmart.functions.frames import stack
 from shopmart.quality.audits import load_totals
-from shopmart.schemas import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS, Entity
+from shopmart.schemas import ENTITIES, ORDERS, Entity
 from shopmart.session import concurrently
 from shopmart.snapshot import Snapshot
-from shopmart.sources import synthetic
 from shopmart.sources.csv_batches import read_batches, write_batches
-from shopmart.sources.landing import validate_folder
 from shopmart.sources.relational import RelationalWarehouse, embedded_database
 from shopmart.sources.scratch import Scratch, materialize
 
@@ -36,48 +34,6 @@ def relational_raw_load(spark: SparkSession, data_dir: str, url: str | None = No
         return materialize(_copy_and_reload(shop, database))
 
 
-def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up account for every staged customer id."""
-    shop = Snapshot(spark, data_dir)
-    return synthetic.customers(shop.staged(CUSTOMERS), shop.run_date())
-
-
-def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up catalogue entry for every staged product id."""
-    return synthetic.products(Snapshot(spark, data_dir).staged(PRODUCTS))
-
-
-def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up order for every staged order id, pointing at staged customers and products."""
-    shop = Snapshot(spark, data_dir)
-    keys = [shop.staged(entity) for entity in (ORDERS, CUSTOMERS, PRODUCTS)]
-    return synthetic.orders(*keys, shop.run_date())
-
-
-def generate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up payment for every staged order."""
-    shop = Snapshot(spark, data_dir)
-    return synthetic.payments(shop.staged(ORDERS), shop.run_date())
-
-
-def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver a made-up copy of the whole shop as landing files, and validate those per entity."""
-    generators = {
-        ORDERS: generate_orders,
-        CUSTOMERS: generate_customers,
-        PRODUCTS: generate_products,
-        PAYMENTS: generate_payments,
-    }
-    tables = {entity: generate(spark, data_dir) for entity, generate in generators.items()}
-    landing, today = Scratch(spark, "landing"), Snapshot(spark, data_dir).run_date()
-    synthetic.write_landing_files(tables, today or utc_now().date(), landing)
-    return (
-        validate_folder(landing)
-        .groupBy("entity")
-        .agg(F.sum("records").alias("records"), F.bool_and("is_valid").alias("is_valid"))
-    )
-
-
 def _copy_and_reload(shop: Snapshot, database: RelationalWarehouse) -> DataFrame:
     def copy(entity: Entity) -> DataFrame:
         raw = shop.raw(entity)

@@ -1,60 +1,156 @@
-"""Blue/green publishing: replacing several Parquet tables together or not at all."""
+"""Publishing: changing several Parquet tables together or not at all."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from shopmart.functions.frames import small_frame
+from shopmart.operators.joins import stored_rows
+from shopmart.schemas import INTEGER, extended
 from shopmart.session import concurrently
 from shopmart.sources.files import Location
 
+# This many patches of one level are compacted into a single one of the next.
+PATCHES_PER_LEVEL = 8
+
+
+class Patch(NamedTuple):
+    """New `rows` for a table whose first column is its key. Any other of `keys` is removed."""
+
+    keys: DataFrame | None
+    rows: DataFrame
+
+
+# A table's whole new contents, a patch to it, or None to withdraw it.
+Change = DataFrame | Patch | None
+
 
 @dataclass(frozen=True)
 class Release:
-    """Which copy of each table is live, and the last stream batch that the tables include."""
+    """The slot and level of each table's live parts, oldest first, and the publisher's notes."""
 
     number: int = 0
-    live: dict[str, str] = field(default_factory=dict)
-    batch_id: int = -1
+    live: dict[str, list[list[int]]] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 class PublishedTables:
-    """A folder of tables that each have a blue and a green copy.
+    """A folder of tables that change only by releases. One job at a time may publish to it.
 
-    New contents go to the idle copies, and one small release file then makes them live. A job that
-    stops earlier leaves the live copies as they were, and new contents may be computed from them.
-    One job at a time may publish to a folder.
+    New contents go to idle slots, and one small release file then makes them live. A job that stops
+    earlier leaves the live tables as they were. A patch writes only its own keys and is merged on
+    reading, so its cost does not depend on the size of the table.
+
+    The latest `history` releases stay readable. The files and slots of older ones are used again,
+    so the folder does not grow with the number of releases.
     """
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, history: int = 2):
         self.folder = folder
+        self.history = max(history, 2)
 
     def release(self) -> Release:
-        latest = (self.folder / "_releases").last_match("*.json")
-        return Release(**json.loads(latest.read_text())) if latest else Release()
-
-    def read(self, name: str, schema: StructType, release: Release | None = None) -> DataFrame:
-        """The live copy of a table, or no rows if it has never been published.
-
-        The rows stay readable while the table is replaced once, but not a second time.
-        """
-        copy = (release or self.release()).live.get(name)
-        if copy is None:
+        return self._releases()[0]
+
+    def read(
+        self,
+        name: str,
+        schema: StructType,
+        keys: DataFrame | None = None,
+        release: Release | None = None,
+    ) -> DataFrame:
+        """A table's rows, or those of some `keys`. It has none until it is published."""
+        slots = [slot for slot, _ in (release or self.release()).live.get(name, [])]
+        if not slots:
             return small_frame(self.folder.spark, [], schema)
-        return (self.folder / name / copy).read_parquet(schema)
-
-    def publish(self, tables: Mapping[str, DataFrame], batch_id: int = -1) -> None:
-        """Replace the named tables in one step, leaving the others as they are."""
-        current = self.release()
-        idle = {name: "green" if current.live.get(name) == "blue" else "blue" for name in tables}
-
-        def write(name: str) -> None:
-            tables[name].write.parquet(str(self.folder / name / idle[name]), mode="overwrite")
-
-        concurrently(self.folder.spark, write, tables)
-        release = Release(current.number + 1, current.live | idle, batch_id)
-        release_file = self.folder / "_releases" / f"{release.number:012d}.json"
-        release_file.create_text(json.dumps(asdict(release)))
+        if keys is not None:
+            versions = stored_rows(self._versions(name, schema, slots), keys)
+            return _standing(_newest(versions)).select(schema.names)
+        oldest = self._slot(name, slots[0]).read_parquet(schema)
+        if len(slots) == 1:
+            return oldest
+        patches = self._versions(name, schema, slots[1:])
+        unpatched = oldest.join(patches, schema.names[0], "left_anti")
+        return unpatched.union(_standing(_newest(patches)).select(schema.names))
+
+    def publish(self, changes: Mapping[str, Change], notes: dict | None = None) -> None:
+        """Change the named tables in one step. Other tables stay, and by default the notes too."""
+        kept = self._releases()[: self.history - 1]
+        current = kept[0]
+
+        def write(name: str) -> list[list[int]]:
+            rows, parts, level = changes[name], [], 1
+            if rows is None:
+                return []
+            if isinstance(rows, Patch):
+                rows, parts, level = self._compacted(name, rows, current.live.get(name, []))
+            taken = {slot for release in kept for slot, _ in release.live.get(name, [])}
+            idle = next(slot for slot in count() if slot not in taken)
+            rows.write.parquet(str(self._slot(name, idle)), mode="overwrite")
+            return [*parts, [idle, level]]
+
+        written = dict(zip(changes, concurrently(self.folder.spark, write, changes)))
+        live = {name: parts for name, parts in (current.live | written).items() if parts}
+        release = Release(current.number + 1, live, current.notes if notes is None else notes)
+        self._release_file(release.number).replace_text(json.dumps(asdict(release)))
+
+    def forget_history(self, name: str, schema: StructType) -> None:
+        """Empty all slots of a table that are not live, so that no older version of it is left."""
+        live = {slot for slot, _ in self.release().live.get(name, [])}
+        for slot in count():
+            if not self._slot(name, slot).exists():
+                return
+            if slot not in live:
+                self._slot(name, slot).clear_table(schema)
+
+    def _releases(self) -> list[Release]:
+        """The kept releases, newest first. A file that is being written is still empty."""
+        files = map(self._release_file, range(self.history))
+        texts = [file.read_text() for file in files if file.exists()]
+        releases = [Release(**json.loads(text)) for text in texts if text] or [Release()]
+        return sorted(releases, key=lambda release: -release.number)
+
+    def _release_file(self, number: int) -> Location:
+        return self.folder / "_releases" / f"{number % self.history}.json"
+
+    def _slot(self, name: str, slot: int) -> Location:
+        return self.folder / name / f"_slot={slot}"
+
+    def _versions(self, name: str, schema: StructType, slots: Sequence[int]) -> DataFrame:
+        """All rows of some slots, with `_removed` and with a `_version` that rises with time."""
+        reader = self.folder.spark.read.option("basePath", str(self.folder / name))
+        reader = reader.schema(extended(schema, _removed=BooleanType(), _slot=INTEGER))
+        rows = reader.parquet(*[str(self._slot(name, slot)) for slot in slots])
+        version = F.array_position(F.lit(list(slots)), F.col("_slot"))
+        return rows.select(*schema.names, "_removed", version.alias("_version"))
+
+    def _compacted(self, name: str, patch: Patch, parts: list) -> tuple[DataFrame, list, int]:
+        """A patch merged with the parts whose level it fills, the parts left, and its own level."""
+        key, schema = patch.rows.columns[0], patch.rows.schema
+        rows = patch.rows.withColumn("_removed", F.lit(False))
+        if patch.keys is not None:
+            rows = patch.keys.join(rows, key, "left").fillna({"_removed": True})
+        level, merged, others = 0, [], PATCHES_PER_LEVEL - 1
+        while [own for _, own in parts[-others:]] == [level] * others:
+            merged = [slot for slot, _ in parts[-others:]] + merged
+            level, parts = level + 1, parts[:-others]
+        if merged:
+            latest = rows.withColumn("_version", F.lit(len(merged) + 1))
+            rows = _newest(self._versions(name, schema, merged).unionByName(latest))
+        return (rows if parts else _standing(rows)).sortWithinPartitions(key), parts, level
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    of_key = Window.partitionBy(versions.columns[0]).orderBy(F.desc("_version"))
+    aged = versions.withColumn("_age", F.row_number().over(of_key))
+    return aged.where("_age = 1").drop("_age", "_version")
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where("_removed IS NOT TRUE").drop("_removed")

@@ -1,20 +1,45 @@
 """The warehouse: raw, staging and mart tables as Parquet under one location."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopmart.functions.dates import Span
-from shopmart.functions.frames import small_frame
-from shopmart.schemas import ENTITIES, INTEGER, MARTS, ORDERS, TABLES, TEXT, Entity, Table, columns
+from shopmart.functions.dates import Span, day, loaded_after
+from shopmart.functions.frames import distinct_values, small_frame
+from shopmart.operators.privacy import ERASURES, without_personal_data
+from shopmart.profiles import CLEAN, PROFILES, Profile
+from shopmart.schemas import (
+    DATE,
+    ENTITIES,
+    INTEGER,
+    MARTS,
+    ORDERS,
+    TABLES,
+    TEXT,
+    Entity,
+    Table,
+    columns,
+    extended,
+)
 from shopmart.session import concurrently
 from shopmart.sources.files import Location
-from shopmart.sources.partitions import PartitionedTable
-from shopmart.sources.releases import PublishedTables
+from shopmart.sources.partitions import Journal, PartitionedTable
+from shopmart.sources.releases import Change, Patch, PublishedTables
 from shopmart.sources.scratch import Scratch
 
-QUARANTINE = columns(file_name=TEXT, row_seq=INTEGER, text=TEXT, reason=TEXT)
+QUARANTINE = columns(
+    file_name=TEXT,
+    row_seq=INTEGER,
+    entity=TEXT,
+    execution_date=DATE,
+    reason=TEXT,
+    extra_columns=TEXT,
+    record_text=TEXT,
+    customer_id=TEXT,
+)
 _COMPLETE = "_COMPLETE"
 
 
@@ -22,12 +47,21 @@ class MissingTableError(LookupError):
     """A job needs a table that the warehouse does not hold yet."""
 
 
+class OutOfStepError(RuntimeError):
+    """A job that changes only some rows would leave the marts different from a rebuild."""
+
+
+def with_load_month(staged: DataFrame) -> DataFrame:
+    return staged.withColumn("_load_month", F.trunc("_execution_date", "month"))
+
+
 class Warehouse:
     """The eleven tables at `location`.
 
     Raw tables are partitioned by execution date and reloaded one date at a time. Staging tables
-    are too large to keep twice, so they are rebuilt in place and cannot be read until that has
-    finished. Marts are what people read, and change only by whole releases.
+    are partitioned by the month of that date and sorted by key. They are too large to keep twice,
+    so they are changed in place and cannot be read until that has finished. Marts are what people
+    read, and change only by whole releases, which record what they were built from.
 
     `raw_location` attaches a raw layer that is kept elsewhere. It is read but never written.
     """
@@ -36,7 +70,8 @@ class Warehouse:
         self.spark = spark
         self.location = Location(spark, location)
         self._attached_raw = Location(spark, raw_location) if raw_location else None
-        self._marts = PublishedTables(self.location / "mart")
+        self.marts = PublishedTables(self.location / "mart", history=3)
+        self._erasures = Journal(self.location / "erasures", ERASURES)
 
     @classmethod
     def temporary(cls, spark: SparkSession, raw_location: object = None) -> "Warehouse":
@@ -46,37 +81,46 @@ class Warehouse:
     def create_tables(self) -> None:
         """Create the tables that are absent. Existing tables keep their rows."""
         absent = [table for table in TABLES if not self.has(table)]
-        concurrently(self.spark, self._create, [table for table in absent if table not in MARTS])
+        for table in absent:
+            if table not in MARTS:
+                self._create(table)
         if marts := [table for table in absent if table in MARTS]:
-            self.publish({mart: small_frame(self.spark, [], mart.schema) for mart in marts})
+            is_new = all(self.latest_staged(entity) is None for entity in ENTITIES)
+            empty = {mart: small_frame(self.spark, [], mart.schema) for mart in marts}
+            self.publish(empty, CLEAN if is_new else None)
 
     def has(self, table: Table) -> bool:
-        if table in MARTS:
-            return table.name in self._marts.release().live
+        if table.layer == "mart":
+            return table.name in self.marts.release().live
         return self._folder(table).exists()
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """A table's rows. Those of a mart can be limited to some `keys`."""
         if not self.has(table):
             raise self._missing(table)
-        if table in MARTS:
-            return self._marts.read(table.name, table.schema)
-        if table.layer == "staging" and not (self._folder(table) / _COMPLETE).exists():
-            raise MissingTableError(f"The last rebuild of {table.name} has not finished")
+        if table.layer == "mart":
+            return self.marts.read(table.name, table.schema, keys)
+        if table.layer == "staging":
+            return self._staged_rows(table).drop("_load_month")
         return self._folder(table).read_parquet(table.schema)
 
-    def staged(self, entity: Entity) -> DataFrame:
-        return self.read(entity.staging)
+    def staged(self, entity: Entity, after: date | None = None) -> DataFrame:
+        """An entity's staged rows, or only those that were loaded `after` a date."""
+        if after is None:
+            return self.read(entity.staging)
+        is_recent = (F.col("_load_month") >= day(after.replace(day=1))) & loaded_after(after)
+        return self._staged_rows(entity.staging).where(is_recent).drop("_load_month")
 
     def read_raw_layer(self) -> dict[Entity, DataFrame]:
         return {entity: self.read(entity.raw) for entity in ENTITIES}
 
     def read_marts(self) -> list[DataFrame]:
         """The daily, product and lifetime value marts, all from the same release."""
-        release = self._marts.release()
+        release = self.marts.release()
         for mart in MARTS:
             if mart.name not in release.live:
                 raise self._missing(mart)
-        return [self._marts.read(mart.name, mart.schema, release) for mart in MARTS]
+        return [self.marts.read(mart.name, mart.schema, release=release) for mart in MARTS]
 
     def latest_load(self) -> date | None:
         """The latest execution date with orders: the run date of a job that is given none."""
@@ -96,19 +140,109 @@ class Warehouse:
             raise PermissionError(f"The raw layer at {self._attached_raw} is attached read-only")
         return PartitionedTable(self._folder(entity.raw), entity.raw.schema, "_execution_date")
 
+    def staging_table(self, entity: Entity) -> PartitionedTable:
+        """An entity's staging table, for changing some of its rows. They need `with_load_month`."""
+        return self._by_load_month(entity.staging)
+
     def quarantine(self, entity: Entity) -> PartitionedTable:
         """The records of an entity's refused landing files, with the reason for each refusal."""
         return PartitionedTable(self.location / "quarantine" / entity.name, QUARANTINE, "file_name")
 
     def replace_staging(self, entity: Entity, rows: DataFrame) -> None:
-        self._rebuild(entity.staging, rows)
+        self._write_staging(entity, rows, "overwrite")
+        self._mark_complete(entity.staging)
 
     def append_staging(self, entity: Entity, rows: DataFrame) -> None:
-        self._write(entity.staging, rows, "append")
+        self._write_staging(entity, rows, "append")
+
+    def latest_staged(self, entity: Entity) -> date | None:
+        """The latest execution date from which a row is staged."""
+        newest = self._folder(entity.staging).last_match("_load_month=*")
+        if newest is None:
+            return None
+        latest = Span.of_loads(newest.read_parquet(entity.staging.schema)).last
+        return latest or Span.of_loads(self.staging_table(entity).read()).last
+
+    def publish(self, marts: Mapping[Table, Change], profile: Profile | None = None) -> None:
+        """Change the given marts, together or not at all.
+
+        A `profile` records that they now follow its rules and include everything that is staged.
+        """
+
+        def conformed(change: Change, mart: Table) -> Change:
+            if isinstance(change, Patch):
+                return Patch(change.keys, change.rows.to(mart.schema))
+            return None if change is None else change.to(mart.schema)
+
+        notes = None
+        if profile:
+            builds = self._staging_builds()
+            staged = [entity for entity in ENTITIES if entity.name in builds]
+            dates = concurrently(self.spark, self.latest_staged, staged)
+            included = {name: latest and str(latest) for name, latest in zip(builds, dates)}
+            notes = {"profile": profile.name, "builds": builds, "included": included}
+        self.marts.publish({mart.name: conformed(marts[mart], mart) for mart in marts}, notes)
+
+    def profile(self) -> Profile:
+        """The rules by which staging and the marts were built."""
+        return PROFILES[self.marts.release().notes.get("profile", CLEAN.name)]
 
-    def publish(self, marts: Mapping[Table, DataFrame]) -> None:
-        """Replace the given marts, together or not at all."""
-        self._marts.publish({mart.name: rows.to(mart.schema) for mart, rows in marts.items()})
+    def included_dates(self) -> dict[Entity, date | None]:
+        """For each staged entity, the latest execution date that the marts include."""
+        notes = self.marts.release().notes
+        if notes.get("builds") != self._staging_builds():
+            raise OutOfStepError("The marts were not built from this staging: run a transform")
+        texts = {e: notes["included"][e.name] for e in ENTITIES if e.name in notes["included"]}
+        return {entity: text and date.fromisoformat(text) for entity, text in texts.items()}
+
+    def note_loads(self, entity: Entity, dates: Callable[[], Iterable[date]]) -> None:
+        """Before a load, remember those of its `dates` that staging has passed and must revisit."""
+        latest = self.latest_staged(entity)
+        if latest and (past := [(loaded,) for loaded in dates() if loaded <= latest]):
+            reloads = self._reloads(entity)
+            reloads.add(small_frame(self.spark, past, reloads.schema))
+
+    def reloaded_dates(self, entity: Entity) -> set[date]:
+        """The past dates that have been loaded since staging was last rebuilt or repaired."""
+        reloads = self._reloads(entity)
+        return distinct_values(reloads.read(), "day") if reloads.folder.exists() else set()
+
+    def stale_rows(self, entity: Entity) -> Journal:
+        """The order dates and customers of staged rows that changed after the marts were built."""
+        schema = columns(order_date=DATE, customer_id=INTEGER)
+        return Journal(self._folder(entity.staging) / "_repair" / "rows", schema)
+
+    def mark_repaired(self, entity: Entity) -> None:
+        self._reloads(entity).clear()
+        self.stale_rows(entity).clear()
+
+    def record_erasures(self, erasures: DataFrame) -> None:
+        self._erasures.add(erasures)
+
+    def admissible(self, rows: DataFrame) -> DataFrame:
+        """Incoming rows without the personal data that has been erased from this warehouse."""
+        if not self._erasures.folder.exists():
+            return rows
+        latest = self._erasures.read().groupBy("customer_id").agg(F.max("erased_through"))
+        return without_personal_data(rows, latest)
+
+    def _reloads(self, entity: Entity) -> Journal:
+        return Journal(self._folder(entity.staging) / "_repair" / "dates", columns(day=DATE))
+
+    def _staging_builds(self) -> dict[str, str]:
+        """For each complete staging table, an id that changes when it is rebuilt."""
+        marks = {entity.name: self._folder(entity.staging) / _COMPLETE for entity in ENTITIES}
+        return {name: mark.read_text() for name, mark in marks.items() if mark.exists()}
+
+    def _by_load_month(self, table: Table) -> PartitionedTable:
+        schema = extended(table.schema, _load_month=DATE)
+        return PartitionedTable(self._folder(table), schema, "_load_month")
+
+    def _staged_rows(self, table: Table) -> DataFrame:
+        stored = self._by_load_month(table)
+        if stored.is_being_rewritten() or not (stored.folder / _COMPLETE).exists():
+            raise MissingTableError(f"The last change of {table.name} has not finished")
+        return stored.read()
 
     def _missing(self, table: Table) -> MissingTableError:
         return MissingTableError(f"The warehouse at {self.location} has no table {table.name}")
@@ -118,16 +252,18 @@ class Warehouse:
         return (attached or self.location / table.layer) / f"{table.name}.parquet"
 
     def _create(self, table: Table) -> None:
-        if table.layer == "staging":
-            self._rebuild(table, small_frame(self.spark, [], table.schema))
-        elif self._attached_raw:
+        if table.layer == "raw" and self._attached_raw:
             raise MissingTableError(f"The raw layer at {self._attached_raw} has no {table.name}")
-        else:
-            self._folder(table).make_folder()
+        self._folder(table).make_folder()
+        if table.layer == "staging":
+            self._mark_complete(table)
 
-    def _rebuild(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, "overwrite")
-        (self._folder(table) / _COMPLETE).create_text()
+    def _mark_complete(self, table: Table) -> None:
+        (self._folder(table) / _COMPLETE).create_text(uuid4().hex)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        rows.select(table.schema.names).write.parquet(str(self._folder(table)), mode=mode)
+    def _write_staging(self, entity: Entity, rows: DataFrame, mode: str) -> None:
+        """Each task writes its own rows, in key order, so that this needs no further shuffle."""
+        rows = with_load_month(rows.select(entity.staging.schema.names))
+        rows = rows.sortWithinPartitions("_load_month", entity.key)
+        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy("_load_month")
+        writer.parquet(str(self._folder(entity.staging)), mode=mode)

@@ -1,7 +1,9 @@
 """What all streaming jobs share: their sources, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -10,9 +12,14 @@ from pyspark.sql.types import StructType
 from shopmart.schemas import Entity
 from shopmart.session import set_missing, single_process_settings
 from shopmart.sources.files import Location
+from shopmart.sources.releases import Change, PublishedTables
+from shopmart.sources.scratch import Scratch
 
 RawStreams = Mapping[Entity, DataFrame]
 
+# A reader of a live table may fall this many batches behind before its files are used again.
+READABLE_BATCHES = 10
+
 # Used unless the session names a state store itself. State grows with the keys, so it lives on
 # disk and not on the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -41,29 +48,54 @@ def trigger(interval: str | None) -> dict:
     return {"processingTime": interval} if interval else {"availableNow": True}
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A batch's `rows`, which may be read once, and what is needed to apply them.
+
+    `stored(name, schema, keys)` reads a table as it was before the batch, and `keep(rows)` stores
+    rows that are needed more than once until the batch ends.
+    """
+
+    rows: DataFrame
+    stored: Callable[..., DataFrame]
+    keep: Callable[[DataFrame], DataFrame]
+
+
 class LiveTable(ABC):
     """A stored table that follows streams of raw rows. `folder` also holds its checkpoint.
 
-    Spark repeats a batch that it had not finished, so `apply` must be safe to repeat.
+    All that a batch changes is published in one release, together with the batch's number. So
+    readers never see half of a batch, and one that Spark repeats after a stop counts only once.
     """
 
     output_mode = "update"
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self.tables = PublishedTables(folder / "tables", READABLE_BATCHES)
 
     @abstractmethod
     def updates(self, raw: RawStreams) -> DataFrame:
-        """The stream whose batches are handed to `apply`."""
+        """The stream whose batches are handed to `changes`."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored table up to date with one batch."""
+    def changes(self, batch: Batch) -> Mapping[str, Change]:
+        """What one batch does to the stored tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored table as of the last finished batch."""
 
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        release = self.tables.release()
+        if batch_id <= release.notes.get("batch_id", -1):
+            # Spark only saves the state of a batch whose rows have been computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        with Scratch(self.folder.spark, "batch") as scratch:
+            batch = Batch(rows, partial(self.tables.read, release=release), scratch.store)
+            self.tables.publish(self.changes(batch), {"batch_id": batch_id})
+
     def start(self, raw: RawStreams, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an `interval`, the query ends once it has caught up."""
         writer = (

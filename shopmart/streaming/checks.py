@@ -8,8 +8,7 @@ from shopmart.functions.dates import day
 from shopmart.functions.parsing import iso_date
 from shopmart.quality.checks import EARLIEST_ORDER_DATE, is_bad_order_date
 from shopmart.schemas import DATE, INTEGER, ORDERS, columns
-from shopmart.sources.releases import PublishedTables
-from shopmart.streaming.base import LiveTable, RawStreams
+from shopmart.streaming.base import Batch, LiveTable, RawStreams
 
 LOAD_CHECKS = columns(
     execution_date=DATE,
@@ -43,8 +42,8 @@ class LiveLoadChecks(LiveTable):
             .withColumn("passed", F.col("null_keys") + F.col("bad_dates") == 0)
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        PublishedTables(self.folder).publish({"load_checks": batch}, batch_id)
+    def changes(self, batch: Batch) -> dict[str, DataFrame]:
+        return {"load_checks": batch.rows}
 
     def read(self) -> DataFrame:
-        return PublishedTables(self.folder).read("load_checks", LOAD_CHECKS)
+        return self.tables.read("load_checks", LOAD_CHECKS)

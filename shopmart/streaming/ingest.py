@@ -63,6 +63,7 @@ def append_files(files: Sequence[LandingFile], warehouse: Warehouse) -> None:
                 is_among("_execution_date", dates) & is_among("_source_file", delivery.files)
             )
             unseen = delivery.accepted_rows().join(stored, list(LOAD_ORDER), "left_anti")
-            table.append(as_raw_rows(unseen, entity))
+            warehouse.note_loads(entity, lambda: delivery.records_by_date)
+            table.append(warehouse.admissible(as_raw_rows(unseen, entity)))
 
     concurrently(warehouse.spark, append, dict.fromkeys(file.entity for file in files))

@@ -1,104 +1,137 @@
 """The marts, kept current from streams by adding each batch's changes to stored totals."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopmart.functions.dates import utc_now
-from shopmart.functions.frames import distinct_values, is_among, replace_keys, replace_where
+from shopmart.functions.frames import replace_keys
 from shopmart.operators import marts
+from shopmart.operators.joins import matching
 from shopmart.operators.staging import Keep
 from shopmart.profiles import CLEAN
-from shopmart.schemas import CUSTOMER_LTV, CUSTOMERS, REVENUE_DAILY, TOP_PRODUCTS, Table
+from shopmart.schemas import (
+    CUSTOMER_LTV,
+    CUSTOMERS,
+    INTEGER,
+    REVENUE_DAILY,
+    TEXT,
+    TOP_PRODUCTS,
+    columns,
+    extended,
+)
 from shopmart.sources.files import Location
-from shopmart.sources.releases import PublishedTables
-from shopmart.streaming.base import LiveTable, RawStreams
-from shopmart.streaming.totals import RunningTotals
-from shopmart.streaming.versions import feed, log_changes, new_winners
+from shopmart.sources.releases import Change, Patch
+from shopmart.streaming import totals
+from shopmart.streaming.base import Batch, LiveTable, RawStreams
+from shopmart.streaming.versions import feed, of_feed, winner_changes
 
+ACCOUNTS = columns(customer_id=INTEGER, full_name=TEXT, email=TEXT)
+CUSTOMER_TOTALS = extended(totals.totals_schema("customer_id"), days=totals.ORDERS_BY_DAY)
+PRODUCT_TOTALS = totals.totals_schema("product_id")
 
-class LiveMart(LiveTable):
-    """A mart that is published anew after every batch, so readers never see half of one."""
 
-    def __init__(self, folder: Location, mart: Table):
-        super().__init__(folder)
-        self._mart = mart
-        self._tables = PublishedTables(folder / "mart")
-
-    def read(self) -> DataFrame:
-        return self._stored().drop("_updated_at")
-
-    def _stored(self) -> DataFrame:
-        return self._tables.read(self._mart.name, self._mart.schema)
-
-    def _publish(self, rows: DataFrame) -> None:
-        self._tables.publish({self._mart.name: rows})
-
-
-class LiveRevenueDaily(LiveMart):
-    """The daily revenue mart.
+class LiveRevenueDaily(LiveTable):
+    """The daily revenue mart. With a row per date, it is small enough to be written whole.
 
     With `keep="first"` a resent order is ignored, as in the batch mart. With `keep="last"` it
     takes back what its older version added, so completions and cancellations take effect.
     """
 
     def __init__(self, folder: Location, keep: Keep = "first"):
-        super().__init__(folder, REVENUE_DAILY)
+        super().__init__(folder)
         self.keep = keep
-        self._totals = RunningTotals(folder / "totals", "order_date")
 
     def updates(self, raw: RawStreams) -> DataFrame:
-        return new_winners({"orders": self._totals.order_feed(raw)}, self.keep)
+        return winner_changes({"orders": totals.order_feed(raw, "order_date")}, self.keep)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        orders = log_changes(self.folder / "log", batch, batch_id)
-        self._totals.update(orders, batch_id)
-        dates = distinct_values(marts.revenue_orders(orders.touched), "order_date")
-        is_touched = is_among("order_date", dates)
-        fresh = marts.stamped(marts.daily_rows(self._totals.read().where(is_touched)), utc_now())
-        self._publish(replace_where(self._stored(), fresh, is_touched))
+    def changes(self, batch: Batch) -> dict[str, Change]:
+        carried = ("_updated_at", "priced_orders")
+        schema = extended(REVENUE_DAILY.schema, priced_orders=INTEGER)
+        stored = marts.totals_in(batch.stored(REVENUE_DAILY.name, schema), REVENUE_DAILY, *carried)
+        entries = marts.stamped(totals.entries(batch.rows, "order_date"), utc_now())
+        stamp = F.max("_updated_at").alias("_updated_at")
+        summed = totals.sum_up(stored.unionByName(entries), ["order_date"], stamp)
+        return {REVENUE_DAILY.name: marts.daily_rows(totals.settled(summed), *carried)}
+
+    def read(self) -> DataFrame:
+        return self.tables.read(REVENUE_DAILY.name, REVENUE_DAILY.schema).drop("_updated_at")
 
 
-class LiveTopProducts(LiveMart):
+class LiveTopProducts(LiveTable):
     """The ranking of a fixed table of staged `products`, without period labels.
 
-    Totals are kept for every product, so one that enters the ranking brings its earlier orders.
+    Totals are kept for every product, so one that enters the ranking brings its earlier orders. A
+    batch ranks only its own products and the previous leaders. All other totals are read only when
+    a leader has lost so much that the last place could go to one of them.
     """
 
     def __init__(self, folder: Location, products: DataFrame, limit: int = CLEAN.top_products):
-        super().__init__(folder, TOP_PRODUCTS)
+        super().__init__(folder)
         self.products = products
         self.limit = limit
-        self._totals = RunningTotals(folder / "totals", "product_id")
 
     def updates(self, raw: RawStreams) -> DataFrame:
-        return new_winners({"orders": self._totals.order_feed(raw)})
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.update(log_changes(self.folder / "log", batch, batch_id), batch_id)
-        ranking = marts.product_ranking(self._totals.read(), self.products, self.limit)
-        self._publish(marts.stamped(ranking, utc_now()))
+        return winner_changes({"orders": totals.order_feed(raw, "product_id")})
+
+    def changes(self, batch: Batch) -> dict[str, Change]:
+        key = "product_id"
+        gains = batch.keep(totals.sum_up(totals.entries(batch.rows, key), [key])).dropna(subset=key)
+        changed = gains.select(key)
+        summed = totals.sum_up(batch.stored("totals", PRODUCT_TOTALS, changed).union(gains), [key])
+        fresh = batch.keep(totals.settled(summed))
+
+        previous = batch.stored(TOP_PRODUCTS.name, TOP_PRODUCTS.schema)
+        leaders = marts.totals_in(previous, TOP_PRODUCTS)
+        contenders = replace_keys(leaders, fresh.select(leaders.columns), changed)
+        named = matching(self.products, changed.union(leaders.select(key)))
+        ranking = batch.keep(marts.product_ranking(contenders, named, self.limit))
+        if self._last_place(ranking) < self._last_place(previous):
+            everyone = replace_keys(batch.stored("totals", PRODUCT_TOTALS), fresh, changed)
+            ranking = marts.product_ranking(everyone, self.products, self.limit)
+        ranking = marts.stamped(ranking, utc_now())
+        return {"totals": Patch(changed, fresh), TOP_PRODUCTS.name: ranking}
 
     def read(self) -> DataFrame:
-        return super().read().drop("period_start", "period_end")
+        ranking = self.tables.read(TOP_PRODUCTS.name, TOP_PRODUCTS.schema)
+        return ranking.drop("period_start", "period_end", "_updated_at")
 
+    def _last_place(self, ranking: DataFrame) -> tuple:
+        """What it takes to enter a ranking, in a form that compares. Nothing, if it is not full."""
+        last = ranking.where(F.col("rank") == self.limit).first()
+        if last is None:
+            return ()
+        return last.total_revenue is not None, last.total_revenue or 0, -last.product_id
 
-class LiveCustomerLtv(LiveMart):
+
+class LiveCustomerLtv(LiveTable):
     """The lifetime value mart, from streams of orders and of customers.
 
-    Totals are kept for unknown customers too, and appear as soon as the account arrives.
+    Totals are kept for unknown customers too, and appear as soon as the account arrives. A batch
+    looks up and writes only the customers whose orders or account it changes.
     """
 
-    def __init__(self, folder: Location):
-        super().__init__(folder, CUSTOMER_LTV)
-        self._totals = RunningTotals(folder / "totals", "customer_id", exact_dates=True)
-
     def updates(self, raw: RawStreams) -> DataFrame:
-        accounts = feed(raw, CUSTOMERS, "full_name", "email")
-        return new_winners({"orders": self._totals.order_feed(raw), "customers": accounts})
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = log_changes(self.folder / "log", batch, batch_id)
-        self._totals.update(changes.of("orders"), batch_id)
-        changed = changes.touched.select("customer_id").distinct()
-        accounts = changes.of("customers").current.join(changed, "customer_id", "left_semi")
-        fresh = marts.stamped(marts.lifetime_rows(self._totals.read(), accounts), utc_now())
-        self._publish(replace_keys(self._stored(), fresh, changed))
+        orders, accounts = totals.order_feed(raw, "customer_id"), ACCOUNTS.names[1:]
+        return winner_changes({"orders": orders, "customers": feed(raw, CUSTOMERS, *accounts)})
+
+    def changes(self, batch: Batch) -> dict[str, Change]:
+        key, rows = "customer_id", batch.keep(batch.rows)
+        sales = marts.revenue_orders(of_feed(rows, "orders")).dropna(subset=key)
+        opened = of_feed(rows, "customers").where("_sign > 0").select(ACCOUNTS.names)
+        changed = batch.keep(sales.select(key).union(opened.select(key)).distinct())
+
+        parts = batch.stored("totals", CUSTOMER_TOTALS, changed).union(totals.with_days(sales, key))
+        fresh = batch.keep(totals.settled(totals.sum_up(parts, [key], totals.summed_days())))
+        dates = F.map_keys("days")
+        ends = {"first_order_date": F.array_min(dates), "last_order_date": F.array_max(dates)}
+        known = batch.stored("accounts", ACCOUNTS, changed)
+        accounts = replace_keys(known, opened, opened.select(key))
+        lifetimes = marts.lifetime_rows(fresh.withColumns(ends), accounts)
+        return {
+            "totals": Patch(changed, fresh),
+            "accounts": Patch(None, opened),
+            CUSTOMER_LTV.name: Patch(changed, marts.stamped(lifetimes, utc_now())),
+        }
+
+    def read(self) -> DataFrame:
+        return self.tables.read(CUSTOMER_LTV.name, CUSTOMER_LTV.schema).drop("_updated_at")

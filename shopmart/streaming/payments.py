@@ -1,51 +1,54 @@
 """Matching streams of orders and payments, to flag sales that are not paid in time."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from shopmart.analytics.payments import has_status
 from shopmart.functions.dates import day
-from shopmart.functions.frames import distinct_values, stack
+from shopmart.functions.frames import stack
 from shopmart.functions.money import total_or_zero
 from shopmart.operators.marts import revenue_orders
-from shopmart.schemas import DATE, INTEGER, LOAD_ORDER, MONEY_TOTAL, ORDERS, PAYMENTS, columns
+from shopmart.schemas import (
+    DATE,
+    INTEGER,
+    LOAD_ORDER,
+    MONEY_TOTAL,
+    ORDERS,
+    PAYMENTS,
+    columns,
+    extended,
+)
 from shopmart.sources.files import Location
-from shopmart.sources.partitions import PartitionedTable
-from shopmart.sources.releases import PublishedTables
-from shopmart.streaming.base import LiveTable, RawStreams
-from shopmart.streaming.versions import Changes, feed, log_changes, new_winners
+from shopmart.sources.releases import Change, Patch
+from shopmart.streaming.base import Batch, LiveTable, RawStreams
+from shopmart.streaming.versions import feed, of_feed, winner_changes
 
+# An order's sale, or all of its completed payments of one day.
+EVENT = columns(is_sale=BooleanType(), day=DATE, count=INTEGER, amount=MONEY_TOTAL)
 MATCHES = columns(
-    order_id=INTEGER,
-    order_date=DATE,
-    payments=INTEGER,
-    paid=MONEY_TOTAL,
-    first_payment_date=DATE,
-    order_week=DATE,
+    order_id=INTEGER, order_date=DATE, payments=INTEGER, paid=MONEY_TOTAL, first_payment_date=DATE
 )
+LEDGER = extended(MATCHES, events=ArrayType(EVENT))
 CLOCK = columns(_execution_date=DATE)
 
 
 class LivePaymentMatches(LiveTable):
     """Every dated sale with its completed payments from the order date to `days` days later.
 
-    Matches are stored by the week of the order, and a batch reads and recomputes only the weeks
-    that its rows can affect. Whether an unpaid sale is still 'open' or already 'overdue' is decided
-    on reading, against the latest load of orders, so the passing of time rewrites nothing.
+    Each order id has one stored row with its events so far, whichever side came first, and a batch
+    matches only the orders that its own rows name. Whether an unpaid sale is still 'open' or
+    already 'overdue' is decided on reading, so the passing of time rewrites nothing.
     """
 
     def __init__(self, folder: Location, days: int = 7):
         super().__init__(folder)
         self.days = days
-        self._matches = PartitionedTable(folder / "matches", MATCHES, "order_week")
-        self._clock = PublishedTables(folder / "clock")
 
     def updates(self, raw: RawStreams) -> DataFrame:
         load_day = F.unix_date("_execution_date").cast("long").alias("load_day")
         details = ("order_id", "payment_amount", "payment_date", "payment_status")
-        return new_winners(
+        return winner_changes(
             {
                 "orders": feed(raw, ORDERS, "order_date", "order_status"),
                 "payments": feed(raw, PAYMENTS, *details),
@@ -54,68 +57,60 @@ class LivePaymentMatches(LiveTable):
             }
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        by_date = batch.sortWithinPartitions("_feed", "order_date", "payment_date")
-        changes = log_changes(self.folder / "log", by_date, batch_id)
-        self._match_again(changes.of("orders"), changes.of("payments"))
-        loads = stack([self._clock.read("clock", CLOCK), changes.of("loads").added])
-        self._clock.publish({"clock": loads.agg(F.max("_execution_date")).toDF(*CLOCK.names)})
+    def changes(self, batch: Batch) -> dict[str, Change]:
+        rows = batch.keep(batch.rows)
+        events = _events(rows)
+        named = batch.keep(events.select("order_id").distinct())
+        earlier = batch.stored("ledger", LEDGER, named).select("order_id", F.inline("events"))
+        loads = stack([batch.stored("clock", CLOCK), of_feed(rows, "loads")])
+        return {
+            "ledger": Patch(named, self._matched(stack([earlier, events]))),
+            "clock": loads.agg(F.max("_execution_date")).toDF(*CLOCK.names),
+        }
 
     def read(self) -> DataFrame:
-        is_overdue = F.datediff(day(self._today()), "order_date") > self.days
+        release = self.tables.release()
+        clock = self.tables.read("clock", CLOCK, release=release).first()
+        is_overdue = F.datediff(day(clock and clock[0]), "order_date") > self.days
         is_paid = F.col("payments") > 0
         state = F.when(is_paid, "matched").when(is_overdue, "overdue").otherwise("open")
-        return self._matches.read().drop("order_week").withColumn("state", state)
-
-    def _today(self) -> date | None:
-        clock = self._clock.read("clock", CLOCK).first()
-        return clock[0] if clock else None
+        sales = self.tables.read("ledger", MATCHES, release=release).dropna(subset="order_date")
+        return sales.withColumn("state", state)
 
-    def _match_again(self, orders: Changes, payments: Changes) -> None:
-        order_week = F.trunc("order_date", "week").alias("order_week")
-        affected = revenue_orders(orders.touched).select(order_week)
-        payable = _completed(payments.touched).select(F.explode(self._payable_weeks()))
-        weeks = distinct_values(affected.union(payable).dropna(), "order_week")
-        if not weeks:
-            return
-        sales = revenue_orders(orders.current).where(_in_weeks("order_date", sorted(weeks)))
-        sales = sales.select("order_id", "order_date", order_week)
-        is_relevant = _in_weeks("payment_date", sorted(weeks), self.days)
-        self._matches.replace(self._match(sales, _completed(payments.current).where(is_relevant)))
-        if orders.any_retired:
-            left = distinct_values(orders.retired.select(order_week), "order_week") & weeks
-            self._matches.clear(left - distinct_values(sales, "order_week"))
+    def _matched(self, events: DataFrame) -> DataFrame:
+        def is_in_time(event: Column) -> Column:
+            return ~event["is_sale"] & F.datediff(event["day"], "order_date").between(0, self.days)
 
-    def _payable_weeks(self) -> Column:
-        """The weeks of the orders that a payment could be in time for."""
-        earliest = F.greatest(F.date_sub("payment_date", self.days), day(date.min))
-        return F.sequence(F.trunc(earliest, "week"), "payment_date", F.expr("INTERVAL 7 DAYS"))
+        def summed(field: str) -> Column:
+            values, kind = F.col("matches")[field], EVENT[field].dataType
+            return F.aggregate(values, F.lit(0).cast(kind), lambda a, b: (a + b).cast(kind))
 
-    def _match(self, sales: DataFrame, received: DataFrame) -> DataFrame:
-        # Summing per day first leaves an order with few rows, however many payments name it.
-        per_day = received.groupBy("order_id", "payment_date").agg(
-            F.count("*").alias("payments"), F.sum("payment_amount").alias("paid")
-        )
-        in_time = F.datediff("payment_date", "order_date").between(0, self.days)
+        sale_day = F.max(F.when(F.col("is_sale"), F.col("day"))).alias("order_date")
+        # Summing per day first leaves an order with few events, however many payments name it.
         return (
-            sales.join(per_day, "order_id", "left")
-            .groupBy(*sales.columns)
-            .agg(
-                F.sum(F.when(in_time, F.col("payments")).otherwise(0)).alias("payments"),
-                total_or_zero(F.when(in_time, F.col("paid"))).alias("paid"),
-                F.min(F.when(in_time, F.col("payment_date"))).alias("first_payment_date"),
-            )
+            events.groupBy("order_id", "is_sale", "day")
+            .agg(F.sum("count").alias("count"), total_or_zero("amount").alias("amount"))
+            .where("count > 0")
+            .groupBy("order_id")
+            .agg(sale_day, F.collect_list(F.struct(*EVENT.names)).alias("events"))
+            .withColumn("matches", F.filter("events", is_in_time))
+            .withColumns({"payments": summed("count"), "paid": summed("amount")})
+            .withColumn("first_payment_date", F.array_min("matches.day"))
+            .select(LEDGER.names)
         )
 
 
-def _completed(payments: DataFrame) -> DataFrame:
-    return payments.where(has_status("COMPLETED")).dropna(subset=["order_id", "payment_date"])
-
-
-def _in_weeks(column: str, mondays: list[date], days_after: int = 0) -> Column:
-    """A filter for sorted weeks, as one range per run of them so that a scan can skip the rest."""
-    if (mondays[-1] - mondays[0]).days == 7 * (len(mondays) - 1):
-        return F.col(column).between(day(mondays[0]), F.date_add(day(mondays[-1]), 6 + days_after))
-    middle = len(mondays) // 2
-    earlier, later = mondays[:middle], mondays[middle:]
-    return _in_weeks(column, earlier, days_after) | _in_weeks(column, later, days_after)
+def _events(changes: DataFrame) -> DataFrame:
+    """The dated sales and completed payments that start or stop counting."""
+    sales = revenue_orders(of_feed(changes, "orders")).selectExpr(
+        "order_id", "true AS is_sale", "order_date AS day", "_sign AS count"
+    )
+    completed = of_feed(changes, "payments").where(has_status("COMPLETED"))
+    payments = completed.selectExpr(
+        "order_id",
+        "false AS is_sale",
+        "payment_date AS day",
+        "_sign AS count",
+        "_sign * payment_amount AS amount",
+    )
+    return stack([sales, payments]).dropna(subset=["order_id", "day"])

@@ -1,39 +1,27 @@
 """The staged orders table, kept current from a stream."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from shopmart.operators.staging import clean
-from shopmart.schemas import INTEGER, ORDERS, extended
-from shopmart.sources.files import Location
-from shopmart.sources.partitions import PartitionedTable
-from shopmart.streaming.base import LiveTable, RawStreams
-from shopmart.streaming.versions import new_winners
+from shopmart.schemas import ORDERS
+from shopmart.sources.releases import Change, Patch
+from shopmart.streaming.base import Batch, LiveTable, RawStreams
+from shopmart.streaming.versions import winner_changes
 
 
 class LiveStagedOrders(LiveTable):
-    """One row per order, its first in load order, as a plain Parquet table.
+    """One row per order, its first in load order.
 
-    The table is partitioned by the batch that wrote each row. Rows that arrive in load order are
-    only ever appended; an older partition is rewritten only when an earlier copy turns up late.
-    While that happens, a reader may see both copies of such an order.
+    A batch writes its new winners and reads nothing that is stored. Where an earlier copy turns up
+    late, it hides the row that it replaces until compaction drops that row.
     """
 
-    def __init__(self, folder: Location):
-        super().__init__(folder)
-        schema = extended(ORDERS.staging.schema, _replaces=BooleanType(), _batch=INTEGER)
-        self._table = PartitionedTable(folder / ORDERS.staging.name, schema, "_batch")
-
     def updates(self, raw: RawStreams) -> DataFrame:
-        winners = new_winners({"orders": clean(raw[ORDERS], ORDERS)})
-        return winners.select(*ORDERS.staging.schema.names, "_replaces")
+        winners = winner_changes({"orders": clean(raw[ORDERS], ORDERS)}).where("_sign > 0")
+        return winners.select(ORDERS.staging.schema.names)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.write_partition(batch_id, batch)
-        replacing = self._table.read().where((F.col("_batch") == batch_id) & F.col("_replaces"))
-        if not replacing.isEmpty():
-            self._table.remove_keys(replacing.select(ORDERS.key), F.col("_batch") < batch_id)
+    def changes(self, batch: Batch) -> dict[str, Change]:
+        return {ORDERS.staging.name: Patch(None, batch.rows)}
 
     def read(self) -> DataFrame:
-        return self._table.read().select(ORDERS.staging.schema.names)
+        return self.tables.read(ORDERS.staging.name, ORDERS.staging.schema)

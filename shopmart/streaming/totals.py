@@ -1,82 +1,69 @@
-"""Sales totals that each batch adds to, and takes back from, exactly once."""
+"""Sales totals that a batch can add to and take back from, without looking at earlier orders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
-from shopmart.functions.frames import replace_keys, stack
 from shopmart.functions.money import total
 from shopmart.operators.marts import revenue_orders
 from shopmart.schemas import DATE, INTEGER, MONEY_TOTAL, ORDERS, extended
-from shopmart.sources.files import Location
-from shopmart.sources.releases import PublishedTables
 from shopmart.streaming.base import RawStreams
-from shopmart.streaming.versions import Changes, feed
+from shopmart.streaming.versions import feed
 
+ORDERS_BY_DAY = MapType(DATE, INTEGER)
 
-class RunningTotals:
-    """The stored equivalent of `sales_totals` by `key`, over the orders that now stand.
 
-    Counts and sums are corrected by subtracting retired rows. A first or last order date cannot be,
-    so with `exact_dates` the keys that lose a sale are counted again from the log.
+def order_feed(raw: RawStreams, key: str) -> DataFrame:
+    """The cleaned orders, cut down to what totals by `key` need."""
+    details = {key, "order_date", "order_status", "quantity", "total_amount"}
+    return feed(raw, ORDERS, *sorted(details))
+
+
+def totals_schema(key: str) -> StructType:
+    """Revenue is null, not zero, unless there are `priced_orders`."""
+    counts = dict.fromkeys(("orders", "priced_orders", "quantity"), INTEGER)
+    return extended(StructType([ORDERS.staged[key]]), **counts, revenue=MONEY_TOTAL)
+
+
+def entries(changes: DataFrame, *keys: str) -> DataFrame:
+    """What each sale among some `winner_changes` adds to its totals, or takes back."""
+    sign = F.col("_sign")
+    return revenue_orders(changes).select(
+        *keys,
+        sign.alias("orders"),
+        (sign * F.col("total_amount").isNotNull().cast("int")).alias("priced_orders"),
+        (sign * F.col("quantity")).alias("quantity"),
+        (sign * F.col("total_amount")).alias("revenue"),
+    )
+
+
+def sum_up(rows: DataFrame, keys: list[str], *others: Column) -> DataFrame:
+    """Totals of entries or of other totals, with any `others` as further aggregates."""
+    sums = [F.sum(name).alias(name) for name in ("orders", "priced_orders", "quantity")]
+    return rows.groupBy(*keys).agg(*sums, total("revenue").alias("revenue"), *others)
+
+
+def settled(totals: DataFrame) -> DataFrame:
+    """Complete totals without what is left of sales that have all been taken back."""
+    revenue = F.when(F.col("priced_orders") > 0, F.col("revenue"))
+    return totals.where("orders > 0").withColumn("revenue", revenue)
+
+
+def with_days(changes: DataFrame, key: str) -> DataFrame:
+    """A batch's totals by `key` with `days`, the orders that each date gains or loses.
+
+    A first or last order date cannot be corrected by subtracting, but these counts can.
     """
+    dated = F.when(F.col("order_date").isNotNull(), F.struct("order_date", "orders"))
+    by_day = sum_up(entries(changes, key, "order_date"), [key, "order_date"])
+    return sum_up(by_day, [key], F.map_from_entries(F.collect_list(dated)).alias("days"))
+
+
+def summed_days() -> Column:
+    """The sum of a group's few `days`, without the dates that are left with no order."""
+
+    def add(left: Column, right: Column) -> Column:
+        return F.map_zip_with(left, right, lambda _, a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
-    def __init__(self, folder: Location, key: str, exact_dates: bool = False):
-        self.key = key
-        self.exact_dates = exact_dates
-        self._tables = PublishedTables(folder)
-        self._schema = extended(
-            StructType([ORDERS.staged[key]]),
-            orders=INTEGER,
-            priced_orders=INTEGER,
-            quantity=INTEGER,
-            revenue=MONEY_TOTAL,
-            first_order_date=DATE,
-            last_order_date=DATE,
-        )
-
-    def order_feed(self, raw: RawStreams) -> DataFrame:
-        """The cleaned orders, cut down to what these totals need."""
-        details = {self.key, "order_date", "order_status", "quantity", "total_amount"}
-        return feed(raw, ORDERS, *sorted(details))
-
-    def read(self) -> DataFrame:
-        return self._tables.read("totals", self._schema)
-
-    def update(self, orders: Changes, batch_id: int) -> None:
-        """Add a batch, unless it is a repeat that the totals already include."""
-        if batch_id <= self._tables.release().batch_id:
-            return
-        entries = [self._entries(orders.added, 1), self._entries(orders.retired, -1)]
-        totals = self._sum_up(stack([self.read(), *entries]))
-        if self.exact_dates and orders.any_retired:
-            shrunk = revenue_orders(orders.retired).select(self.key).dropna().distinct()
-            recounted = self._sum_up(self._entries(orders.current, 1)).join(shrunk, self.key)
-            totals = replace_keys(totals, recounted, shrunk)
-        self._tables.publish({"totals": totals}, batch_id)
-
-    def _entries(self, orders: DataFrame, sign: int) -> DataFrame:
-        """What each sale adds to its key's totals, or with a `sign` of -1 takes back."""
-        return revenue_orders(orders).select(
-            self.key,
-            F.lit(sign).alias("orders"),
-            (sign * F.col("total_amount").isNotNull().cast("int")).alias("priced_orders"),
-            (sign * F.col("quantity")).alias("quantity"),
-            (sign * F.col("total_amount")).alias("revenue"),
-            F.col("order_date").alias("first_order_date"),
-            F.col("order_date").alias("last_order_date"),
-        )
-
-    def _sum_up(self, entries: DataFrame) -> DataFrame:
-        return (
-            entries.groupBy(self.key)
-            .agg(
-                F.sum("orders").alias("orders"),
-                F.sum("priced_orders").alias("priced_orders"),
-                F.sum("quantity").alias("quantity"),
-                F.when(F.sum("priced_orders") > 0, total("revenue")).alias("revenue"),
-                F.min("first_order_date").alias("first_order_date"),
-                F.max("last_order_date").alias("last_order_date"),
-            )
-            .where("orders > 0")
-        )
+    days = F.aggregate(F.collect_list("days"), F.create_map().cast(ORDERS_BY_DAY), add)
+    return F.map_filter(days, lambda _, orders: orders > 0).alias("days")

@@ -1,97 +1,61 @@
-"""Deduplication across batches, and the log of which row stood for each key from when to when."""
+"""Deduplication across batches: which row now stands for each key, and which one it replaces."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from shopmart.functions.frames import stack
+from shopmart.functions.kernels import leading_rows, leading_rows_by_batch
 from shopmart.operators.staging import Keep, clean
-from shopmart.schemas import INTEGER, LOAD_ORDER, Entity, extended
-from shopmart.sources.files import Location
-from shopmart.sources.partitions import PartitionedTable
+from shopmart.schemas import LOAD_ORDER, Entity
 from shopmart.streaming.base import RawStreams
 
+_KEY = ["_key", "_feed"]
+
 
 def feed(raw: RawStreams, entity: Entity, *columns: str) -> DataFrame:
     """An entity's cleaned rows, cut down to the key and what a job must keep in its state."""
     return clean(raw[entity], entity).select(entity.key, *columns, *LOAD_ORDER)
 
 
-def new_winners(feeds: Mapping[str, DataFrame], keep: Keep = "first") -> DataFrame:
-    """The rows that, in each batch, become the first (or last) of their key in load order.
+def winner_changes(feeds: Mapping[str, DataFrame], keep: Keep = "first") -> DataFrame:
+    """The rows that, in each batch, start or stop being the first (or last) of their key.
+
+    A feed's first column is its key. `_feed` names a row's feed, and `_sign` is 1 for a new winner
+    and -1 for the one that it replaces. Both come out of the keyed state, so a batch touches only
+    its own keys and searches no history.
 
-    A feed's first column is its key. `_feed` names a row's feed, and `_replaces` says that its key
-    was seen in an earlier batch. Being an aggregation, this combines the copies of a hot key within
-    each task, and touches only the state of the keys in the batch.
+    The state is each key's best two rows. A batch is first reduced to one row per key, in every
+    task and then across them, so the runner-up of a new winner is always the previous winner.
     """
     rows = stack(
         rows.withColumns({"_feed": F.lit(name), "_key": F.col(rows.columns[0])})
         for name, rows in feeds.items()
     )
-    values = [name for name in rows.columns if name not in ("_feed", "_key", *LOAD_ORDER)]
+    values = [name for name in rows.columns if name not in (*_KEY, *LOAD_ORDER)]
+    direction = {"first": "ascending", "last": "descending"}[keep]
+    ranking = {"keys": _KEY, "order": [(name, direction) for name in LOAD_ORDER]}
     # In a stream this is the batch's own time, which stays the same when the batch is repeated.
     batch_time = F.current_timestamp()
-    best = {"first": F.min, "last": F.max}[keep]
+    version = F.struct(*LOAD_ORDER, "_seen", *values)
+    # Spark 4.1 has no public name for this aggregate, which is a `collect_list` of bounded size.
+    best_two = InternalFunction.collect_top_k(version, 2, reverse=keep == "first")
     return (
-        rows.withColumn("_seen", batch_time)
-        .groupBy("_feed", "_key")
-        .agg(
-            best(F.struct(*LOAD_ORDER, "_seen", *values)).alias("_winner"),
-            (F.min("_seen") != F.max("_seen")).alias("_replaces"),
-        )
-        .select("_feed", "_key", "_replaces", "_winner.*")
-        .where(F.col("_seen") == batch_time)
+        rows.mapInArrow(partial(leading_rows_by_batch, **ranking), rows.schema)
+        .repartition(*_KEY)
+        .mapInArrow(partial(leading_rows, **ranking), rows.schema)
+        .withColumn("_seen", batch_time)
+        .groupBy(*_KEY)
+        .agg(best_two.alias("_best"))
+        .where(F.col("_best")[0]["_seen"] == batch_time)
+        .select("_feed", F.posexplode("_best"))
+        .select("_feed", (1 - 2 * F.col("pos")).alias("_sign"), "col.*")
         .drop("_seen", "_source_file", "_row_seq")
     )
 
 
-@dataclass(frozen=True)
-class Changes:
-    """A batch's new rows, the earlier rows that they replace, and all rows that now stand."""
-
-    added: DataFrame
-    retired: DataFrame
-    current: DataFrame
-    any_retired: bool
-
-    def of(self, name: str) -> "Changes":
-        """The changes to one feed."""
-        parts = (self.added, self.retired, self.current)
-        return Changes(*(rows.where(F.col("_feed") == name) for rows in parts), self.any_retired)
-
-    @property
-    def touched(self) -> DataFrame:
-        return self.added.unionByName(self.retired)
-
-
-def log_changes(folder: Location, winners: DataFrame, batch_id: int) -> Changes:
-    """Record a batch of `new_winners` in `folder`, and find the rows that they replace.
-
-    A batch writes only its own partition of the log, so repeating it changes nothing. Earlier
-    partitions are searched only if some key did change its winner.
-    """
-    schema = extended(winners.schema, _batch=INTEGER)
-    added_log = PartitionedTable(folder / "added", schema, "_batch")
-    retired_log = PartitionedTable(folder / "retired", extended(schema, _until=INTEGER), "_until")
-    key, batch = ["_feed", "_key"], F.col("_batch")
-
-    added_log.write_partition(batch_id, winners)
-    versions = added_log.read()
-    added = versions.where(batch == batch_id)
-    replacing = added.where("_replaces").select(key)
-    any_retired = not replacing.isEmpty()
-    if any_retired:
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(batch.desc()))
-        earlier = versions.where(batch < batch_id).join(replacing, key, "left_semi")
-        retired_log.write_partition(
-            batch_id, earlier.withColumn("_age", age).where("_age = 1").drop("_age")
-        )
-    retirements = retired_log.read()
-    return Changes(
-        added=added,
-        retired=retirements.where(F.col("_until") == batch_id).drop("_until"),
-        current=versions.join(retirements, [*key, "_batch"], "left_anti"),
-        any_retired=any_retired,
-    )
+def of_feed(changes: DataFrame, name: str) -> DataFrame:
+    return changes.where(F.col("_feed") == name)

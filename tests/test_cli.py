@@ -1,12 +1,13 @@
 """The command line, driven as a user would from an empty folder."""
 
+import json
 import shlex
 
 import pytest
 
 from shopmart.cli import main
 from shopmart.schemas import ORDERS, TOP_PRODUCTS
-from shopmart.sources.relational import embedded_database
+from shopmart.sources.relational import RelationalWarehouse, embedded_database
 from tests.support import deliver, order, rows_of, write_raw_tables
 
 
@@ -23,7 +24,7 @@ def shopmart(landing, warehouse, folder, capsys):
     return run
 
 
-def test_two_days_in_the_life_of_a_warehouse(spark, shopmart, warehouse, folder):
+def test_two_days_in_the_life_of_a_warehouse(spark, shopmart, landing, folder):
     shopmart("generate {L} --date 2024-03-01 --orders 200")
     assert "false" not in shopmart("validate {L}")
     assert "2024-03-01" in shopmart("run {L} {W} --strict")
@@ -34,6 +35,14 @@ def test_two_days_in_the_life_of_a_warehouse(spark, shopmart, warehouse, folder)
     assert "700" in shopmart("sql {W} 'SELECT count(*) FROM stg_orders'")
     assert "mart_customer_ltv" in shopmart("counts {W}")
 
+    shopmart("sql {W} 'SELECT * FROM stg_orders' --save-to {out}/all")
+    shopmart("files {L} {W} --save-to {out}/files")
+    assert spark.read.parquet(str(folder / "all")).count() == 700
+    assert spark.read.parquet(str(folder / "files")).count() == len(landing.file_names())
+
+    shopmart("export {W} --output {out}/short --days 1 --top-products 3 --top-customers 12")
+    for report, size in {"revenue": 1, "products": 3, "customers": 12}.items():
+        assert spark.read.json(str(folder / "short" / report)).count() == size
     shopmart("export {W} --output {out}/dashboard")
     shopmart("upsert {W} --dates 2024-03-02 --output {out}/latest")
     shopmart("query revenue_anomaly_days --data {raw} --save-to {out}/days")
@@ -54,6 +63,28 @@ def test_other_ways_of_filling_the_raw_layer(spark, shopmart, warehouse, landing
         shopmart(f"copy-to-database {{W}} --url {database.url} --dates 2024-03-02 2024-03-04")
         assert rows_of(database.read(ORDERS), "order_id") == [("2",), ("4",)]
 
+        # Derby keeps each user's tables apart. The credentials are made up for the test.
+        (tmp_path / "login").write_text("# The loader's account\nuser = loader\npassword = a=b\n")
+        login = f"--properties {tmp_path / 'login'} --connections 1"
+        shopmart(f"copy-to-database {{W}} --url {database.url} --dates 2024-03-03 {login}")
+        as_loader = RelationalWarehouse(spark, database.url, {"user": "loader"})
+        assert rows_of(as_loader.read(ORDERS), "order_id") == [("3",)]
+
+
+def test_inspecting_and_mending_a_redelivery(spark, shopmart, warehouse, landing, folder):
+    header = "order_id,customer_id,total_amount,order_status,shipping_address"
+    deliver(landing, "orders_2024-03-01.csv", header, "1,5,4.00,PAID,Main St")
+    shopmart("daily --date 2024-03-01 {L} {W}")
+    deliver(landing, "orders_2024-03-01.csv", header, "1,5,6.25,PAID,Main St", "2,5,a lot")
+    deliver(landing, "orders_2024-03-01_1.csv", "channel", "web")
+    assert "a lot" in shopmart("bad-values {L}")
+    assert "total_amount" in shopmart("preview {L} {W}")
+    assert "6.25" in shopmart("repair {L} {W}")
+    assert "unknown_column" in shopmart("refused {W}")
+    spark.range(5, 6).toDF("customer_id").write.parquet(str(folder / "ids"))
+    shopmart("erase {W} --ids {out}/ids")
+    assert rows_of(warehouse.staged(ORDERS), "shipping_address") == [(None,), (None,)]
+
 
 def test_the_minimal_run_needs_no_input(shopmart, warehouse, landing):
     assert "$" in shopmart("run-minimal {L} {W} --date 2024-03-01")
@@ -68,6 +99,23 @@ def test_a_trained_model_is_kept_with_its_scores(shopmart, small_shop, folder, c
     assert "Back-test absolute error" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("model", "window"),
+    [
+        ("revenue_forecast", "learning_weeks=2"),
+        ("repeat_purchase_model", "learning_periods=1"),
+        ("customer_value_forecast", "habit_days=20"),
+    ],
+)
+def test_a_look_back_changes_the_model_alone(shopmart, small_shop, folder, model, window):
+    scores = []
+    for name, option in (("usual", ""), ("other", f"--windows {window}")):
+        shopmart(f"train {model} --data {small_shop} --output {{out}}/{name} {option}")
+        scores.append(json.loads((folder / name / "backtest.json").read_text()))
+    assert scores[0]["score"] != scores[1]["score"]
+    assert scores[0]["baseline"] == pytest.approx(scores[1]["baseline"])
+
+
 def test_failures_give_an_exit_code_and_a_reason(shopmart, caplog):
     shopmart("export {W} --output {out}/dashboard", exit_code=1)
     assert "has no table mart_revenue_daily" in caplog.text

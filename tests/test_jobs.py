@@ -38,6 +38,7 @@ def test_files_replace_only_their_own_dates(landing, warehouse):
     deliver(landing, "orders_2024-03-02_2.csv", HEADER, "c")
     deliver(landing, "orders_2024-03-03.csv", HEADER)
     deliver(landing, "orders_2024-03-04.csv", "order_id,channel", "d,web")
+    deliver(landing, "orders_2024-03-04_1.csv", "order_id,order_id", "", '"e\r\n", f\r')
     first_day = warehouse.raw_table(ORDERS).folder / f"_execution_date={FIRST}"
     untouched = data_files(first_day)
 
@@ -51,11 +52,15 @@ def test_files_replace_only_their_own_dates(landing, warehouse):
             ("orders_2024-03-04.csv", 1, "old"),
         ]
     assert data_files(first_day) == untouched
-    assert rows_of(warehouse.quarantine(ORDERS).read()) == [
-        ("orders_2024-03-04.csv", 0, "order_id,channel", "unknown or repeated columns"),
-        ("orders_2024-03-04.csv", 1, "d,web", "unknown or repeated columns"),
+    unknown = ("orders", "2024-03-04", "unknown_column", "channel")
+    repeated = ("orders", "2024-03-04", "repeated_column", "order_id")
+    assert rows_of(ingest.refused_records(warehouse)) == [
+        ("orders_2024-03-04.csv", 0, *unknown, "order_id,channel"),
+        ("orders_2024-03-04.csv", 1, *unknown, "d,web"),
+        ("orders_2024-03-04_1.csv", 0, *repeated, "order_id,order_id"),
+        ("orders_2024-03-04_1.csv", 1, *repeated, '"e\r\n", f'),
     ]
-    assert len(landing.file_names()) == 4
+    assert len(landing.file_names()) == 5
 
 
 def test_rows_may_lack_columns_but_not_invent_them_and_no_rows_change_nothing(spark, warehouse):
@@ -131,6 +136,21 @@ def test_backfill_resumes_and_reloads_only_what_is_missing_or_changed(landing, w
     assert daily_orders(warehouse) == [("2024-03-01", 2), ("2024-03-02", 1)]
 
 
+def test_backfill_notices_a_withdrawn_file_and_a_load_by_another_job(landing, warehouse):
+    def backfilled() -> list[tuple]:
+        backfill_job.backfill(FIRST, FIRST, landing, warehouse)
+        return rows_of(warehouse.read(ORDERS.raw), "order_id")
+
+    deliver_orders(landing, FIRST, 1)
+    assert backfilled() == [("1",)]
+    deliver(landing, "orders_2024-03-01_2.csv", HEADER, "2")
+    assert backfilled() == [("1",), ("2",)]
+    (landing / "orders_2024-03-01_2.csv").rename(landing / "withdrawn")
+    assert backfilled() == [("1",)]
+    load(warehouse, ORDERS, order(9))
+    assert backfilled() == [("1",)]
+
+
 def test_an_increment_equals_a_rebuild_even_after_a_stop_and_a_repeat(warehouse):
     earlier = [order(1), order(2, customer_id="2"), order(3, order_status="PENDING")]
     load(warehouse, ORDERS, *earlier, order(4, customer_id="3", order_date="2024-01-01"))

@@ -10,11 +10,20 @@ import pytest
 
 from shopmart.schemas import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from shopmart.sources.csv_batches import read_batches, write_batches
-from shopmart.sources.csv_records import read_records
-from shopmart.sources.landing import inventory, landing_files, read_delivery, validate_folder
-from tests.support import deliver, order, raw_frame, rows_of, settings
+from shopmart.sources.csv_records import SKIP_BYTE_ORDER_MARK, read_records
+from shopmart.sources.landing import (
+    inventory,
+    landing_files,
+    list_bad_values,
+    read_delivery,
+    validate_folder,
+)
+from shopmart.sources.scratch import Scratch
+from tests.support import deliver, order, raw_frame, rows_moved, rows_of, settings
 
 PAYMENT_HEADER = "payment_id,order_id,payment_method,payment_amount,payment_date,payment_status"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+BLOCK_LINES = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def test_files_are_new_resent_or_ignored(spark, landing):
@@ -62,9 +71,8 @@ def test_text_is_read_exactly_as_delivered(landing):
     ]
 
 
-@pytest.mark.parametrize(("split_bytes", "block_bits"), [("97", 12), ("997", 2), ("128m", 0)])
-def test_records_survive_being_cut_anywhere(spark, landing, monkeypatch, split_bytes, block_bits):
-    monkeypatch.setattr("shopmart.sources.csv_records.BLOCK_BITS", block_bits)
+@pytest.mark.parametrize(("split_bytes", "block_lines"), [("97", 4096), ("997", 4), ("128m", 1)])
+def test_records_survive_being_cut_anywhere(spark, landing, split_bytes, block_lines):
     rng = random.Random(3)
     pieces = ['"', '"', ",", "\n", "\n", "\r\n", "\\", " ", "é", "🎈", "\0", "text"]
 
@@ -77,20 +85,60 @@ def test_records_survive_being_cut_anywhere(spark, landing, monkeypatch, split_b
     csv.writer(text).writerows([names, *records])
     Path(str(landing), "customers_2024-03-01.csv").write_bytes(text.getvalue().encode())
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with settings(spark, {SPLIT_BYTES: split_bytes, BLOCK_LINES: str(block_lines)}):
         delivery = read_delivery(landing, CUSTOMERS)
     expected = [(number, *record) for number, record in enumerate(records, start=1)]
     assert rows_of(delivery.text_rows(), "row_seq", *names) == expected
 
 
 @pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
-def test_files_are_scanned_once(spark, landing, capsys, broadcast_threshold):
-    deliver(landing, "notes.csv", "header", '"two\nlines"')
-    records = read_records(spark, [str(landing / "notes.csv")])
+def test_files_are_scanned_once_and_whole_lines_not_shuffled(spark, landing, broadcast_threshold):
+    deliver(landing, "notes.csv", "header", '"two\nlines"', *["whole"] * 5000)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
-        assert len(records.collect()) == 2
-    records.explain()
-    assert capsys.readouterr().out.partition("Initial Plan")[0].count("FileScan") == 1
+        with rows_moved(spark) as moved:
+            records = read_records([str(landing / "notes.csv")], Scratch(spark, "test"))
+            deliver(landing, "notes.csv")
+            assert len(records.collect()) == 5002
+    assert moved["shuffled"] < 10
+
+
+@pytest.mark.parametrize("stray", ['1,12" pipe', '1,"never closed', '1,"closed"early'])
+def test_a_stray_quote_does_not_swallow_the_lines_after_it(spark, landing, stray):
+    lines = ["product_id,product_name", stray, *(f"{n},plain" for n in range(30_000))]
+    deliver(landing, "products_2024-03-01.csv", *lines)
+    with settings(spark, {SPLIT_BYTES: "100k"}):
+        delivery = read_delivery(landing, PRODUCTS)
+    refused = rows_of(delivery.refused_records(), "row_seq", "record_text", "reason")
+    assert refused == [(number, line, "stray_quote") for number, line in enumerate(lines)]
+    assert delivery.accepted_rows().isEmpty()
+
+
+def test_a_byte_order_mark_is_part_of_the_header_unless_it_is_to_be_skipped(spark, landing):
+    for number, content in enumerate(["\ufefforder_id\n1\n", "\ufefforder_id\n1", "order_id\r\n1"]):
+        Path(str(landing), f"orders_2024-03-01_{number}.csv").write_bytes(content.encode())
+
+    def extra_columns() -> list[str]:
+        return [row[4] for row in rows_of(read_delivery(landing, ORDERS).verdicts)]
+
+    assert extra_columns() == ["\ufefforder_id", "\ufefforder_id", ""]
+    with settings(spark, {SKIP_BYTE_ORDER_MARK: "true"}):
+        assert extra_columns() == ["", "", ""]
+
+
+def test_bad_values_are_listed_with_their_place_and_reason(landing):
+    huge = "9" * 19
+    records = ['x,two,"4,00",bad', "", f",1.5,{huge}", f"3,{huge}.0, ", "4, 3.0 ,4.995", "5,,"]
+    deliver(landing, "orders_2024-03-01.csv", "order_id,quantity,unit_price,quantity", *records)
+    deliver(landing, "customers_2024-03-01.csv", "customer_id", "two")
+    assert [row[1:] for row in rows_of(list_bad_values(landing))] == [
+        (1, "quantity", "orders", "two", "not_a_number"),
+        (1, "unit_price", "orders", "4,00", "not_a_number"),
+        (2, "quantity", "orders", "1.5", "not_whole"),
+        (2, "unit_price", "orders", huge, "too_large"),
+        (3, "quantity", "orders", f"{huge}.0", "too_large"),
+        (3, "unit_price", "orders", " ", "not_a_number"),
+    ]
+    assert rows_of(read_delivery(landing, ORDERS).verdicts, "bad_values") == [(6,)]
 
 
 def test_a_field_may_be_very_long(landing):
@@ -128,10 +176,10 @@ def test_validation_goes_through_all_files(landing):
         (0, "", "", 0, True, None),
         (3, "", "", 2, False, None),
         (1, "payment_id,payment_date", "", 0, False, None),
-        (1, "", "channel,order_id", 0, False, "unknown or repeated columns"),
-        (1, "", "", 0, False, "a quote does not enclose a whole field"),
-        (0, PAYMENT_HEADER, "", 0, False, "no header"),
-        (2, PAYMENT_HEADER, "", 0, False, "unknown or repeated columns"),
+        (1, "", "channel,order_id", 0, False, "unknown_column"),
+        (2, "", "", 0, False, "stray_quote"),
+        (0, PAYMENT_HEADER, "", 0, False, "no_header"),
+        (2, PAYMENT_HEADER, "", 0, False, "unknown_column"),
     ]
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from shopmart.catalog import QUERIES
 from shopmart.definitions import Definitions
-from tests.support import assert_matches_sql
+from shopmart.sources.scratch import materialize
+from tests.support import assert_matches_sql, executed_plans
 
 DEFINITIONS = Definitions()
 EXACT_QUERIES = [name for name in QUERIES if name in DEFINITIONS]
@@ -21,11 +22,18 @@ def test_ordinary_data(spark, small_shop, name):
 
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_awkward_data_on_the_paths_of_large_tables(spark, awkward_shop, name, capsys):
-    result = QUERIES[name](spark, awkward_shop)
-    assert_matches_sql(result, DEFINITIONS.statement(name), awkward_shop)
-    result.explain()
-    assert not UNSCALABLE_STEPS.search(capsys.readouterr().out)
+def test_awkward_data_on_the_paths_of_large_tables(spark, awkward_shop, name):
+    with executed_plans(spark) as plans:
+        result = QUERIES[name](spark, awkward_shop)
+        assert_matches_sql(result, DEFINITIONS.statement(name), awkward_shop)
+    assert plans
+    assert not any(map(UNSCALABLE_STEPS.search, plans))
+
+
+def test_the_plan_guard_sees_steps_whose_result_is_stored(spark):
+    with executed_plans(spark) as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert any(map(UNSCALABLE_STEPS.search, plans))
 
 
 @pytest.mark.parametrize(
@@ -45,6 +53,7 @@ def test_awkward_data_on_the_paths_of_large_tables(spark, awkward_shop, name, ca
         "product_affinity",
         "revenue_cube",
         "csv_sink",
+        "customer_erasure",
     ],
 )
 def test_empty_tables(spark, empty_shop, name):

@@ -1,5 +1,6 @@
 """Stored tables: creating, publishing, upserting, and what a failure leaves behind."""
 
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from shopmart.functions.frames import small_frame
 from shopmart.operators.staging import stage
 from shopmart.schemas import DATE, INTEGER, ORDERS, TABLES, TEXT, columns
 from shopmart.sources.partitions import PartitionedTable
-from shopmart.sources.releases import PublishedTables
+from shopmart.sources.releases import Patch, PublishedTables
 from shopmart.sources.scratch import Scratch, shared_folder
 from shopmart.sources.warehouse import MissingTableError, Warehouse
 from tests.support import Stopped, data_files, order, raw_frame, rows_of, stop
@@ -72,6 +73,27 @@ def test_tables_are_published_together_or_not_at_all(spark, folder):
     assert sizes() == [3, 1]
 
 
+def test_patches_are_merged_compacted_and_kept_for_slow_readers(spark, folder, monkeypatch):
+    monkeypatch.setattr("shopmart.sources.releases.PATCHES_PER_LEVEL", 3)
+    rng, tables = random.Random(1), PublishedTables(folder, history=4)
+    expected = {key: (key, None, "base") for key in range(10)}
+    tables.publish({"notes": small_frame(spark, expected.values(), NOTES)})
+    readers = []
+    for turn in range(20):
+        removed, *changed = keys = rng.sample(range(14), 3)
+        rows = {key: (key, None, str(turn)) for key in changed}
+        expected = {key: row for key, row in (expected | rows).items() if key != removed}
+        keys = small_frame(spark, zip(keys), columns(key=INTEGER))
+        tables.publish({"notes": Patch(keys, small_frame(spark, rows.values(), NOTES))})
+        readers.append((tables.read("notes", NOTES), sorted(expected.values())))
+        slow_reader, its_rows = readers[max(turn - 3, 0)]
+        assert rows_of(slow_reader) == its_rows
+    assert rows_of(tables.read("notes", NOTES, keys)) == sorted(rows.values())
+    assert len(tables.release().live["notes"]) <= 6
+    assert len((folder / "_releases").file_names()) == 4
+    assert len(list(Path(str(folder), "notes").iterdir())) <= 9
+
+
 def test_upsert_moves_keys_and_leaves_other_partitions_untouched(spark, table):
     untouched = data_files(table.folder / f"day={TUESDAY}")
     table.upsert(small_frame(spark, [(1, MONDAY, None), (4, FRIDAY, "e")], NOTES), "key")

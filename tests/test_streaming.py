@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shopmart.catalog import LIVE_TABLES
 from shopmart.schemas import (
     CUSTOMER_LTV,
     CUSTOMERS,
@@ -21,6 +22,9 @@ from shopmart.schemas import (
     TOP_PRODUCTS,
 )
 from shopmart.snapshot import Snapshot
+from shopmart.sources import releases
+from shopmart.sources.files import Location
+from shopmart.sources.scratch import materialize
 from shopmart.streaming.base import LiveTable, raw_stream
 from shopmart.streaming.checks import LiveLoadChecks
 from shopmart.streaming.ingest import watch_landing
@@ -28,7 +32,7 @@ from shopmart.streaming.marts import LiveCustomerLtv, LiveRevenueDaily, LiveTopP
 from shopmart.streaming.payments import LivePaymentMatches
 from shopmart.streaming.staging import LiveStagedOrders
 from tests.awkward import awkward_rows
-from tests.support import Stopped, deliver, order, raw_frame, raw_table, rows_of
+from tests.support import Stopped, deliver, order, raw_frame, raw_table, rows_moved, rows_of, stop
 
 
 class Arrivals(Snapshot):
@@ -39,23 +43,36 @@ class Arrivals(Snapshot):
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(raw_table(entity, rows), folder / f"{uuid4()}.parquet")
 
-    def drain(self, table: LiveTable) -> list[tuple]:
+    def catch_up(self, table: LiveTable) -> None:
         streams = {entity: raw_stream(entity, self.folder(entity)) for entity in ENTITIES}
         table.start(streams).awaitTermination()
+
+    def drain(self, table: LiveTable) -> list[tuple]:
+        self.catch_up(table)
         return rows_of(table.read())
 
     def crash(self, table: LiveTable, monkeypatch) -> None:
-        """Store the waiting batch, but die before Spark records it as done."""
+        """Die between the batch's tables, before their release, and before Spark records it."""
         apply = table.apply
 
         def apply_and_stop(batch, batch_id):
             apply(batch, batch_id)
             raise Stopped
 
-        with monkeypatch.context() as patch:
-            patch.setattr(table, "apply", apply_and_stop)
-            with pytest.raises(StreamingQueryException, match="Stopped"):
-                self.drain(table)
+        def write_one_table_and_stop(_spark, write, names):
+            write(next(iter(names)))
+            raise Stopped
+
+        moments = [
+            (releases, "concurrently", write_one_table_and_stop),
+            (Location, "replace_text", stop),
+            (table, "apply", apply_and_stop),
+        ]
+        for moment in moments:
+            with monkeypatch.context() as patch:
+                patch.setattr(*moment)
+                with pytest.raises(StreamingQueryException, match="Stopped"):
+                    self.drain(table)
 
 
 @pytest.fixture
@@ -98,6 +115,39 @@ def test_shuffled_arrivals_and_a_crash(shop, folder, monkeypatch, make_table, ba
     assert shop.drain(table) == rows_of(batch_result(shop))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("name", sorted(set(LIVE_TABLES) - {"load_checks"}))
+def test_a_batch_costs_the_same_after_twenty_times_the_history(spark, shop, folder, name):
+    def add_history(ids: range) -> None:
+        keys = [{"customer_id": str(n), "product_id": str(n)} for n in ids]
+        shop.add(ORDERS, *(loaded_on(5, order(n, **key)) for n, key in zip(ids, keys)))
+        shop.add(CUSTOMERS, *(loaded_on(5, {"customer_id": str(n)}) for n in ids))
+        shop.drain(table)
+
+    def cost_of_a_batch(key: int) -> int:
+        """An earlier and a later copy, so that the key is replaced whichever of them wins."""
+        shop.add(ORDERS, *(loaded_on(day, order(key, "50", customer_id="2")) for day in (1, 9)))
+        with rows_moved(spark) as moved:
+            shop.catch_up(table)
+        return moved["shuffled"] + moved["written"]
+
+    shop.add(PRODUCTS, *({"product_id": str(n)} for n in range(4000)))
+    table = LIVE_TABLES[name](folder / "live", shop)
+    add_history(range(200))
+    early = cost_of_a_batch(100)
+    add_history(range(200, 4000))
+    assert cost_of_a_batch(101) <= 1.2 * early + 5
+
+
+def test_an_outsider_moves_up_when_a_leader_loses_revenue(shop, folder):
+    shop.add(PRODUCTS, *({"product_id": str(n)} for n in (1, 2, 3)))
+    table = LiveTopProducts(folder / "live", materialize(shop.staged(PRODUCTS)), limit=2)
+    shop.add(ORDERS, *(order(n, str(10 * n), product_id=str(n)) for n in (1, 2, 3)))
+    shop.drain(table)
+    shop.add(ORDERS, order(4, "-25", product_id="3"))
+    assert [(row[0], row[-1]) for row in shop.drain(table)] == [(1, 2), (2, 1)]
+
+
 def test_corrections_take_back_what_older_versions_added(shop, folder):
     table = LiveRevenueDaily(folder / "live", keep="last")
     first = [order(1), order(2, None), order(3, order_date="2024-02-01"), order(4, order_date=None)]

@@ -4,7 +4,7 @@ import pytest
 
 from shopmart.schemas import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
 from shopmart.snapshot import Snapshot
-from shopmart.sources import queries, synthetic
+from shopmart.sources import demo_copy, synthetic
 from tests.support import rows_of
 
 TODAY = date(2024, 3, 1)
@@ -56,10 +56,10 @@ def test_rows_depend_on_the_seed_but_not_on_partitioning(spark):
 def test_a_made_up_copy_keeps_the_real_keys_and_has_no_orphans(spark, awkward_shop):
     shop = Snapshot(spark, awkward_shop)
     copies = {
-        ORDERS: queries.generate_orders(spark, awkward_shop),
-        CUSTOMERS: queries.generate_customers(spark, awkward_shop),
-        PRODUCTS: queries.generate_products(spark, awkward_shop),
-        PAYMENTS: queries.generate_payments(spark, awkward_shop),
+        ORDERS: demo_copy.generate_orders(spark, awkward_shop),
+        CUSTOMERS: demo_copy.generate_customers(spark, awkward_shop),
+        PRODUCTS: demo_copy.generate_products(spark, awkward_shop),
+        PAYMENTS: demo_copy.generate_payments(spark, awkward_shop),
     }
     for entity, rows in copies.items():
         assert rows.schema.simpleString() == entity.delivered.simpleString()
@@ -74,4 +74,4 @@ def test_a_made_up_copy_is_delivered_as_valid_files(spark, awkward_shop):
     sizes = {entity.name: shop.staged(entity).count() for entity in (ORDERS, CUSTOMERS, PRODUCTS)}
     sizes["payments"] = sizes["orders"]
     expected = sorted((name, size, True) for name, size in sizes.items())
-    assert rows_of(queries.generate_dataset(spark, awkward_shop)) == expected
+    assert rows_of(demo_copy.generate_dataset(spark, awkward_shop)) == expected

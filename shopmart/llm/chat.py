@@ -95,8 +95,9 @@ def format_conversations(
     Turns are ordered by `turn` with nulls last, then by role and text. A null role or text is
     empty, and a repeated row is one more turn. Rows without a `conv_id` are left out.
     """
-    texts = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+    texts = [F.col(name).cast("string") for name in ("role", "text")]
     rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts).where("conv_id IS NOT NULL")
+    rows = rows.fillna({"role": "", "text": ""})
     huge = rows.groupBy("conv_id").count().where(F.col("count") > budget.section_turns)
     huge = materialize(huge)
     order = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
@@ -111,7 +112,7 @@ def format_conversations(
     shared = share_vocabulary(turns.sparkSession, vocabulary)
     work = partial(_format_sections, budget=budget, vocabulary=shared)
     columns = ["conv_id", "section", "position", "role", "text"]
-    return stack(map_batches(rows.select(columns), work, WINDOWS) for rows in sections)
+    return stack(map_batches(some.select(columns), work, WINDOWS) for some in sections)
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:

@@ -46,9 +46,9 @@ def find_contamination(
         fingerprint = partial(_item_prints, window=window, gram=gram)
         items = map_blocks(items, fingerprint, f"item_id string, prints {PRINTS}")
         items = scratch.store(items.select("item_id", F.inline("prints")))
-        spans = dict(items.groupBy("span").count().collect())
-        sieve = _bloom_filter(items, sum(spans.values()))
-        fingerprint = partial(_document_prints, spans=sorted(spans) or [window], gram=gram, sieve=sieve)
+        counts = dict(items.groupBy("span").count().collect()) or {window: 0}
+        sieve = _bloom_filter(items, sum(counts.values()))
+        fingerprint = partial(_document_prints, spans=sorted(counts), gram=gram, sieve=sieve)
         schema = f"doc_id long, n_words long, prints {PRINTS}"
         printed = scratch.store(map_blocks(identified(texts_of(docs)), fingerprint, schema))
         hits = _extended(printed.select("doc_id", F.inline("prints")), items, gram)
@@ -62,7 +62,7 @@ def find_contamination(
 
 
 def _extended(prints: DataFrame, items: DataFrame, gram: int) -> DataFrame:
-    """Join the fingerprints, grow each hit while the words agree, and keep those of a whole span."""
+    """Join the fingerprints, grow each hit while the words agree, and keep whole spans."""
 
     def agreeing(side: str) -> Column:
         differs = F.zip_with(side, f"item_{side}", lambda ours, theirs: ours != theirs)

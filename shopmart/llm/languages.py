@@ -90,7 +90,9 @@ def infer_mixture(evidence: np.ndarray, penalty: float) -> dict[int, float]:
     # No mixture has a log-likelihood above 0, which often ends the search before it starts.
     while fit + cost < 0:
         likelihoods = np.exp(evidence)
-        gains = np.maximum(evidence - np.log(likelihoods[:, chosen] @ shares)[:, None], 0).sum(axis=0)
+        # A language can gain no more than by taking over every segment that it explains better.
+        explained = np.log(likelihoods[:, chosen] @ shares)
+        gains = np.maximum(evidence - explained[:, None], 0).sum(axis=0)
         rivals = [n for n in np.flatnonzero(gains > cost).tolist() if n not in chosen]
         trials = {n: _maximize(likelihoods[:, [*chosen, n]]) for n in rivals}
         best = max(trials, key=lambda n: trials[n][0], default=None)
@@ -150,7 +152,8 @@ def _evidence(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarr
     evidence = np.empty((len(starts), table.shape[1]))
     for first in range(0, len(starts), step):
         some = borders[first : first + step + 1]
-        scores = sum(table.take(buckets, axis=0) for buckets in _buckets(windows[some[0] : some[-1]]))
+        grams = _buckets(windows[some[0] : some[-1]])
+        scores = sum(table.take(buckets, axis=0) for buckets in grams)
         evidence[first : first + step] = np.add.reduceat(scores, some[:-1] - some[0])
     # Each byte lies in sum(ORDERS) n-grams, but is evidence only once.
     evidence = (evidence - evidence.max(axis=1, keepdims=True)) / sum(ORDERS)

@@ -108,7 +108,7 @@ SENTENCES = {
     "apache-terms": "(?:obtain a copy of|distributed under|see) the license (?:at|is|for the)",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
-    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification",
     "bsd-source": "redistributions of source code must retain",
     "bsd-binary": "redistributions in binary form must reproduce",

@@ -104,6 +104,6 @@ def _pattern(rule: Rule) -> str:
 
 def _first_rule(notice: Column, rules: Sequence[Rule]) -> Column:
     def outcome(rule: Rule) -> Column:
-        return F.struct(F.lit(rule.license).alias("license"), F.lit(rule.category).alias("category"))
+        return F.named_struct(*map(F.lit, ["license", rule.license, "category", rule.category]))
 
     return F.coalesce(*[F.when(notice.rlike(f"^{_pattern(r)}$"), outcome(r)) for r in rules])

@@ -61,11 +61,12 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The row that `near_duplicates` keeps of each component, and only once if it is repeated."""
     groups = near_duplicates(docs, minhash)
-    repeated = materialize(groups.where("kept").groupBy("doc_id").count().where("count > 1"))
-    single = without(docs, groups.where("NOT kept").select("doc_id").union(repeated.select("doc_id")))
+    counts = groups.where("kept").groupBy("doc_id").count()
+    repeated = materialize(counts.where("count > 1").select("doc_id"))
+    single = without(docs, groups.where("NOT kept").select("doc_id").union(repeated))
     if repeated.isEmpty():
         return single
-    copies = matching(docs.select("doc_id", F.struct("*").alias("row")), repeated.select("doc_id"))
+    copies = matching(docs.select("doc_id", F.struct("*").alias("row")), repeated)
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
     return single.union(copies.withColumn("number", number).where("number = 1").select("row.*"))
 

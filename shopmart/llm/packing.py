@@ -73,9 +73,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     plan = plan_slots(dict(rows.groupBy(clamped).count().collect()), capacity)
     schema = StructType([StructField(name, LongType()) for name in Slots._fields])
 
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     lanes = rows.groupBy("length", "lane").count()
-    lanes = lanes.select("length", "lane", earlier_lanes.alias("earlier"))
+    lanes = lanes.select("length", "lane", (so_far - F.col("count")).alias("earlier"))
     in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
     return (
         rows.join(lanes, ["length", "lane"])
@@ -93,12 +93,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `token_ids`, and the `doc_ids` and `offsets` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
+    joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            joined.alias("token_ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

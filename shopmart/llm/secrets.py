@@ -148,7 +148,7 @@ def redact_secrets(
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
         found = scanner.scan(texts)
-        masked = [_masked(texts[row].as_py(), spans, mask) for row, spans in enumerate(found) if spans]
+        masked = [_masked(texts[n].as_py(), spans, mask) for n, spans in enumerate(found) if spans]
         is_masked = pa.array(map(bool, found), pa.bool_())
         return pc.replace_with_mask(texts, is_masked, pa.array(masked, texts.type))
 

@@ -59,7 +59,7 @@ def map_groups(
 
 
 def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Cut batches that are sorted by integer `keys` anew, between groups, and give their offsets."""
+    """Cut batches that are sorted by integer `keys` anew, between groups, with their offsets."""
 
     def with_offsets(pieces: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
         rows = pa.concat_batches(pieces) if len(pieces) > 1 else pieces[0]

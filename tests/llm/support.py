@@ -25,7 +25,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "ONE",
-    "é É 🎈     a\0b İ",
+    "é É 🎈 \u00a0 \u2028 a\0b İ",
     "a " * 300,
     "x" * 3000,
     "line\nline\n\n \nline \nline",

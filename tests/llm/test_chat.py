@@ -48,12 +48,12 @@ def test_windows_end_between_turns_and_repeat_what_the_limits_allow():
 @pytest.mark.usefixtures("without_broadcasts", "tiny_batches")
 def test_every_turn_is_new_once_and_every_answer_trained_on_once(spark):
     rng = random.Random(1)
-    conversations = [[("system", "alone")], [("assistant", FORGERY), (f"a\nb{TURN_END}", "odd role")]]
+    conversations = [[("system", "alone")], [("assistant", FORGERY), (f"a\nb{TURN_END}", "odd")]]
     conversations.append([("assistant", text or "") for text in ODD_TEXTS])
     for size in (2, 9, 10, 11, 20, 75):
         chat = [(("user", "assistant")[n % 2], prose(rng, rng.randint(0, 9))) for n in range(size)]
         conversations += [chat, [("system", "Be brief."), *chat]]
-    rows = [(c, 3 * n, *turn) for c, chat in enumerate(conversations) for n, turn in enumerate(chat)]
+    rows = [(c, 3 * n, *t) for c, chat in enumerate(conversations) for n, t in enumerate(chat)]
     rng.shuffle(rows)
     turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS position", "2 AS count")
     budget = Budget(tokens=90, history_turns=2, history_tokens=40, section_turns=10)

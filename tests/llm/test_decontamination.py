@@ -56,8 +56,8 @@ def test_every_shared_window_is_found(spark, gram):
         parts = [prose(rng, rng.choice([0, 3, 20])), quoted.upper(), rng.choice(["", quoted])]
         texts.append(" ".join(parts))
 
-    result = find_contamination(documents(spark, texts), spark.createDataFrame(items, ITEMS), 10, gram)
-    found = rows_of(result)
+    benchmark = spark.createDataFrame(items, ITEMS)
+    found = rows_of(find_contamination(documents(spark, texts), benchmark, gram=gram))
     assert all(a.end < b.start for row in found for a, b in zip(row[2], row[2][1:]))
     listed = [(*row[:2], [n for span in row[2] for n in range(*span)], row[3]) for row in found]
     assert listed == every_window_hits(texts, items)

@@ -38,7 +38,7 @@ def test_proportions_of_mixed_documents(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    rows = [None, "", "123 -- 456", "🎈 ½  ", {"doc_id": None}, {"doc_id": None}]
+    rows = [None, "", "123 -- 456", "🎈 ½ \u00a0", {"doc_id": None}, {"doc_id": None}]
     found = rows_of(identify_languages(documents(spark, rows), model))
     assert model.languages == sorted(LETTERS)
     assert [row[1:] for row in found] == [("und", 0.0, [])] * 6
@@ -75,7 +75,8 @@ def test_held_out_documents_are_predicted_well_and_never_learned_from(spark, med
     result = language_predictions(spark, medium_shop)
     predicted = by_id(result.where("held_out"), "lang_pred")
     assert set(predicted) == held_out
-    assert np.mean([predicted[r["doc_id"]] == r["lang"] for r in rows if r["doc_id"] in held_out]) > 0.98
+    hits = [predicted[row["doc_id"]] == row["lang"] for row in rows if row["doc_id"] in held_out]
+    assert np.mean(hits) > 0.98
     assert result.where("score < 0 OR score > 1").isEmpty()
 
     mislabelled = [row | {"lang": "wrong"} if row["doc_id"] in held_out else row for row in rows]

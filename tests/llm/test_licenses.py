@@ -11,8 +11,8 @@ from tests.support import rows_of
 
 MIT = [
     "Copyright (c) 2020 Example Inc.",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, "
-    "to deal in the Software without restriction, subject to the following conditions:",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    "software, to deal in it without restriction, subject to the following conditions:",
     "The above copyright notice and this permission notice shall be included in all copies.",
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.',
 ]

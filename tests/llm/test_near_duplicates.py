@@ -94,4 +94,5 @@ def test_the_first_batch_prunes_most_unlike_pairs_and_later_ones_the_rest():
     signatures = signature_pairs(minhash, 30, 300)
     first_matches = (signatures[::2, :BATCH] == signatures[1::2, :BATCH]).sum(axis=1)
     assert (first_matches < minhash.least_matches[0]).mean() > 0.9
-    assert not any(len(minhash.survivors(signatures, n, np.array([n + 1]))) for n in range(0, 600, 2))
+    for first in range(0, 600, 2):
+        assert not len(minhash.survivors(signatures, first, np.array([first + 1])))

@@ -51,8 +51,9 @@ def gapless_fills(places: list[tuple]) -> list[int]:
 def test_encoding_word_by_word_changes_no_id(name, monkeypatch):
     monkeypatch.setattr("shopmart.llm.tokens.MAX_REMEMBERED_BYTES", 1000)
     rng = random.Random(1)
-    pieces = [" ", " ", "\n", "\n", "\t", "\r", " ", " ", "　", "\x1c", "\x85", "\0"]
-    pieces += ["the", "A", "é", "🎈", "日本", "12", ".", ",", "!", "'s", "'", "ll", "<", "<|endoftext|>"]
+    pieces = [" ", " ", "\n", "\n", "\t", "\r", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85", "\0"]
+    pieces += ["the", "A", "é", "🎈", "日本", "12", ".", ",", "!", "'s", "'", "ll", "<"]
+    pieces += ["<|endoftext|>", "×", "ßÿ", "Жя", "Ωα"]
     encoder = Encoder(definition(name))
     for _ in range(2):
         texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=n % 25)) for n in range(3000))]

@@ -104,7 +104,8 @@ def test_a_corpus_is_restored_exactly(spark):
     rows = [*ODD_TEXTS, *texts, prose(rng, 50_000) + " " + texts[0]]
     docs = documents(spark, rows + [{"doc_id": None, "text": texts[0]}] * 2)
     rewritten = pseudonymize(docs, KEY)
-    assert not any(value in (text or "") for (text,) in rows_of(rewritten, "text") for value in values)
+    everything = str(rows_of(rewritten, "text"))
+    assert not any(value in everything for value in values)
     restored = pseudonymize(rewritten, KEY, restore=True)
     assert rows_of(restored, "doc_id", "text") == rows_of(docs, "doc_id", "text")
     with pytest.raises(ValueError, match="16 bytes"):

@@ -23,14 +23,14 @@ def plain_counts(text: str) -> tuple[int, ...]:
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(8)}
+    repeated = {n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(8)}
     symbols = len(re.findall(r"[#*$%&|<>]", text))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_equal_plain_counting(spark):
     rng = random.Random(1)
-    pieces = ["a ", "b ", "a\n", "é🎈 ", "<#>", "\r\n", " ", "a-rather-long-word-of-many-bytes "]
+    pieces = ["a ", "b ", "a\n", "é🎈 ", "<#>", "\r\n", "\u00a0", "a-long-word-of-many-bytes "]
     texts = ["".join(rng.choices(pieces, [9, 9, 2, 1, 1, 1, 1, 1], k=n)) for n in range(200)]
     texts += [*ODD_TEXTS, *texts[-5:], prose(rng, 60_000)]
     names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -52,7 +52,7 @@ def test_estimates_ignore_a_fifth_of_outliers_and_match_the_best_subset(spark):
     sound = rng.multivariate_normal([3, -1], covariance, 4000)
     large = np.vstack([sound, rng.normal([6, -4], 0.2, (1000, 2))])
     circle = np.linspace(0, 2 * np.pi, 9, endpoint=False)
-    small = np.vstack([np.column_stack([np.cos(circle), np.sin(circle)]), [[9, 9], [9, 8], [-7, 9]]])
+    small = np.array([*zip(np.cos(circle), np.sin(circle)), (9, 9), (9, 8), (-7, 9)])
     groups = {"large": large, "small": small, "constant": np.ones((50, 2))}
     rows = [(n, name, *p.tolist()) for name, points in groups.items() for n, p in enumerate(points)]
     points = spark.createDataFrame(rows, "doc_id long, group string, x double, y double")

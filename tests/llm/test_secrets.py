@@ -16,7 +16,9 @@ from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, write_co
 from tests.support import rows_of
 
 RANDOM_KEY = "q7Zp3LxV9mKw2TfB8rYd5NcH1sGj6UeA"
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def known_shapes(text: str) -> tuple:
@@ -24,7 +26,7 @@ def known_shapes(text: str) -> tuple:
     access = [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     hexes = [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     kinds = {"assign": assign, "access": access, "hex": hexes}
-    spans = sorted((a, n, f"{kind}:{a}:{b}") for n, kind in enumerate(kinds) for a, b in kinds[kind])
+    spans = sorted((a, n, f"{k}:{a}:{b}") for n, k in enumerate(kinds) for a, b in kinds[k])
     digest = sha256(",".join(span for *_, span in spans).encode()).hexdigest()
     return len(assign), len(access), len(hexes), digest
 

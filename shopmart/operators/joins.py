@@ -53,22 +53,25 @@ def lookup(
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is in `keys`, a table of one column, shuffling few of the others.
+    """The rows whose key is in `keys`, a table of one column, shuffling few of the others."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
+    return thinned(rows, keys).join(keys, keys.columns, "left_semi").select(rows.columns)
+
 
-    Keys that are too many to broadcast are first summed up in a Bloom filter, a table of at most
-    `FILTER_CELLS` 64-bit cells, which thins `rows` at their scan. It holds back nearly all other
-    rows up to ten million keys, and ever fewer beyond that.
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in `keys` and some others, found without shuffling any of them.
+
+    The keys are summed up in a Bloom filter, a table of at most `FILTER_CELLS` 64-bit cells. It
+    holds back nearly all other rows up to ten million keys, and ever fewer beyond that.
     """
     [key] = keys.columns
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi").select(rows.columns)
     cell = F.pmod(F.shiftright(F.xxhash64(key), 24), F.lit(FILTER_CELLS))
     draws = [f"shiftleft(1L, int(shiftright(xxhash64({key}), {6 * n}) & 63))" for n in range(4)]
     bits = F.expr(" | ".join(draws))
     cells = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    thinned = rows.join(F.broadcast(cells), may_match, "left_semi")
-    return thinned.join(keys, key, "left_semi").select(rows.columns)
+    return rows.join(F.broadcast(cells), may_match, "left_semi")
 
 
 def stored_rows(table: DataFrame, keys: DataFrame) -> DataFrame:

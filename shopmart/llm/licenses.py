@@ -60,7 +60,8 @@ def scan_licenses(
     notices = F.array_distinct(F.regexp_extract_all(sequence, F.lit(any_rule), 1))
     stated = F.transform(notices, lambda notice: _first_rule(notice, rules))
     strictest = [F.when(F.array_contains("stated.category", name), name) for name in CATEGORIES]
-    fallback = F.when(F.array_contains("ids", UNKNOWN), UNKNOWN).otherwise("none")
+    telling = F.array_except("ids", F.lit([OTHER, *PREAMBLE]))
+    fallback = F.when(F.size(telling) > 0, UNKNOWN).otherwise("none")
     return (
         texts_of(docs)
         .select("doc_id", ids.alias("ids"))

@@ -104,7 +104,7 @@ def _social_security(value: str, cipher: Feistel) -> str | None:
 
 
 def _phone(value: str, cipher: Feistel) -> str:
-    """Keeps the country code, so a North American number is the same with or without it."""
+    """Keeps up to two digits of a country code. A US number is the same with or without its 1."""
     number = _digits(value)
     if value.startswith("+"):
         code = 1 if number[0] in "17" else 2

@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = SHARD_
         raise ValueError("A shard must hold at least four windows of at least one byte")
     spark = docs.sparkSession
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
-    passages = identified(texts).withColumn("start", F.lit(0).cast("long"))
+    passages = _in_passages(identified(texts), window, shard_bytes)
     anchor, found = max(2 * window // 5, 1), []
     with freeing_shuffles(spark), Scratch(spark, "repeats") as scratch:
         while not found or not passages.isEmpty():
@@ -65,6 +65,18 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = SHARD_
     return map_blocks(texts.join(removed, "doc_id", "left"), _cut, schema, SHARD_BYTES)
 
 
+def _in_passages(texts: DataFrame, window: int, size: int) -> DataFrame:
+    """Each text in overlapping passages of `size` windows, so that no step holds a huge one."""
+
+    def passage(start: Column) -> Column:
+        text = F.col("text").substr(start + 1, F.lit(size + window - 1))
+        return F.struct(start.cast("long").alias("start"), text.alias("text"))
+
+    last = F.length("text") - window
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(size)))
+    return texts.select("doc_id", F.inline(F.transform(starts, passage)))
+
+
 def _judge(
     passages: DataFrame, window: int, anchor: int, shard_bytes: int, results: Scratch, seed: int
 ) -> DataFrame:

@@ -42,8 +42,9 @@ CASES = [
     (comment(MIT[:2] + MIT[3:], "# "), ["MIT-0"], "permissive"),
     (comment(BSD, "// "), ["BSD-3-Clause"], "permissive"),
     (comment(BSD[:4]), ["BSD-2-Clause"], "permissive"),
-    (comment([BSD[1], BSD[3], BSD[2]]), [], "none"),
-    (comment([BSD[1], BSD[2], "Use for evil is forbidden.", BSD[3]]), [], "none"),
+    (comment([BSD[1], BSD[3], BSD[2]]), [], "unknown"),
+    (comment([BSD[1], BSD[2], "Use for evil is forbidden.", BSD[3]]), [], "unknown"),
+    (MIT[0], [], "none"),
     (comment([GNU.format("", LATER.format(2))]), ["GPL-2.0-or-later"], "copyleft"),
     (comment([GNU.format("Lesser ", LATER.format(2.1))]), ["LGPL-2.1-or-later"], "copyleft"),
     (comment([GNU.format("Affero ", "version 3")]), ["AGPL-3.0-only"], "copyleft"),

@@ -43,6 +43,7 @@ def test_crowds_that_exceed_a_shard_lose_nothing(spark, window, shard_bytes):
     rng = random.Random(2)
     copy, line = prose(rng, 25), prose(rng, 5)[:14]
     texts = [copy] * 60 + [prose(rng, 3, "ab") + line + prose(rng, 3, "ab") for _ in range(150)]
+    texts += [prose(rng, 450) * 2, "ab" * 2500]
     rng.shuffle(texts)
     result = remove_repeats(documents(spark, texts), window, shard_bytes)
     assert rows_of(result) == without_repeats(texts, window)

@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmart.sources.scratch import materialize
+
+# Enough for any rejects among 128 million consecutive ids, in a table of 32 MB.
+MAX_BROADCAST_CELLS = 2_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -20,9 +25,18 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The identified rows of `docs`, with all their columns, whose `doc_id` is not rejected."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
-    return identified(docs).join(ids, F.col("doc_id") == ids["rejected_id"], "left_anti")
+    """The identified rows of `docs`, with all their columns, whose `doc_id` is not rejected.
+
+    The ids are packed into an exact bitmap of 64-bit cells. If that has few enough cells, it is
+    broadcast and the texts stay where they are. Otherwise the texts are shuffled to it.
+    """
+    cell = F.expr("shiftright(bigint(doc_id), 6)")
+    bit = F.expr("shiftleft(1L, int(bigint(doc_id) & 63))")
+    bitmap = materialize(rejected.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
+    is_rejected = (cell == bitmap["cell"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    if bitmap.count() <= MAX_BROADCAST_CELLS:
+        bitmap = F.broadcast(bitmap)
+    return identified(docs).join(bitmap, is_rejected, "left_anti")
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

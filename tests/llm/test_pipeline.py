@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shopmart.llm import queries
+from shopmart.llm.corpus import without
 from tests.llm.support import ODD_TEXTS, documents, prose, write_corpus
 from tests.llm.test_packing import definition
 from tests.support import rows_of
@@ -48,6 +49,16 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     assert text == leaky.replace("0123456789abcdef", "[SECRET]")
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("max_cells", [0, 100])
+def test_exactly_the_rejected_ids_are_removed(spark, monkeypatch, max_cells):
+    monkeypatch.setattr("shopmart.llm.corpus.MAX_BROADCAST_CELLS", max_cells)
+    ids = [-(2**63), *range(-70, 130), 2**63 - 1]
+    docs = documents(spark, [{"doc_id": doc_id} for doc_id in ids]).selectExpr("*", "1 AS cell")
+    rejected = spark.createDataFrame(zip(ids[::3] * 2), "doc_id long")
+    assert rows_of(without(docs, rejected), "doc_id") == [(n,) for n in ids if n not in ids[::3]]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
 def test_later_stages_cope_with_odd_rows_on_their_own(spark, tmp_path, name, stage):
     docs = documents(spark, [None, "", {"lang": None, "source": None}, "x" * 100_000])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopmart.llm.minhash import SIGNATURE_TYPE, MinHash
 from shopmart.llm.tasks import Columns, map_groups
 from shopmart.operators.components import connected_components
-from shopmart.operators.joins import lookup
+from shopmart.operators.joins import lookup, thinned
 from shopmart.sources.scratch import Scratch
 
 
@@ -50,6 +50,7 @@ def link_groups(
         if divided.isEmpty():
             return components
         seats = _stray_tiles(lookup(crowds, "doc_id", {"group": divided}, "inner"))
+        sketches = thinned(sketches, crowds.select("doc_id"))
         return connected_components(components.union(_links(seats, sketches, minhash)))
 
 

@@ -21,10 +21,10 @@ from shopmart.llm.corpus import identified, texts_of, without
 from shopmart.llm.linking import link_groups
 from shopmart.llm.minhash import SIGNATURE_TYPE, MinHash
 from shopmart.llm.tasks import Columns, binaries, map_blocks
-from shopmart.operators.joins import lookup, matching
+from shopmart.operators.joins import lookup, matching, thinned
 from shopmart.sources.scratch import Scratch, freeing_shuffles, materialize
 
-BLOCK_DOCS = 256
+BLOCK_DOCS = 512
 # In a block, a long document counts once for every so many shingles.
 SHINGLES_PER_DOC = 4096
 
@@ -42,11 +42,11 @@ def near_duplicates(
     spark, texts = docs.sparkSession, identified(texts_of(docs))
     with freeing_shuffles(spark), Scratch(spark, "minhash") as scratch:
         sketches = scratch.store(_sketches(texts, minhash, with_shingles=False))
-        firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id"))
-        firsts = scratch.store(firsts.toDF("digest", "doc_id"))
-        signatures = sketches.select("doc_id", "signature").join(firsts, "doc_id", "left_semi")
-        signatures = scratch.store(signatures.distinct())
+        copies = sketches.where("n_shingles > 0").groupBy("digest", "signature")
+        firsts = scratch.store(copies.agg(F.min("doc_id").alias("doc_id")))
+        signatures = firsts.select("doc_id", "signature")
         candidates = _buckets(signatures, minhash, scratch)
+        signatures = thinned(signatures, candidates.select("doc_id"))
         plausible = link_groups(candidates, signatures, minhash, block_docs)
         confirmed = _confirm(plausible, texts, minhash, block_docs, scratch)
         names = firsts.join(confirmed.toDF("doc_id", "parent"), "doc_id", "left").select(
@@ -98,7 +98,7 @@ def _confirm(
     sets = _sketches(matching(texts, members.select("doc_id")), minhash, with_shingles=True)
     sets = scratch.store(sets.drop("digest"))
     weights = sets.select("doc_id", F.ceil(F.col("n_shingles") / SHINGLES_PER_DOC).alias("weight"))
-    members = scratch.store(members.join(weights, "doc_id"))
+    members = members.join(weights, "doc_id")
     return link_groups(members, sets.drop("n_shingles"), minhash, block_docs)
 
 

@@ -1,11 +1,14 @@
 """Token ids from a public `tokenizers` vocabulary, with each distinct word encoded only once."""
 
+import codecs
 import json
 import os
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,14 +21,21 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 # Large blocks repeat more of their words.
 TOKEN_BLOCK_BYTES = 1 << 22
-MAX_REMEMBERED_BYTES = 1 << 26
-BYTES_PER_ENTRY = 120
-WORDS_PER_CALL = 2048
+MAX_REMEMBERED_BYTES = 1 << 25
+WORDS_PER_CALL = 256
 
 LETTER = byte_class(rb"[A-Za-z]")
 STOP = byte_class(rb"[.,;:!?]")
 # The first bytes of all white space in UTF-8, and of special tokens such as <|endoftext|>.
 MAY_JOIN_SPACE = byte_class(rb"[\x00-\x20\xC2\xE1-\xE3<]")
+# A word that a byte-level tokenizer does not split any further.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωА-я]+$"
+
+# A byte-level vocabulary spells a visible byte as in Latin-1, and the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_ALPHABET = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -46,9 +56,12 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splits_at_words = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
+        self._merger = Tokenizer(self._tokenizer.model)
+        vocabulary = self._tokenizer.get_vocab()
+        self.vocabulary_size = max(vocabulary.values()) + 1
+        self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the texts, and their ids end to end."""
@@ -56,11 +69,10 @@ class Encoder:
         data = np.frombuffer(texts.data, np.uint8)
         cuts = self._cuts(texts, data)
         words = binaries(cuts, data).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        used = words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(offsets_of(sizes)[used], sizes[used])]
-        return offsets_of(sizes[used])[np.searchsorted(cuts, texts.offsets)], ids
+        used = self._entries(words.dictionary)[words.indices.to_numpy()]
+        sizes = self._sizes[used]
+        ids = self._ids[ranges(offsets_of(self._sizes)[used], sizes)]
+        return offsets_of(sizes)[np.searchsorted(cuts, texts.offsets)], ids
 
     def _cuts(self, texts: Texts, data: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -72,20 +84,47 @@ class Encoder:
             is_cut[1:-1] |= is_last_line_feed | (texts.mask(LETTER)[:-1] & texts.mask(STOP)[1:])
         return np.flatnonzero(is_cut)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            decoded = [word.decode(errors="replace") for word in some]
-            found = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            ids = binaries(offsets, np.array(found.ids, ID_TYPE))
-            known.update(zip(some, ids.to_numpy(zero_copy_only=False)))
-            self._known_bytes += sum(map(len, some)) + ids.nbytes + BYTES_PER_ENTRY * len(some)
-        return [known[word] for word in words]
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._sizes, self._ids = np.zeros(0, np.int32), np.zeros(0, ID_TYPE)
+
+    def _entries(self, words: pa.BinaryArray) -> np.ndarray:
+        """Where each of some distinct words is remembered. New ones are encoded first."""
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        entries = np.full(len(words), -1)
+        places = pc.index_in(self._words, words)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        is_plain = pc.match_substring_regex(words.take(new).view(pa.string()), PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._splits_at_words
+        for encode, chosen in ((self._merged, new[is_plain]), (self._tokenized, new[~is_plain])):
+            entries[chosen] = len(self._words) + np.arange(len(chosen))
+            self._remember(words.take(chosen), encode)
+        return entries
+
+    def _remember(self, words: pa.BinaryArray, encode: Callable) -> None:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, len(listed), WORDS_PER_CALL)
+        encoded = [encode(listed[start : start + WORDS_PER_CALL]) for start in starts]
+        self._words = pa.concat_arrays([self._words, words])
+        self._sizes = np.concatenate([self._sizes, *(np.diff(offsets) for offsets, _ in encoded)])
+        self._ids = np.concatenate([self._ids, *(ids for _, ids in encoded)])
+
+    def _tokenized(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        decoded = [word.decode(errors="replace") for word in words]
+        found = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
+        return offsets, np.array(found.ids, ID_TYPE)
+
+    def _merged(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for plain words, which skip the tokenizer's costly splitting and alignment."""
+        lines, _ = codecs.charmap_decode(b"\n".join(words), "strict", BYTE_ALPHABET)
+        spelled = lines.split(BYTE_ALPHABET[ord("\n")])
+        [found] = self._merger.encode_batch_fast([spelled], is_pretokenized=True)
+        ids = np.array(found.ids, ID_TYPE)
+        word_offsets = offsets_of(list(map(len, words)))
+        return np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets), ids
 
 
 def _splits_at_words(definition: dict) -> bool:

@@ -59,8 +59,6 @@ def _carried_over(
 ) -> DataFrame:
     """For each group's piece in a slice, the totals of its pieces in earlier slices, if any."""
     combine = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    if group_by:
-        sliced = _border_groups(sliced, group_by)
     pieces = sliced.groupBy("_slice", *group_by).agg(
         *[combine[name](value).alias(name) for name, value in {**sums, **maxima}.items()]
     )
@@ -77,11 +75,3 @@ def _carried_over(
         .where("_earlier_pieces > 0")
         .drop("_earlier_pieces")
     )
-
-
-def _border_groups(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """The rows of each slice's first and last group. No other can cross a border."""
-    pieces = sliced.withColumn("_piece", F.struct("_slice", *group_by))
-    ends = pieces.groupBy("_slice").agg(F.array(F.min("_piece"), F.max("_piece")).alias("_ends"))
-    at_borders = ends.select(F.explode("_ends").alias("_piece"))
-    return pieces.join(F.broadcast(at_borders), "_piece", "left_semi")

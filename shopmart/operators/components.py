@@ -34,11 +34,12 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     # No pass adds edges, so the first count bounds every task.
     tasks = max(ceil(edges.count() / edges_per_task), 1)
     for passes in count(1):
-        shares = edges.repartition(tasks, "node")
+        # Edges that fit one task need no shuffle, and come out of it flat.
+        shares = edges.repartition(tasks, "node") if tasks > 1 else edges.coalesce(1)
         with scratch:
             scratch = Scratch(spark, "components")
             edges = scratch.store(shares.mapInArrow(contract_edges, "node long, parent long"))
-        if _is_flat(edges):
+        if tasks == 1 or _is_flat(edges):
             log.debug("Found the components in %d passes of %d tasks", passes, tasks)
             return edges
         edges = _to_grandparents(edges)

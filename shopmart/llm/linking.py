@@ -5,10 +5,11 @@ and emits only the links that join two components, so its output is smaller than
 
 A group that exceeds a block is first dealt over overlapping tiles, which connects a crowd of near
 copies at linear cost. Whoever is then outside the group's largest component meets all the other
-members, block by block, so no link is lost.
+members, block by block, so no link is lost. Where there are many such strays, the group is first
+split by its rare shingles, which loses no link either.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -18,26 +19,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.minhash import SIGNATURE_TYPE, MinHash
+from shopmart.llm.rare_shingles import rare_shingle_groups
 from shopmart.llm.tasks import Columns, map_groups
 from shopmart.operators.components import connected_components
 from shopmart.operators.joins import lookup, thinned
 from shopmart.sources.scratch import Scratch
 
+# Each block of strays costs a copy of its group's sketches. Beyond so many, splitting is cheaper.
+MAX_STRAY_BLOCKS = 32
+
 
 def link_groups(
-    members: DataFrame, sketches: DataFrame, minhash: MinHash, block_weight: int
+    members: DataFrame,
+    sketches: DataFrame,
+    minhash: MinHash,
+    block_weight: int,
+    sets_of: Callable[[DataFrame], DataFrame] | None = None,
+    hub: str = "doc_id",
 ) -> DataFrame:
     """The `connected_components` of the similar pairs that share a group.
 
     `members` has `group`, `doc_id` and `weight`. `sketches` gives each document's `signature`, and
     pairs that survive the sequential test are linked; if it also gives `shingles`, they must pass
-    the exact comparison as well.
+    the exact comparison as well. `sets_of` gives the `shingles` for a table of ids, by which groups
+    of many strays are split. The member named by a group's lowest `hub` meets all the others; by
+    default that is the eldest, who is likeliest to be the original.
     """
     with Scratch(members.sparkSession, "tiles") as scratch:
         blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
-        sizes = members.groupBy("group").agg(blocks, F.min("doc_id").alias("eldest"))
-        sizes = scratch.store(sizes)
-        members = lookup(members, "doc_id", {"group": sizes}, "inner")
+        sizes = scratch.store(members.groupBy("group").agg(blocks, F.min(hub).alias("hub")))
+        members = lookup(members.drop("hub"), "doc_id", {"group": sizes}, "inner")
         components = connected_components(_links(_overlapping_tiles(members), sketches, minhash))
         if sizes.where("blocks > 1").isEmpty():
             return components
@@ -49,15 +60,36 @@ def link_groups(
         divided = scratch.store(_divided_groups(crowds, block_weight))
         if divided.isEmpty():
             return components
-        seats = _stray_tiles(lookup(crowds, "doc_id", {"group": divided}, "inner"))
+
+        def members_of(groups: DataFrame) -> DataFrame:
+            return lookup(crowds, "doc_id", {"group": groups}, "inner")
+
         sketches = thinned(sketches, crowds.select("doc_id"))
-        return connected_components(components.union(_links(seats, sketches, minhash)))
+        is_scattered = F.col("stray_blocks") > MAX_STRAY_BLOCKS
+        if sets_of and not divided.where(is_scattered).isEmpty():
+            parts = _split(members_of(divided.where(is_scattered)), sets_of, minhash, scratch)
+            within_parts = link_groups(parts, sketches, minhash, block_weight, hub="hub")
+            components, divided = components.union(within_parts), divided.where(~is_scattered)
+        links = _links(_stray_tiles(members_of(divided)), sketches, minhash)
+        return connected_components(components.union(links))
+
+
+def _split(
+    crowds: DataFrame, sets_of: Callable[[DataFrame], DataFrame], minhash: MinHash, scratch: Scratch
+) -> DataFrame:
+    """The members of the `rare_shingle_groups` that are not connected yet."""
+    docs = scratch.store(crowds.select("doc_id", "weight", "label").distinct())
+    groups = rare_shingle_groups(sets_of(docs.select("doc_id")), minhash.ratio, scratch)
+    members = scratch.store(groups.join(docs, "doc_id"))
+    is_open = (F.min("label") != F.max("label")).alias("is_open")
+    unsettled = members.groupBy("group").agg(is_open).where("is_open").select("group")
+    return lookup(members.drop("label"), "doc_id", {"group": scratch.store(unsettled)}, "inner")
 
 
 def _overlapping_tiles(members: DataFrame) -> DataFrame:
-    """Seat everyone in two tiles, and the eldest, who is likeliest to be the original, in all."""
+    """Seat everyone in two tiles, and the group's hub in all of them."""
     own = F.array_distinct(F.array(_block("blocks", seed=0), _block("blocks", seed=1)))
-    tiles = F.when(F.col("doc_id") == F.col("eldest"), _every("blocks")).otherwise(own)
+    tiles = F.when(F.col("doc_id") == F.col("hub"), _every("blocks")).otherwise(own)
     return members.withColumn("tile", F.explode(tiles)).select(
         F.xxhash64("group", "tile").alias("tile"),
         F.lit(False).alias("is_passive"),

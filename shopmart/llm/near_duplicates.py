@@ -47,7 +47,8 @@ def near_duplicates(
         signatures = firsts.select("doc_id", "signature")
         candidates = _buckets(signatures, minhash, scratch)
         signatures = thinned(signatures, candidates.select("doc_id"))
-        plausible = link_groups(candidates, signatures, minhash, block_docs)
+        sets_of = partial(_full_sketches, texts=texts, minhash=minhash)
+        plausible = link_groups(candidates, signatures, minhash, block_docs, sets_of)
         confirmed = _confirm(plausible, texts, minhash, block_docs, scratch)
         names = firsts.join(confirmed.toDF("doc_id", "parent"), "doc_id", "left").select(
             "digest", F.coalesce("parent", "doc_id").alias("component_id")
@@ -95,11 +96,15 @@ def _confirm(
     """Link the members of each neighbourhood again, this time on their full shingle sets."""
     ends = F.explode(F.array("node", "parent")).alias("doc_id")
     members = scratch.store(plausible.select(F.col("parent").alias("group"), ends).distinct())
-    sets = _sketches(matching(texts, members.select("doc_id")), minhash, with_shingles=True)
-    sets = scratch.store(sets.drop("digest"))
+    sets = scratch.store(_full_sketches(members.select("doc_id"), texts, minhash))
     weights = sets.select("doc_id", F.ceil(F.col("n_shingles") / SHINGLES_PER_DOC).alias("weight"))
     members = members.join(weights, "doc_id")
-    return link_groups(members, sets.drop("n_shingles"), minhash, block_docs)
+    sets = sets.drop("n_shingles")
+    return link_groups(members, sets, minhash, block_docs, partial(matching, sets))
+
+
+def _full_sketches(ids: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    return _sketches(matching(texts, ids), minhash, with_shingles=True).drop("digest")
 
 
 def _sketches(texts: DataFrame, minhash: MinHash, with_shingles: bool) -> DataFrame:

@@ -76,10 +76,12 @@ def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch,
         yield with_offsets(pending)
 
 
-def blocks(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows, whose `text` exceeds `size` bytes by less than the last row's."""
+def blocks(
+    batches: Batches, size: int = BLOCK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows, whose `column` exceeds `size` bytes by less than the last row's."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for low, high in pairwise(run_offsets(offsets_of(lengths + 1)[:-1] // size)):
             yield batch[low:high]
 

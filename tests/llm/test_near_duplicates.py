@@ -1,14 +1,19 @@
 """Near-duplicate groups, against comparing every pair of a made-up corpus."""
 
 import random
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from shopmart.llm import linking
 from shopmart.llm.minhash import BATCH, MinHash
 from shopmart.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from shopmart.llm.queries import duplicate_groups
+from shopmart.llm.rare_shingles import rare_shingle_groups
+from shopmart.sources.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import rows_of
 
@@ -58,6 +63,54 @@ def test_crowds_that_exceed_a_block_lose_no_link(spark):
     assert rows_of(result) == all_pairs_groups(texts)
 
 
+def test_sites_of_boilerplate_are_split_and_lose_no_link(spark, monkeypatch):
+    rng, splits, texts = random.Random(5), [], []
+    # Signatures tell the pages of the first site apart; those of the others need their full sets.
+    for own_words in (30, 11, 12):
+        boilerplate = prose(rng, 60)
+        pages = [f"{boilerplate} {prose(rng, own_words)}" for _ in range(120)]
+        texts += pages + [f"{page} more" for page in pages[:20]]
+    # The last site's bare boilerplate is similar to each of its pages.
+    texts.append(boilerplate)
+
+    def recorded(*arguments):
+        splits.append(arguments)
+        return rare_shingle_groups(*arguments)
+
+    monkeypatch.setattr(linking, "MAX_STRAY_BLOCKS", 1)
+    monkeypatch.setattr(linking, "rare_shingle_groups", recorded)
+    result = near_duplicates(documents(spark, texts), block_docs=8)
+    assert rows_of(result) == all_pairs_groups(texts)
+    assert len(splits) == 2
+
+
+def split_by_rare_shingles(spark, sets: list[set[int]]) -> list[set[int]]:
+    rows = [(n, np.array(sorted(members), np.uint64).tobytes()) for n, members in enumerate(sets)]
+    table = spark.createDataFrame(rows + rows[:5], "doc_id long, shingles binary")
+    groups = defaultdict(set)
+    with Scratch(spark, "test") as scratch:
+        for group, doc_id, _ in rare_shingle_groups(table, Fraction(3, 4), scratch).collect():
+            groups[group].add(doc_id)
+    return sorted(groups.values(), key=sorted)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_every_similar_pair_shares_a_group_of_rare_shingles(spark):
+    rng = random.Random(6)
+    sets = [set(rng.sample(range(14), rng.randint(1, 12))) for _ in range(300)]
+    sets += [members | {100 + n} for n, members in enumerate(sets[:100])]
+    groups = split_by_rare_shingles(spark, sets)
+    for a, b in combinations(range(len(sets)), 2):
+        if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+            assert any({a, b} <= group for group in groups)
+
+
+def test_boilerplate_alone_makes_no_group_of_rare_shingles(spark):
+    pages = [{*range(56), *range(100 * n, 100 * n + 10)} for n in range(1, 1001)]
+    near_copies = [page | {-n % 2**32} for n, page in enumerate(pages[:3], start=1)]
+    assert split_by_rare_shingles(spark, pages + near_copies) == [{0, 1000}, {1, 1001}, {2, 1002}]
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text = prose(random.Random(3), 50)
     rows = [{"doc_id": doc_id, "text": text} for doc_id in (None, 4, 4, 9)]

@@ -25,8 +25,10 @@ from shopmart.operators.components import connected_components
 from shopmart.operators.joins import lookup, thinned
 from shopmart.sources.scratch import Scratch
 
-# Each block of strays costs a copy of its group's sketches. Beyond so many, splitting is cheaper.
-MAX_STRAY_BLOCKS = 32
+# Each block of strays has to meet its whole group. Beyond so many, splitting the group is cheaper.
+MAX_STRAY_BLOCKS = 4
+# After so many comparisons per member, an overlapping tile leaves the rest to be linked as strays.
+TRIES_PER_MEMBER = 16
 
 
 def link_groups(
@@ -92,6 +94,7 @@ def _overlapping_tiles(members: DataFrame) -> DataFrame:
     tiles = F.when(F.col("doc_id") == F.col("hub"), _every("blocks")).otherwise(own)
     return members.withColumn("tile", F.explode(tiles)).select(
         F.xxhash64("group", "tile").alias("tile"),
+        (F.col("blocks") > 1).alias("is_preliminary"),
         F.lit(False).alias("is_passive"),
         "doc_id",
         F.col("doc_id").alias("label"),
@@ -116,6 +119,7 @@ def _stray_tiles(crowds: DataFrame) -> DataFrame:
     def seats(rows: DataFrame, across: Column, down: Column, is_passive: bool) -> DataFrame:
         return rows.withColumns({"across": across, "down": down}).select(
             F.xxhash64("group", "across", "down").alias("tile"),
+            F.lit(False).alias("is_preliminary"),
             F.lit(is_passive).alias("is_passive"),
             "doc_id",
             "label",
@@ -153,9 +157,13 @@ def _link_tiles(seated: pa.RecordBatch, tiles: np.ndarray, minhash: MinHash) ->
     nodes, parents = [], []
     for low, high in pairwise(tiles.tolist()):
         middle, tile = high - np.count_nonzero(is_passive[low:high]), labels[low:high]
+        tries = TRIES_PER_MEMBER * len(tile) if seated["is_preliminary"][low].as_py() else np.inf
         for one in range(low, middle):
             first = middle if middle < high else one + 1
             others = first + np.flatnonzero(labels[first:high] != labels[one])
+            tries -= len(others)
+            if tries < 0:
+                break
             if len(others):
                 others = minhash.survivors(signatures, one, others)
             if len(others) and sets:
@@ -165,4 +173,6 @@ def _link_tiles(seated: pa.RecordBatch, tiles: np.ndarray, minhash: MinHash) ->
                 nodes += joined
                 parents += [labels[one]] * len(joined)
                 tile[np.isin(tile, joined, kind="sort")] = labels[one]
+                if (tile == labels[one]).all():
+                    break
     yield {"node": nodes, "parent": parents}

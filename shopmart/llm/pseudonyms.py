@@ -21,6 +21,10 @@ from shopmart.llm.tasks import Columns, map_blocks
 
 MIN_KEY_BYTES = 16
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+SHORT_MONTHS = [name[:3] for name in MONTHS]
 OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 SOCIAL_SECURITY_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
 # The countries whose international bank account numbers have each length.
@@ -45,10 +49,10 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
     """Each row's `doc_id`, its `text` with pseudonyms, and the `kind`, `start` and `end` of each.
 
     The kinds are payment cards (Luhn check), IBANs (mod 97), US social security numbers, phone
-    numbers, IPv4 addresses, zero-padded numeric dates from 1900 to 2099, and the mailbox names of
-    e-mail addresses. What fails validation is left as it is, and so is a null text. With `restore`
-    and the same key, pseudonyms turn back into the originals. Rows are handled one by one, so
-    repeated rows and those without a `doc_id` need no care.
+    numbers, IPv4 addresses, dates from 1900 to 2099 in digits or with an English month, and the
+    mailbox names of e-mail addresses. What fails validation is left as it is, and so is a null
+    text. With `restore` and the same key, pseudonyms turn back into the originals. Rows are handled
+    one by one, so repeated rows and those without a `doc_id` need no care.
     """
     if len(key) < MIN_KEY_BYTES:
         raise ValueError(f"The key must have at least {MIN_KEY_BYTES} bytes")
@@ -79,11 +83,12 @@ def _rewrite_block(block: pa.RecordBatch, cipher: Feistel) -> Columns:
 
 
 def _card(value: str, cipher: Feistel) -> str | None:
-    """Keeps the first digit, which names the industry."""
+    """Keeps the digits by which a card is recognised: the first, and after a 2 the second."""
     number = _digits(value)
-    if number[0] not in "23456" or _luhn_digit(number[:-1]) != number[-1]:
+    if _luhn_digit(number[:-1]) != number[-1]:
         return None
-    body = number[0] + _permute_digits(number[1:-1], cipher, f"card {number[0]}")
+    lead = re.match(_CARD_LEAD, number)[0]
+    body = lead + _permute_digits(number[len(lead) : -1], cipher, f"card {lead}")
     return _with_digits(value, body + _luhn_digit(body))
 
 
@@ -122,28 +127,48 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """A day has one pseudonym in all spellings. With slashes the month comes first if it can."""
-    if value[:4].isdigit():
+    """Tells the order of the fields. With slashes the month comes first if it can."""
+    first, second, _ = re.findall(r"\w+", value)
+    if first.isalpha():
+        return _with_day(value, cipher, ("month", "day", "year"))
+    if len(first) == 4:
         return _with_day(value, cipher, ("year", "month", "day"))
-    if "." in value:
+    if second.isalpha() or "." in value:
         return _with_day(value, cipher, ("day", "month", "year"))
-    if int(value[:2]) <= 12:
+    if int(first) <= 12:
         return _with_day(value, cipher, ("month", "day", "year"))
     return _with_day(value, cipher, ("day", "month", "year"), earliest_day=13)
 
 
 def _with_day(value: str, cipher: Feistel, order: tuple, earliest_day: int = 1) -> str | None:
-    """Walks on past days before `earliest_day`, which would be read back in another order."""
+    """A day has one pseudonym in all spellings that can express any day.
+
+    A narrower spelling walks on to the first day that fits it: one whose fields are as long, and
+    that is not before `earliest_day`, as it would then be read back in another order.
+    """
+    fields = dict(zip(order, re.findall(r"\w+", value)))
     try:
-        day = date(**dict(zip(order, map(int, re.findall("[0-9]+", value)))))
+        day = date(**{part: _field_value(field) for part, field in fields.items()})
     except ValueError:
         return None
     if day.toordinal() not in DAYS:
         return None
     while True:
         day = date.fromordinal(*cipher.permute_fields([day.toordinal()], [DAYS], "date"))
-        if day.day >= earliest_day:
-            return _with_digits(value, "".join(f"{getattr(day, part):02}" for part in order))
+        spelled = [_spelled_like(field, getattr(day, part)) for part, field in fields.items()]
+        fits = all(len(new) == len(old) for new, old in zip(spelled, fields.values()))
+        if fits and day.day >= earliest_day:
+            return re.sub(r"\w+", "{}", value).format(*spelled)
+
+
+def _field_value(field: str) -> int:
+    return int(field) if field.isdigit() else SHORT_MONTHS.index(field[:3]) + 1
+
+
+def _spelled_like(field: str, value: int) -> str:
+    if field.isdigit():
+        return str(value).zfill(len(field))
+    return (SHORT_MONTHS if len(field) == 3 else MONTHS)[value - 1]
 
 
 def _email(value: str, cipher: Feistel) -> str:
@@ -179,6 +204,17 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(number) * 100 % 97:02}"
 
 
+# How payment cards begin. No year does, so a year before a card is not taken for its start.
+_CARD_LEAD = "2[2-7]|[3-6]"
+_CARD_LAYOUTS = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+_MONTH = f"(?:{'|'.join(MONTHS + SHORT_MONTHS)})"
+_DATE_LAYOUTS = (
+    r"\d{4}[-/]\d\d?[-/]\d\d?",
+    r"\d\d?\.\d\d?\.\d{4}",
+    r"\d\d?/\d\d?/\d{4}",
+    rf"\d\d?[ /-]{_MONTH}[ /-]\d{{4}}",
+    rf"{_MONTH}\.? \d\d?,? \d{{4}}",
+)
 # What each kind of value looks like, and the function that validates and permutes it.
 FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
@@ -186,14 +222,14 @@ FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
         "|".join(rf"(?:{c})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items()),
         _iban,
     ),
-    "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "card": (f"(?={_CARD_LEAD})(?:{_CARD_LAYOUTS})", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _social_security),
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
         _phone,
     ),
     "ip": (r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    "date": (r"\d{4}[-/]\d\d[-/]\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
+    "date": ("|".join(_DATE_LAYOUTS), _date),
 }
 _ANY_FORMAT = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
 # A value is no part of a longer word or decimal number, but a time of day may follow it.

@@ -17,6 +17,7 @@ FORWARD, BACKWARD = Feistel(KEY), Feistel(KEY, backward=True)
 VALID = [
     ("card", "4111111111111111"),
     ("card", "5555 5555 5555 4444"),
+    ("card", "2223 0031 2200 3222"),
     ("card", "3782-822463-10005"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
     ("iban", "DE89370400440532013000"),
@@ -29,6 +30,14 @@ VALID = [
     ("date", "29.02.2024"),
     ("date", "02/29/2024"),
     ("date", "29/02/2024"),
+    ("date", "3/5/1984"),
+    ("date", "25/3/1984"),
+    ("date", "5.11.1984"),
+    ("date", "1984-3-5"),
+    ("date", "September 5, 1984"),
+    ("date", "Sep. 15 1984"),
+    ("date", "5 May 1984"),
+    ("date", "05-Mar-1984"),
     ("email", "Jo.Doe+x41@mail.example.com"),
 ]
 
@@ -75,6 +84,9 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_shape(kind, value):
         "1.2.3.4.5",
         "2023-02-29",
         "1789-07-14",
+        "February 30, 2024",
+        "Maybe 5, 2024",
+        "0/5/2024",
         "version 3.0 of 2024",
     ],
 )
@@ -92,6 +104,26 @@ def test_spellings_of_one_value_stay_linked():
     assert pseudonym("Jo@Example.com").lower() == pseudonym("jo@example.com")
 
 
+def test_a_day_with_a_short_month_name_is_linked_to_its_digits():
+    day = date.fromisoformat(pseudonym("1984-03-05"))
+    assert pseudonym("05 Mar 1984") == f"{day:%d %b %Y}"
+    assert pseudonym("Mar 05, 1984") == f"{day:%b %d, %Y}"
+
+
+def test_a_card_is_found_after_any_year():
+    card = "4111 1111 1111 1111"
+    for year in range(1900, 2100):
+        assert pseudonym(f"{year} {card} {year}") == f"{year} {pseudonym(card)} {year}"
+
+
+def test_values_that_touch_each_other_are_restored():
+    rng = random.Random(2)
+    values = [*(value for _, value in VALID), "2024", "7", "March"]
+    for _ in range(500):
+        text = " ".join(rng.choices(values, k=4))
+        assert rewrite(pseudonym(text), BACKWARD)[0] == text
+
+
 def test_different_days_never_collide():
     days = [str(date(1999, 1, 1) + timedelta(n)) for n in range(2000)]
     assert len({date.fromisoformat(pseudonym(day)) for day in days}) == len(days)

@@ -11,6 +11,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from shopmart.llm.arrays import offsets_of, ranges, run_offsets
+from shopmart.llm.tasks import binaries
 
 # One NumPy step on a bucket takes about as long as this many turns of a plain loop.
 TURNS_PER_STEP = 500
@@ -20,18 +21,11 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order. The last symbol must be the only zero."""
     if len(symbols) == 1:
         return np.zeros(1, np.int32)
-    inducer = _Inducer(symbols)
-    is_leftmost = np.concatenate([[False], inducer.is_smaller[1:] & ~inducer.is_smaller[:-1]])
-    leftmost = np.flatnonzero(is_leftmost)
-    # Inducing from the leftmost-smaller suffixes in any order sorts the substrings between them.
-    draft = inducer.induce(leftmost)
-    order = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[draft[is_leftmost[draft]]]
-    names = _substring_names(symbols, leftmost, order)
-    if names[-1] + 1 < len(names):
-        reduced = np.empty_like(names)
-        reduced[order] = names
-        order = suffix_array(reduced)
-    return inducer.induce(leftmost[order])
+    is_smaller = _classify(symbols)
+    leftmost = np.flatnonzero(is_smaller[1:] & ~is_smaller[:-1]) + 1
+    names = _substring_names(symbols, is_smaller, leftmost)
+    order = suffix_array(names) if names.max() + 1 < len(names) else _inverse(names)
+    return _induce(symbols, is_smaller, leftmost[order])
 
 
 def permuted_common_prefixes(
@@ -50,34 +44,65 @@ def permuted_common_prefixes(
     return np.repeat(fresh + shared, np.diff(fresh, append=len(order))) - np.arange(len(order))
 
 
-class _Inducer:
-    """Classifies suffixes as smaller or larger than the next, and sorts all from a few seeds."""
-
-    def __init__(self, symbols: np.ndarray):
-        runs = run_offsets(symbols)
-        values, lengths = symbols[runs[:-1]], np.diff(runs)
-        self.symbols = symbols
-        self.is_smaller = np.repeat(np.append(values[:-1] < values[1:], True), lengths)
-        self.buckets = offsets_of(np.bincount(symbols))
-        longest_runs = np.zeros(len(self.buckets), np.int64)
-        np.maximum.at(longest_runs, values, lengths)
-        has_few_steps = TURNS_PER_STEP * longest_runs.sum() < len(symbols)
-        self._sweep = _sweep_buckets if has_few_steps else _sweep_suffixes
-
-    def induce(self, seeds: np.ndarray) -> np.ndarray:
-        """Put the seeds at the ends of their buckets, then place larger and smaller suffixes."""
-        symbols, buckets = self.symbols, self.buckets
-        order = np.zeros(len(symbols), np.int32)
-        counts = np.bincount(symbols[seeds], minlength=len(buckets) - 1)
-        order[ranges(buckets[1:] - counts, counts)] = seeds[symbols[seeds].argsort(kind="stable")]
-        targets = np.full(len(symbols), -1, np.min_scalar_type(-len(buckets)))
-        before, is_smaller = symbols[:-1].astype(targets.dtype), self.is_smaller[:-1]
-        targets[1:] = np.where(is_smaller, -1, before)
-        self._sweep(order, targets, buckets)
-        # The sweep from the right is the same sweep on the mirrored array and alphabet.
-        targets[1:] = np.where(is_smaller, len(buckets) - 2 - before, -1)
-        self._sweep(order[::-1], targets, len(symbols) - buckets[::-1])
-        return order
+def _classify(symbols: np.ndarray) -> np.ndarray:
+    """Which suffixes are smaller than the next one. The last counts as smaller."""
+    runs = run_offsets(symbols)
+    values = symbols[runs[:-1]]
+    return np.repeat(np.append(values[:-1] < values[1:], True), np.diff(runs))
+
+
+def _substring_names(
+    symbols: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray
+) -> np.ndarray:
+    """The rank of each substring from one `leftmost` position to the next, equal ones sharing it.
+
+    A shard consists of copies, so most substrings recur. One example of each is enough: laid end
+    to end behind the final zero, they are sorted by inducing from their last symbols.
+    """
+    starts, lengths = leftmost[:-1], np.diff(leftmost) + 1
+    substrings = binaries(offsets_of(lengths), symbols[ranges(starts, lengths)]).dictionary_encode()
+    kinds = substrings.indices.to_numpy()
+    examples = np.empty(len(substrings.dictionary), np.int64)
+    examples[kinds] = np.arange(len(kinds))
+    places = np.append(leftmost[-1], ranges(starts[examples], lengths[examples]))
+    borders = offsets_of(lengths[examples]) + 1
+    kind_at = np.full(len(places), -1)
+    kind_at[borders[:-1]] = np.arange(len(examples))
+    ranked = kind_at[_induce(symbols[places], is_smaller[places], borders - 1, borders[:-1])]
+    return np.append(_inverse(ranked[ranked >= 0])[kinds] + 1, np.int32(0))
+
+
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty(len(permutation), np.int32)
+    inverse[permutation] = np.arange(len(permutation))
+    return inverse
+
+
+def _induce(
+    symbols: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray, firsts: np.ndarray | int = 0
+) -> np.ndarray:
+    """Put the seeds at the ends of their buckets, then place larger and smaller suffixes.
+
+    `firsts` are the positions where a string begins, and which therefore have no predecessor.
+    """
+    buckets, runs = offsets_of(np.bincount(symbols)), run_offsets(symbols)
+    longest_runs = np.zeros(len(buckets), np.int64)
+    np.maximum.at(longest_runs, symbols[runs[:-1]], np.diff(runs))
+    has_few_steps = TURNS_PER_STEP * longest_runs.sum() < len(symbols)
+    sweep = _sweep_buckets if has_few_steps else _sweep_suffixes
+
+    order = np.zeros(len(symbols), np.int32)
+    counts = np.bincount(symbols[seeds], minlength=len(buckets) - 1)
+    order[ranges(buckets[1:] - counts, counts)] = seeds[symbols[seeds].argsort(kind="stable")]
+    before = np.roll(symbols, 1).astype(np.min_scalar_type(-len(buckets)))
+    follows_smaller = np.roll(is_smaller, 1)
+    larger = np.where(follows_smaller, -1, before)
+    # The sweep from the right is the same sweep on the mirrored array and alphabet.
+    smaller = np.where(follows_smaller, len(buckets) - 2 - before, -1)
+    larger[0] = smaller[0] = larger[firsts] = smaller[firsts] = -1
+    sweep(order, larger, buckets)
+    sweep(order[::-1], smaller, len(symbols) - buckets[::-1])
+    return order
 
 
 def _sweep_suffixes(order: np.ndarray, targets: np.ndarray, buckets: np.ndarray) -> None:
@@ -112,19 +137,6 @@ def _sweep_buckets(order: np.ndarray, targets: np.ndarray, buckets: np.ndarray)
             place_predecessors(order[done:end])
 
 
-def _substring_names(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Number the sorted leftmost-smaller substrings from 0, giving equal ones the same number."""
-    starts, lengths = leftmost[order], (np.diff(leftmost, append=leftmost[-1]) + 1)[order]
-    is_new = np.append(False, lengths[1:] != lengths[:-1])
-    alike = np.flatnonzero(~is_new)[1:]
-    sizes = lengths[alike]
-    places = ranges(starts[alike], sizes)
-    earlier = places + np.repeat(starts[alike - 1] - starts[alike], sizes)
-    differences = offsets_of(symbols[places] != symbols[earlier])
-    is_new[alike] = np.diff(differences[offsets_of(sizes)]) > 0
-    return np.cumsum(is_new, dtype=np.int32)
-
-
 def _match_lengths(
     symbols: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray, widest: int = 256
 ) -> np.ndarray:

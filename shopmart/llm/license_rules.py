@@ -36,13 +36,16 @@ CUES = (
     "public",
 )
 
-# Words that put a work under the licence named next, perhaps as the second of a choice.
+# Words that put a work under the licence named next, perhaps as a later one of a list.
 _GRANT = (
     r"(?:(?<!not )(?<!not be )(?<!never )(?<!no longer )"
     r"\b(?:licensed|released|distributed|published|provided|available|modify it)(?: to you)? under"
     r"|subject to|spdx license identifier|^license)"
-    r"(?: the terms(?: and conditions)? of)?(?: either)?(?:(?: \w+){1,6}? or)?(?: the| an?)? "
+    r"(?: the terms(?: and conditions)? of)?(?: either| both)?"
+    r"(?:(?: \w+){1,6}? (?:or|and)){0,3}(?: the| an?)? "
 )
+# What shows that a short name, which could also be a university or a library, means the licence.
+_AS_LICENSE = "(?: licenses?| or| and|$)"
 _VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)? "
 _GNU = {"agpl": ("3 0",), "lgpl": ("3 0", "2 1", "2 0"), "gpl": ("3 0", "2 0")}
 _COMMONS = {
@@ -79,14 +82,21 @@ _GNU_GRANTS = {
 # Licences that a single sentence states: their category, and how that sentence names them.
 _NAMED = {
     "Apache-2.0": ("permissive", "apache(?: software)?(?: license)? 2"),
-    "MIT": ("permissive", "(?:mit|expat)(?: license| or|$)"),
+    "MIT": ("permissive", f"(?:mit|expat){_AS_LICENSE}"),
+    "MIT-0": ("permissive", "mit (?:0|no attribution)"),
+    "0BSD": ("permissive", "(?:0bsd|bsd zero clause)"),
     "BSD-3-Clause": ("permissive", "(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)"),
     "BSD-2-Clause": ("permissive", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
-    "ISC": ("permissive", "isc(?: license| or|$)"),
+    "ISC": ("permissive", f"isc{_AS_LICENSE}"),
+    "Zlib": ("permissive", f"zlib{_AS_LICENSE}"),
     "BSL-1.0": ("permissive", "(?:boost software license|bsl 1 0)"),
     "MPL-2.0": ("copyleft", "mpl 2"),
     "EPL-2.0": ("copyleft", "epl 2"),
     "EPL-1.0": ("copyleft", "epl 1"),
+    "EUPL-1.2": ("copyleft", "(?:eupl|european union public license) 1 2"),
+    "ODbL-1.0": ("copyleft", "(?:odbl|open database license)"),
+    "BUSL-1.1": ("restricted", "(?:busl|business source license) 1 1"),
+    "SSPL-1.0": ("restricted", "(?:sspl|server side public license)"),
     "CC0-1.0": ("public_domain", "(?:cc0|creative commons (?:cc0|zero))"),
     "Unlicense": ("public_domain", "unlicense"),
 } | {

@@ -43,6 +43,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row's `doc_id`, its `licenses` in the order stated, and their strictest `category`.
 
+    Licences that one sentence joins by "and" or "or" all count, in the order of `sentences`.
     `sentence_ids` is the evidence. A text that speaks of a licence but meets no rule has the
     category `unknown`, and any other, an empty or null one too, has `none`. Rows are judged one by
     one, so repeated rows and those without a `doc_id` need no care.

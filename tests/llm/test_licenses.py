@@ -51,6 +51,20 @@ CASES = [
     ("// SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"], "copyleft"),
     ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"], "permissive"),
     ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
+    ("SPDX-License-Identifier: Apache-2.0 AND GPL-3.0", ["GPL-3.0-only", "Apache-2.0"], "copyleft"),
+    (
+        "SPDX-License-Identifier: (BSD-3-Clause OR Apache-2.0) AND SSPL-1.0",
+        ["Apache-2.0", "BSD-3-Clause", "SSPL-1.0"],
+        "restricted",
+    ),
+    (
+        "Dual licensed under the MIT and GPL licenses.",
+        ["LicenseRef-GNU-Unversioned", "MIT"],
+        "copyleft",
+    ),
+    ("Licensed under the MIT License and not the GPL.", ["MIT"], "permissive"),
+    ("SPDX-License-Identifier: MIT-0", ["MIT-0"], "permissive"),
+    ("The data is available under the Open Database License.", ["ODbL-1.0"], "copyleft"),
     ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("RELEASED UNDER THE GPLv3!", ["GPL-3.0-only"], "copyleft"),
     (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.corpus import texts_of, with_text
+from shopmart.llm.tasks import limit_batches
 
 # The known shapes: a pattern whose last group is the secret, and the least length of that group.
 SHAPES = {
@@ -137,6 +138,7 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array(scanner.scan(texts), pa.list_(span))
 
+    limit_batches(docs.sparkSession)
     return texts_of(docs).select("doc_id", scan("text").alias("secrets"))
 
 
@@ -152,6 +154,7 @@ def redact_secrets(
         is_masked = pa.array(map(bool, found), pa.bool_())
         return pc.replace_with_mask(texts, is_masked, pa.array(masked, texts.type))
 
+    limit_batches(docs.sparkSession)
     return with_text(docs, redact(F.col("text").cast("string")))
 
 

@@ -6,17 +6,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shopmart.llm.arrays import offsets_of, run_offsets
+from shopmart.session import set_missing
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 # Small enough for a block's temporary arrays to stay in the processor's caches.
 BLOCK_BYTES = 1 << 18
+BATCH_BYTES = 1 << 22
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about `BATCH_BYTES` at a time, unless the session says otherwise.
+
+    Each task holds several copies of a batch outside the executor's heap, and with long texts
+    Spark's default lets a batch grow many times as large.
+    """
+    set_missing(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
 
 
 def map_batches(
@@ -28,7 +39,11 @@ def map_batches(
     def converted(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, types)
+        # Workers are reused, and an idle one would keep the most that Arrow and NumPy ever took.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(converted, schema)
 
 

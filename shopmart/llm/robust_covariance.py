@@ -12,7 +12,7 @@ points' moments in thin shells around the centre, so a huge group costs a few hu
 from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import combinations_with_replacement, pairwise
-from math import exp, lgamma, log
+from math import ceil, exp, lgamma, log
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,7 @@ from shopmart.sources.scratch import Scratch, materialize
 SHELLS_PER_DOUBLING = 32
 REWEIGHTING_SHARE = 0.975
 SETTLED_GAIN = 0.01
+GROUPS_PER_TASK = 256
 MODEL = "group string, centre array<double>, precision array<double>, log_det double, gain double"
 
 
@@ -48,11 +49,14 @@ def fit_groups(
     )
     with Scratch(points.sparkSession, "covariance") as scratch:
         models = scratch.store(start)
+        # A group's shells are few however large it is, so their tasks go by the count of groups.
+        tasks = max(ceil(models.count() / GROUPS_PER_TASK), 1)
         for _ in range(max_steps):
-            models = scratch.store(_step(points, models, floors, support))
+            models = scratch.store(_step(points, models, floors, support).coalesce(tasks))
             if models.where(F.col("gain") > SETTLED_GAIN).isEmpty():
                 break
-        return materialize(_step(points, models, floors, None).drop("log_det", "gain"))
+        reweighted = _step(points, models, floors, None).coalesce(tasks)
+        return materialize(reweighted.drop("log_det", "gain"))
 
 
 def squared_distance(names: list[str]) -> Column:

@@ -67,18 +67,22 @@ class Scanner:
 
     A candidate is a run of the characters of keys. If one of the `allowed` patterns matches all of
     it, its entropy is not looked at. Known shapes are never suppressed.
+
+    An assignment's span is its value. `with_names` starts it at the name, such as `token=`.
     """
 
     alphabets: Sequence[Alphabet] = ALPHABETS
     allowed: Sequence[str] = ALLOWED
+    with_names: bool = False
 
     def scan(self, column: pa.Array) -> list[list[Span]]:
         """Each text's spans in code points, by start and then in the order of the kinds."""
         candidate = f"{CANDIDATE_CHARACTERS}{{{min(a.window for a in self.alphabets)},}}"
         found: list[list[Span]] = [[] for _ in range(len(column))]
+        group = 0 if self.with_names else 1
         for kind, (pattern, least) in SHAPES.items():
             for row, matches in _matches(column, pattern):
-                found[row] += [Span(kind, *m.span(1)) for m in matches if len(m[1]) >= least]
+                found[row] += [Span(kind, *m.span(group)) for m in matches if len(m[1]) >= least]
         for row, matches in _matches(column, candidate):
             suspects = [m for m in matches if not any(re.fullmatch(p, m[0]) for p in self.allowed)]
             if suspects:

@@ -22,7 +22,7 @@ ASSIGNMENT = (
 
 
 def known_shapes(text: str) -> tuple:
-    assign = [m.span(2) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12]
+    assign = [m.span() for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12]
     access = [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     hexes = [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     kinds = {"assign": assign, "access": access, "hex": hexes}
@@ -49,6 +49,12 @@ def test_known_shapes_equal_plain_matching(spark, tmp_path, small_shop):
         assert sha256(known.encode()).hexdigest() == digest
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    texts = ['é Token = "0123456789abcdef"', "password=short"]
+    found = secret_findings(spark, write_corpus(tmp_path, texts))
+    assert rows_of(found, "doc_id", "spans") == [(0, "assign:2:27,hex:11:27"), (1, "")]
+
+
 @pytest.mark.parametrize(("window", "min_bits"), [(4, 1.7), (12, 2.3), (20, 2.45)])
 def test_incremental_counts_equal_counting_each_window(window, min_bits):
     run = "".join(random.Random(2).choices("abcdefg", [9, 5, 3, 2, 2, 2, 2], k=3000))

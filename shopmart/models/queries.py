@@ -12,6 +12,7 @@ from shopmart.models import payments, purchases, recommendations, revenue
 from shopmart.models.backtest import HORIZON_DAYS
 from shopmart.models.segments import Segmentation
 from shopmart.schemas import CUSTOMER_LTV, ORDERS, PAYMENTS, PRODUCTS
+from shopmart.sizing import EXPANDING_TASK_BYTES, bounded_tasks
 from shopmart.snapshot import Snapshot
 from shopmart.sources.files import Location
 from shopmart.sources.scratch import Scratch, materialize
@@ -62,8 +63,10 @@ def product_recommendations(
     """Ten new products for each buyer, back-tested on the latest 30 days."""
     shop = Snapshot(spark, data_dir)
     cut = days_before(shop.run_date(), HORIZON_DAYS)
-    backtest = recommendations.recommendations(shop.sales(), shop.staged(PRODUCTS), cut)
-    return backtest.save(_folder(spark, model_dir))
+    rows = shop.raw(ORDERS).count() + shop.raw(PRODUCTS).count()
+    with bounded_tasks(spark, rows, EXPANDING_TASK_BYTES):
+        backtest = recommendations.recommendations(shop.sales(), shop.staged(PRODUCTS), cut)
+        return backtest.save(_folder(spark, model_dir))
 
 
 def payment_failure_model(

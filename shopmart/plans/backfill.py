@@ -28,6 +28,7 @@ def backfill(
 
     Every loaded date has one receipt, for the files that were delivered and those that were stored.
     A restart skips a date only while both are unchanged, so any other load of it voids the receipt.
+    Staging that a stopped job has built is likewise kept while no raw or staged file has changed.
     `after_step` is told when a "load", "staging" or "marts" step is stored.
     """
     warehouse.create_tables()
@@ -56,10 +57,14 @@ def backfill(
             receipt(day).replace_text(fingerprint(day))
         after_step("load")
 
-    build_staging(warehouse)
+    staged = warehouse.location / "receipts" / "staging" / "files"
+    if not (staged.exists() and staged.read_text() == warehouse.staging_fingerprint()):
+        build_staging(warehouse)
+        staged.replace_text(warehouse.staging_fingerprint())
     after_step("staging")
     run_date = warehouse.latest_load()
     build_marts(warehouse, run_date)
     after_step("marts")
     report_row_counts(warehouse)
     check_marts(warehouse, run_date)
+    staged.replace_text("")

@@ -13,6 +13,7 @@ from shopmart.profiles import CLEAN, Profile
 from shopmart.quality import checks
 from shopmart.schemas import ENTITIES, MARTS, RUNNING_TOTALS, TABLES, Entity, Table
 from shopmart.session import concurrently
+from shopmart.sizing import bounded_tasks
 from shopmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,10 +37,15 @@ def transform(
 def build_staging(
     warehouse: Warehouse, profile: Profile = CLEAN, entities: Sequence[Entity] = ENTITIES
 ) -> None:
+    spark = warehouse.spark
+    raw = dict(zip(entities, concurrently(spark, warehouse.read, [e.raw for e in entities])))
+
     def rebuild(entity: Entity) -> None:
-        warehouse.replace_staging(entity, stage(warehouse.read(entity.raw), entity, profile))
+        warehouse.replace_staging(entity, stage(raw[entity], entity, profile))
 
-    concurrently(warehouse.spark, rebuild, entities)
+    sizes = concurrently(spark, lambda rows: rows.count(), raw.values())
+    with bounded_tasks(spark, max(sizes, default=0)):
+        concurrently(spark, rebuild, entities)
 
 
 def build_marts(

@@ -29,6 +29,7 @@ from shopmart.sources.files import Location
 from shopmart.sources.partitions import Journal, PartitionedTable
 from shopmart.sources.releases import Change, Patch, PublishedTables
 from shopmart.sources.scratch import Scratch
+from shopmart.sources.writing import COMPRESSION
 
 QUARANTINE = columns(
     file_name=TEXT,
@@ -163,6 +164,14 @@ class Warehouse:
         latest = Span.of_loads(newest.read_parquet(entity.staging.schema)).last
         return latest or Span.of_loads(self.staging_table(entity).read()).last
 
+    def staging_fingerprint(self) -> str:
+        """A text that changes with any file of the raw or staging tables. No row is read."""
+        folders = [str(self._folder(table)) for table in TABLES if table not in MARTS]
+        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        [digest] = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        unfinished = [self.staging_table(entity).is_being_rewritten() for entity in ENTITIES]
+        return repr((digest, self._staging_builds(), unfinished))
+
     def publish(self, marts: Mapping[Table, Change], profile: Profile | None = None) -> None:
         """Change the given marts, together or not at all.
 
@@ -266,4 +275,4 @@ class Warehouse:
         rows = with_load_month(rows.select(entity.staging.schema.names))
         rows = rows.sortWithinPartitions("_load_month", entity.key)
         writer = rows.write.option("partitionOverwriteMode", "static").partitionBy("_load_month")
-        writer.parquet(str(self._folder(entity.staging)), mode=mode)
+        writer.parquet(str(self._folder(entity.staging)), mode=mode, compression=COMPRESSION)

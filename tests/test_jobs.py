@@ -195,3 +195,20 @@ def test_the_export_needs_marts_keeps_nulls_and_replaces_itself(warehouse, folde
         {"date": "2024-03-01", "orders": 1, "quantity": 1, "revenue": 2.5, "aov": 2.5},
         {"date": None, "orders": 1, "quantity": 1, "revenue": None, "aov": None},
     ]
+
+
+def test_a_restarted_backfill_keeps_its_staging_until_a_raw_table_changes(landing, warehouse):
+    def stop_before_the_marts(step: str) -> None:
+        if step == "staging":
+            raise Stopped
+
+    def staged_files() -> set:
+        with pytest.raises(Stopped):
+            backfill_job.backfill(FIRST, FIRST, landing, warehouse, 1, stop_before_the_marts)
+        return data_files(warehouse.staging_table(ORDERS).folder)
+
+    load(warehouse, ORDERS, order(1))
+    assert staged_files() == staged_files() != set()
+    load(warehouse, ORDERS, order(2))
+    staged_files()
+    assert rows_of(warehouse.staged(ORDERS), "order_id") == [(2,)]

@@ -14,6 +14,8 @@ MAX_SALTS = 1024
 SAMPLE_SHARE = 0.02
 FILTER_CELLS = 1 << 20
 MAX_KEY_RANGES = 16
+# As a hash table, this many integer keys take about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(
@@ -59,6 +61,16 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return thinned(rows, keys).join(keys, keys.columns, "left_semi").select(rows.columns)
 
 
+def excluding(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not in `keys`, a stored table of one integer column.
+
+    The rows stay where they are, unless there are too many keys to send to every task.
+    """
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return rows.join(keys, keys.columns, "left_anti").select(rows.columns)
+
+
 def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in `keys` and some others, found without shuffling any of them.
 

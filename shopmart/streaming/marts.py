@@ -22,15 +22,15 @@ from shopmart.schemas import (
 from shopmart.sources.files import Location
 from shopmart.sources.releases import Change, Patch
 from shopmart.streaming import totals
-from shopmart.streaming.base import Batch, LiveTable, RawStreams
-from shopmart.streaming.versions import feed, of_feed, winner_changes
+from shopmart.streaming.base import Batch, RawStreams
+from shopmart.streaming.versions import DeduplicatedTable, feed, of_feed
 
 ACCOUNTS = columns(customer_id=INTEGER, full_name=TEXT, email=TEXT)
 CUSTOMER_TOTALS = extended(totals.totals_schema("customer_id"), days=totals.ORDERS_BY_DAY)
 PRODUCT_TOTALS = totals.totals_schema("product_id")
 
 
-class LiveRevenueDaily(LiveTable):
+class LiveRevenueDaily(DeduplicatedTable):
     """The daily revenue mart. With a row per date, it is small enough to be written whole.
 
     With `keep="first"` a resent order is ignored, as in the batch mart. With `keep="last"` it
@@ -41,10 +41,10 @@ class LiveRevenueDaily(LiveTable):
         super().__init__(folder)
         self.keep = keep
 
-    def updates(self, raw: RawStreams) -> DataFrame:
-        return winner_changes({"orders": totals.order_feed(raw, "order_date")}, self.keep)
+    def feeds(self, raw: RawStreams) -> dict[str, DataFrame]:
+        return {"orders": totals.order_feed(raw, "order_date")}
 
-    def changes(self, batch: Batch) -> dict[str, Change]:
+    def effects(self, batch: Batch) -> dict[str, Change]:
         carried = ("_updated_at", "priced_orders")
         schema = extended(REVENUE_DAILY.schema, priced_orders=INTEGER)
         stored = marts.totals_in(batch.stored(REVENUE_DAILY.name, schema), REVENUE_DAILY, *carried)
@@ -57,7 +57,7 @@ class LiveRevenueDaily(LiveTable):
         return self.tables.read(REVENUE_DAILY.name, REVENUE_DAILY.schema).drop("_updated_at")
 
 
-class LiveTopProducts(LiveTable):
+class LiveTopProducts(DeduplicatedTable):
     """The ranking of a fixed table of staged `products`, without period labels.
 
     Totals are kept for every product, so one that enters the ranking brings its earlier orders. A
@@ -70,10 +70,10 @@ class LiveTopProducts(LiveTable):
         self.products = products
         self.limit = limit
 
-    def updates(self, raw: RawStreams) -> DataFrame:
-        return winner_changes({"orders": totals.order_feed(raw, "product_id")})
+    def feeds(self, raw: RawStreams) -> dict[str, DataFrame]:
+        return {"orders": totals.order_feed(raw, "product_id")}
 
-    def changes(self, batch: Batch) -> dict[str, Change]:
+    def effects(self, batch: Batch) -> dict[str, Change]:
         key = "product_id"
         gains = batch.keep(totals.sum_up(totals.entries(batch.rows, key), [key])).dropna(subset=key)
         changed = gains.select(key)
@@ -103,18 +103,18 @@ class LiveTopProducts(LiveTable):
         return last.total_revenue is not None, last.total_revenue or 0, -last.product_id
 
 
-class LiveCustomerLtv(LiveTable):
+class LiveCustomerLtv(DeduplicatedTable):
     """The lifetime value mart, from streams of orders and of customers.
 
     Totals are kept for unknown customers too, and appear as soon as the account arrives. A batch
     looks up and writes only the customers whose orders or account it changes.
     """
 
-    def updates(self, raw: RawStreams) -> DataFrame:
+    def feeds(self, raw: RawStreams) -> dict[str, DataFrame]:
         orders, accounts = totals.order_feed(raw, "customer_id"), ACCOUNTS.names[1:]
-        return winner_changes({"orders": orders, "customers": feed(raw, CUSTOMERS, *accounts)})
+        return {"orders": orders, "customers": feed(raw, CUSTOMERS, *accounts)}
 
-    def changes(self, batch: Batch) -> dict[str, Change]:
+    def effects(self, batch: Batch) -> dict[str, Change]:
         key, rows = "customer_id", batch.keep(batch.rows)
         sales = marts.revenue_orders(of_feed(rows, "orders")).dropna(subset=key)
         opened = of_feed(rows, "customers").where("_sign > 0").select(ACCOUNTS.names)

@@ -21,8 +21,8 @@ from shopmart.schemas import (
 )
 from shopmart.sources.files import Location
 from shopmart.sources.releases import Change, Patch
-from shopmart.streaming.base import Batch, LiveTable, RawStreams
-from shopmart.streaming.versions import feed, of_feed, winner_changes
+from shopmart.streaming.base import Batch, RawStreams
+from shopmart.streaming.versions import DeduplicatedTable, feed, of_feed
 
 # An order's sale, or all of its completed payments of one day.
 EVENT = columns(is_sale=BooleanType(), day=DATE, count=INTEGER, amount=MONEY_TOTAL)
@@ -33,7 +33,7 @@ LEDGER = extended(MATCHES, events=ArrayType(EVENT))
 CLOCK = columns(_execution_date=DATE)
 
 
-class LivePaymentMatches(LiveTable):
+class LivePaymentMatches(DeduplicatedTable):
     """Every dated sale with its completed payments from the order date to `days` days later.
 
     Each order id has one stored row with its events so far, whichever side came first, and a batch
@@ -45,26 +45,23 @@ class LivePaymentMatches(LiveTable):
         super().__init__(folder)
         self.days = days
 
-    def updates(self, raw: RawStreams) -> DataFrame:
+    def feeds(self, raw: RawStreams) -> dict[str, DataFrame]:
         load_day = F.unix_date("_execution_date").cast("long").alias("load_day")
         details = ("order_id", "payment_amount", "payment_date", "payment_status")
-        return winner_changes(
-            {
-                "orders": feed(raw, ORDERS, "order_date", "order_status"),
-                "payments": feed(raw, PAYMENTS, *details),
-                # Resent and keyless orders move the clock too, so load days get their own feed.
-                "loads": raw[ORDERS].select(load_day, *LOAD_ORDER),
-            }
-        )
+        return {
+            "orders": feed(raw, ORDERS, "order_date", "order_status"),
+            "payments": feed(raw, PAYMENTS, *details),
+            # Resent and keyless orders move the clock too, so load days get their own feed.
+            "loads": raw[ORDERS].select(load_day, *LOAD_ORDER),
+        }
 
-    def changes(self, batch: Batch) -> dict[str, Change]:
-        rows = batch.keep(batch.rows)
-        events = _events(rows)
-        named = batch.keep(events.select("order_id").distinct())
+    def effects(self, batch: Batch) -> dict[str, Change]:
+        events = batch.keep(_events(batch.rows))
+        named = events.select("order_id")
         earlier = batch.stored("ledger", LEDGER, named).select("order_id", F.inline("events"))
-        loads = stack([batch.stored("clock", CLOCK), of_feed(rows, "loads")])
+        loads = stack([batch.stored("clock", CLOCK), of_feed(batch.rows, "loads")])
         return {
-            "ledger": Patch(named, self._matched(stack([earlier, events]))),
+            "ledger": Patch(None, self._matched(stack([earlier, events]))),
             "clock": loads.agg(F.max("_execution_date")).toDF(*CLOCK.names),
         }
 
@@ -85,14 +82,15 @@ class LivePaymentMatches(LiveTable):
             values, kind = F.col("matches")[field], EVENT[field].dataType
             return F.aggregate(values, F.lit(0).cast(kind), lambda a, b: (a + b).cast(kind))
 
-        sale_day = F.max(F.when(F.col("is_sale"), F.col("day"))).alias("order_date")
+        # An order whose events are all taken back keeps an empty row, which hides its older one.
+        stands = F.col("count") > 0
+        sale_day = F.max(F.when(stands & F.col("is_sale"), F.col("day"))).alias("order_date")
         # Summing per day first leaves an order with few events, however many payments name it.
         return (
             events.groupBy("order_id", "is_sale", "day")
             .agg(F.sum("count").alias("count"), total_or_zero("amount").alias("amount"))
-            .where("count > 0")
             .groupBy("order_id")
-            .agg(sale_day, F.collect_list(F.struct(*EVENT.names)).alias("events"))
+            .agg(sale_day, F.collect_list(F.when(stands, F.struct(*EVENT.names))).alias("events"))
             .withColumn("matches", F.filter("events", is_in_time))
             .withColumns({"payments": summed("count"), "paid": summed("amount")})
             .withColumn("first_payment_date", F.array_min("matches.day"))

@@ -4,24 +4,23 @@ from pyspark.sql import DataFrame
 
 from shopmart.operators.staging import clean
 from shopmart.schemas import ORDERS
-from shopmart.sources.releases import Change, Patch
-from shopmart.streaming.base import Batch, LiveTable, RawStreams
-from shopmart.streaming.versions import winner_changes
+from shopmart.sources.releases import Change
+from shopmart.streaming.base import Batch, RawStreams
+from shopmart.streaming.versions import DeduplicatedTable
 
 
-class LiveStagedOrders(LiveTable):
+class LiveStagedOrders(DeduplicatedTable):
     """One row per order, its first in load order.
 
-    A batch writes its new winners and reads nothing that is stored. Where an earlier copy turns up
-    late, it hides the row that it replaces until compaction drops that row.
+    The stored winners are the table itself. Where an earlier copy turns up late, it hides the row
+    that it replaces until compaction drops that row.
     """
 
-    def updates(self, raw: RawStreams) -> DataFrame:
-        winners = winner_changes({"orders": clean(raw[ORDERS], ORDERS)}).where("_sign > 0")
-        return winners.select(ORDERS.staging.schema.names)
+    def feeds(self, raw: RawStreams) -> dict[str, DataFrame]:
+        return {ORDERS.staging.name: clean(raw[ORDERS], ORDERS)}
 
-    def changes(self, batch: Batch) -> dict[str, Change]:
-        return {ORDERS.staging.name: Patch(None, batch.rows)}
+    def effects(self, batch: Batch) -> dict[str, Change]:
+        return {}
 
     def read(self) -> DataFrame:
         return self.tables.read(ORDERS.staging.name, ORDERS.staging.schema)

@@ -26,7 +26,7 @@ def totals_schema(key: str) -> StructType:
 
 
 def entries(changes: DataFrame, *keys: str) -> DataFrame:
-    """What each sale among some `winner_changes` adds to its totals, or takes back."""
+    """What each sale among a batch's changes of winners adds to its totals, or takes back."""
     sign = F.col("_sign")
     return revenue_orders(changes).select(
         *keys,

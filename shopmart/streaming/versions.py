@@ -1,61 +1,84 @@
 """Deduplication across batches: which row now stands for each key, and which one it replaces."""
 
+from abc import abstractmethod
 from collections.abc import Mapping
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.internal import InternalFunction
 
-from shopmart.functions.frames import stack
-from shopmart.functions.kernels import leading_rows, leading_rows_by_batch
-from shopmart.operators.staging import Keep, clean
+from shopmart.functions.frames import distinct_values, stack
+from shopmart.operators.joins import excluding, matching
+from shopmart.operators.staging import Keep, clean, one_per_key
 from shopmart.schemas import LOAD_ORDER, Entity
-from shopmart.streaming.base import RawStreams
-
-_KEY = ["_key", "_feed"]
+from shopmart.session import concurrently
+from shopmart.sources.releases import Change, Patch
+from shopmart.streaming.base import Batch, LiveTable, RawStreams
 
 
 def feed(raw: RawStreams, entity: Entity, *columns: str) -> DataFrame:
-    """An entity's cleaned rows, cut down to the key and what a job must keep in its state."""
+    """An entity's cleaned rows, cut down to the key and what a job must remember of them."""
     return clean(raw[entity], entity).select(entity.key, *columns, *LOAD_ORDER)
 
 
-def winner_changes(feeds: Mapping[str, DataFrame], keep: Keep = "first") -> DataFrame:
-    """The rows that, in each batch, start or stop being the first (or last) of their key.
+def of_feed(changes: DataFrame, name: str) -> DataFrame:
+    return changes.where(F.col("_feed") == name)
+
 
-    A feed's first column is its key. `_feed` names a row's feed, and `_sign` is 1 for a new winner
-    and -1 for the one that it replaces. Both come out of the keyed state, so a batch touches only
-    its own keys and searches no history.
+class DeduplicatedTable(LiveTable):
+    """A live table in which only the first (or last) row of each key in load order counts.
 
-    The state is each key's best two rows. A batch is first reduced to one row per key, in every
-    task and then across them, so the runner-up of a new winner is always the previous winner.
+    Each feed's winners are stored in a table of its name, and published with the rest of a batch.
+    A batch fetches the stored winners of its own keys, and compares only the rows that have one.
     """
-    rows = stack(
-        rows.withColumns({"_feed": F.lit(name), "_key": F.col(rows.columns[0])})
-        for name, rows in feeds.items()
-    )
-    values = [name for name in rows.columns if name not in (*_KEY, *LOAD_ORDER)]
-    direction = {"first": "ascending", "last": "descending"}[keep]
-    ranking = {"keys": _KEY, "order": [(name, direction) for name in LOAD_ORDER]}
-    # In a stream this is the batch's own time, which stays the same when the batch is repeated.
-    batch_time = F.current_timestamp()
-    version = F.struct(*LOAD_ORDER, "_seen", *values)
-    # Spark 4.1 has no public name for this aggregate, which is a `collect_list` of bounded size.
-    best_two = InternalFunction.collect_top_k(version, 2, reverse=keep == "first")
-    return (
-        rows.mapInArrow(partial(leading_rows_by_batch, **ranking), rows.schema)
-        .repartition(*_KEY)
-        .mapInArrow(partial(leading_rows, **ranking), rows.schema)
-        .withColumn("_seen", batch_time)
-        .groupBy(*_KEY)
-        .agg(best_two.alias("_best"))
-        .where(F.col("_best")[0]["_seen"] == batch_time)
-        .select("_feed", F.posexplode("_best"))
-        .select("_feed", (1 - 2 * F.col("pos")).alias("_sign"), "col.*")
-        .drop("_seen", "_source_file", "_row_seq")
-    )
 
+    keep: Keep = "first"
 
-def of_feed(changes: DataFrame, name: str) -> DataFrame:
-    return changes.where(F.col("_feed") == name)
+    @abstractmethod
+    def feeds(self, raw: RawStreams) -> Mapping[str, DataFrame]:
+        """The streams by name. Each has an integer key as its first column, and the load order."""
+
+    @abstractmethod
+    def effects(self, batch: Batch) -> Mapping[str, Change]:
+        """What the rows that start or stop being winners do to the other stored tables.
+
+        `_feed` names a row's feed, and `_sign` is 1 for a new winner and -1 for the one that it
+        replaces. These rows may be read more than once.
+        """
+
+    def updates(self, raw: RawStreams) -> DataFrame:
+        if (self.folder / "checkpoint" / "state").exists():
+            raise RuntimeError(f"{self.folder} has its winners in a state store: use a new folder")
+        return stack(
+            rows.select(F.col(rows.columns[0]).alias("_key"), F.lit(name).alias("_feed"), "*")
+            for name, rows in self.feeds(raw).items()
+        )
+
+    def changes(self, batch: Batch) -> dict[str, Change]:
+        arrived = batch.keep(one_per_key(batch.rows, ["_key", "_feed"], self.keep))
+        names = sorted(distinct_values(arrived, "_feed"))
+        if not names:
+            return {}
+
+        def contest(name: str) -> tuple[DataFrame, DataFrame]:
+            return self._contest(name, of_feed(arrived, name), batch)
+
+        winners, replaced = zip(*concurrently(self.folder.spark, contest, names))
+        signed = stack(
+            stack(rows).withColumn("_sign", F.lit(sign))
+            for rows, sign in ((winners, 1), (replaced, -1))
+        )
+        effects = self.effects(replace(batch, rows=signed))
+        return {**{name: Patch(None, rows) for name, rows in zip(names, winners)}, **effects}
+
+    def _contest(self, name: str, arrived: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        """Those of a feed's rows, one per key, that win, and the stored rows that they replace."""
+        if name not in self.tables.release().live:
+            return arrived, arrived.limit(0)
+        holders = batch.keep(batch.stored(name, arrived.schema, arrived.select("_key")))
+        place, rival = F.struct(*LOAD_ORDER), F.col("_rival")
+        rivals = matching(arrived.select("_key", place.alias("_rival")), holders.select("_key"))
+        is_replaced = {"first": rival < place, "last": rival > place}[self.keep]
+        duels = batch.keep(holders.join(rivals, "_key").withColumn("_is_replaced", is_replaced))
+        winners = excluding(arrived, duels.where("NOT _is_replaced").select("_key"))
+        return winners, duels.where("_is_replaced").select(arrived.columns)

@@ -242,3 +242,24 @@ def test_watching_ignores_strays_and_subfolders_but_not_old_files(folder, wareho
     os.utime(str(landing / "orders_2024-03-01.csv"), (1, 1))
     watch_landing(landing, warehouse).awaitTermination()
     assert rows_of(warehouse.read(ORDERS.raw), "order_id") == [("1",), ("2",)]
+
+
+def drain_without_a_state_store(shop: Arrivals, table: LiveTable) -> list[tuple]:
+    rows = shop.drain(table)
+    assert not (table.folder / "checkpoint" / "state").exists()
+    return rows
+
+
+def test_a_sale_leaves_the_matches_when_an_earlier_copy_is_no_sale(shop, folder):
+    table = LivePaymentMatches(folder / "live")
+    shop.add(ORDERS, *(loaded_on(2, order(key)) for key in (1, 2)))
+    shop.catch_up(table)
+    pending = [order(key, order_status="PENDING") for key in (1, 2)]
+    shop.add(ORDERS, loaded_on(1, pending[0]), loaded_on(3, pending[1]))
+    assert drain_without_a_state_store(shop, table) == [(2, "2024-03-01", 0, "0.00", None, "open")]
+
+
+def test_a_checkpoint_with_winners_in_a_state_store_is_not_resumed(shop, folder):
+    (folder / "live" / "checkpoint" / "state").make_folder()
+    with pytest.raises(RuntimeError, match="use a new folder"):
+        shop.catch_up(LivePaymentMatches(folder / "live"))

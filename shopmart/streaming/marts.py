@@ -115,7 +115,7 @@ class LiveCustomerLtv(DeduplicatedTable):
         return {"orders": orders, "customers": feed(raw, CUSTOMERS, *accounts)}
 
     def effects(self, batch: Batch) -> dict[str, Change]:
-        key, rows = "customer_id", batch.keep(batch.rows)
+        key, rows = "customer_id", batch.rows
         sales = marts.revenue_orders(of_feed(rows, "orders")).dropna(subset=key)
         opened = of_feed(rows, "customers").where("_sign > 0").select(ACCOUNTS.names)
         changed = batch.keep(sales.select(key).union(opened.select(key)).distinct())

@@ -263,3 +263,11 @@ def test_a_checkpoint_with_winners_in_a_state_store_is_not_resumed(shop, folder)
     (folder / "live" / "checkpoint" / "state").make_folder()
     with pytest.raises(RuntimeError, match="use a new folder"):
         shop.catch_up(LivePaymentMatches(folder / "live"))
+
+
+def test_an_order_and_an_account_with_one_id_each_count_once(shop, folder):
+    table = LiveCustomerLtv(folder / "live")
+    for _ in range(2):
+        shop.add(ORDERS, order(1))
+        shop.add(CUSTOMERS, {"customer_id": "1"})
+        assert [row[5:8] for row in drain_without_a_state_store(shop, table)] == [(1, 1, "10.00")]

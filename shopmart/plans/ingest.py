@@ -15,6 +15,7 @@ from shopmart.functions.frames import distinct_values, small_frame, stack
 from shopmart.quality import checks
 from shopmart.schemas import DATE, ENTITIES, INTEGER, LOAD_ORDER, TEXT, Entity, columns
 from shopmart.session import concurrently
+from shopmart.sizing import bounded_tasks
 from shopmart.sources.files import Location
 from shopmart.sources.landing import Delivery, LandingFile, landing_files
 from shopmart.sources.scratch import Scratch
@@ -93,7 +94,8 @@ def import_raw_layer(raw_layer: Mapping[Entity, DataFrame], warehouse: Warehouse
         warehouse.note_loads(entity, lambda: distinct_values(rows, "_execution_date"))
         table.replace(warehouse.admissible(rows))
 
-    concurrently(warehouse.spark, copy, raw_layer)
+    with bounded_tasks(warehouse.spark):
+        concurrently(warehouse.spark, copy, raw_layer)
 
 
 def refused_records(warehouse: Warehouse) -> DataFrame:

@@ -11,6 +11,7 @@ from shopmart.plans.transform import build_marts, build_staging, report_row_coun
 from shopmart.profiles import CLEAN, MINIMAL, Profile
 from shopmart.schemas import ENTITIES, Entity
 from shopmart.session import concurrently
+from shopmart.sizing import bounded_tasks
 from shopmart.sources.csv_batches import write_batches
 from shopmart.sources.files import Location
 from shopmart.sources.landing import landing_files
@@ -52,7 +53,8 @@ def run_minimal(
         write_batches(incoming[entity], entity, landing)
         load_rows(incoming[entity], entity, warehouse)
 
-    concurrently(warehouse.spark, take_in, incoming)
+    with bounded_tasks(warehouse.spark):
+        concurrently(warehouse.spark, take_in, incoming)
     build_staging(warehouse, MINIMAL)
     report_row_counts(warehouse, [entity.staging for entity in ENTITIES])
     build_marts(warehouse, warehouse.latest_load(), MINIMAL)

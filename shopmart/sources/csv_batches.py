@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmart.schemas import DATE, Entity, extended
 from shopmart.sources.files import Location
+from shopmart.sources.writing import clustered
 
 # Commas, double quotes that are escaped by doubling, a header, and spaces kept as they are.
 DIALECT = {
@@ -22,11 +23,11 @@ DIALECT = {
 def write_batches(rows: DataFrame, entity: Entity, folder: Location) -> None:
     """Write the business columns to `ENTITY/execution_date=DATE`, replacing those dates.
 
-    A large date is split into several files of even size, each with a header.
+    A large date is split into several files, each with a header.
     """
+    batches = rows.select(*entity.delivered.names, F.col("_execution_date").alias("execution_date"))
     (
-        rows.select(*entity.delivered.names, F.col("_execution_date").alias("execution_date"))
-        .hint("rebalance", "execution_date")
+        clustered(batches, "execution_date")
         .write.options(**DIALECT, partitionOverwriteMode="dynamic")
         .partitionBy("execution_date")
         .csv(str(folder / entity.name), mode="overwrite")

@@ -10,6 +10,7 @@ from shopmart.functions.frames import distinct_values, is_among, small_frame, st
 from shopmart.operators.joins import stored_rows
 from shopmart.session import concurrently
 from shopmart.sources.files import Location
+from shopmart.sources.writing import COMPRESSION, clustered
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -92,12 +93,11 @@ class PartitionedTable:
         return rows.sortWithinPartitions(self.column, self.schema.names[0])
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows for few files; a large partition is split over tasks."""
-        return rows.select(self.schema.names).hint("rebalance", self.column)
+        return clustered(rows.select(self.schema.names), self.column)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.column)
-        writer.parquet(str(self.folder), mode=mode)
+        writer.parquet(str(self.folder), mode=mode, compression=COMPRESSION)
 
 
 class Journal:

@@ -32,6 +32,7 @@ from shopmart.schemas import (
     Table,
 )
 from shopmart.session import concurrently
+from shopmart.sizing import bounded_tasks
 from shopmart.sources.files import Location
 from shopmart.sources.partitions import PartitionedTable
 from shopmart.sources.releases import Change, Patch
@@ -157,7 +158,8 @@ def latest_orders_table(folder: Location) -> PartitionedTable:
 
 def upsert_latest_orders(raw_batch: DataFrame, table: PartitionedTable) -> None:
     """Apply a batch of raw orders: each order's last row in it replaces the stored one."""
-    with Scratch(raw_batch.sparkSession, "batch") as scratch:
+    spark = raw_batch.sparkSession
+    with bounded_tasks(spark, raw_batch.count()), Scratch(spark, "batch") as scratch:
         table.upsert(scratch.store(stage(raw_batch, ORDERS, keep="last")), ORDERS.key)
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shopmart.functions.frames import distinct_values, is_among, small_frame, stack
-from shopmart.operators.joins import stored_rows
+from shopmart.operators.joins import excluding, stored_rows
 from shopmart.session import concurrently
 from shopmart.sources.files import Location
+from shopmart.sources.scratch import Scratch
 from shopmart.sources.writing import COMPRESSION, clustered
 
 # The folder name that Spark gives to the partition of null values.
@@ -58,20 +59,23 @@ class PartitionedTable:
         """
         self.finish_rewrite()
         stored, rows = self.read(), rows.select(self.schema.names)
-        leaving = stored_rows(stored.select(*keys.columns, self.column), keys)
-        touched = distinct_values(stack([leaving, rows]), self.column)
-        staying = stored.where(is_among(self.column, touched)).join(keys, keys.columns, "left_anti")
-        self.rewrite(touched, staying.unionByName(rows))
+        with Scratch(self._spark, "leaving") as scratch:
+            leaving = scratch.store(stored_rows(stored.select(*keys.columns, self.column), keys))
+            touched = distinct_values(stack([leaving, rows]), self.column)
+            affected = stored.where(is_among(self.column, touched))
+            self.rewrite(touched, excluding(affected, leaving.select(keys.columns)), rows)
 
-    def rewrite(self, partitions: set, rows: DataFrame) -> None:
+    def rewrite(self, partitions: set, *parts: DataFrame) -> None:
         """Replace partitions with rows computed from them, sorted by the table's first column.
 
         The rows are saved on the side first. If the job stops while partitions are being swapped,
-        `finish_rewrite` completes the swap from that copy, so no stored row is ever lost.
+        `finish_rewrite` completes the swap from that copy, so no stored row is ever lost. Each of
+        the `parts` is shuffled only if its own rows are scattered.
         """
         if not partitions:
             return
-        self._sorted(self._clustered(rows)).write.parquet(str(self._pending), mode="overwrite")
+        rows = self._sorted(stack(map(self._clustered, parts)))
+        rows.write.parquet(str(self._pending), mode="overwrite", compression=COMPRESSION)
         filled = distinct_values(self._pending.read_parquet(self.schema), self.column)
         (self._pending / "_READY").create_text()
         self.finish_rewrite()

@@ -36,3 +36,15 @@ def test_csv_batches_are_shuffled_only_if_their_rows_are_scattered(spark, daily_
     together = rows_of(read_batches(ORDERS, folder / "together"))
     assert len(together) == ROWS
     assert together == rows_of(read_batches(ORDERS, folder / "scattered"))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, daily_orders, folder):
+    table = incremental.latest_orders_table(folder / "latest")
+    incremental.upsert_latest_orders(daily_orders, table)
+    resent = raw_frame(spark, ORDERS, [order(n, "99") for n in range(0, ROWS, ROWS // DAYS)])
+    with rows_moved(spark) as moved:
+        incremental.upsert_latest_orders(resent, table)
+    assert moved["shuffled"] < ROWS / 5
+    totals = rows_of(table.read().groupBy("total_amount").count())
+    assert totals == [("10.00", ROWS - DAYS), ("99.00", DAYS)]

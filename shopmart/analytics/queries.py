@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.analytics import affinity, customers, identity, payments, products, revenue, sketches
 from shopmart.schemas import CUSTOMER_LTV, CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
+from shopmart.sizing import EXPANDING_TASK_BYTES, bounded_tasks
 from shopmart.snapshot import Snapshot
 from shopmart.sources.releases import PublishedTables
-from shopmart.sources.scratch import Scratch
+from shopmart.sources.scratch import Scratch, materialize
 
 
 def late_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,10 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue by month, country and category, with every subtotal."""
     shop = Snapshot(spark, data_dir)
-    return revenue.cube(shop.sales(), shop.staged(CUSTOMERS), shop.staged(PRODUCTS))
+    rows = shop.raw(ORDERS).count() + shop.raw(CUSTOMERS).count()
+    with bounded_tasks(spark, rows, EXPANDING_TASK_BYTES):
+        cube = revenue.cube(shop.sales(), shop.staged(CUSTOMERS), shop.staged(PRODUCTS))
+        return materialize(cube)
 
 
 def top_products_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,10 @@ def test_recommendations_get_partitions_for_their_input(spark, twelve_partitions
     with executed_plans(spark) as plans:
         assert QUERIES["product_recommendations"](spark, twelve_partitions).count() == 240
     assert partitions_by_customer(plans) == {"12"}
+
+
+def test_the_cube_gets_partitions_for_its_input(spark, twelve_partitions):
+    with executed_plans(spark) as plans:
+        cells = QUERIES["revenue_cube"](spark, twelve_partitions).collect()
+    assert [cell.buyers for cell in cells] == [120] * 8
+    assert partitions_by_customer(plans) == {"12"}

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from shopmart.schemas import Entity
 from shopmart.session import set_missing, single_process_settings
+from shopmart.sizing import bounded_tasks
 from shopmart.sources.files import Location
 from shopmart.sources.releases import Change, PublishedTables
 from shopmart.sources.scratch import Scratch
@@ -92,7 +93,7 @@ class LiveTable(ABC):
             # Spark only saves the state of a batch whose rows have been computed.
             rows.write.format("noop").mode("append").save()
             return
-        with Scratch(self.folder.spark, "batch") as scratch:
+        with bounded_tasks(self.folder.spark), Scratch(self.folder.spark, "batch") as scratch:
             batch = Batch(rows, partial(self.tables.read, release=release), scratch.store)
             self.tables.publish(self.changes(batch), {"batch_id": batch_id})
 
@@ -109,7 +110,8 @@ class LiveTable(ABC):
         spark = self.folder.spark
         borrowed = set_missing(spark, STATE_SETTINGS | single_process_settings(spark))
         try:
-            return writer.start()
+            with bounded_tasks(spark):
+                return writer.start()
         finally:
             for name in borrowed:
                 spark.conf.unset(name)

@@ -271,3 +271,12 @@ def test_an_order_and_an_account_with_one_id_each_count_once(shop, folder):
         shop.add(ORDERS, order(1))
         shop.add(CUSTOMERS, {"customer_id": "1"})
         assert [row[5:8] for row in drain_without_a_state_store(shop, table)] == [(1, 1, "10.00")]
+
+
+def test_staged_orders_are_their_own_store_of_winners(shop, folder):
+    table = LiveStagedOrders(folder / "live")
+    shop.add(ORDERS, *(loaded_on(2, order(key)) for key in (1, 2)))
+    shop.catch_up(table)
+    shop.add(ORDERS, loaded_on(1, order(1, "7")), loaded_on(3, order(2, "8")))
+    assert drain_without_a_state_store(shop, table) == rows_of(shop.staged(ORDERS))
+    assert list(table.tables.release().live) == [ORDERS.staging.name]

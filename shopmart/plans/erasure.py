@@ -11,6 +11,7 @@ from shopmart.functions.parsing import leading_integer
 from shopmart.operators.privacy import personal_values, with_erasure_mark, without_personal_data
 from shopmart.schemas import CUSTOMER_LTV, CUSTOMERS, ORDERS
 from shopmart.session import concurrently
+from shopmart.sizing import bounded_tasks
 from shopmart.sources.partitions import PartitionedTable
 from shopmart.sources.scratch import Scratch
 from shopmart.sources.warehouse import Warehouse
@@ -30,7 +31,7 @@ def erase_customers(customers: DataFrame, warehouse: Warehouse) -> None:
     tables = [warehouse.raw_table(entity) for entity in entities]
     tables += [warehouse.staging_table(entity) for entity in entities]
     tables += [warehouse.quarantine(entity) for entity in entities]
-    with Scratch(warehouse.spark, "erasure") as scratch:
+    with bounded_tasks(warehouse.spark), Scratch(warehouse.spark, "erasure") as scratch:
         ids = customers.select(F.col("customer_id").cast("long")).dropna().distinct()
         chosen = scratch.store(ids.withColumn("erased_through", day(date.max)))
         warehouse.record_erasures(chosen.withColumn("erased_through", day(utc_now().date())))

@@ -48,3 +48,13 @@ def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, daily_orders, fold
     assert moved["shuffled"] < ROWS / 5
     totals = rows_of(table.read().groupBy("total_amount").count())
     assert totals == [("10.00", ROWS - DAYS), ("99.00", DAYS)]
+
+
+def test_an_erasure_does_not_shuffle_the_dates_that_it_rewrites(spark, daily_orders, warehouse):
+    ingest.import_raw_layer({ORDERS: daily_orders}, warehouse)
+    only_the_ids = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with settings(spark, only_the_ids), rows_moved(spark) as moved:
+        erasure.erase_customers(spark.range(1).toDF("customer_id"), warehouse)
+    assert moved["shuffled"] < ROWS / 10
+    stored = warehouse.read(ORDERS.raw).selectExpr("count(*)", "count(shipping_address)")
+    assert rows_of(stored) == [(ROWS, ROWS - DAYS)]

@@ -58,3 +58,12 @@ def test_an_erasure_does_not_shuffle_the_dates_that_it_rewrites(spark, daily_ord
     assert moved["shuffled"] < ROWS / 10
     stored = warehouse.read(ORDERS.raw).selectExpr("count(*)", "count(shipping_address)")
     assert rows_of(stored) == [(ROWS, ROWS - DAYS)]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_raw_tables_are_stored_compactly_and_without_a_shuffle(spark, daily_orders, warehouse):
+    with rows_moved(spark) as moved:
+        ingest.import_raw_layer({ORDERS: daily_orders}, warehouse)
+    assert moved["shuffled"] < ROWS / 10
+    assert {file.suffixes[-2] for file in data_files(warehouse.location)} == {".zstd"}
+    assert rows_of(warehouse.read(ORDERS.raw)) == rows_of(daily_orders)
